@@ -39,9 +39,10 @@ class RuleSet:
             rules = replace(rules, causes=tuple((pattern.lower(), label) for pattern, label in self.causes))
         return rules
 
-    def is_error(self, line: Column) -> Column:
-        """Whether a line holds an indicator and no false alarm."""
-        indicated = contains_any(F.lower(line), filter(_can_match_lowered, self.indicators))
+    def is_error(self, line: Column, lowered: Column | None = None) -> Column:
+        """Whether a line holds an indicator and no false alarm. Pass ``lowered`` if it is already at hand."""
+        lowered = F.lower(line) if lowered is None else lowered
+        indicated = contains_any(lowered, filter(_can_match_lowered, self.indicators))
         return indicated & ~contains_any(line, self.false_alarms)
 
     def cause(self, message: Column) -> Column:

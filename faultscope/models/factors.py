@@ -1,24 +1,20 @@
 """Failure factors that separate bad hosts from hosts that merely run fragile tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.functions.states import FAILED, RUNNING, count_runs_and_failures, in_state, sum_runs_and_failures
 from faultscope.operators.history import task_details
-from faultscope.operators.joins import skew_join
 from faultscope.sinks.folders import materialize
 
-_ITERATIONS_PER_PLAN = 4
+_ITERATIONS_PER_PLAN = 5
 
 
-def _refit(pairs: DataFrame, kind: str, others: DataFrame, other_kind: str, prior: int) -> DataFrame:
-    """Each name's or host's failures over those that the factors of the other kind lead one to expect."""
-    expected = F.sum(F.col("count_runs") * F.col("factor"))
-    return (
-        skew_join(pairs, others.select(other_kind, "factor"), other_kind)
-        .groupBy(kind)
-        .agg(*sum_runs_and_failures(), ((prior + F.sum("count_failed")) / (prior + expected)).alias("factor"))
-    )
+def _refit(kind: str, other_kind: str, prior: int) -> Column:
+    """A name's or host's failures over those that the factors of the other kind lead one to expect."""
+    own_pairs = Window.partitionBy(kind)
+    expected = F.sum(F.col("count_runs") * F.col(f"{other_kind}_factor")).over(own_pairs)
+    return (prior + F.sum("count_failed").over(own_pairs)) / (prior + expected)
 
 
 def failure_factors(events: DataFrame, tasks: DataFrame, iterations: int = 20) -> DataFrame:
@@ -26,11 +22,11 @@ def failure_factors(events: DataFrame, tasks: DataFrame, iterations: int = 20) -
 
     A name's factor is its failure rate on an ordinary host, and a host's is how many times more often
     than expected things fail on it. Each host is credited with one failure as expected, which keeps
-    hosts with few runs near 1.
+    hosts with few runs near 1. The fit works on one row per name and host, however many events each has.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    pairs = materialize(
+    pairs = (
         events.where(in_state(RUNNING, FAILED))
         .groupBy("task_id")
         .agg(*count_runs_and_failures())
@@ -38,15 +34,20 @@ def failure_factors(events: DataFrame, tasks: DataFrame, iterations: int = 20) -
         .groupBy("name", "host")
         .agg(*sum_runs_and_failures())
         .where("count_runs > 0")
+        .withColumn("host_factor", F.lit(1.0))
+    )
+    name_factor, host_factor = _refit("name", "host", prior=0), _refit("host", "name", prior=1)
+    for iteration in range(iterations):
+        if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
+            pairs = materialize(pairs)
+        pairs = pairs.withColumn("name_factor", name_factor).withColumn("host_factor", host_factor)
+
+    members = [
+        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("member"), F.col(f"{kind}_factor").alias("factor"))
+        for kind in ("name", "host")
+    ]
+    return (
+        pairs.select("count_runs", "count_failed", F.inline(F.array(*members)))
+        .groupBy("kind", "member")
+        .agg(*sum_runs_and_failures(), F.max("factor").alias("factor"))
     )
-    hosts = pairs.select("host", F.lit(1.0).alias("factor")).distinct()
-    for remaining in reversed(range(iterations)):
-        names = _refit(pairs, "name", hosts, "host", prior=0)
-        if remaining % _ITERATIONS_PER_PLAN == 0:
-            names = materialize(names)
-        hosts = _refit(pairs, "host", names, "name", prior=1)
-
-    def members(factors: DataFrame, kind: str) -> DataFrame:
-        return factors.select(F.lit(kind).alias("kind"), F.col(kind).alias("member"), "count_runs", "count_failed", "factor")
-
-    return members(names, "name").unionByName(members(hosts, "host"))

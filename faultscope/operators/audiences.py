@@ -6,9 +6,12 @@ An audience is a subscription or a one-off request: a row with an id, ``date_sta
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from faultscope.functions.clients import ClientMatch, are_valid_patterns, matches_client
 from faultscope.functions.display import report_title
@@ -22,8 +25,6 @@ from faultscope.sinks.folders import materialize
 
 VALID = "ok"
 
-_PATTERN_LISTS_PER_BLOCK = 1000
-
 
 def subscription_settings(subscriptions: DataFrame, months: int = 3) -> DataFrame:
     """Typed settings of each subscription. Its period is the ``months`` full months before ``as_of``."""
@@ -67,25 +68,26 @@ def request_settings(requests: DataFrame) -> DataFrame:
     )
 
 
-def audience_clients(audiences: DataFrame, clients: DataFrame, client_match: ClientMatch = "regex") -> DataFrame:
+def audience_clients(
+    audiences: DataFrame, clients: DataFrame, client_match: ClientMatch = "regex", per_page: int = 5000
+) -> DataFrame:
     """One row per audience and ``client_id`` that it chooses. Broken regular expressions choose nobody.
 
-    Patterns are tried once on each distinct client instead of on each event. The distinct pattern
-    lists travel to the clients in blocks of bounded size, so there may be any number of them.
+    Patterns are tried once on each distinct client instead of on each event. Like log rules they are
+    settings and go into the plan, but only a page at a time, so there may be any number of audiences.
     """
     patterns = F.col("client_patterns")
-    audiences = audiences.withColumn("client_patterns", F.coalesce(patterns, F.array()))
-    usable = audiences.where(are_valid_patterns(patterns)) if client_match == "regex" else audiences
-    block_count = audiences.count() // _PATTERN_LISTS_PER_BLOCK + 1
-    blocks = usable.groupBy(F.pmod(F.hash(patterns), F.lit(block_count)).alias("block")).agg(
-        F.collect_set(patterns).alias("pattern_lists")
-    )
-    chosen = (
-        skew_join(clients.withColumn("block", F.explode(F.lit(list(range(block_count))))), blocks, "block")
-        .select("client_id", F.explode("pattern_lists").alias("client_patterns"))
-        .where(matches_client(F.col("client_id"), patterns, client_match))
-    )
-    return materialize(chosen.join(audiences, "client_patterns"))
+    if client_match == "regex":
+        audiences = audiences.where(are_valid_patterns(patterns))
+
+    def members_of(page: Sequence[Row]) -> DataFrame:
+        listed = F.from_json(F.lit(f"[{','.join(row.json for row in page)}]"), ArrayType(audiences.schema))
+        offered = clients.select("client_id", F.inline(listed))
+        return materialize(offered.where(matches_client(F.col("client_id"), patterns, client_match)))
+
+    rows = audiences.select(F.to_json(F.struct("*")).alias("json")).toLocalIterator()
+    pages = [members_of(page) for page in batched(rows, per_page)]
+    return reduce(DataFrame.union, pages or [members_of([])])
 
 
 def give_to_audiences(rows: DataFrame, members: DataFrame, ts: Column, end_mode: EndMode = "midnight") -> DataFrame:

@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from faultscope.functions.text import any_of
 from faultscope.session import shuffle_partitions
 
 SLICE = "slice_number"
 SLICE_ROWS_SETTING = "spark.faultscope.sliceRows"
 
 _CUTS = "slice_cuts"
+_POSITION = "slice_position"
 _STARTS_SLICE = "starts_slice"
 _IS_CUT_GROUP = "is_cut_group"
 _MAX_CUT_BITS = 16
@@ -123,8 +125,10 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_start_s
     partitions = shuffle_partitions(spark)
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(128 * partitions)))
     bits = min((8 * partitions).bit_length(), _MAX_CUT_BITS)
-    position, lot, number = F.struct(*order), F.xxhash64(*keys, *order), F.col(SLICE)
+    position, lot = F.struct(*order), F.xxhash64(*keys, *order)
 
+    # Spark would infer this filter for just one use of the rows, and could then no longer share their shuffle.
+    rows = rows.where(~any_of([F.col(key).isNull() for key in keys]))
     # The sample is drawn by hash, so every retry finds the same one, and the limit bounds the broadcast.
     cuts = (
         rows.where((lot % slice_rows == 0) & may_start_slice)
@@ -134,12 +138,12 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_start_s
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(position)).alias(_CUTS))
     )
-    rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(SLICE, F.lit(0))
+    rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumns({SLICE: F.lit(0), _POSITION: position})
+    # A binary search, unrolled so that it stays within generated code.
     for step in (2**bit for bit in reversed(range(bits))):
-        is_past = F.get(_CUTS, number + (step - 1)) <= position
-        rows = rows.withColumn(SLICE, F.when(is_past, number + step).otherwise(number))
-    marks = {_STARTS_SLICE: F.get(_CUTS, number - 1) == position, _IS_CUT_GROUP: F.col(_CUTS).isNotNull()}
-    return rows.withColumns(marks).drop(_CUTS)
+        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF(get({_CUTS}, {SLICE} + {step - 1}) <= {_POSITION}, {step}, 0)"))
+    marks = {_STARTS_SLICE: F.expr(f"get({_CUTS}, {SLICE} - 1) = {_POSITION}"), _IS_CUT_GROUP: F.col(_CUTS).isNotNull()}
+    return rows.withColumns(marks).drop(_CUTS, _POSITION)
 
 
 def _lend_first_rows(cut: DataFrame) -> DataFrame:

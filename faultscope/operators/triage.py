@@ -23,7 +23,9 @@ def from_both_sources(script_rows: DataFrame, spark_rows: DataFrame) -> DataFram
 
 def error_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     """The lines that the rules call errors. Repeated rows stay repeated."""
-    return lines.where(rules.is_error(F.col("line")))
+    # A filter would lower-case the line anew for each indicator; behind a generator that happens once.
+    with_lowered = lines.withColumn("lowered", F.explode(F.array(F.lower("line"))))
+    return with_lowered.where(rules.is_error(F.col("line"), F.col("lowered"))).drop("lowered")
 
 
 def link_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:
@@ -108,17 +110,16 @@ def file_outcomes(lines: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def _errors_and_marks(lines: DataFrame, rules: RuleSet, mark: Column) -> DataFrame:
-    """The distinct lines that are errors or have a ``mark``. Only the errors keep their text."""
+    """The distinct lines, each with a ``mark`` taken from it. Only errors keep their text."""
     text = F.col("line")
-    slim = lines.withColumns({"mark": mark, "line": F.when(rules.is_error(text), text)})
-    return slim.where("mark IS NOT NULL OR line IS NOT NULL").distinct()
+    return lines.withColumns({"mark": mark, "line": F.when(rules.is_error(text), text)}).distinct()
 
 
 def errors_with_links(script_lines: DataFrame, rules: RuleSet) -> DataFrame:
     """Every script error with its number within the file and the link in force when it was written."""
     link = F.when(F.col("mark").isNotNull(), F.struct(F.col("mark").alias("spark_logfile"), F.col("pos").alias("link_pos")))
     is_error = F.col("line").isNotNull()
-    notable = _errors_and_marks(script_lines, rules, rules.link(F.col("line")))
+    notable = _errors_and_marks(script_lines, rules, rules.link(F.col("line"))).where(is_error | link.isNotNull())
     return (
         along(materialize(notable), ["file_path"], ["pos"], error_number=running_count(is_error), link=latest(link))
         .where(is_error)
@@ -152,7 +153,7 @@ def errors_before_failures(script_lines: DataFrame, spark_lines: DataFrame, rule
         F.xxhash64("file_path").alias("pos"),
         F.col("file_path").alias("script"),
     )
-    errors = materialize(timed_errors(spark_lines, rules)).withColumn("is_script", F.lit(False))
+    errors = materialize(timed_errors(spark_lines, rules).dropna()).withColumn("is_script", F.lit(False))
     error = F.struct(F.col("logged_at").alias("spark_error_at"), F.col("line").alias("spark_error_message"))
     answers = along(
         errors.unionByName(asking, allowMissingColumns=True),

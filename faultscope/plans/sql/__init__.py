@@ -14,10 +14,15 @@ def _with_shared_views(path: Path) -> str:
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     if not uses:
         return text
-    views = [f"{name} AS (\n{_with_shared_views(_FOLDER / 'shared' / f'{name}.sql')})" for name in uses[1].split(", ")]
+    views = [f"{name} AS (\n{shared_view(name)})" for name in uses[1].split(", ")]
     return f"WITH {', '.join(views)}\nSELECT * FROM (\n{text})\n"
 
 
+def shared_view(name: str) -> str:
+    """The statement of a shared view, ready to run."""
+    return _with_shared_views(_FOLDER / "shared" / f"{name}.sql")
+
+
 def statements(folder: Path = _FOLDER) -> dict[str, str]:
     """The statement for each job that has one, by the job's name, ready to run."""
     return {path.stem: _with_shared_views(path) for path in sorted(folder.glob("*.sql"))}

@@ -1,16 +1,14 @@
 """The Spark session that the command line runs jobs in."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` and the cluster's defaults."""
     builder = SparkSession.builder.appName("faultscope").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -15,12 +15,6 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, located = _locate(spark, path)
-    return file_system.exists(located)
-
-
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
@@ -33,10 +27,11 @@ def claim(spark: SparkSession, path: str) -> str:
 
     Reruns replace their output, and this makes sure that earlier output is all they ever replace.
     """
-    parent, _, name = path.rstrip("/").rpartition("/")
-    file_system, mark = _locate(spark, f"{parent or '.'}/_{name}.output")
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    file_system, located = _locate(spark, path)
+    _, mark = _locate(spark, f"{parent}{slash}_{name}.output")
     if not file_system.exists(mark):
-        if exists(spark, path):
+        if file_system.exists(located):
             raise FileExistsError(f"{path} holds something that no job here wrote, so it won't be replaced")
         file_system.createNewFile(mark)
     return path

@@ -11,7 +11,7 @@ from faultscope.operators.audiences import audience_clients
 from faultscope.operators.history import History
 from faultscope.operators.joins import skew_join
 from faultscope.sinks.batches import AppendTable, KeyedTable
-from faultscope.streaming.live import LiveTable, append_to_table, for_each_batch
+from faultscope.streaming.live import LiveTable, advance_state, append_to_table, for_each_batch
 
 RUN_DEADLINE = timedelta(hours=6)
 
@@ -46,6 +46,8 @@ def route_failures(history: History, settings: DataFrame, folder: str, *, every:
     )
 
     def notify(new_failures: DataFrame, batch: int) -> None:
+        if received.has(batch):
+            advance_state(new_failures)
         failures = history.events_with_tasks(received.append(new_failures, batch))
         notices = skew_join(failures, members.select("client_id", "subscription_id"), "client_id")
         outbox.append(notices.select("subscription_id", "event_id", "ts", "client_id", "name", "host"), batch)
@@ -75,7 +77,14 @@ def track_task_states(events: DataFrame, folder: str, *, every: str | None = Non
             *count_runs_and_failures(),
         )
     )
-    return LiveTable([for_each_batch(changed, states.upsert, folder, every, mode="update")], states.read)
+
+    def upsert(tasks: DataFrame, batch: int) -> None:
+        if states.has(batch):
+            advance_state(tasks)
+        else:
+            states.upsert(tasks, batch)
+
+    return LiveTable([for_each_batch(changed, upsert, folder, every, mode="update")], states.read)
 
 
 def _nearby_ends(ends: DataFrame, allowed: timedelta) -> DataFrame:

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from faultscope.sinks.folders import exists
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -47,14 +45,13 @@ def for_each_batch(
     return _writer(stream, f"{folder}/progress", every).outputMode(mode).foreachBatch(handle).start()
 
 
+def advance_state(rows: DataFrame) -> None:
+    """Compute a repeated batch whose output is already stored. Only computing it saves the query's state."""
+    rows.write.format("noop").mode("append").save()
+
+
 def append_to_table(stream: DataFrame, folder: str, table: str, every: str | None) -> LiveTable:
     """Append a stream, exactly once, to a Parquet table below ``folder``."""
-    path = f"{folder}/{table}"
+    spark, path = stream.sparkSession, f"{folder}/{table}"
     query = _writer(stream, f"{folder}/progress/{table}", every).format("parquet").start(path)
-    return LiveTable([query], lambda: read_if_written(stream, path))
-
-
-def read_if_written(like: DataFrame, path: str) -> DataFrame:
-    """The table at ``path``, which has the columns of ``like``; no rows before it is first written."""
-    spark = like.sparkSession
-    return spark.read.schema(like.schema).parquet(*([path] if exists(spark, path) else []))
+    return LiveTable([query], lambda: spark.read.schema(stream.schema).parquet(path))
