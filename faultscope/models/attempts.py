@@ -12,7 +12,7 @@ from faultscope.functions.clients import client_of
 from faultscope.functions.states import DONE, FAILED, RUNNING, in_state
 from faultscope.operators.attempts import attempts
 from faultscope.operators.history import SIGNATURE_PARAMETER, parameters_wide, task_details
-from faultscope.operators.joins import skew_join
+from faultscope.operators.joins import salted_join
 from faultscope.operators.ordered import latest, running_count
 
 _PARAMETERS = {SIGNATURE_PARAMETER: "signature", "input_rows": "input_rows", "mode": "mode", "memory_gb": "memory_gb"}
@@ -49,7 +49,7 @@ def attempt_features(events: DataFrame, parameters: DataFrame, tasks: DataFrame)
         F.coalesce(input_size, F.lit(0.0)).alias("input_size"),
     )
     retry_stage = F.concat_ws(" ", "previous_end", F.least("attempt", F.lit(_LAST_RETRY_STAGE)))
-    return skew_join(started, described, "task_id", "left").withColumn("retry_stage", retry_stage)
+    return salted_join(started, described, "task_id", "left", like=events).withColumn("retry_stage", retry_stage)
 
 
 def _fit(examples: DataFrame, label: Column, features: list[str], learner, penalty: float) -> PipelineModel | None:

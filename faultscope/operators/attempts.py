@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultscope.functions.states import DONE, FAILED, RUNNING, in_state
 from faultscope.functions.times import day_of, exact_seconds, midnight, seconds_between
 from faultscope.operators.history import task_attribute, task_signatures
-from faultscope.operators.joins import skew_join
+from faultscope.operators.joins import salted_join, skew_join
 from faultscope.operators.ordered import Scan, along, running_count, running_sum
 from faultscope.sinks.folders import materialize
 
@@ -52,9 +52,9 @@ def numbered_attempts(events: DataFrame) -> DataFrame:
     return attempts(events, attempt=running_count(in_state(RUNNING)))
 
 
-def ended_attempts(events: DataFrame) -> DataFrame:
-    """The attempts that succeeded or failed."""
-    return attempts(events).where(F.col("outcome") != UNFINISHED)
+def ended_attempts(events: DataFrame, task_columns: DataFrame) -> DataFrame:
+    """The attempts that succeeded or failed, of the tasks in ``task_columns`` and with those columns."""
+    return salted_join(attempts(events).where(F.col("outcome") != UNFINISHED), task_columns, "task_id", like=events)
 
 
 def retry_outcomes(events: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def exact_distribution(rows: DataFrame, keys: Sequence[str], value: str, quantil
 
 def run_time_statistics(events: DataFrame, tasks: DataFrame) -> DataFrame:
     """Exact mean, median, 95th percentile and maximum of run times per task name and outcome."""
-    named = skew_join(ended_attempts(events), task_attribute(tasks, "name"), "task_id")
+    named = ended_attempts(events, task_attribute(tasks, "name"))
     run_times = materialize(named.select("name", "outcome", "seconds"))
     quantiles = {"p50_seconds": 0.5, "p95_seconds": 0.95}
     return exact_distribution(run_times, ["name", "outcome"], "seconds", quantiles).select(
@@ -130,7 +130,7 @@ def daily_machine_time(events: DataFrame, parameters: DataFrame) -> DataFrame:
     start, end, day = F.col("started_at"), F.col("ended_at"), F.col("day")
     on_day = exact_seconds(F.greatest(start, midnight(day)), F.least(end, midnight(F.date_add(day, 1))))
     return (
-        skew_join(ended_attempts(events), clients, "task_id")
+        ended_attempts(events, clients)
         .withColumn("day", F.explode(F.sequence(day_of(start), day_of(end))))
         .withColumn("on_day", on_day)
         .where("on_day > 0")
@@ -148,7 +148,7 @@ def attempt_loads(events: DataFrame, tasks: DataFrame) -> DataFrame:
     Starts add one to a running total along the host's clock and ends take one off, so attempts are
     never compared pair by pair.
     """
-    hosted = skew_join(ended_attempts(events), task_attribute(tasks, "host"), "task_id")
+    hosted = ended_attempts(events, task_attribute(tasks, "host"))
     hosted = materialize(hosted.select("host", "started_at", "ended_at", (F.col("outcome") == FAILED).alias("failed")))
     occupies = (F.col("ended_at") > F.col("started_at")).cast("int")
     start = F.struct(F.col("started_at").alias("ts"), occupies.alias("change"), F.col("failed"))

@@ -8,7 +8,7 @@ from faultscope.functions.rules import RuleSet
 from faultscope.functions.states import PENDING, RUNNING
 from faultscope.functions.times import month_label, month_of
 from faultscope.operators.history import History, task_attribute
-from faultscope.operators.joins import skew_join
+from faultscope.operators.joins import salted_join
 from faultscope.operators.timelines import transitions
 from faultscope.operators.triage import error_lines
 
@@ -55,10 +55,11 @@ def estimate_tasks(sketches: DataFrame) -> DataFrame:
 def queue_wait_quantiles(events: DataFrame, tasks: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per host, quantiles of the time from PENDING to a RUNNING event that directly follows it."""
     waits = transitions(events).where((F.col("from_state") == PENDING) & (F.col("to_state") == RUNNING))
+    waits = waits.select("task_id", "seconds")
     quantiles = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
     estimates = F.percentile_approx("seconds", list(quantiles.values()), int(1 / rank_error))
     return (
-        skew_join(waits, task_attribute(tasks, "host"), "task_id")
+        salted_join(waits, task_attribute(tasks, "host"), "task_id", like=events)
         .groupBy("host")
         .agg(F.count("*").alias("waits"), *(estimates[place].alias(name) for place, name in enumerate(quantiles)))
     )

@@ -1,7 +1,7 @@
 """The scheduler's three tables joined into one history of the work that reports cover."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from faultscope.functions.clients import ClientMatch, client_of, matches_client
 from faultscope.functions.states import FAILED, RUNNING, count_runs_and_failures, in_state
 from faultscope.functions.text import contains_any, starts_with_any
 from faultscope.functions.times import EndMode, calendar_fields, within_period
-from faultscope.operators.joins import skew_join
+from faultscope.operators.joins import salted_join
 
 # The parameter that names the execution to which a task belongs.
 SIGNATURE_PARAMETER = "pipeline_signature"
@@ -20,6 +20,8 @@ SCOPE_MARKERS = ("5-support_files", "5_support_files")
 # Task names that start like this are a client's own code and are not reported on.
 EXCLUDED_NAME_PREFIXES = ("client.",)
 
+_SMALL_BATCH_EVENTS = 250_000
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -77,6 +79,18 @@ class History:
     tasks: DataFrame
     scope: Scope = field(default_factory=Scope)
 
+    def of_batch(self, events: DataFrame) -> "History":
+        """The history of one batch of a feed.
+
+        If the batch is small, its task ids are broadcast to filter the other two tables as they are
+        scanned, so that a few new events don't cost a shuffle of every task there has ever been.
+        """
+        if events.count() > _SMALL_BATCH_EVENTS:
+            return replace(self, events=events)
+        task_ids = F.broadcast(events.select("task_id"))
+        parameters = self.parameters.join(task_ids, "task_id", "left_semi")
+        return History(events, parameters, self.tasks.join(task_ids.toDF("id"), "id", "left_semi"), self.scope)
+
     def scoped_events(self) -> DataFrame:
         """The events of the period, whatever their task."""
         return self.events.where(self.scope.covers_time(F.col("ts")))
@@ -96,9 +110,10 @@ class History:
         """Add task columns to rows that were aggregated by ``task_id``, and keep those in scope."""
         return per_task.join(self.scoped_tasks(), "task_id", self._join_type())
 
-    def events_with_tasks(self, events: DataFrame) -> DataFrame:
-        """Add task columns to single events, and keep those in scope."""
-        return skew_join(events, self.scoped_tasks(), "task_id", self._join_type())
+    def enriched_events(self) -> DataFrame:
+        """One row per event in scope, with its task's columns and calendar fields. Repeats stay repeated."""
+        events = salted_join(self.scoped_events(), self.scoped_tasks(), "task_id", self._join_type())
+        return events.withColumns(calendar_fields(F.col("ts")))
 
     def run_counts(self, *, states: Sequence[str] | None = (RUNNING, FAILED), **event_keys: Column) -> DataFrame:
         """``count_runs`` and ``count_failed`` per task in scope and ``event_keys``, with task columns.
@@ -152,8 +167,3 @@ def task_signatures(parameters: DataFrame) -> DataFrame:
     """``task_id``, ``signature`` and ``client_id`` of each task that has the signature parameter."""
     signatures = parameters_wide(parameters, {SIGNATURE_PARAMETER: "signature"})
     return signatures.withColumn("client_id", client_of(F.col("signature")))
-
-
-def task_history(history: History) -> DataFrame:
-    """One row per event in scope, with its task's columns and calendar fields. Repeats stay repeated."""
-    return history.events_with_tasks(history.scoped_events()).withColumns(calendar_fields(F.col("ts")))

@@ -10,7 +10,7 @@ from faultscope.functions.times import floor_time
 from faultscope.operators.attempts import distinct_events
 from faultscope.operators.graphs import connected_components
 from faultscope.operators.history import task_attribute, task_signatures
-from faultscope.operators.joins import skew_join
+from faultscope.operators.joins import salted_join, skew_join
 from faultscope.sinks.folders import materialize
 
 MAX_GAP = timedelta(minutes=30)
@@ -38,7 +38,7 @@ def with_spell(failures: DataFrame, key: str, gap: timedelta, name: str = "spell
 
 def host_failures(events: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each distinct, timed FAILED event of a task with a ``host``."""
-    return skew_join(distinct_events(events, FAILED), task_attribute(tasks, "host"), "task_id").drop("event_name")
+    return salted_join(distinct_events(events, FAILED), task_attribute(tasks, "host"), "task_id").drop("event_name")
 
 
 def host_bursts(failures: DataFrame, gap: timedelta = MAX_GAP) -> DataFrame:
@@ -62,7 +62,7 @@ def incidents(events: DataFrame, parameters: DataFrame, tasks: DataFrame, gap: t
     A failure ties its host's spell to its execution's, so the graph has one edge per failure at most.
     """
     places = task_attribute(tasks, "host").join(task_signatures(parameters).drop("client_id"), "task_id", "full")
-    failures = skew_join(distinct_events(events, FAILED), places, "task_id", "left")
+    failures = salted_join(distinct_events(events, FAILED), places, "task_id", "left")
     failures = materialize(failures.select("event_id", "ts", "host", "signature"))
     spells = [with_spell(failures, key, gap, side) for key, side in (("host", "a"), ("signature", "b"))]
     # Spells of both kinds are named by event ids. Two with the same name share that event, so they may be one node.

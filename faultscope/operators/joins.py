@@ -1,10 +1,15 @@
-"""A join for inputs in which one key may hold a large share of the rows."""
+"""Joins for inputs in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultscope.session import shuffle_partitions
+
+_SAMPLE_ONE_IN = 1000
+_MAX_BUSY_KEYS = 4096
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join that adaptive execution is always free to split or to broadcast.
@@ -17,3 +22,32 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     aliases = {key: f"right_{key}" for key in ([on] if isinstance(on, str) else on)}
     equal = [F.greatest(key, key) == F.greatest(alias, alias) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", *, like: DataFrame | None = None
+) -> DataFrame:
+    """``skew_join`` for single events or lines, where a few keys are known to be far busier than the rest.
+
+    A sample finds those keys. Their rows are dealt out over several partitions, each of which gets a copy
+    of the matching rows of ``right``. ``like`` is a cheaper table to sample, with the same busy keys.
+    """
+    sampled = left if like is None else like
+    # The sample is drawn by hash, so both sides see the same one, and the limit bounds the broadcast.
+    busy = F.broadcast(
+        sampled.where(F.xxhash64(*sampled.columns) % _SAMPLE_ONE_IN == 0)
+        .groupBy(F.xxhash64(key).alias("key_hash"))
+        .count()
+        .where("count > 2")
+        .orderBy(F.desc("count"), "key_hash")
+        .limit(_MAX_BUSY_KEYS)
+        .select("key_hash", F.least("count", F.lit(4 * shuffle_partitions(left.sparkSession))).alias("ways"))
+    )
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.withColumn("key_hash", F.xxhash64(key)).join(busy, "key_hash", "left")
+        return marked.select(*rows.columns, F.expr(salt).alias("salt"))
+
+    dealt = salted(left, "pmod(hash(*), coalesce(ways, 1))")
+    copied = salted(right, "explode(sequence(0, coalesce(ways, 1) - 1))")
+    return skew_join(dealt, copied, [key, "salt"], how).drop("salt")

@@ -1,6 +1,6 @@
 """Raw log files: which workspace they belong to and what lines they hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.lines import encoding_of, lines_of
@@ -11,13 +11,16 @@ from faultscope.operators.joins import skew_join
 from faultscope.operators.triage import error_lines
 
 
+def numbered_lines(pieces: DataFrame, lines_before: Column, *kept: str) -> DataFrame:
+    """A line table, with ``encoding`` and ``kept`` columns, from pieces of files with binary ``content``."""
+    lines = F.posexplode(lines_of(F.col("content"), F.col("encoding"))).alias("index", "line")
+    pos = lines_before.cast("long") + F.col("index") + 1
+    return pieces.select("*", lines).select("file_path", pos.alias("pos"), "line", "encoding", *kept)
+
+
 def file_lines(files: DataFrame, *kept: str) -> DataFrame:
-    """A line table from files with binary ``content``, plus each file's ``encoding`` and ``kept`` columns."""
-    return (
-        files.withColumn("encoding", encoding_of(F.col("content")))
-        .select("*", F.posexplode(lines_of(F.col("content"), F.col("encoding"))).alias("index", "line"))
-        .select("file_path", (F.col("index").cast("long") + 1).alias("pos"), "line", "encoding", *kept)
-    )
+    """``numbered_lines`` of whole files, each read as UTF-8 if it is valid as such and else as Latin-1."""
+    return numbered_lines(files.withColumn("encoding", encoding_of(F.col("content"))), F.lit(0), *kept)
 
 
 def listed_workspaces(workspaces: DataFrame) -> DataFrame:
@@ -43,12 +46,12 @@ def script_logs(files: DataFrame, workspaces: DataFrame) -> DataFrame:
 
 def script_log_listing(files: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Each script log once, with its outermost workspace, the listings that reach it, its size and its age."""
-    sized = files.select("file_path", F.length("content").cast("long").alias("size_bytes"), "modified_at")
+    outermost = F.left("file_path", F.min(F.length("workspace")))
     return (
-        script_logs(sized, workspaces)
-        .groupBy(*sized.columns)
-        .agg(F.min(F.length("workspace")).alias("root_length"), F.sum("listings").alias("listings"))
-        .select("file_path", F.left("file_path", "root_length").alias("workspace"), "listings", "size_bytes", "modified_at")
+        script_logs(files.select("file_path", "size_bytes", "modified_at"), workspaces)
+        .groupBy("file_path", "size_bytes", "modified_at")
+        .agg(outermost.alias("workspace"), F.sum("listings").alias("listings"))
+        .select("file_path", "workspace", "listings", "size_bytes", "modified_at")
     )
 
 

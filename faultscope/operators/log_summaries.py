@@ -1,5 +1,6 @@
 """Summaries over whole log collections: by template, rule, task and audience."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -43,10 +44,9 @@ def rule_coverage(lines: DataFrame, rules: Sequence[Row]) -> DataFrame:
 
     A rule with ``folded_lines`` but no ``matched_lines`` is dormant only because of its capitals.
     """
-    rule_type = "struct<rule_id: bigint, kind: string, pattern: string, folded: string>"
-    fields = [[rule.rule_id for rule in rules], [rule.kind for rule in rules], [rule.pattern for rule in rules]]
-    fields.append([rule.pattern.lower() for rule in rules])
-    each_rule = F.inline(F.arrays_zip(*map(F.lit, fields)).cast(f"array<{rule_type}>"))
+    listed = [rule.asDict() | {"folded": rule.pattern.lower(), "is_ascii": rule.pattern.isascii()} for rule in rules]
+    rule_type = "struct<rule_id: bigint, kind: string, pattern: string, folded: string, is_ascii: boolean>"
+    each_rule = F.inline(F.from_json(F.lit(json.dumps(listed)), f"array<{rule_type}>"))
 
     lowered = F.col("lowered")
     as_written = F.when(F.col("kind") == "false_alarm", F.col("line")).otherwise(lowered).contains(F.col("pattern"))
@@ -54,7 +54,8 @@ def rule_coverage(lines: DataFrame, rules: Sequence[Row]) -> DataFrame:
         lines.withColumn("lowered", F.lower("line"))
         .select("*", each_rule)
         .withColumns({"as_written": as_written, "in_any_case": lowered.contains(F.col("folded"))})
-        .where("in_any_case OR as_written")
+        # A plain ASCII pattern that matches as written also matches in any case, so one search rules it out.
+        .where("in_any_case OR (NOT is_ascii AND as_written)")
         .select("rule_id", "source", "file_path", "pos", "as_written", "in_any_case")
         .distinct()
         .groupBy("rule_id", "source", "file_path")
@@ -66,7 +67,7 @@ def rule_coverage(lines: DataFrame, rules: Sequence[Row]) -> DataFrame:
             F.sum("folded_lines").alias("folded_lines"),
         )
     )
-    return lines.sparkSession.range(1).select(each_rule).drop("folded").join(counts, "rule_id", "left").fillna(0)
+    return lines.sparkSession.range(1).select(each_rule).drop("folded", "is_ascii").join(counts, "rule_id", "left").fillna(0)
 
 
 def causes_by_task(triage: DataFrame, tasks: DataFrame) -> DataFrame:

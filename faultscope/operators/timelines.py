@@ -10,7 +10,7 @@ from faultscope.functions.states import DONE, FAILED, in_state
 from faultscope.functions.times import latest_first, seconds_between
 from faultscope.operators.attempts import EVENT_ORDER, distinct_events
 from faultscope.operators.history import History, task_attribute
-from faultscope.operators.joins import skew_join
+from faultscope.operators.joins import salted_join
 from faultscope.operators.ordered import along, latest, running_count, running_max
 from faultscope.sinks.folders import materialize
 
@@ -49,7 +49,7 @@ def transition_summary(events: DataFrame) -> DataFrame:
 
 def failure_streaks(events: DataFrame, tasks: DataFrame, min_failures: int = 3) -> DataFrame:
     """Spells in which tasks of one name failed at least ``min_failures`` times with no success between."""
-    ends = skew_join(distinct_events(events, DONE, FAILED), task_attribute(tasks, "name"), "task_id")
+    ends = salted_join(distinct_events(events, DONE, FAILED), task_attribute(tasks, "name"), "task_id")
     # The failures of one streak are those with the same number of successes before them.
     counted = along(
         materialize(ends), ["name"], EVENT_ORDER, look_ahead=["event_name", "ts"], successes=running_count(in_state(DONE))
@@ -77,7 +77,7 @@ def recoveries(events: DataFrame, tasks: DataFrame) -> DataFrame:
     A task that is handed in again gets a new id but keeps its label, so the label identifies the work,
     and the id does where there is no label.
     """
-    labelled = skew_join(distinct_events(events, DONE, FAILED), task_attribute(tasks, "task_name"), "task_id", "left")
+    labelled = salted_join(distinct_events(events, DONE, FAILED), task_attribute(tasks, "task_name"), "task_id", "left")
     work = F.coalesce(F.concat(F.lit("label "), "task_name"), F.concat(F.lit("id "), "task_id"))
     ends = materialize(labelled.select("event_id", "task_id", "ts", work.alias("work"), in_state(DONE).alias("is_done")))
     # Going back in time, a failure comes before a success of the same moment and so doesn't see it.

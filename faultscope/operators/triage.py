@@ -4,13 +4,15 @@ Line tables have the columns ``file_path``, ``pos`` and ``line``, in any row ord
 Firsts and lasts are aggregates, so a task hands on one row per file however long the file is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.lines import stamp_of
 from faultscope.functions.paths import forward_slashes
 from faultscope.functions.rules import RuleSet
-from faultscope.operators.joins import skew_join
+from faultscope.operators.joins import salted_join, skew_join
 from faultscope.operators.ordered import along, latest, running_count
 from faultscope.sinks.folders import materialize
 
@@ -21,17 +23,27 @@ def from_both_sources(script_rows: DataFrame, spark_rows: DataFrame) -> DataFram
     return script_rows.unionByName(spark_rows.select(F.lit("spark").alias("source"), "*"))
 
 
+def _with_lowered(lines: DataFrame) -> DataFrame:
+    # A filter would lower-case the line anew for each indicator; behind a generator that happens once.
+    both_cases = F.inline(F.array(F.struct(F.col("line"), F.lower("line").alias("lowered"))))
+    return lines.select(*(name for name in lines.columns if name != "line"), both_cases)
+
+
 def error_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     """The lines that the rules call errors. Repeated rows stay repeated."""
-    # A filter would lower-case the line anew for each indicator; behind a generator that happens once.
-    with_lowered = lines.withColumn("lowered", F.explode(F.array(F.lower("line"))))
-    return with_lowered.where(rules.is_error(F.col("line"), F.col("lowered"))).drop("lowered")
+    return _with_lowered(lines).where(rules.is_error(F.col("line"), F.col("lowered"))).select(*lines.columns)
+
+
+def notable_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:
+    """The lines that are errors or links, which are all that triage needs."""
+    is_notable = rules.is_error(F.col("line"), F.col("lowered")) | F.col("line").contains(rules.link_marker)
+    return _with_lowered(lines).where(is_notable).select(*lines.columns)
 
 
 def link_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     """``file_path``, ``pos`` and the linked ``spark_logfile``, as written, of each line with a link."""
-    line = F.col("line")
-    return lines.where(line.contains(rules.link_marker)).select("file_path", "pos", rules.link(line).alias("spark_logfile"))
+    links = lines.where(F.col("line").contains(rules.link_marker))
+    return links.select("file_path", "pos", rules.link(F.col("line")).alias("spark_logfile"))
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -54,22 +66,26 @@ def last_errors(lines: DataFrame, rules: RuleSet) -> DataFrame:
     return classified(last_lines(error_lines(lines, rules)), rules)
 
 
-def with_value_in_force(lines: DataFrame, marks: DataFrame, value: str) -> DataFrame:
-    """Give ``lines``, one per file, the ``value`` of their file's latest row of ``marks`` at or before them."""
-    limits = lines.select("file_path", F.col("pos").alias("limit_pos"))
+def with_link_in_force(errors: DataFrame, links: DataFrame) -> DataFrame:
+    """Give ``errors``, one per file, the ``spark_logfile`` of the latest of ``link_lines`` at or before them."""
     in_force = (
-        skew_join(marks, limits, "file_path")
-        .where("pos <= limit_pos")
+        skew_join(links, errors.select("file_path", F.col("pos").alias("error_pos")), "file_path")
+        .where("pos <= error_pos")
         .groupBy("file_path")
-        .agg(F.max_by(value, "pos").alias(value))
+        .agg(F.max_by("spark_logfile", "pos").alias("spark_logfile"))
     )
-    return lines.join(in_force, "file_path", "left")
+    return errors.join(in_force, "file_path", "left")
 
 
 def first_errors(script_lines: DataFrame, rules: RuleSet) -> DataFrame:
     """The first error line of each script log that has one, with the ``spark_logfile`` in force there."""
-    firsts = first_lines(error_lines(script_lines, rules))
-    return with_value_in_force(firsts, link_lines(script_lines, rules), "spark_logfile")
+    return with_link_in_force(first_lines(error_lines(script_lines, rules)), link_lines(script_lines, rules))
+
+
+def linked_errors(script_errors: DataFrame, spark_errors: DataFrame) -> DataFrame:
+    """Those of ``last_errors`` that some of ``first_errors`` link to, each once with its ``failing_scripts``."""
+    users = script_errors.groupBy(forward_slashes(F.col("spark_logfile")).alias("file_path"))
+    return spark_errors.join(users.agg(F.count("*").alias("failing_scripts")), "file_path")
 
 
 def pair_errors(script_errors: DataFrame, spark_errors: DataFrame) -> DataFrame:
@@ -109,32 +125,37 @@ def file_outcomes(lines: DataFrame, rules: RuleSet) -> DataFrame:
     return lines.groupBy("file_path").agg(F.bool_or(rules.is_error(F.col("line"))).alias("is_failing"))
 
 
-def _errors_and_marks(lines: DataFrame, rules: RuleSet, mark: Column) -> DataFrame:
-    """The distinct lines, each with a ``mark`` taken from it. Only errors keep their text."""
-    text = F.col("line")
-    return lines.withColumns({"mark": mark, "line": F.when(rules.is_error(text), text)}).distinct()
-
-
 def errors_with_links(script_lines: DataFrame, rules: RuleSet) -> DataFrame:
     """Every script error with its number within the file and the link in force when it was written."""
-    link = F.when(F.col("mark").isNotNull(), F.struct(F.col("mark").alias("spark_logfile"), F.col("pos").alias("link_pos")))
-    is_error = F.col("line").isNotNull()
-    notable = _errors_and_marks(script_lines, rules, rules.link(F.col("line"))).where(is_error | link.isNotNull())
+    target, is_error = rules.link(F.col("line")), F.col("is_error")
+    link = F.when(target.isNotNull(), F.struct(target.alias("spark_logfile"), F.col("pos").alias("link_pos")))
+    notable = notable_lines(script_lines, rules).distinct().withColumn("is_error", rules.is_error(F.col("line")))
     return (
-        along(materialize(notable), ["file_path"], ["pos"], error_number=running_count(is_error), link=latest(link))
+        along(notable, ["file_path"], ["pos"], error_number=running_count(is_error), link=latest(link))
         .where(is_error)
         .select("file_path", "pos", "error_number", "line", "link.*")
     )
 
 
-def timed_errors(lines: DataFrame, rules: RuleSet) -> DataFrame:
-    """Each distinct error line with ``logged_at``, the file's latest stamp at or before it, else null.
+def timed_errors(lines: DataFrame, rules: RuleSet, file_keys: Sequence[str] = ("file_path",)) -> DataFrame:
+    """Each distinct error line with ``logged_at``, its file's latest stamp at or before it, else null."""
+    text = F.col("line")
+    # Only errors take their text through the shuffles.
+    slim = lines.select(*file_keys, "pos", F.when(rules.is_error(text), text).alias("line"), stamp_of(text).alias("stamp"))
+    timed = along(slim.distinct(), file_keys, ["pos"], logged_at=latest(F.col("stamp")))
+    return timed.where(text.isNotNull()).drop("stamp")
+
 
-    Columns besides ``pos`` and ``line`` identify the file.
-    """
-    file_keys = [name for name in lines.columns if name not in ("pos", "line")]
-    notable = _errors_and_marks(lines, rules, stamp_of(F.col("line")))
-    return along(notable, file_keys, ["pos"], logged_at=latest(F.col("mark"))).where("line IS NOT NULL").drop("mark")
+def _timed_failures(script_lines: DataFrame, rules: RuleSet) -> DataFrame:
+    """``first_errors`` without their text, and with ``failed_at``: the latest stamp at or before each."""
+    failures = materialize(first_errors(script_lines, rules).drop("line").withColumnRenamed("pos", "error_pos"))
+    stamps = script_lines.select("file_path", "pos", stamp_of(F.col("line")).alias("stamp"))
+    in_time = F.when(F.col("stamp").isNotNull() & (F.col("pos") <= F.col("error_pos")), F.col("pos"))
+    return (
+        salted_join(stamps, failures, "file_path", like=stamps.drop("stamp"))
+        .groupBy("file_path", "spark_logfile")
+        .agg(F.max_by("stamp", in_time).alias("failed_at"))
+    )
 
 
 def errors_before_failures(script_lines: DataFrame, spark_lines: DataFrame, rules: RuleSet) -> DataFrame:
@@ -143,8 +164,7 @@ def errors_before_failures(script_lines: DataFrame, spark_lines: DataFrame, rule
     A Spark log that many scripts share goes on after any one of them, so its very last error says
     little. Failures are sorted in among the errors of their log, and never paired with them.
     """
-    stamps = script_lines.select("file_path", "pos", stamp_of(F.col("line")).alias("failed_at")).dropna()
-    failures = materialize(with_value_in_force(first_errors(script_lines, rules), stamps, "failed_at").drop("line"))
+    failures = materialize(_timed_failures(script_lines, rules))
     can_look = F.col("spark_logfile").isNotNull() & F.col("failed_at").isNotNull()
     asking = failures.where(can_look).select(
         forward_slashes(F.col("spark_logfile")).alias("file_path"),

@@ -52,9 +52,9 @@ def workspace_log_triage(
     store = _open_store(spark, data_dir, log_tree, shown_as)
 
     scripts = log_files.script_logs(store.files(log_files.log_folders(workspaces)), workspaces)
-    script_errors = materialize(triage.first_errors(log_files.file_lines(scripts), rules))
-    linked = store.named(script_errors.select(forward_slashes(F.col("spark_logfile")).alias("file_path")))
-    rows = triage.pair_errors(script_errors, triage.last_errors(log_files.file_lines(linked), rules))
+    script_errors = triage.first_errors(materialize(triage.notable_lines(store.lines(scripts), rules)), rules)
+    linked = store.named(script_errors.select(forward_slashes(F.col("spark_logfile"))))
+    rows = triage.pair_errors(script_errors, triage.last_errors(store.lines(linked), rules))
     return replace_table(rows, f"{output_folder(spark, output_dir)}/workspace_log_triage")
 
 
@@ -73,10 +73,11 @@ def log_file_landing(
     """
     folder = output_folder(spark, output_dir)
     landed = AppendTable(spark, f"{folder}/log_lines", "file_path string, pos bigint, line string, encoding string")
-    files = _open_store(spark, data_dir, log_tree, shown_as).files()
-    runs = len(landed.batches())
-    if runs:
+    store = _open_store(spark, data_dir, log_tree, shown_as)
+    files, earlier_runs = store.files(), len(landed.batches())
+    unreadable = files.where("size_bytes IS NULL").select("file_path", "modified_at")
+    replace_table(unreadable, f"{folder}/unreadable_log_files")
+    if earlier_runs:
         files = files.join(landed.read().where("pos = 1"), "file_path", "left_anti")
-    replace_table(files.where("content IS NULL").select("file_path", "modified_at"), f"{folder}/unreadable_log_files")
-    landed.append(log_files.file_lines(files), runs)
+    landed.append(store.lines(files), earlier_runs)
     return landed.read()

@@ -38,6 +38,17 @@ def log_triage(
     return replace_table(rows, f"{output_folder(spark, output_dir)}/log_triage")
 
 
+def script_first_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each failing script's first error and the Spark log in force there, without opening that log."""
+    return triage.first_errors(read_table(spark, data_dir, "script_lines"), read_rules(spark, data_dir))
+
+
+def linked_spark_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the Spark logs that failing scripts were using, each once, with its classified last error."""
+    spark_errors = triage.last_errors(read_table(spark, data_dir, "spark_lines"), read_rules(spark, data_dir))
+    return triage.linked_errors(script_first_errors(spark, data_dir), spark_errors)
+
+
 def log_error_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every error line of script and Spark logs, by the built-in rules."""
     return triage.error_lines(_all_lines(spark, data_dir), BUILT_IN_RULES).distinct()

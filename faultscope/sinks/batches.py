@@ -46,6 +46,18 @@ class AppendTable:
             writer.parquet(f"{self.path}/batch_{batch}_{uuid.uuid4().hex}")
         return self.read([batch])
 
+    def append_unseen(self, rows: DataFrame, batch: int, key: str) -> DataFrame:
+        """``append`` each row once whose numeric ``key`` the table doesn't have yet.
+
+        The table itself is the memory of what was seen, so no state builds up on the executors. If keys
+        mostly rise, Parquet's statistics let the lookup skip all but the latest batches.
+        """
+        unseen = rows.distinct()
+        if self.batches():
+            lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+            unseen = unseen.join(self.read().where(F.col(key).between(lowest, highest)), key, "left_anti")
+        return self.append(unseen, batch)
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
         folders = self._complete_folders()

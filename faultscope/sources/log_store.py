@@ -1,8 +1,6 @@
-"""Where raw log files come from: a table of their bytes, or the folder tree in which they lie.
-
-Both give the columns ``file_path``, ``modified_at`` and ``content``, which is null for unreadable files.
-"""
+"""Where raw log files come from: a table of their bytes, or the folder tree in which they lie."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC
@@ -13,42 +11,58 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faultscope.functions.lines import encoding_of, lines_of
+from faultscope.operators.log_files import file_lines, numbered_lines
 from faultscope.session import shuffle_partitions
 from faultscope.sinks.folders import materialize
 
-_ENTRY = pa.schema([("file_path", pa.string()), ("modified_at", pa.timestamp("us")), ("is_folder", pa.bool_())])
+_ENTRY = pa.schema(
+    {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
+)
 _ENTRIES_PER_BATCH = 10_000
+_LINE_END = re.compile(rb"\r\n|\r|\n")
+_SEARCH_BYTES = 8192
 
 
 class LogStore(Protocol):
-    """A collection of raw log files."""
+    """A collection of raw log files.
+
+    A listing has at least ``file_path``, ``modified_at`` and ``size_bytes``, null for an unreadable file.
+    """
 
     def files(self, folders: DataFrame | None = None) -> DataFrame:
-        """All files, or at least those at any depth below the values of the column ``folder``."""
+        """A listing of all files, or at least of those at any depth below the paths in ``folders``."""
 
     def named(self, paths: DataFrame) -> DataFrame:
-        """``file_path`` and ``content`` of at least the files that the column ``file_path`` names."""
+        """A listing of at least those files that ``paths``, a single column, names."""
+
+    def lines(self, listing: DataFrame) -> DataFrame:
+        """``file_path``, ``pos``, ``line`` and ``encoding`` of each line of the files left in a listing."""
 
 
 @dataclass(frozen=True)
 class LogTable:
-    """Files that have been collected into a table.
+    """Files that have been collected into a table with their ``content``.
 
-    It always offers all of them: scanning past a file is cheaper than shuffling its bytes to a join.
+    It always lists all of them: scanning past a file is cheaper than shuffling its bytes to a join.
     """
 
     table: DataFrame
 
     def files(self, folders: DataFrame | None = None) -> DataFrame:
         """The whole table."""
-        return self.table
+        return self.table.withColumn("size_bytes", F.length("content").cast("long"))
 
     def named(self, paths: DataFrame) -> DataFrame:
         """The whole table."""
-        return self.table
+        return self.files()
+
+    def lines(self, listing: DataFrame) -> DataFrame:
+        """The lines of the files' content."""
+        return file_lines(listing)
 
 
 @dataclass(frozen=True)
@@ -57,32 +71,52 @@ class LogTree:
 
     ``shown_as`` is what that place is called in links and workspace lists, such as ``S:``. Spark's file
     sources skip names that start with ``_`` or ``.`` and hold the whole listing in one process, so the
-    tree is listed and read by tasks instead.
+    tree is listed and read by tasks instead, a long file in pieces of about ``piece_bytes``.
     """
 
     spark: SparkSession
     location: str
     shown_as: str | None = None
+    piece_bytes: int = 32 * 2**20
 
     def files(self, folders: DataFrame | None = None) -> DataFrame:
-        """List the tree one depth at a time. Folders that are missing or can't be listed are skipped.
-
-        A file's bytes are read only if its row is left after the filters on path and time.
-        """
-        if folders is None:
-            folders = self.spark.range(1).select(F.lit(self._prefix).alias("folder"))
-        level = folders.select(F.col("folder").alias("file_path")).where(self._is_inside())
+        """List the tree one depth at a time. Folders that are missing or can't be listed are skipped."""
+        level = self.spark.range(1).select(F.lit(self._prefix)) if folders is None else folders
         found = []
         while not found or not level.isEmpty():
-            entries = materialize(self._entries(self._spread(level)))
-            found.append(entries.where("NOT is_folder"))
+            entries = self._look_up(level, list_contents=True)
+            found.append(entries.where("NOT is_folder").drop("is_folder"))
             level = entries.where("is_folder").select("file_path")
-        listing = reduce(DataFrame.union, found).groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
-        return self._with_content(listing)
+        return reduce(DataFrame.union, found).dropDuplicates(["file_path"])
 
     def named(self, paths: DataFrame) -> DataFrame:
-        """Read exactly the named files. Names that lead out of the tree are not followed."""
-        return self._with_content(paths.select("file_path").where(self._is_inside()).distinct())
+        """List exactly the named files. Names that lead out of the tree are not followed."""
+        return self._look_up(paths, list_contents=False).where("NOT is_folder").drop("is_folder")
+
+    def lines(self, listing: DataFrame) -> DataFrame:
+        """Read each file up to its listed size, so that one which is still growing reads the same each time.
+
+        A file of several pieces is read twice: first to learn its encoding and each piece's first line number.
+        """
+        files = listing.where("size_bytes > 0").select("file_path", "size_bytes").distinct()
+        starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self.piece_bytes))
+        pieces, is_long = files.withColumn("start", F.explode(starts)), F.col("size_bytes") > self.piece_bytes
+
+        content, file = F.col("content"), Window.partitionBy("file_path")
+        measured = self._with_content(pieces.where(is_long)).select(
+            *pieces.columns,
+            encoding_of(content).alias("encoding"),
+            F.coalesce(F.array_size(lines_of(content, encoding_of(content))), F.lit(0)).alias("lines"),
+        )
+        # One piece that isn't UTF-8 decides for the file, and "latin-1" sorts before "utf-8".
+        placed = measured.withColumns(
+            {
+                "encoding": F.min("encoding").over(file),
+                "lines_before": F.sum("lines").over(file.orderBy("start")) - F.col("lines"),
+            }
+        )
+        long_lines = numbered_lines(self._with_content(placed), F.col("lines_before"))
+        return file_lines(self._with_content(pieces.where(~is_long))).unionByName(long_lines)
 
     @property
     def _prefix(self) -> str:
@@ -93,46 +127,75 @@ class LogTree:
         file_system, root = fs.FileSystem.from_uri(location if "://" in location else abspath(location))
         return file_system, root.rstrip("/")
 
-    def _is_inside(self) -> Column:
-        path = F.concat("file_path", F.lit("/"))
-        return path.startswith(f"{self._prefix}/") & ~path.contains("/../")
-
     def _spread(self, rows: DataFrame) -> DataFrame:
-        # Paths are small and the work behind them is not, so Spark must not merge these partitions.
-        return rows.repartition(shuffle_partitions(self.spark), "file_path")
+        # These rows are small and the work behind them is not, so Spark must not merge their partitions.
+        return rows.repartition(shuffle_partitions(self.spark), *rows.columns)
 
-    def _entries(self, folders: DataFrame) -> DataFrame:
-        (file_system, root), prefix, schema, size = self._open(), self._prefix, _ENTRY, _ENTRIES_PER_BATCH
+    def _look_up(self, paths: DataFrame, *, list_contents: bool) -> DataFrame:
+        """Describe what is at ``paths``, or what those folders contain."""
+        (file_system, root), prefix = self._open(), self._prefix
 
-        def entries_of(folder: str) -> Iterator[dict]:
+        def readable_size(file: fs.FileInfo) -> int | None:
             try:
-                children = file_system.get_file_info(fs.FileSelector(root + folder.removeprefix(prefix)))
+                with file_system.open_input_file(file.path):
+                    return file.size
             except OSError:
-                return
-            for child in children:
-                if child.type in (fs.FileType.File, fs.FileType.Directory):
-                    modified_at = child.mtime and child.mtime.astimezone(UTC).replace(tzinfo=None)
-                    yield dict(zip(schema.names, (f"{folder}/{child.base_name}", modified_at, not child.is_file)))
-
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            paths = (path for batch in batches for path in batch["file_path"].to_pylist())
-            for entries in batched((entry for path in paths for entry in entries_of(path)), size):
-                yield pa.RecordBatch.from_pylist(list(entries), schema)
-
-        return folders.mapInArrow(list_folders, "file_path string, modified_at timestamp_ntz, is_folder boolean")
+                return None
 
-    def _with_content(self, files: DataFrame) -> DataFrame:
-        (file_system, root), prefix = self._open(), self._prefix
-
-        @F.arrow_udf("binary")
-        def read_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # Handing files over one at a time keeps a single one in memory, not a batch of thousands.
-            for path in (path for batch in batches for path in batch.to_pylist()):
-                try:
-                    with file_system.open_input_stream(root + path.removeprefix(prefix), compression=None) as stream:
-                        content = stream.read()
-                except OSError:
-                    content = None
-                yield pa.array([content], pa.binary())
-
-        return self._spread(files).withColumn("content", read_bytes("file_path"))
+        def entries_at(path: str) -> Iterator[dict]:
+            located = root + path.removeprefix(prefix)
+            try:
+                found = file_system.get_file_info(fs.FileSelector(located) if list_contents else [located])
+            except (OSError, pa.ArrowInvalid):
+                return
+            for entry in found:
+                shown = f"{path}/{entry.base_name}" if list_contents else path
+                if entry.is_file:
+                    modified_at = entry.mtime.astimezone(UTC).replace(tzinfo=None)
+                    yield dict(zip(_ENTRY.names, (shown, modified_at, readable_size(entry), False)))
+                elif entry.type == fs.FileType.Directory:
+                    yield {"file_path": shown, "is_folder": True}
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            entries = (entry for batch in batches for path in batch[0].to_pylist() for entry in entries_at(path))
+            for some in batched(entries, _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
+
+        as_folder = F.concat("path", F.lit("/"))
+        inside = paths.toDF("path").where(as_folder.startswith(f"{prefix}/") & ~as_folder.contains("/../")).distinct()
+        schema = "file_path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
+        return materialize(self._spread(inside).mapInArrow(look_up, schema))
+
+    def _with_content(self, pieces: DataFrame) -> DataFrame:
+        """Add the bytes of the whole lines that begin within each piece."""
+        (file_system, root), prefix, piece_bytes = self._open(), self._prefix, self.piece_bytes
+
+        def next_line_start(file: pa.NativeFile, offset: int, size: int) -> int:
+            if offset == 0:
+                return 0
+            for start in range(offset - 1, size, _SEARCH_BYTES):
+                # One byte more is read than searched, to see the LF of a CRLF.
+                line_end = _LINE_END.search(file.read_at(_SEARCH_BYTES + 1, start))
+                if line_end and line_end.start() < _SEARCH_BYTES:
+                    return min(start + line_end.end(), size)
+            return size
+
+        def read_piece(path: str, start: int, size: int) -> bytes | None:
+            try:
+                with file_system.open_input_file(root + path.removeprefix(prefix)) as file:
+                    first, end = (next_line_start(file, offset, size) for offset in (start, start + piece_bytes))
+                    return file.read_at(end - first, first)
+            except (FileNotFoundError, PermissionError):
+                # A file that has gone since it was listed is skipped, but never just a part of one.
+                if size > piece_bytes:
+                    raise
+                return None
+
+        def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for index, piece in enumerate(batch.to_pylist()):
+                    content = read_piece(piece["file_path"], piece["start"], piece["size_bytes"])
+                    yield batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
+
+        schema = pieces.withColumn("content", F.lit(None).cast("binary")).schema
+        return self._spread(pieces).mapInArrow(read_pieces, schema)

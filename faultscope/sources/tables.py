@@ -1,11 +1,10 @@
 """Input tables kept as ``<data_dir>/<table>.parquet``, each a Parquet file or a folder of them."""
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from faultscope.functions.rules import RuleSet
 from faultscope.operators.history import History, Scope
+from faultscope.sinks.folders import is_file
 from faultscope.sources.schemas import HISTORY_TABLES, SCHEMAS, require_columns
 
 MAX_RULES = 10_000
@@ -18,10 +17,10 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table's declared columns, and refuse it if one is missing."""
-    path = table_path(data_dir, table)
+    path, schema = table_path(data_dir, table), SCHEMAS[table]
     stored = spark.read.parquet(path)
     require_columns(table, stored.columns)
-    return stored if stored.schema == SCHEMAS[table] else spark.read.schema(SCHEMAS[table]).parquet(path)
+    return stored if stored.schema == schema else spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -31,16 +30,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, *, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream of the files that arrive in it. No file is too old to be read."""
-    path = table_path(data_dir, table)
-    if spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles():
+    path, schema = table_path(data_dir, table), SCHEMAS[table]
+    if spark.read.schema(schema).parquet(path).inputFiles():
         require_columns(table, spark.read.parquet(path).columns)
-    # A stream refuses the plain path of a single file, but takes a pattern for files and folders alike.
-    pattern = re.sub(r"parquet\Z", "{parquet}", path)
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
-        .parquet(pattern)
-    )
+    if is_file(spark, path):
+        # A stream refuses the plain path of a single file, but takes a pattern that matches it.
+        path = path.removesuffix("parquet") + "{parquet}"
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(path).select(*schema.names)
 
 
 def read_history(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> History:
@@ -48,7 +45,7 @@ def read_history(spark: SparkSession, data_dir: str, scope: Scope | None = None)
     return History(*read_tables(spark, data_dir, *HISTORY_TABLES), scope or Scope())
 
 
-def bounded_rules(log_rules: DataFrame) -> list:
+def bounded_rules(log_rules: DataFrame) -> list[Row]:
     """The rows of a rule table in rule order. Rules become part of the plan, so their number is checked."""
     rules = log_rules.orderBy("rule_id").limit(MAX_RULES + 1).collect()
     if len(rules) > MAX_RULES:

@@ -1,7 +1,5 @@
 """Stored tables that take their input one delivery at a time, so that no delivery is read twice."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ class DailyCounts:
         newest = events.agg(F.max("event_id")).first()[0]
         if newest is not None:
             self._table.merge(
-                daily_counts(replace(delivery, events=events)),
+                daily_counts(delivery.of_batch(events)),
                 newest,
                 lambda rows: rows.groupBy(*DAILY_COUNT_KEYS).agg(*sum_runs_and_failures()),
             )

@@ -11,30 +11,30 @@ from faultscope.operators.audiences import audience_clients
 from faultscope.operators.history import History
 from faultscope.operators.joins import skew_join
 from faultscope.sinks.batches import AppendTable, KeyedTable
-from faultscope.streaming.live import LiveTable, advance_state, append_to_table, for_each_batch
+from faultscope.streaming.live import LiveTable, advance_state, for_each_batch
 
 RUN_DEADLINE = timedelta(hours=6)
 
 
 def land_events(events: DataFrame, folder: str, *, every: str | None = None) -> LiveTable:
-    """Write each distinct event once: to ``landed``, or with its ``problem`` to ``quarantine``.
+    """Write each distinct event once: to ``landed``, or with its ``problem`` to ``quarantine``."""
+    schema = "event_id bigint, task_id bigint, event_name string, ts timestamp_ntz, day date, problem string"
+    landed = AppendTable(events.sparkSession, f"{folder}/landed", schema)
+    quarantine = AppendTable(events.sparkSession, f"{folder}/quarantine", schema)
+
+    def land(arrived: DataFrame, batch: int) -> None:
+        landed.append_unseen(arrived.where("problem IS NULL"), batch, "event_id")
+        quarantine.append_unseen(arrived.where("problem IS NOT NULL"), batch, "event_id")
 
-    A repeat may come at any distance, so the state store remembers every event id.
-    """
     problem = F.coalesce(*(F.when(F.col(name).isNull(), f"no_{name}") for name in ("task_id", "event_name", "ts")))
     checked = events.withColumns({"day": day_of(F.col("ts")), "problem": problem})
-    landed, quarantine = (
-        append_to_table(checked.where(condition).dropDuplicates(["event_id"]), folder, table, every)
-        for table, condition in (("landed", "problem IS NULL"), ("quarantine", "problem IS NOT NULL"))
-    )
-    return LiveTable([*landed.queries, *quarantine.queries], lambda: landed.read().unionByName(quarantine.read()))
+    return LiveTable(for_each_batch(checked, land, folder, every), lambda: landed.read().union(quarantine.read()))
 
 
 def route_failures(history: History, settings: DataFrame, folder: str, *, every: str | None = None) -> LiveTable:
     """Append to ``outbox`` one notice per distinct failure and subscription that chooses its client.
 
-    ``history.events`` is the stream. New failures are stored before they are joined, because Spark plans
-    a stateful query without adaptive execution and so wouldn't split a task that fails very often.
+    ``history.events`` is the stream.
     """
     spark = history.events.sparkSession
     members = audience_clients(settings, history.clients(), history.scope.client_match)
@@ -45,15 +45,13 @@ def route_failures(history: History, settings: DataFrame, folder: str, *, every:
         "subscription_id string, event_id bigint, ts timestamp_ntz, client_id string, name string, host string",
     )
 
-    def notify(new_failures: DataFrame, batch: int) -> None:
-        if received.has(batch):
-            advance_state(new_failures)
-        failures = history.events_with_tasks(received.append(new_failures, batch))
+    def notify(arrived: DataFrame, batch: int) -> None:
+        failures = history.of_batch(received.append_unseen(arrived, batch, "event_id")).enriched_events()
         notices = skew_join(failures, members.select("client_id", "subscription_id"), "client_id")
         outbox.append(notices.select("subscription_id", "event_id", "ts", "client_id", "name", "host"), batch)
 
     stream = history.scoped_events().where(in_state(FAILED)).select("event_id", "task_id", "ts")
-    return LiveTable([for_each_batch(stream.dropDuplicates(["event_id"]), notify, folder, every)], outbox.read)
+    return LiveTable(for_each_batch(stream, notify, folder, every), outbox.read)
 
 
 def track_task_states(events: DataFrame, folder: str, *, every: str | None = None) -> LiveTable:
@@ -66,9 +64,12 @@ def track_task_states(events: DataFrame, folder: str, *, every: str | None = Non
         keys=["task_id"],
     )
     newest = F.max(F.struct("ts", "event_id", "event_name"))
+    usable, is_counted = events.dropna(subset=["task_id", "event_name", "ts"]), in_state(RUNNING, FAILED)
+    # Only the counts are thrown off by a repeat, so only the ids of counted events have to be remembered.
     changed = (
-        events.dropna(subset=["task_id", "event_name", "ts"])
+        usable.where(is_counted)
         .dropDuplicates(["event_id"])
+        .union(usable.where(~is_counted))
         .groupBy("task_id")
         .agg(
             newest["event_name"].alias("state"),
@@ -84,7 +85,7 @@ def track_task_states(events: DataFrame, folder: str, *, every: str | None = Non
         else:
             states.upsert(tasks, batch)
 
-    return LiveTable([for_each_batch(changed, upsert, folder, every, mode="update")], states.read)
+    return LiveTable(for_each_batch(changed, upsert, folder, every, mode="update"), states.read)
 
 
 def _nearby_ends(ends: DataFrame, allowed: timedelta) -> DataFrame:
@@ -145,4 +146,4 @@ def watch_overdue_runs(
         open_runs.upsert(still_open, batch, replacing=known)
 
     query = for_each_batch(events.where(F.col("ts").isNotNull()), update, folder, every)
-    return LiveTable([query], lambda: open_runs.read().where("is_overdue").drop("is_overdue"))
+    return LiveTable(query, lambda: open_runs.read().where("is_overdue").drop("is_overdue"))

@@ -4,7 +4,6 @@ Batches are counted per task before tasks are looked up, and only what a batch t
 again. The stream itself has no state, so each batch is planned adaptively like any batch job.
 """
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -43,11 +42,11 @@ def rank_hosts_and_clients(
 
     def update(events: DataFrame, batch: int) -> None:
         add_up = _adding_up(*keys)
-        totals.merge(add_up(replace(history, events=events).run_counts().dropna(subset=keys)), batch, add_up)
+        totals.merge(add_up(history.of_batch(events).run_counts().dropna(subset=keys)), batch, add_up)
         rankings.append(rank_groups(totals.read(), keys, min_runs=min_runs, top_k=top_k), batch)
 
     query = for_each_batch(history.events, update, folder, every)
-    return LiveTable([query], lambda: rankings.read(rankings.batches()[-1:]))
+    return LiveTable(query, lambda: rankings.read(rankings.batches()[-1:]))
 
 
 def raise_host_alerts(
@@ -91,7 +90,7 @@ def raise_host_alerts(
         )
         alerts.upsert(alerting, batch, replacing=alerts.read(matching=touched))
 
-    return LiveTable([for_each_batch(events, update, folder, every)], lambda: alerts.read().drop("day"))
+    return LiveTable(for_each_batch(events, update, folder, every), lambda: alerts.read().drop("day"))
 
 
 def detect_bursts(
@@ -135,4 +134,4 @@ def detect_bursts(
         spells.upsert(host_bursts(recent.select(*new.columns).distinct(), gap), batch, replacing=stale.drop("since", "until"))
 
     query = for_each_batch(events, update, folder, every)
-    return LiveTable([query], lambda: spells.read().where(F.col("failures") >= min_failures))
+    return LiveTable(query, lambda: spells.read().where(F.col("failures") >= min_failures))

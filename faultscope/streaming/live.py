@@ -1,37 +1,48 @@
 """Starting streaming queries, and getting at the table that they maintain."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Running queries, and a way to ``read`` their result as it stands."""
+    """A running query, and a way to ``read`` its result as it stands."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def caught_up(self) -> DataFrame:
-        """Wait until the queries end, as they do if they were started without an interval, and read."""
-        try:
-            for query in self.queries:
-                query.awaitTermination()
-        finally:
-            self.stop()
+        """Wait until the query ends, as it does if it was started without an interval, and read."""
+        self.query.awaitTermination()
         return self.read()
 
-    def stop(self) -> None:
-        """Stop the queries. Starting them again on the same folder resumes them."""
-        for query in self.queries:
-            query.stop()
 
-
-def _writer(stream: DataFrame, progress_dir: str, every: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", progress_dir).trigger(**trigger)
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have queries that start meanwhile keep their state in RocksDB, unless the session says otherwise."""
+    with _STARTING:
+        added = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        for name, value in added.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
 
 
 def for_each_batch(
@@ -42,16 +53,12 @@ def for_each_batch(
     The query looks for input ``every`` so often, like ``"1 minute"``. Without that it works off what has
     arrived and ends, which suits a job that is started on a schedule.
     """
-    return _writer(stream, f"{folder}/progress", every).outputMode(mode).foreachBatch(handle).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
 def advance_state(rows: DataFrame) -> None:
     """Compute a repeated batch whose output is already stored. Only computing it saves the query's state."""
     rows.write.format("noop").mode("append").save()
-
-
-def append_to_table(stream: DataFrame, folder: str, table: str, every: str | None) -> LiveTable:
-    """Append a stream, exactly once, to a Parquet table below ``folder``."""
-    spark, path = stream.sparkSession, f"{folder}/{table}"
-    query = _writer(stream, f"{folder}/progress/{table}", every).format("parquet").start(path)
-    return LiveTable([query], lambda: spark.read.schema(stream.schema).parquet(path))

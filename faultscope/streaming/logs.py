@@ -13,7 +13,7 @@ from faultscope.operators.triage import (
     from_both_sources,
     link_lines,
     pair_errors,
-    with_value_in_force,
+    with_link_in_force,
 )
 from faultscope.sinks.batches import AppendTable, KeyedTable
 from faultscope.streaming.deliveries import LastErrors
@@ -52,9 +52,9 @@ def triage_live_logs(
         links.append(link_lines(from_scripts, rules), batch)
         last_errors.apply(lines.where("source = 'spark'"), batch)
         scripts = first_errors.read(matching=None if triage.last_batch() is None else touched_scripts(batch))
-        triage.upsert(pair_errors(with_value_in_force(scripts, links.read(), "spark_logfile"), last_errors.read()), batch)
+        triage.upsert(pair_errors(with_link_in_force(scripts, links.read()), last_errors.read()), batch)
 
-    return LiveTable([for_each_batch(from_both_sources(script_lines, spark_lines), update, folder, every)], triage.read)
+    return LiveTable(for_each_batch(from_both_sources(script_lines, spark_lines), update, folder, every), triage.read)
 
 
 def count_file_errors(files: DataFrame, rules: RuleSet, folder: str, *, every: str | None = None) -> LiveTable:
@@ -70,4 +70,4 @@ def count_file_errors(files: DataFrame, rules: RuleSet, folder: str, *, every: s
     def update(arrived: DataFrame, batch: int) -> None:
         counts.merge(daily_file_errors(arrived, rules), batch, add_up)
 
-    return LiveTable([for_each_batch(files, update, folder, every)], counts.read)
+    return LiveTable(for_each_batch(files, update, folder, every), counts.read)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultscope.operators import rates
-from faultscope.operators.history import parameters_wide, task_history
+from faultscope.operators.history import parameters_wide
 from faultscope.sources.tables import read_history
 from tests.support import IN_SCOPE, assert_same_rows, at, column_of, frame, history_of, rows_of
 
@@ -21,7 +21,7 @@ def tally(task, runs, failures):
 
 def tasks_kept(spark, tasks, **scope):
     history = history_of(spark, tasks, [(task, "RUNNING", NOON) for task in [*tasks, 99]], **scope)
-    return column_of(task_history(history), "task_id")
+    return column_of(history.enriched_events(), "task_id")
 
 
 @pytest.mark.parametrize(("end_mode", "kept"), [("midnight", [2, 3]), ("whole_day", [2, 3, 4])])

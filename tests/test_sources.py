@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultscope.functions.rules import BUILT_IN_RULES
+from faultscope.operators.log_files import file_lines
 from faultscope.plans import log_files
 from faultscope.plans.history import extract_history
 from faultscope.plans.sql import statements
@@ -123,9 +124,22 @@ def test_triage_of_a_tree_needs_no_tables_and_follows_no_link_out_of_it(spark, t
     assert rows_of(triage) == [("ValueError", None, None, "S:/w/02_Logs/_a.log", "S:/../outside.txt")]
 
 
-def test_a_file_that_cannot_be_read_has_null_content(spark, tmp_path):
-    paths = frame(spark, "file_path string", [(f"{tmp_path}/gone.log",), (None,)])
-    assert rows_of(LogTree(spark, str(tmp_path)).named(paths).select("file_path", "content")) == [(f"{tmp_path}/gone.log", None)]
+@pytest.mark.parametrize("piece_bytes", [1, 7, 9000])
+def test_long_files_read_the_same_in_pieces(spark, tmp_path, piece_bytes):
+    mixed = "a\r\n\r\né€\r\rb\n\nlast".encode()
+    files = {"mixed": mixed, "late latin": mixed + b"\n\xe9\r\n"}
+    if piece_bytes > 1:
+        files["long lines"] = b"x" * 17190 + b"\r\n" + b"y" * 9000 + b"\rz"
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    tree = LogTree(spark, str(tmp_path), "S:", piece_bytes)
+    whole = file_lines(frame(spark, "log_files", [(f"S:/{name}", None, content) for name, content in files.items()]))
+    assert_same_rows(tree.lines(tree.files()), rows_of(whole))
+
+
+def test_a_file_that_vanishes_after_it_was_listed_is_skipped(spark, tmp_path):
+    listing = frame(spark, "file_path string, size_bytes bigint", [(f"{tmp_path}/gone.log", 10)])
+    assert rows_of(LogTree(spark, str(tmp_path)).lines(listing)) == []
 
 
 def test_landing_adds_new_files_once_and_lists_unreadable_ones(spark, tmp_path):

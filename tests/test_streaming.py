@@ -116,7 +116,7 @@ def test_a_table_with_an_interval_follows_a_feed_that_starts_empty(spark, tmp_pa
         while not (rows := rows_of(live.read())) and time.monotonic() < give_up:
             time.sleep(0.5)
     finally:
-        live.stop()
+        live.query.stop()
     assert rows == [(7, "RUNNING", moment, moment, 1, 0)]
 
 
