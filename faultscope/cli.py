@@ -47,7 +47,7 @@ def extract_history(
 
 
 def jobs() -> dict[str, Job]:
-    """Every job by its name."""
+    """Every job by its name: the public functions of ``faultscope.plans``, with the extract adapted to options."""
     found = {
         name: function
         for module in (reports, history, logs, log_files, trends, attempts, streams, models)

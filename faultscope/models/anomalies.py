@@ -25,9 +25,11 @@ def _messages(script_lines: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per file and learned template: its ``lines`` and the first of them, and the file's task ``name``."""
     first = F.min(F.struct("pos", "line")).alias("first")
     by_shape = materialize(
-        script_lines.distinct().groupBy("file_path", shape_of(F.col("line")).alias("shape")).agg(F.count("*").alias("lines"), first)
+        script_lines.distinct()
+        .groupBy("file_path", shape_of(F.col("line")).alias("shape"))
+        .agg(F.count("*").alias("lines"), first)
     )
-    templates = learn_templates(by_shape.select("shape").distinct()).select("shape", F.xxhash64("template").alias("template"))
+    templates = learn_templates(by_shape.select("shape").distinct()).withColumn("template", F.xxhash64("template"))
     names = tasks.groupBy(F.col("task_id").alias("label")).agg(F.min("name").alias("name"))
     by_template = (
         skew_join(by_shape, materialize(templates), "shape")
@@ -52,16 +54,22 @@ def unusual_logs(
     messages = materialize(_messages(script_lines, tasks))
     size = F.col("size")
     files = materialize(
-        messages.groupBy("file_path", "name", "kind").agg(F.sum("lines").alias("lines"), F.log(F.sum("lines")).alias("size"))
+        messages.groupBy("file_path", "name", "kind")
+        .agg(F.sum("lines").alias("lines"))
+        .withColumn("size", F.log("lines"))
+    )
+    all_logs, mean_size, mean_square = files.agg(F.count("*"), F.avg(size), F.avg(size * size)).fillna(0).first()
+    kinds = files.groupBy("kind").agg(
+        F.count("*").alias("logs"), F.sum(size).alias("sizes"), F.sum(size**2).alias("squares")
     )
-    all_logs, mean_size, mean_square = (value or 0 for value in files.agg(F.count("*"), F.avg(size), F.avg(size**2)).first())
-    kinds = files.groupBy("kind").agg(F.count("*").alias("logs"), F.sum(size).alias("sizes"), F.sum(size**2).alias("squares"))
 
     in_kind = messages.groupBy("kind", "template").agg(F.count("*").alias("holders"))
     overall = messages.groupBy("template").agg(((F.count("*") - 0.5) / all_logs).alias("overall"))
     chance = _blended(F.col("holders") - 1, F.col("logs") - 1, F.col("overall"))
     norms = materialize(
-        skew_join(skew_join(in_kind, overall, "template"), kinds, "kind").select("kind", "template", chance.alias("chance"))
+        in_kind.transform(skew_join, overall, "template")
+        .transform(skew_join, kinds, "kind")
+        .select("kind", "template", chance.alias("chance"))
     )
     expected = F.count_if(F.col("chance") >= _EXPECTED_CHANCE)
     kinds = kinds.join(norms.groupBy("kind").agg(expected.alias("expected")), "kind")

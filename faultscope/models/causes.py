@@ -49,7 +49,8 @@ def log_terms(lines: DataFrame, rules: RuleSet = BUILT_IN_RULES) -> DataFrame:
 def with_roles(files: DataFrame, labels: DataFrame, test_every: int = 5) -> DataFrame:
     """Add ``reviewed_cause`` and ``role``: in path order each ``test_every``-th labelled file is held out."""
     labelled = labels.select("file_path", F.col("cause").alias("reviewed_cause")).dropna()
-    numbered = along(labelled.join(files, "file_path", "left_semi"), [], ["file_path"], number=running_count(F.lit(True)))
+    labelled = labelled.join(files, "file_path", "left_semi")
+    numbered = along(labelled, [], ["file_path"], number=running_count(F.lit(True)))
     number = F.col("number")
     role = F.when(number.isNull(), "unreviewed").when(number % test_every == 0, "test").otherwise("train")
     return files.join(numbered, "file_path", "left").withColumn("role", role).drop("number")
@@ -63,7 +64,9 @@ def fit_cause_model(examples: DataFrame) -> PipelineModel | None:
     causes = StringIndexer(inputCol="reviewed_cause", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS),
-        LogisticRegression(family="multinomial", regParam=_PENALTY / count, standardization=False, maxIter=40, tol=1e-4),
+        LogisticRegression(
+            family="multinomial", regParam=_PENALTY / count, standardization=False, maxIter=40, tol=1e-4
+        ),
         IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=causes.labels),
     ]
     return Pipeline(stages=stages).fit(causes.transform(examples))

@@ -30,7 +30,9 @@ def unexplained_error_clusters(lines: DataFrame, rules: RuleSet) -> DataFrame:
     # An exception is the same trouble whether it is thrown or named as the cause of another.
     shape = shape_of(F.regexp_replace(line, rf"\A{CAUSE_PREFIX}", ""))
     errors = materialize(
-        error_lines(lines, rules).distinct().withColumns({"shape": shape, "is_explained": rules.cause(line).isNotNull()})
+        error_lines(lines, rules)
+        .distinct()
+        .withColumns({"shape": shape, "is_explained": rules.cause(line).isNotNull()})
     )
     shapes = materialize(learn_templates(errors.groupBy("shape").agg(F.count("*").alias("lines"))))
     pattern = F.lower(_longest(F.transform(fixed_stretches(F.col("template")), lambda stretch: F.trim(stretch))))
@@ -47,7 +49,8 @@ def unexplained_error_clusters(lines: DataFrame, rules: RuleSet) -> DataFrame:
 
     # A pattern is only tried on the shapes that have its longest word.
     patterns = clusters.select("proposed_pattern", _longest(_words(F.col("proposed_pattern"))).alias("word")).distinct()
-    wordings = shapes.select(F.lower("shape").alias("wording"), "lines").withColumn("word", F.explode(_words(F.col("wording"))))
+    wordings = shapes.select(F.lower("shape").alias("wording"), "lines")
+    wordings = wordings.withColumn("word", F.explode(_words(F.col("wording"))))
     reach = (
         skew_join(wordings, patterns, "word")
         .where(F.col("wording").contains(F.col("proposed_pattern")))

@@ -77,5 +77,5 @@ def forecast_failures(history: History, cut: date) -> DataFrame:
         ahead = ahead.withColumn("prediction", F.col("level"))
     else:
         ahead = LinearRegression(regParam=1e-3, solver="normal").fit(past).transform(ahead)
-    forecast = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    return ahead.select("client_id", day, F.col("failures").alias("actual_failures"), "baseline", forecast.alias("forecast"))
+    forecast = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("forecast")
+    return ahead.select("client_id", day, F.col("failures").alias("actual_failures"), "baseline", forecast)

@@ -21,6 +21,8 @@ WILDCARD = "<*>"
 # Stands for a number within a shape. No other digit is left there, so it can't be mistaken.
 _NUMBER = "0"
 _WORD = r"[\p{L}\p{N}_]"
+# Absolute paths, words with digits, such as ids, and lists of any length are values without further evidence.
+_PATH = r"(?<!\S)(?:[A-Za-z]:)?[\\/]\S++"
 _WORD_WITH_NUMBER = rf"(?<!{_WORD})[\p{{L}}_]*+{_NUMBER}{_WORD}*+"
 _LIST = r"(?<![\p{L}\p{N}_.])[\p{L}\p{N}_.]++(?:, [\p{L}\p{N}_.]++){2,}+"
 _NEIGHBOURS = (-2, -1, 1, 2)
@@ -33,8 +35,7 @@ def shape_of(line: Column) -> Column:
 
 def learn_templates(shapes: DataFrame, min_values: int = 4) -> DataFrame:
     """Add the ``template`` of each row's ``shape``. It takes ``min_values`` different words to make a slot."""
-    # Words with digits, like ids, and lists of any length are values without further evidence.
-    text = F.regexp_replace(F.regexp_replace("shape", _LIST, _NUMBER), _WORD_WITH_NUMBER, _NUMBER)
+    text = F.regexp_replace("shape", f"{_PATH}|{_LIST}|{_WORD_WITH_NUMBER}", _NUMBER)
     parsed = materialize(
         shapes.withColumns(
             {
@@ -45,7 +46,8 @@ def learn_templates(shapes: DataFrame, min_values: int = 4) -> DataFrame:
         )
     )
     word, place = F.col("word"), F.col("place")
-    in_context = parsed.withColumn("layout", F.xxhash64("gaps")).select("*", F.posexplode("words").alias("place", "word"))
+    in_context = parsed.withColumn("layout", F.xxhash64("gaps"))
+    in_context = in_context.select("*", F.posexplode("words").alias("place", "word"))
     context = F.xxhash64("layout", place, *(F.get("words", place + offset) for offset in _NEIGHBOURS))
     uses = in_context.where(word != _NUMBER).select("shape_id", context.alias("context"), word)
 
@@ -67,7 +69,8 @@ def learn_templates(shapes: DataFrame, min_values: int = 4) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(place, word)))["word"].alias("fixed"))
     )
     pieces = F.zip_with("gaps", F.coalesce("fixed", F.array()), lambda gap, fixed: F.concat_ws("", gap, fixed))
-    return skew_join(in_families, families, "family", "left").select(*shapes.columns, F.array_join(pieces, "").alias("template"))
+    template = F.array_join(pieces, "").alias("template")
+    return skew_join(in_families, families, "family", "left").select(*shapes.columns, template)
 
 
 def mine_templates(lines: DataFrame) -> DataFrame:

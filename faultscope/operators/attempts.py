@@ -129,6 +129,7 @@ def daily_machine_time(events: DataFrame, parameters: DataFrame) -> DataFrame:
     clients = task_signatures(parameters).select("task_id", "client_id").where(F.col("client_id").isNotNull())
     start, end, day = F.col("started_at"), F.col("ended_at"), F.col("day")
     on_day = exact_seconds(F.greatest(start, midnight(day)), F.least(end, midnight(F.date_add(day, 1))))
+    lost = F.when(F.col("outcome") == FAILED, F.col("on_day")).otherwise(0)
     return (
         ended_attempts(events, clients)
         .withColumn("day", F.explode(F.sequence(day_of(start), day_of(end))))
@@ -137,7 +138,7 @@ def daily_machine_time(events: DataFrame, parameters: DataFrame) -> DataFrame:
         .groupBy("client_id", "day")
         .agg(
             F.sum("on_day").cast("double").alias("run_seconds"),
-            F.sum(F.when(F.col("outcome") == FAILED, F.col("on_day")).otherwise(0)).cast("double").alias("lost_seconds"),
+            F.sum(lost).cast("double").alias("lost_seconds"),
         )
     )
 

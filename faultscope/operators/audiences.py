@@ -97,14 +97,13 @@ def give_to_audiences(rows: DataFrame, members: DataFrame, ts: Column, end_mode:
 
 
 def _cut_to_periods(history: History, audiences: DataFrame, end_mode: EndMode) -> History:
-    """The history without events that are too early or too late for everyone; the scan skips those."""
+    """The history without events that are too early or too late for everyone, dropped as they are read."""
 
     def outermost(bound: str, pick) -> Column:
         return F.when(F.count(bound) == F.count("*"), pick(bound))
 
     start, end = audiences.agg(outermost("date_start", F.min), outermost("date_end", F.max)).first()
-    span = Scope(start, end, end_mode=end_mode)
-    return replace(history, events=history.events.where(span.covers_time(F.col("ts"))))
+    return replace(history, events=Scope(start, end, end_mode=end_mode).events_within(history.events))
 
 
 def audience_run_counts(history: History, audiences: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultscope.functions.clients import ClientMatch, client_of, matches_client
 from faultscope.functions.states import FAILED, RUNNING, count_runs_and_failures, in_state
 from faultscope.functions.text import contains_any, starts_with_any
-from faultscope.functions.times import EndMode, calendar_fields, within_period
+from faultscope.functions.times import EndMode, calendar_fields, month_of, within_period
 from faultscope.operators.joins import salted_join
 
 # The parameter that names the execution to which a task belongs.
@@ -19,10 +19,16 @@ SIGNATURE_PARAMETER = "pipeline_signature"
 SCOPE_MARKERS = ("5-support_files", "5_support_files")
 # Task names that start like this are a client's own code and are not reported on.
 EXCLUDED_NAME_PREFIXES = ("client.",)
+# The optional partition column of an event table: the first day of the month of ``ts``.
+EVENT_MONTH = "event_month"
 
 _SMALL_BATCH_EVENTS = 250_000
 
 
+def _date_literal(day: date | None) -> Column:
+    return F.lit(day.isoformat() if day else None).cast("date")
+
+
 @dataclass(frozen=True)
 class Scope:
     """Which part of the history is reported on. A setting that is ``None`` or empty filters nothing."""
@@ -37,7 +43,19 @@ class Scope:
 
     def covers_time(self, ts: Column) -> Column:
         """Whether a time lies in the period."""
-        return within_period(ts, F.lit(self.date_start).cast("date"), F.lit(self.date_end).cast("date"), self.end_mode)
+        return within_period(ts, _date_literal(self.date_start), _date_literal(self.date_end), self.end_mode)
+
+    def events_within(self, events: DataFrame) -> DataFrame:
+        """The events of the period.
+
+        Spark can't skip parts of a Parquet file by a zone-less time, but where the events are partitioned
+        by month it doesn't open the other months at all.
+        """
+        if EVENT_MONTH in events.columns and self.date_start:
+            events = events.where(F.col(EVENT_MONTH) >= month_of(_date_literal(self.date_start)))
+        if EVENT_MONTH in events.columns and self.date_end:
+            events = events.where(F.col(EVENT_MONTH) <= _date_literal(self.date_end))
+        return events.where(self.covers_time(F.col("ts")))
 
     def covers_signature(self, signature: Column) -> Column:
         """Whether a signature holds one of the markers, in any case."""
@@ -93,7 +111,7 @@ class History:
 
     def scoped_events(self) -> DataFrame:
         """The events of the period, whatever their task."""
-        return self.events.where(self.scope.covers_time(F.col("ts")))
+        return self.scope.events_within(self.events)
 
     def scoped_tasks(self) -> DataFrame:
         """One row per task in scope: ``task_id``, its details, ``signature`` and ``client_id``."""

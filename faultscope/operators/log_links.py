@@ -101,7 +101,8 @@ def linked_groups(script_lines: DataFrame, rules: RuleSet) -> DataFrame:
         F.count_if(is_first_link).alias("scripts"),
         F.count_distinct("spark_path").alias("spark_logs"),
     )
-    return skew_join(grouped.where(is_first_link).select("file_path", "component"), groups, "component").drop("component")
+    scripts = grouped.where(is_first_link).select("file_path", "component")
+    return skew_join(scripts, groups, "component").drop("component")
 
 
 def rollover_chains(spark_lines: DataFrame, rules: RuleSet) -> DataFrame:
@@ -128,7 +129,8 @@ def rollover_chains(spark_lines: DataFrame, rules: RuleSet) -> DataFrame:
         return F.when(is_cycle, "cycle").when(F.col("next").isNull(), "end").otherwise("missing")
 
     marked = files.select(F.col("node").alias("last_marked"), F.col("error").alias("earlier_error"))
-    moved = skew_join(skew_join(chains, files.withColumnRenamed("node", "final"), "final"), marked, "last_marked", "left")
+    moved = skew_join(chains, files.withColumnRenamed("node", "final"), "final")
+    moved = skew_join(moved, marked, "last_marked", "left")
     moved = moved.select(
         "node", "final", F.col("hops").cast("int"), ending(F.col("is_cycle")), F.coalesce("error", "earlier_error")
     )

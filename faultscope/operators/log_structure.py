@@ -35,7 +35,8 @@ def tracebacks(lines: DataFrame) -> DataFrame:
     line, following = F.col("line"), F.col("next_line")
     # The latest line that isn't indented tells whether a line is part of a traceback, and of which.
     head = F.when(~line.startswith(" "), F.struct("pos", (line == TRACEBACK_OPENER).alias("is_opener")))
-    inside = along(lines.distinct(), ["file_path"], ["pos"], look_ahead=["line"], head=latest(head)).where("head.is_opener")
+    with_heads = along(lines.distinct(), ["file_path"], ["pos"], look_ahead=["line"], head=latest(head))
+    inside = with_heads.where("head.is_opener")
     frame_pos = F.when(line.startswith(FRAME_PREFIX), F.col("pos"))
     closing = F.split(F.max(F.when(~following.startswith(" ") & (following != TRACEBACK_OPENER), following)), ": ", 2)
     return inside.groupBy("file_path", F.col("head.pos").alias("pos")).agg(

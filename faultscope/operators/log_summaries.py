@@ -21,7 +21,7 @@ from faultscope.sinks.folders import materialize
 def template_catalog(lines: DataFrame, rules: RuleSet) -> DataFrame:
     """Per ``source`` and error template: its lines and files, when it was first and last seen, and an example."""
     per_file = (
-        timed_errors(lines, rules)
+        timed_errors(lines, rules, ["source", "file_path"])
         .groupBy("source", template_of(F.col("line")).alias("template"), "file_path")
         .agg(
             F.count("*").alias("error_lines"),
@@ -67,7 +67,8 @@ def rule_coverage(lines: DataFrame, rules: Sequence[Row]) -> DataFrame:
             F.sum("folded_lines").alias("folded_lines"),
         )
     )
-    return lines.sparkSession.range(1).select(each_rule).drop("folded", "is_ascii").join(counts, "rule_id", "left").fillna(0)
+    all_rules = lines.sparkSession.range(1).select(each_rule).drop("folded", "is_ascii")
+    return all_rules.join(counts, "rule_id", "left").fillna(0)
 
 
 def causes_by_task(triage: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def causes_by_task(triage: DataFrame, tasks: DataFrame) -> DataFrame:
     cause = F.when(F.col("spark_logfile").isNull(), "No link").otherwise(
         F.coalesce("spark_error_description", F.lit("No Spark error"))
     )
-    per_label = triage.where(path.endswith(LOG_SUFFIX)).groupBy(task_label(path).alias("label"), cause.alias("cause")).count()
+    labelled = triage.where(path.endswith(LOG_SUFFIX))
+    per_label = labelled.groupBy(task_label(path).alias("label"), cause.alias("cause")).count()
     names = tasks.select(F.col("task_id").alias("label"), "name").dropna().distinct()
     return skew_join(names, per_label, "label").groupBy("name", "cause").agg(F.sum("count").alias("logs"))
 
@@ -120,7 +122,9 @@ def error_digest(script_lines: DataFrame, settings: DataFrame, rules: RuleSet, t
         first_lines(error_lines(script_lines, rules))
         .join(starts, "file_path")
         .select(
-            client_folder(F.col("file_path")).alias("client_id"), "started_at", template_of(F.col("line")).alias("template")
+            client_folder(F.col("file_path")).alias("client_id"),
+            "started_at",
+            template_of(F.col("line")).alias("template"),
         )
         .dropna()
     )

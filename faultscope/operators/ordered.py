@@ -141,7 +141,8 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_start_s
     rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumns({SLICE: F.lit(0), _POSITION: position})
     # A binary search, unrolled so that it stays within generated code.
     for step in (2**bit for bit in reversed(range(bits))):
-        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF(get({_CUTS}, {SLICE} + {step - 1}) <= {_POSITION}, {step}, 0)"))
+        is_past = f"get({_CUTS}, {SLICE} + {step - 1}) <= {_POSITION}"
+        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({is_past}, {step}, 0)"))
     marks = {_STARTS_SLICE: F.expr(f"get({_CUTS}, {SLICE} - 1) = {_POSITION}"), _IS_CUT_GROUP: F.col(_CUTS).isNotNull()}
     return rows.withColumns(marks).drop(_CUTS, _POSITION)
 

@@ -9,6 +9,8 @@ from faultscope.operators.joins import skew_join
 from faultscope.operators.rates import MIN_RUNS
 from faultscope.sinks.folders import materialize
 
+_TRAIT_COLUMNS = ("name", "host", "client_id")
+
 
 def failure_pareto(history: History, share: float = 0.8) -> DataFrame:
     """For each client, the task names with most failures, as many as it takes to reach ``share`` of them."""
@@ -31,21 +33,16 @@ def failure_pareto(history: History, share: float = 0.8) -> DataFrame:
     )
 
 
-def _trait_sets(history: History) -> DataFrame:
-    """Run and failure counts for each distinct sorted array of ``traits`` that tasks have."""
+def _task_traits(counts: DataFrame, parameters: DataFrame) -> DataFrame:
+    """One row for each ``trait`` of each task in ``counts``, with the task's runs and failures."""
+    tally = ["task_id", "count_runs", "count_failed"]
+    own_traits = F.array(*(F.concat(F.lit(f"{column}="), column) for column in _TRAIT_COLUMNS))
     parameter_traits = (
-        history.parameters.where((F.col("name") != SIGNATURE_PARAMETER) & F.col("value").isNotNull())
-        .groupBy("task_id")
-        .agg(F.collect_set(F.concat(F.lit("p."), "name", F.lit("="), "value")).alias("parameter_traits"))
-    )
-    own_traits = F.array(*(F.concat(F.lit(f"{column}="), column) for column in ("name", "host", "client_id")))
-    traits = F.array_union(F.array_compact(own_traits), F.coalesce("parameter_traits", F.array()))
-    return (
-        history.run_counts()
-        .join(parameter_traits, "task_id", "left")
-        .groupBy(F.sort_array(traits).alias("traits"))
-        .agg(*sum_runs_and_failures())
+        parameters.where(F.col("name") != SIGNATURE_PARAMETER)
+        .select("task_id", F.concat(F.lit("p."), "name", F.lit("="), "value").alias("trait"))
+        .transform(skew_join, counts.select(*tally), "task_id")
     )
+    return counts.select(*tally, F.explode(own_traits).alias("trait")).unionByName(parameter_traits).dropna()
 
 
 def risky_traits(
@@ -57,16 +54,17 @@ def risky_traits(
     ``min_runs`` and at least one in ``one_run_in`` of all runs. No combination has more runs than any of
     its traits, so traits that are too rare alone are dropped before combinations are formed.
     """
-    trait_sets = materialize(_trait_sets(history))
-    all_runs, all_failed = (total or 0 for total in trait_sets.agg(*sum_runs_and_failures()).first())
+    counts = materialize(history.run_counts().select("task_id", "count_runs", "count_failed", *_TRAIT_COLUMNS))
+    all_runs, all_failed = counts.agg(*sum_runs_and_failures()).fillna(0).first()
     is_common = (F.col("count_runs") >= min_runs) & (F.col("count_runs") * one_run_in >= all_runs)
 
-    single = trait_sets.withColumn("trait", F.explode("traits"))
-    common = single.groupBy("trait").agg(*sum_runs_and_failures()).where(is_common).select("trait")
+    # Repeated parameter rows can only let a rare trait through here; a task's set holds each trait once.
+    traits = _task_traits(counts, history.parameters)
+    common = traits.groupBy("trait").agg(*sum_runs_and_failures()).where(is_common).select("trait")
     combinations = (
-        skew_join(single, materialize(common), "trait")
-        .groupBy("traits", "count_runs", "count_failed")
-        .agg(F.sort_array(F.collect_list("trait")).alias("remaining"))
+        skew_join(traits, materialize(common), "trait")
+        .groupBy("task_id", "count_runs", "count_failed")
+        .agg(F.sort_array(F.collect_set("trait")).alias("remaining"))
     )
     names = [f"trait_{number}" for number in range(1, max_traits + 1)]
     for name in names:

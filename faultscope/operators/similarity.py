@@ -13,7 +13,7 @@ Templates and sets of them are represented by 64-bit fingerprints.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.functions.lines import template_of
@@ -31,17 +31,19 @@ _LEADING_TEMPLATES = 16
 def nearest_logs(lines: DataFrame, rules: RuleSet) -> DataFrame:
     """``neighbour_path`` and its exact ``similarity`` for each file that shares an error template with another."""
     templates = materialize(
-        error_lines(lines, rules).select("file_path", F.xxhash64(template_of(F.col("line"))).alias("template")).distinct()
+        error_lines(lines, rules)
+        .select("file_path", F.xxhash64(template_of(F.col("line"))).alias("template"))
+        .distinct()
     )
     files = templates.groupBy("file_path").agg(F.bit_xor("template").alias("profile"), F.count("*").alias("size"))
-    profiles = materialize(
-        files.groupBy("profile", "size").agg(F.min("file_path").alias("first_path"), F.max("file_path").alias("last_path"))
-    )
+    outer_paths = [F.min("file_path").alias("first_path"), F.max("file_path").alias("last_path")]
+    profiles = materialize(files.groupBy("profile", "size").agg(*outer_paths))
     examples = profiles.select(F.col("first_path").alias("file_path"), "profile", "size")
     members = materialize(skew_join(templates, examples, "file_path").drop("file_path"))
 
     partner_paths = profiles.select(F.col("profile").alias("partner"), F.col("first_path").alias("partner_path"))
-    answers = profiles.drop("size").join(skew_join(_best_partners(members), partner_paths, "partner"), "profile", "left")
+    partners = skew_join(_best_partners(members), partner_paths, "partner")
+    answers = profiles.drop("size").join(partners, "profile", "left")
     path, first, last = F.col("file_path"), F.col("first_path"), F.col("last_path")
     twin = F.when(path != first, first).when(path != last, last)
     return (
@@ -59,13 +61,15 @@ def _every_subset(members: DataFrame) -> DataFrame:
     """The fingerprint and the size, ``shared``, of each non-empty subset of each profile."""
     choice = F.col("choice")
     chosen = [
-        F.when(choice.bitwiseAND(1 << place) != 0, F.get("templates", place)).otherwise(0) for place in range(MAX_NARROW_SIZE)
+        F.when(choice.bitwiseAND(1 << place) != 0, F.get("templates", place)).otherwise(0)
+        for place in range(MAX_NARROW_SIZE)
     ]
+    subset = reduce(lambda fingerprint, template: fingerprint.bitwiseXOR(template), chosen)
     return (
         members.groupBy("profile", "size")
         .agg(F.collect_list("template").alias("templates"))
         .withColumn("choice", F.explode(F.sequence(F.lit(1), F.pow(2, "size").cast("int") - 1)))
-        .select("profile", "size", reduce(Column.bitwiseXOR, chosen).alias("subset"), F.bit_count(choice).alias("shared"))
+        .select("profile", "size", subset.alias("subset"), F.bit_count(choice).alias("shared"))
     )
 
 
@@ -86,14 +90,19 @@ def _best_partners(members: DataFrame) -> DataFrame:
     holders = listings.groupBy("subset").agg(smallest.alias("holder")).select("subset", "holder.*")
     pair = ["profile", "size", "partner", "partner_size"]
     pairs = materialize(
-        skew_join(listings, holders, "subset").where("profile != partner").groupBy(*pair).agg(F.max("shared").alias("shared"))
+        skew_join(listings, holders, "subset")
+        .where("profile != partner")
+        .groupBy(*pair)
+        .agg(F.max("shared").alias("shared"))
     )
 
     # A wide profile's listings understate what it shares, so its partner's templates are looked up one by one.
     partner_templates = members.select(F.col("profile").alias("partner"), "template")
     offered = skew_join(pairs.where(~is_narrow), partner_templates, "partner")
     counted = (
-        skew_join(offered, members.drop("size"), ["profile", "template"]).groupBy(*pair).agg(F.count("*").alias("shared"))
+        skew_join(offered, members.drop("size"), ["profile", "template"])
+        .groupBy(*pair)
+        .agg(F.count("*").alias("shared"))
     )
 
     similarity = (F.col("shared") / (F.col("size") + F.col("partner_size") - F.col("shared"))).alias("similarity")

@@ -51,9 +51,8 @@ def failure_streaks(events: DataFrame, tasks: DataFrame, min_failures: int = 3)
     """Spells in which tasks of one name failed at least ``min_failures`` times with no success between."""
     ends = salted_join(distinct_events(events, DONE, FAILED), task_attribute(tasks, "name"), "task_id")
     # The failures of one streak are those with the same number of successes before them.
-    counted = along(
-        materialize(ends), ["name"], EVENT_ORDER, look_ahead=["event_name", "ts"], successes=running_count(in_state(DONE))
-    )
+    successes = running_count(in_state(DONE))
+    counted = along(materialize(ends), ["name"], EVENT_ORDER, look_ahead=["event_name", "ts"], successes=successes)
     first = F.min(F.struct(*EVENT_ORDER))
     return (
         counted.where(in_state(FAILED))
@@ -79,7 +78,8 @@ def recoveries(events: DataFrame, tasks: DataFrame) -> DataFrame:
     """
     labelled = salted_join(distinct_events(events, DONE, FAILED), task_attribute(tasks, "task_name"), "task_id", "left")
     work = F.coalesce(F.concat(F.lit("label "), "task_name"), F.concat(F.lit("id "), "task_id"))
-    ends = materialize(labelled.select("event_id", "task_id", "ts", work.alias("work"), in_state(DONE).alias("is_done")))
+    is_done = in_state(DONE).alias("is_done")
+    ends = materialize(labelled.select("event_id", "task_id", "ts", work.alias("work"), is_done))
     # Going back in time, a failure comes before a success of the same moment and so doesn't see it.
     backwards = ends.withColumn("age", latest_first(F.col("ts")))
     next_success = latest(F.when(F.col("is_done"), F.col("ts")))

@@ -6,7 +6,7 @@ Firsts and lasts are aggregates, so a task hands on one row per file however lon
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.lines import stamp_of
@@ -141,7 +141,8 @@ def timed_errors(lines: DataFrame, rules: RuleSet, file_keys: Sequence[str] = ("
     """Each distinct error line with ``logged_at``, its file's latest stamp at or before it, else null."""
     text = F.col("line")
     # Only errors take their text through the shuffles.
-    slim = lines.select(*file_keys, "pos", F.when(rules.is_error(text), text).alias("line"), stamp_of(text).alias("stamp"))
+    error_text = F.when(rules.is_error(text), text).alias("line")
+    slim = lines.select(*file_keys, "pos", error_text, stamp_of(text).alias("stamp"))
     timed = along(slim.distinct(), file_keys, ["pos"], logged_at=latest(F.col("stamp")))
     return timed.where(text.isNotNull()).drop("stamp")
 

@@ -77,7 +77,8 @@ def spark_error_before_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_error_context(spark: SparkSession, data_dir: str, *, reach: int = 3) -> DataFrame:
     """Cut out the lines around each script log's first error."""
-    return log_structure.first_error_context(read_table(spark, data_dir, "script_lines"), read_rules(spark, data_dir), reach)
+    script_lines = read_table(spark, data_dir, "script_lines")
+    return log_structure.first_error_context(script_lines, read_rules(spark, data_dir), reach)
 
 
 def script_tracebacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +123,15 @@ def approx_frequent_errors(spark: SparkSession, data_dir: str, *, min_share: flo
 
 def log_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each rule matches, to reveal unused rules and those that their capitals keep dormant."""
-    return log_summaries.rule_coverage(_all_lines(spark, data_dir), bounded_rules(read_table(spark, data_dir, "log_rules")))
+    rules = bounded_rules(read_table(spark, data_dir, "log_rules"))
+    return log_summaries.rule_coverage(_all_lines(spark, data_dir), rules)
 
 
 def failure_causes_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the causes of failing script logs per task name."""
     script_lines, spark_lines, tasks = read_tables(spark, data_dir, *LINE_TABLES, "tasks")
-    return log_summaries.causes_by_task(triage.triage_logs(script_lines, spark_lines, read_rules(spark, data_dir)), tasks)
+    triaged = triage.triage_logs(script_lines, spark_lines, read_rules(spark, data_dir))
+    return log_summaries.causes_by_task(triaged, tasks)
 
 
 def log_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +148,8 @@ def workspace_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_error_digest(spark: SparkSession, data_dir: str, *, top_k: int = 10) -> DataFrame:
     """Give each subscription the most common first errors in its clients' logs over its period."""
     script_lines, subscriptions = read_tables(spark, data_dir, "script_lines", "subscriptions")
-    return log_summaries.error_digest(script_lines, subscription_settings(subscriptions), read_rules(spark, data_dir), top_k)
+    settings = subscription_settings(subscriptions)
+    return log_summaries.error_digest(script_lines, settings, read_rules(spark, data_dir), top_k)
 
 
 def similar_failing_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from faultscope.streaming import events, hosts, logs
 
 
 def _live_history(spark: SparkSession, data_dir: str) -> History:
-    return History(stream_table(spark, data_dir, "task_events"), *read_tables(spark, data_dir, "task_parameters", "tasks"))
+    parameters, tasks = read_tables(spark, data_dir, "task_parameters", "tasks")
+    return History(stream_table(spark, data_dir, "task_events"), parameters, tasks)
 
 
 def _live_events_and_tasks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -75,4 +76,5 @@ def stream_log_triage(spark: SparkSession, data_dir: str, *, output_dir: str | N
 def stream_log_file_errors(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep daily counts, by cause, of the error lines in newly arriving log files."""
     folder = f"{output_folder(spark, output_dir)}/log_file_errors"
-    return logs.count_file_errors(stream_table(spark, data_dir, "log_files"), read_rules(spark, data_dir), folder).caught_up()
+    files = stream_table(spark, data_dir, "log_files")
+    return logs.count_file_errors(files, read_rules(spark, data_dir), folder).caught_up()

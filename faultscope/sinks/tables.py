@@ -30,6 +30,8 @@ def replace_partitions(rows: DataFrame, partitions: DataFrame, path: str) -> Dat
     marked = rows.withColumn(PLACEHOLDER, F.lit(False)).unionByName(
         partitions.withColumn(PLACEHOLDER, F.lit(True)), allowMissingColumns=True
     )
+    # Each partition is a single report, and is written as one file.
+    marked = marked.repartition(shuffle_partitions(spark), *partitions.columns)
     _writer(marked, partitions.columns, "dynamic").parquet(claim(spark, path))
     return _without_placeholders(spark, path, marked.schema, partitions.columns).select(*rows.columns)
 
@@ -46,9 +48,6 @@ def read_partitions(spark: SparkSession, path: str, partition_schema: str) -> Da
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
-    # Partitions here are single reports, so each is written as one file.
-    if partition_by:
-        rows = rows.repartition(shuffle_partitions(rows.sparkSession), *partition_by)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*partition_by)
 
 

@@ -1,11 +1,15 @@
 """Input tables kept as ``<data_dir>/<table>.parquet``, each a Parquet file or a folder of them."""
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from faultscope.functions.rules import RuleSet
-from faultscope.operators.history import History, Scope
+from faultscope.operators.history import EVENT_MONTH, History, Scope
 from faultscope.sinks.folders import is_file
-from faultscope.sources.schemas import HISTORY_TABLES, SCHEMAS, require_columns
+from faultscope.sources.schemas import SCHEMAS, require_columns
 
 MAX_RULES = 10_000
 
@@ -15,12 +19,22 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _checked_schema(spark: SparkSession, data_dir: str, table: str, optional: Sequence[StructField] = ()) -> StructType:
+    """A table's declared schema and those ``optional`` columns that it has. A folder may be without files."""
+    try:
+        found = spark.read.parquet(table_path(data_dir, table)).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return SCHEMAS[table]
+    require_columns(table, found)
+    return StructType([*SCHEMAS[table], *(column for column in optional if column.name in found)])
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str, optional: Sequence[StructField] = ()) -> DataFrame:
     """Read a table's declared columns, and refuse it if one is missing."""
-    path, schema = table_path(data_dir, table), SCHEMAS[table]
-    stored = spark.read.parquet(path)
-    require_columns(table, stored.columns)
-    return stored if stored.schema == schema else spark.read.schema(schema).parquet(path).select(*schema.names)
+    schema = _checked_schema(spark, data_dir, table, optional)
+    return spark.read.schema(schema).parquet(table_path(data_dir, table)).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -30,9 +44,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, *, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream of the files that arrive in it. No file is too old to be read."""
-    path, schema = table_path(data_dir, table), SCHEMAS[table]
-    if spark.read.schema(schema).parquet(path).inputFiles():
-        require_columns(table, spark.read.parquet(path).columns)
+    path, schema = table_path(data_dir, table), _checked_schema(spark, data_dir, table)
     if is_file(spark, path):
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
         path = path.removesuffix("parquet") + "{parquet}"
@@ -42,7 +54,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, *, files_per_ba
 
 def read_history(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> History:
     """Read the scheduler's three tables."""
-    return History(*read_tables(spark, data_dir, *HISTORY_TABLES), scope or Scope())
+    events = read_table(spark, data_dir, "task_events", optional=[StructField(EVENT_MONTH, DateType())])
+    return History(events, *read_tables(spark, data_dir, "task_parameters", "tasks"), scope or Scope())
 
 
 def bounded_rules(log_rules: DataFrame) -> list[Row]:

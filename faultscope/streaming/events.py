@@ -103,7 +103,9 @@ def _nearby_ends(ends: DataFrame, allowed: timedelta) -> DataFrame:
 
 
 def _merge_nearby_ends(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("task_id", "cell").agg(F.max("last_end").alias("last_end"), F.min("next_end").alias("next_end"))
+    return entries.groupBy("task_id", "cell").agg(
+        F.max("last_end").alias("last_end"), F.min("next_end").alias("next_end")
+    )
 
 
 def watch_overdue_runs(
@@ -117,20 +119,20 @@ def watch_overdue_runs(
     spark = events.sparkSession
     run_columns = "event_id bigint, task_id bigint, started_at timestamp_ntz, deadline timestamp_ntz"
     open_runs = KeyedTable(spark, f"{folder}/open_runs", f"{run_columns}, is_overdue boolean", keys=["event_id"])
-    ends = AppendTable(
-        spark, f"{folder}/ends", "task_id bigint, cell timestamp_ntz, last_end timestamp_ntz, next_end timestamp_ntz"
-    )
-    spans = AppendTable(spark, f"{folder}/spans", "earliest timestamp_ntz, latest timestamp_ntz")
+    end_columns = "task_id bigint, cell timestamp_ntz, last_end timestamp_ntz, next_end timestamp_ntz, day date"
+    ends = AppendTable(spark, f"{folder}/ends", end_columns)
+    spans = AppendTable(spark, f"{folder}/spans", "first_day date, now timestamp_ntz")
 
     def update(arrived: DataFrame, batch: int) -> None:
-        span = spans.append(arrived.agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest")), batch)
-        first_cell = span.select((floor_time(F.col("earliest"), allowed) - F.lit(allowed)).cast("string")).first()[0]
-        now = spans.read().agg(F.max("latest").cast("string")).first()[0]
+        earliest_cell = floor_time(F.min("ts"), allowed) - F.lit(allowed)
+        newest = F.greatest(F.max("ts"), spans.read(spans.batches()[-1:]).select("now").scalar())
+        span = spans.append(arrived.agg(day_of(earliest_cell).alias("first_day"), newest.alias("now")), batch)
 
         arrived = arrived.where(F.col("task_id").isNotNull())
-        ends.append(_nearby_ends(arrived.where(in_state(DONE, FAILED)), allowed), batch)
-        # Earlier cells got neither new runs nor new ends, and the scan skips them.
-        nearby = _merge_nearby_ends(ends.read().where(F.col("cell") >= F.lit(first_cell).cast("timestamp_ntz")))
+        new_ends = _nearby_ends(arrived.where(in_state(DONE, FAILED)), allowed)
+        ends.append(new_ends.withColumn("day", day_of(F.col("cell"))), batch)
+        # Earlier days got neither new runs nor new ends, and the scan skips them.
+        nearby = _merge_nearby_ends(ends.read().where(F.col("day") >= span.first().first_day))
 
         known = open_runs.read()
         new = arrived.where(in_state(RUNNING)).select(
@@ -140,7 +142,7 @@ def watch_overdue_runs(
         still_open = (
             skew_join(runs, nearby, ["task_id", "cell"], "left")
             .where("(last_end >= started_at OR next_end <= deadline) IS NOT TRUE")
-            .select(*new.columns, (F.col("deadline") < F.lit(now).cast("timestamp_ntz")).alias("is_overdue"))
+            .select(*new.columns, (F.col("deadline") < span.select("now").scalar()).alias("is_overdue"))
             .distinct()
         )
         open_runs.upsert(still_open, batch, replacing=known)

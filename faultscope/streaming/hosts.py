@@ -108,7 +108,9 @@ def detect_bursts(
     the spells within reach of its failures, and rows of spells that were joined leave the table.
     """
     spark = events.sparkSession
-    failures = AppendTable(spark, f"{folder}/failures", "event_id bigint, task_id bigint, ts timestamp_ntz, host string")
+    failures = AppendTable(
+        spark, f"{folder}/failures", "event_id bigint, task_id bigint, ts timestamp_ntz, host string, day date"
+    )
     spells = KeyedTable(
         spark,
         f"{folder}/spells",
@@ -122,16 +124,16 @@ def detect_bursts(
         )
 
     def update(arrived: DataFrame, batch: int) -> None:
-        new = failures.append(host_failures(arrived, tasks), batch)
+        new = failures.append(host_failures(arrived, tasks).withColumn("day", day_of(F.col("ts"))), batch)
         if spells.last_batch() is None:
             spells.upsert(host_bursts(new, gap), batch)
             return
         reach = spans(new.select("host", F.col("ts") - F.lit(gap), F.col("ts") + F.lit(gap)))
         stale = skew_join(spells.read(), reach, "host").where("last_failed_at >= since AND started_at <= until")
         redo = spans(reach.union(stale.select("host", "started_at", "last_failed_at")))
-        earliest = F.lit(redo.agg(F.min("since").cast("string")).first()[0]).cast("timestamp_ntz")
-        recent = skew_join(failures.read().where(F.col("ts") >= earliest), redo, "host").where("ts BETWEEN since AND until")
-        spells.upsert(host_bursts(recent.select(*new.columns).distinct(), gap), batch, replacing=stale.drop("since", "until"))
+        recent = failures.read().where(F.col("day") >= redo.agg(day_of(F.min("since"))).first()[0])
+        affected = skew_join(recent, redo, "host").where("ts BETWEEN since AND until").select(*new.columns)
+        spells.upsert(host_bursts(affected.distinct(), gap), batch, replacing=stale)
 
     query = for_each_batch(events, update, folder, every)
     return LiveTable(query, lambda: spells.read().where(F.col("failures") >= min_failures))

@@ -29,7 +29,9 @@ def triage_live_logs(
     redoes the scripts for which one of those changed, so a late line on either side corrects old rows.
     """
     spark = script_lines.sparkSession
-    first_errors = KeyedTable(spark, f"{folder}/first_errors", "file_path string, pos bigint, line string", ["file_path"])
+    first_errors = KeyedTable(
+        spark, f"{folder}/first_errors", "file_path string, pos bigint, line string", keys=["file_path"]
+    )
     links = AppendTable(spark, f"{folder}/links", "file_path string, pos bigint, spark_logfile string")
     last_errors = LastErrors(spark, f"{folder}/last_errors", rules)
     triage = KeyedTable(
@@ -60,9 +62,8 @@ def triage_live_logs(
 def count_file_errors(files: DataFrame, rules: RuleSet, folder: str, *, every: str | None = None) -> LiveTable:
     """Keep ``daily_errors`` from a stream of whole files. Each file is in one batch, so all counts add up."""
     keys = ["day", "description"]
-    counts = KeyedTable(
-        files.sparkSession, f"{folder}/daily_errors", "day date, description string, error_lines bigint, files bigint", keys
-    )
+    schema = "day date, description string, error_lines bigint, files bigint"
+    counts = KeyedTable(files.sparkSession, f"{folder}/daily_errors", schema, keys)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("error_lines").alias("error_lines"), F.sum("files").alias("files"))

@@ -90,7 +90,8 @@ def _history(draw: random.Random) -> dict[str, list[tuple]]:
         task = draw.choice([1, draw.randrange(2, 72), draw.randrange(2, 72)]) if draw.random() < 0.98 else None
         state = "FAILED" if task and task % 5 == 0 and draw.random() < 0.4 else draw.choice(_STATES)
         events.append((number * 7 - 300, task, state, _moment(draw) if draw.random() < 0.97 else None))
-    return {"tasks": tasks, "task_parameters": _with_repeats(draw, parameters), "task_events": _with_repeats(draw, events)}
+    parameters, events = _with_repeats(draw, parameters), _with_repeats(draw, events)
+    return {"tasks": tasks, "task_parameters": parameters, "task_events": events}
 
 
 def _log(draw: random.Random, length: int, link_share: float) -> list[str]:
@@ -98,9 +99,10 @@ def _log(draw: random.Random, length: int, link_share: float) -> list[str]:
     for _ in range(length):
         text = draw.choice(_TEXTS)
         if draw.random() < link_share:
-            target = draw.choice([_SPARK_LOGS[0], *_SPARK_LOGS, "S:/spark/error.txt", "S:/my logs/a.txt", "S:/a ", "D:/a"])
+            odd_targets = ["S:/spark/error.txt", "S:/my logs/a.txt", "S:/a ", "D:/a"]
+            target = draw.choice([_SPARK_LOGS[0], *_SPARK_LOGS, *odd_targets])
             text = LINK + draw.choice([target, target, target.replace("/", "\\")])
-        stamp = draw.choice(["", "", "", f"{_moment(draw):%Y-%m-%d %H:%M:%S} ", f"{_moment(draw):%Y-%m-%d %H:%M:%S},5|"])
+        stamp = draw.choice(["", "", "", *(f"{_moment(draw):%Y-%m-%d %H:%M:%S}{end}" for end in (" ", ",5|"))])
         lines.append((draw.choice(_TORN_STAMPS) if draw.random() < 0.05 else stamp) + text)
     return lines
 
@@ -151,6 +153,7 @@ SETTINGS = {
         (6, "2024-01-01", "2024-4-1", None, None),
         (7, None, None, "2001~(", "a@mail.example"),
         (8, "2024-01-01\n", None, None, None),
+        (9, "0001-01-01", "9999-12-31", "^9999", None),
     ],
     "workspaces": [
         ("S:/work/2001AAA/p",),

@@ -37,9 +37,10 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 
 def history_of(spark: SparkSession, tasks: Mapping[int, tuple], events: Iterable[tuple], **scope) -> History:
     """A history from ``{id: (name, host, signature)}`` and (task id, state, time) triples."""
+    signatures = [(key, "pipeline_signature", task[2]) for key, task in tasks.items() if task[2]]
     return History(
         frame(spark, "task_events", [(number, *event) for number, event in enumerate(events, 1)]),
-        frame(spark, "task_parameters", [(key, "pipeline_signature", task[2]) for key, task in tasks.items() if task[2]]),
+        frame(spark, "task_parameters", signatures),
         frame(spark, "tasks", [(key, f"label{key}", *task[:2]) for key, task in tasks.items()]),
         Scope(**scope),
     )

@@ -69,7 +69,10 @@ def shortfalls(profiles: dict[str, set], rows: list[tuple]) -> list[float]:
 
 def neighbours_of(spark, profiles: dict[str, set]) -> list[tuple]:
     letters = str.maketrans("0123456789", "abcdefghij")
-    files = {path: [f"error {run} {str(t).translate(letters)}" for t in kept for run in (1, 22)] for path, kept in profiles.items()}
+    files = {
+        path: [f"error {run} {str(template).translate(letters)}" for template in templates for run in (1, 22)]
+        for path, templates in profiles.items()
+    }
     return rows_of(nearest_logs(lines_of(spark, files | {"clean": ["fine"]}), BUILT_IN_RULES))
 
 
@@ -83,7 +86,10 @@ def test_neighbours_of_narrow_profiles_are_the_best(spark):
 def test_neighbours_of_wide_profiles_are_nearly_always_close_to_the_best(spark):
     draw = random.Random(6)
     themes = [draw.sample(range(400), draw.randrange(10, 70)) for _ in range(15)]
-    profiles = {f"f{n}": {t for t in draw.choice(themes) if draw.random() < 0.7} | {draw.randrange(400)} for n in range(150)}
+    profiles = {
+        f"f{n}": {template for template in draw.choice(themes) if draw.random() < 0.7} | {draw.randrange(400)}
+        for n in range(150)
+    }
     profiles |= {"huge": set(range(300, 900)), "small": {899}}
     missed = [shortfall > 0.1 for shortfall in shortfalls(profiles, neighbours_of(spark, profiles))]
     assert sum(missed) <= 0.1 * len(missed)
@@ -92,7 +98,8 @@ def test_neighbours_of_wide_profiles_are_nearly_always_close_to_the_best(spark):
 def test_neighbours_in_the_sample_logs(spark, data_root):
     data_dir = data_root / "sf0.01"
     templates = select_from(data_dir, "errors", "file_path, list(template)", "WHERE source = 'spark' GROUP BY ALL")
-    found = shortfalls({path: set(kept) for path, kept in templates}, rows_of(logs.similar_failing_logs(spark, data_dir)))
+    profiles = {path: set(kept) for path, kept in templates}
+    found = shortfalls(profiles, rows_of(logs.similar_failing_logs(spark, data_dir)))
     assert sum(shortfall > 0.1 for shortfall in found) <= 0.01 * len(found)
 
 

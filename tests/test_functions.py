@@ -45,7 +45,8 @@ def test_calendar_fields_ignore_daylight_saving(check):
 
 def test_durations_and_cells_ignore_daylight_saving(check):
     start = F.expr("TIMESTAMP_NTZ '2024-03-10 01:00:00'")
-    check(lambda ts: times.seconds_between(start, ts), "timestamp_ntz", (at("2024-03-10 04:00:00.000001"), 10800.000001))
+    end = at("2024-03-10 04:00:00.000001")
+    check(lambda ts: times.seconds_between(start, ts), "timestamp_ntz", (end, 10800.000001))
     check(
         lambda ts: times.floor_time(ts, timedelta(minutes=15)),
         "timestamp_ntz",
@@ -55,7 +56,8 @@ def test_durations_and_cells_ignore_daylight_saving(check):
 
 
 def test_only_exact_real_dates_parse(check):
-    bad = ["2023-02-29", "2024-4-1", " 2024-05-01", "2024-05-01\n", "2024-05-01T00", "0000-01-01", "２０２４-01-01", "", None]
+    impossible = ["2023-02-29", "0000-01-01"]
+    bad = [*impossible, "2024-4-1", " 2024-05-01", "2024-05-01\n", "2024-05-01T00", "２０２４-01-01", "", None]
     check(times.parse_iso_date, "string", ("2024-02-29", date(2024, 2, 29)), *((text, None) for text in bad))
 
 
@@ -74,7 +76,8 @@ def test_patterns_are_judged_together_in_the_java_dialect(check):
 
 def test_percentages_take_halves_to_even(check):
     rates = [failed / runs for runs in (3, 7, 32, 160, 800) for failed in range(runs)]
-    check(display.percent, "double", (1 / 32, "3.12%"), (12.5, "1,250.00%"), *((rate, f"{rate:,.2%}") for rate in rates))
+    formatted = [(rate, f"{rate:,.2%}") for rate in rates]
+    check(display.percent, "double", (1 / 32, "3.12%"), (12.5, "1,250.00%"), *formatted)
 
 
 def test_title_names_only_the_settings_given(check):
@@ -102,8 +105,9 @@ def test_link_is_the_last_word(check):
 
 def test_only_real_stamps_count(check):
     # The damaged stamps are made up for the test.
-    torn = ["2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-03-01 23:59:60", "2024-03-01T10:00:00", "2024-03-01 10:0"]
-    check(lines.stamp_of, "string", ("2024-03-10 02:30:00,5|x", at("2024-03-10 02:30")), *((text, None) for text in torn))
+    torn = [f"2024-02-{rest}" for rest in ("30 10:00:00", "01 24:00:00", "01 23:59:60", "01T10:00:00", "01 10:0")]
+    whole = ("2024-03-10 02:30:00,5|x", at("2024-03-10 02:30"))
+    check(lines.stamp_of, "string", whole, *((text, None) for text in torn))
 
 
 def test_bytes_split_only_at_line_ends(check):
@@ -131,7 +135,7 @@ def test_every_log_folder_on_a_path_names_a_workspace(check):
 
 
 def test_capitalised_indicators_are_dormant_until_folded(check):
-    texts = ["WARNING: low disk", "NOTE: Division by zero", "0 errors", "ERROR: The process ended", "error: the process"]
+    texts = ["WARNING: low disk", "NOTE: Division by zero", "0 errors", "ERROR: The process", "error: the process"]
     check(BUILT_IN_RULES.is_error, "string", *zip(texts, [False, False, True, False, True]))
     check(BUILT_IN_RULES.folded().is_error, "string", *zip(texts, [True, True, True, False, True]))
 
@@ -145,9 +149,11 @@ def test_the_last_matching_cause_wins(check):
         None,
     ]
     check(BUILT_IN_RULES.describe, "string", *zip(texts, ["Miscellaneous error", fetch, "Connection closed", None]))
-    check(BUILT_IN_RULES.folded().describe, "string", *zip(texts, ["Out of memory", fetch, "Connection reset error", None]))
+    folded = ["Out of memory", fetch, "Connection reset error", None]
+    check(BUILT_IN_RULES.folded().describe, "string", *zip(texts, folded))
 
 
 def test_rule_sets_may_be_empty_or_long(check):
     check(RuleSet(()).is_error, "string", ("error", False))
-    check(RuleSet(tuple(f"e{number}." for number in range(1500))).is_error, "string", ("E1499.", True), ("e1499x", False))
+    many = RuleSet(tuple(f"e{number}." for number in range(1500)))
+    check(many.is_error, "string", ("E1499.", True), ("e1499x", False))

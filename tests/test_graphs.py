@@ -38,7 +38,8 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark, configuration):
 
 def test_chains_with_long_paths_cycles_and_ways_into_them(spark):
     draw = random.Random(4)
-    onward = dict(pairwise(range(90))) | dict(pairwise([*range(100, 200), 130])) | {300: 300, 301: 300, 302: 303, 303: 302}
+    onward = dict(pairwise(range(90))) | dict(pairwise([*range(100, 200), 130]))
+    onward |= {300: 300, 301: 300, 302: 303, 303: 302}
     onward |= {node: draw.randrange(400, 620) for node in range(400, 600)}
     marked = {node for node in onward if draw.random() < 0.1}
     expected = []
@@ -48,7 +49,8 @@ def test_chains_with_long_paths_cycles_and_ways_into_them(spark):
             visited.append(onward[visited[-1]])
         last_marked = next((node for node in reversed(visited) if node in marked), None)
         expected.append((start, visited[-1], len(visited) - 1, visited[-1] in onward, last_marked))
-    steps = frame(spark, "node int, next int, is_marked boolean", [(node, to, node in marked) for node, to in onward.items()])
+    rows = [(node, target, node in marked) for node, target in onward.items()]
+    steps = frame(spark, "node int, next int, is_marked boolean", rows)
     assert_same_rows(follow_chains(steps), expected)
 
 
@@ -71,12 +73,20 @@ def test_incidents_equal_those_from_comparing_every_two_failures(spark, tmp_path
     expected = []
     for group in groups_of(failures, neighbours):
         ids, moments, *places = zip(*group)
-        expected.append((min(ids), min(moments), max(moments), len(ids), *(len(set(place) - {None}) for place in places)))
+        distinct_places = [len(set(place) - {None}) for place in places]
+        expected.append((min(ids), min(moments), max(moments), len(ids), *distinct_places))
     assert_same_rows(failure_incidents(spark, add_rows(tmp_path, tables)), expected)
 
 
 def test_scripts_are_grouped_through_shared_spark_logs(spark):
-    links = {"d": ["S:/1", "S:/2", "S:/1"], "b": ["S:\\2", "S:/3"], "c": ["S:/3"], "e": ["S:/X", "S:/1 "], "f": ["S:/x"], "g": ["S: "]}
+    links = {
+        "d": ["S:/1", "S:/2", "S:/1"],
+        "b": ["S:\\2", "S:/3"],
+        "c": ["S:/3"],
+        "e": ["S:/X", "S:/1 "],
+        "f": ["S:/x"],
+        "g": ["S: "],
+    }
     lines = lines_of(spark, {path: ["start", *(LINK + link for link in targets)] for path, targets in links.items()})
     assert_same_rows(
         linked_groups(lines.union(lines), BUILT_IN_RULES),

@@ -28,7 +28,8 @@ def tasks_kept(spark, tasks, **scope):
 def test_period_bounds(spark, end_mode, kept):
     moments = ["2023-12-31 23:59:59", "2024-01-01", "2024-03-31", "2024-03-31 00:00:00.000001", "2024-04-01"]
     events = [*((1, "RUNNING", at(moment)) for moment in moments), (1, "RUNNING", None)]
-    history = history_of(spark, ONE_TASK, events, date_start=date(2024, 1, 1), date_end=date(2024, 3, 31), end_mode=end_mode)
+    period = {"date_start": date(2024, 1, 1), "date_end": date(2024, 3, 31)}
+    history = history_of(spark, ONE_TASK, events, **period, end_mode=end_mode)
     assert column_of(history.scoped_events(), "event_id") == kept
 
 
@@ -37,7 +38,8 @@ def test_period_bounds(spark, end_mode, kept):
     [(["2001"], "regex", [1, 2]), (["2001"], "prefix", [1]), ([], "prefix", [1, 2, 3]), (["aaa", "C$"], "regex", [3])],
 )
 def test_client_patterns(spark, patterns, client_match, kept):
-    tasks = {key: ("load", "h", f"{client}_5_support_files") for key, client in enumerate(["2001AAA", "92001FF", "3002CCC"], 1)}
+    clients = {1: "2001AAA", 2: "92001FF", 3: "3002CCC"}
+    tasks = {key: ("load", "h", f"{client}_5_support_files") for key, client in clients.items()}
     assert tasks_kept(spark, tasks, client_patterns=patterns, client_match=client_match) == kept
 
 
@@ -72,13 +74,15 @@ def test_two_different_signatures_stop_the_report(spark):
 
 
 def test_only_wanted_parameters_have_to_agree(spark):
-    parameters = frame(spark, "task_parameters", [(1, "a", "x"), (1, "a", "x"), (1, "b", "1"), (1, "b", "2"), (2, "a", None)])
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, "b", "1"), (1, "b", "2"), (2, "a", None)]
+    parameters = frame(spark, "task_parameters", rows)
     assert_same_rows(parameters_wide(parameters, {"a": "first"}), [(1, "x"), (2, None)])
 
 
 def test_extra_columns_pass_through_and_can_be_keys(spark):
     history = history_of(spark, ONE_TASK, tally(1, 10, 2))
-    history = replace(history, events=history.events.withColumn("pool", F.lit("p")), tasks=history.tasks.withColumn("team", F.lit("t")))
+    events, tasks = history.events.withColumn("pool", F.lit("p")), history.tasks.withColumn("team", F.lit("t"))
+    history = replace(history, events=events, tasks=tasks)
     assert rows_of(rates.failure_rates(history, ["team", "pool"])) == [(1, "t", "p", 10, 0.2)]
 
 
@@ -92,7 +96,8 @@ def test_order_threshold_and_limit(spark):
 def test_groups_without_runs_come_last(spark):
     tasks = {key: (name, "h", IN_SCOPE) for key, name in enumerate("abc", 1)}
     history = history_of(spark, tasks, tally(1, 0, 3) + [(2, "PENDING", NOON)] + tally(3, 2, 0))
-    assert_same_rows(rates.failure_rates(history, ["name"], min_runs=0), [(1, "c", 2, 0.0), (2, "a", 0, None), (3, "b", 0, None)])
+    ranking = rates.failure_rates(history, ["name"], min_runs=0)
+    assert_same_rows(ranking, [(1, "c", 2, 0.0), (2, "a", 0, None), (3, "b", 0, None)])
 
 
 def test_a_null_host_counts_at_the_other_levels(spark):
@@ -100,7 +105,9 @@ def test_a_null_host_counts_at_the_other_levels(spark):
     assert column_of(report, "level") == ["client_id", "name", "pipeline_signature"]
 
 
-@pytest.mark.parametrize("operator", [rates.failure_rates, rates.event_counts, rates.state_counts, rates.failure_rate_rollup])
+@pytest.mark.parametrize(
+    "operator", [rates.failure_rates, rates.event_counts, rates.state_counts, rates.failure_rate_rollup]
+)
 def test_event_name_is_refused_as_a_key(spark, operator):
     with pytest.raises(ValueError, match="event_name"):
         operator(history_of(spark, ONE_TASK, []), ["name", "event_name"])

@@ -1,8 +1,8 @@
 """Models are accurate on data that they didn't learn from, and cope with odd or missing data."""
 
 import math
-from collections import Counter
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -35,7 +35,8 @@ def awkward_dir(tmp_path_factory):
 def test_failure_model_ranks_later_attempts(spark, data_root):
     scored = models.run_failure_prediction(spark, data_root / "sf0.01").toPandas()
     failed = scored.failed.sum()
-    area = (scored.failure_probability.rank()[scored.failed].sum() - failed * (failed + 1) / 2) / (failed * (len(scored) - failed))
+    pairs_in_order = scored.failure_probability.rank()[scored.failed].sum() - failed * (failed + 1) / 2
+    area = pairs_in_order / (failed * (len(scored) - failed))
     assert area >= 0.7
     assert abs(scored.failure_probability.mean() - scored.failed.mean()) <= 0.1
 
@@ -43,7 +44,8 @@ def test_failure_model_ranks_later_attempts(spark, data_root):
 def test_saved_failure_model_scores_a_start_the_same_without_later_events(spark, awkward_dir, tmp_path):
     scored = rows_of(models.run_failure_prediction(spark, awkward_dir, output_dir=tmp_path))
     later = "WHERE started_at >= '2025-01-01' AND ended_at IS NOT NULL"
-    assert_same_rows([row[:3] for row in scored], select_from(awkward_dir, "attempts", "event_id, task_id, outcome = 'FAILED'", later))
+    expected = select_from(awkward_dir, "attempts", "event_id, task_id, outcome = 'FAILED'", later)
+    assert_same_rows([row[:3] for row in scored], expected)
     assert all(0 <= row[3] <= 1 for row in scored)
 
     events, parameters, tasks = read_tables(spark, awkward_dir, *HISTORY_TABLES)
@@ -57,7 +59,8 @@ def test_saved_failure_model_scores_a_start_the_same_without_later_events(spark,
 def test_run_time_model_beats_the_median(spark, data_root):
     data_dir = data_root / "sf0.01"
     scored = models.run_time_prediction(spark, data_dir).toPandas()
-    [(median,)] = select_from(data_dir, "attempts", "median(seconds)", "WHERE outcome = 'DONE' AND ended_at < '2025-01-01'")
+    learned_from = "WHERE outcome = 'DONE' AND ended_at < '2025-01-01'"
+    [(median,)] = select_from(data_dir, "attempts", "median(seconds)", learned_from)
     truth = np.log1p(scored.seconds)
     assert (np.log1p(scored.predicted_seconds) - truth).abs().mean() <= 0.6 * (math.log1p(median) - truth).abs().mean()
 
@@ -74,13 +77,16 @@ def test_forecast_beats_the_weekday_mean_and_zero(spark, data_root):
 def test_forecast_knows_nothing_of_the_days_that_it_forecasts(spark, awkward_dir, tmp_path):
     cut, tables = date(2024, 3, 20), awkward_tables()
     tables["task_events"] = [event for event in tables["task_events"] if event[3] and event[3] < at("2024-03-20")]
-    full, blind = (sorted(rows_of(models.daily_failure_forecast(spark, d, cut=cut))) for d in (awkward_dir, add_rows(tmp_path, tables)))
+    full = sorted(rows_of(models.daily_failure_forecast(spark, awkward_dir, cut=cut)))
+    blind = sorted(rows_of(models.daily_failure_forecast(spark, add_rows(tmp_path, tables), cut=cut)))
     assert [row[4] for row in full] == pytest.approx([row[4] for row in blind], abs=1e-4)
 
-    failures = Counter(select_from(awkward_dir, "history", "client_id, ts::DATE", "WHERE event_name = 'FAILED' AND ts IS NOT NULL"))
+    timed_failures = "WHERE event_name = 'FAILED' AND ts IS NOT NULL"
+    failures = Counter(select_from(awkward_dir, "history", "client_id, ts::DATE", timed_failures))
     assert len(full) == 28 * len({client for client, day in failures if day < cut})
     for client, day, actual, baseline, forecast in full:
-        same_weekday = [n for (c, d), n in failures.items() if c == client and 0 < (cut - d).days <= 56 and d.weekday() == day.weekday()]
+        recent = [cut - timedelta(days=back) for back in range(1, 57)]
+        same_weekday = [failures[client, earlier] for earlier in recent if earlier.weekday() == day.weekday()]
         assert (actual, baseline) == (failures[client, day], sum(same_weekday) / 8)
         assert 0 <= forecast < math.inf
 
@@ -98,24 +104,32 @@ def test_cause_model_agrees_with_held_out_labels(spark, data_root, scale, accura
 def test_cause_model_with_a_single_cause_and_a_label_without_a_log(spark):
     terms = log_terms(lines_of(spark, {"a": ["heap error"], "b": [""], "c": ["é"]}))
     files = with_roles(terms, frame(spark, "log_labels", [("a", "memory"), ("b", None), ("gone", "disk")]))
-    predicted = predict_cause(fit_cause_model(files.where("role = 'train'")), files).select("file_path", "role", "predicted_cause")
-    assert_same_rows(predicted, [("a", "train", "memory"), ("b", "unreviewed", "memory"), ("c", "unreviewed", "memory")])
+    predicted = predict_cause(fit_cause_model(files.where("role = 'train'")), files)
+    assert_same_rows(
+        predicted.select("file_path", "role", "predicted_cause"),
+        [("a", "train", "memory"), ("b", "unreviewed", "memory"), ("c", "unreviewed", "memory")],
+    )
 
 
 def test_factors_equal_a_plain_loop(spark, awkward_dir):
     tables = awkward_tables()
     pair_of = {key: (name, host) for key, _, name, host in tables["tasks"] if name is not None and host is not None}
     tally = Counter((pair_of[task], state) for _, task, state, _ in tables["task_events"] if task in pair_of)
-    pairs = [(*pair, count, tally[pair, "FAILED"]) for (pair, state), count in tally.items() if state == "RUNNING"]
-    of_name, of_host = ({pair[side]: [p for p in pairs if p[side] == pair[side]] for pair in pairs} for side in (0, 1))
-    hosts = dict.fromkeys(of_host, 1.0)
-    for _ in range(20):
-        names = {key: sum(p[3] for p in own) / sum(p[2] * hosts[p[1]] for p in own) for key, own in of_name.items()}
-        hosts = {key: (1 + sum(p[3] for p in own)) / (1 + sum(p[2] * names[p[0]] for p in own)) for key, own in of_host.items()}
+    runs = {pair: count for (pair, state), count in tally.items() if state == "RUNNING"}
+    members = defaultdict(list)
+    for name, host in runs:
+        members["name", name].append(((name, host), ("host", host)))
+        members["host", host].append(((name, host), ("name", name)))
+    failed = {member: sum(tally[pair, "FAILED"] for pair, _ in own) for member, own in members.items()}
+    factors = dict.fromkeys(members, 1.0)
+    for kind, prior in [("name", 0), ("host", 1)] * 20:
+        for member, own in members.items():
+            if member[0] == kind:
+                foreseen = sum(runs[pair] * factors[other] for pair, other in own)
+                factors[member] = (prior + failed[member]) / (prior + foreseen)
     expected = [
-        (kind, key, sum(p[2] for p in own), sum(p[3] for p in own), factors[key])
-        for kind, groups, factors in (("name", of_name, names), ("host", of_host, hosts))
-        for key, own in groups.items()
+        (*member, sum(runs[pair] for pair, _ in own), failed[member], factors[member])
+        for member, own in members.items()
     ]
     assert_same_rows(models.host_task_failure_factors(spark, awkward_dir), expected)
 
@@ -125,10 +139,13 @@ def test_templates_tell_variable_words_from_fixed_ones(spark):
         *(f"wrote {len(table)} rows to {table}" for table in TABLES),
         *(f"sorted {table} by {column}" for table, column in product(TABLES, ["band", "tier", "due_day", "zone"])),
         *["could not lock ledger, giving up", "could not lock parcel, giving up", "the ledger is closed"],
-        *["slice 1 started", "slice 2 stopped", "columns: a.x, b.y, c.z", "columns: d.x, e.y, f.z, g.w", "id 0af3", "id c9", ""],
+        *["slice 1 started", "slice 2 stopped", "id 0af3", "id c9", "see S:\\logs\\a.txt", "see /var/b", ""],
+        *["columns: a.x, b.y, c.z", "columns: d.x, e.y, f.z, g.w"],
     ]
     lines = lines_of(spark, {"a": texts})
-    assert dict(rows_of(mine_templates(from_both_sources(lines.union(lines), lines.limit(0))).select("template", "lines"))) == {
+    mined = mine_templates(from_both_sources(lines.union(lines), lines.limit(0)))
+    assert dict(rows_of(mined.select("template", "lines"))) == {
+        "see <*>": 2,
         "wrote <*> rows to <*>": 5,
         "sorted <*> by <*>": 20,
         "could not lock <*>, giving up": 2,
@@ -144,18 +161,21 @@ def test_templates_tell_variable_words_from_fixed_ones(spark):
 def test_clusters_cover_the_unexplained_errors_and_propose_rules_that_match(spark):
     rules = RuleSet(("error",), causes=(("memory", "Memory"),))
     files = {table: [f"LockError: the lease ran out on {table}", "MemoryError", "fine"] for table in TABLES}
-    files["more"] = ["Caused by: LockError: the lease ran out on ledger", "Error 7", "LockError: the lease ran out on memory"]
+    lease = "LockError: the lease ran out on"
+    files["more"] = [f"Caused by: {lease} ledger", "Error 7", f"{lease} memory"]
     clusters = unexplained_error_clusters(lines_of(spark, files), rules)
     assert_same_rows(
         clusters.select("template", "error_lines", "files", "proposed_pattern", "other_lines"),
-        [("LockError: the lease ran out on <*>", 6, 6, "lockerror: the lease ran out on", 1), ("Error <*>", 1, 1, "error", 0)],
+        [(f"{lease} <*>", 6, 6, lease.lower(), 1), ("Error <*>", 1, 1, "error", 0)],
     )
 
 
 def test_odd_logs_are_flagged_without_any_error_wording(spark):
     load, ship = ["begin", "read 5 rows", "all done"], ["begin", "sent the parcel away", "all done"]
     files = {f"x/load{n}.log": load for n in range(300)} | {f"x/ship{n}.log": ship for n in range(30)}
-    files |= {"x/load0.log": [*load, "clock moved backwards"], "x/load1.log": load * 40, "x/load2.log": ["begin", "read 1 rows", "read 2 rows"]}
+    files["x/load0.log"] = [*load, "clock moved backwards"]
+    files["x/load1.log"] = load * 40
+    files["x/load2.log"] = ["begin", "read 1 rows", "read 2 rows"]
     tasks = frame(spark, "tasks", [(key, path[2:-4], path[2:6], None) for key, path in enumerate(files)])
     scored = unusual_logs(lines_of(spark, files | {"stray": load}), tasks).collect()
     assert len(scored) == 331

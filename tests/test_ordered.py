@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, frame, rows_of, settings
 def test_scans_do_not_depend_on_the_cuts(spark, slice_rows, keys):
     draw = random.Random(slice_rows)
     positions = [*draw.sample(range(-(10**12), 10**12), 600), -(2**63), 2**63 - 1]
-    rows = [(draw.choice("aaabcdefgh"), pos, draw.randrange(-5, 9), draw.choice([None] * 30 + ["x", "y"])) for pos in positions]
+    seldom = [None] * 30 + ["x", "y"]
+    rows = [(draw.choice("aaabcdefgh"), pos, draw.randrange(-5, 9), draw.choice(seldom)) for pos in positions]
     expected = []
     group_of = (lambda row: row[0]) if keys else (lambda row: "")
     for _, group in groupby(sorted(rows, key=lambda row: (group_of(row), row[1])), group_of):

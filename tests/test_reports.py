@@ -14,7 +14,10 @@ from tests.support import add_rows, assert_same_rows, at, column_of, frame, rows
 PARTITIONS = "date_end date, subscription_id string"
 HISTORY = {
     "tasks": [(1, "one", "<load> & co", None), (2, "two", "join", "h")],
-    "task_parameters": [(1, "pipeline_signature", "2001AAA_5_support_files"), (2, "pipeline_signature", "92001FF_5_support_files")],
+    "task_parameters": [
+        (1, "pipeline_signature", "2001AAA_5_support_files"),
+        (2, "pipeline_signature", "92001FF_5_support_files"),
+    ],
     "task_events": [
         (task * 100 + number, task, "RUNNING" if number else "FAILED", at("2024-03-15 12:00"))
         for task in (1, 2)
@@ -26,7 +29,8 @@ HISTORY = {
 def test_outbox_keeps_one_message_per_subscription_and_period(spark, tmp_path):
     output = tmp_path / "output"
     for run, as_of in enumerate([date(2024, 4, 1), date(2024, 4, 2), date(2024, 9, 1)]):
-        data_dir = add_rows(tmp_path / str(run), HISTORY | {"subscriptions": [("007", "^2001", "a@mail.example", as_of)]})
+        subscription = ("007", "^2001", "a@mail.example", as_of)
+        data_dir = add_rows(tmp_path / str(run), HISTORY | {"subscriptions": [subscription]})
         current = rows_of(reports.report_outbox(spark, data_dir, output_dir=output))
     assert current == [("007", "a@mail.example", "Failure report from 2024-06-01 thru 2024-08-31 for ['^2001']", 0)]
 
@@ -58,19 +62,26 @@ def test_audiences_match_the_same_in_pages_of_any_size(spark):
 
 
 def test_offending_rows_are_quarantined_with_their_checks(spark, tmp_path):
-    data_dir = add_rows(tmp_path, HISTORY | {"task_events": [(1, 1, "DONE", at("2024-01-01")), *[(2, 9, "DONE", None)] * 3]})
+    events = [(1, 1, "DONE", at("2024-01-01")), *[(2, 9, "DONE", None)] * 3]
+    checks = [("repeated_event", 2), ("event_without_ts", 3), ("orphan_event", 3)]
+    data_dir = add_rows(tmp_path, HISTORY | {"task_events": events})
     history.history_quality_audit(spark, data_dir, output_dir=tmp_path)
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "quarantined_task_events")),
-        [(2, 9, "DONE", None, *check) for check in [("repeated_event", 2), ("event_without_ts", 3), ("orphan_event", 3)]],
+        [(2, 9, "DONE", None, *check) for check in checks],
     )
 
 
 def test_command_line_runs_a_narrowed_report(spark, tmp_path, capsys):
-    options = "--date-start 2024-03-01 --date-end 2024-03-15 --end-mode whole_day --prefixes 2001~4 --client-match prefix"
+    period = "--date-start 2024-03-01 --date-end 2024-03-15 --end-mode whole_day"
+    options = f"{period} --prefixes 2001~4 --client-match prefix --cc-list a@mail.example~b@mail.example"
     assert main(["failure_report", add_rows(tmp_path, HISTORY), "--output-dir", str(tmp_path), *options.split()]) == 0
     assert "<load> & co" in capsys.readouterr().out
-    assert column_of(spark.read.parquet(str(tmp_path / "failure_report")).dropna(subset="client_id"), "client_id") == ["2001AAA"]
+    report = spark.read.parquet(str(tmp_path / "failure_report"))
+    assert column_of(report.dropna(subset="client_id"), "client_id") == ["2001AAA"]
+    message = spark.read.parquet(str(tmp_path / "failure_report_outbox")).first()
+    assert message.subject == "Failure report from 2024-03-01 thru 2024-03-15 for ['2001', '4']"
+    assert (message.to_addresses, message.ranking_rows) == ("a@mail.example,b@mail.example", 3)
 
 
 def test_every_job_is_a_subcommand():

@@ -15,7 +15,7 @@ PAIR = "key string, value bigint"
 
 
 def failing(rows):
-    return rows.withColumn("value", F.when(F.spark_partition_id() >= 0, F.raise_error("stopped")).otherwise(F.col("value")))
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "stopped").isNull())
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -47,7 +47,8 @@ def test_only_listed_partitions_are_replaced_even_by_nothing(spark, tmp_path):
     ids = ["007", "7", "", "east/west", "qualité", "a=b%20 c"]
 
     def publish(listed, rows):
-        return replace_partitions(frame(spark, f"{keys}, value int", rows), frame(spark, keys, [(day, i) for i in listed]), path)
+        partitions = frame(spark, keys, [(day, key) for key in listed])
+        return replace_partitions(frame(spark, f"{keys}, value int", rows), partitions, path)
 
     publish(ids, [(day, key, 1) for key in ids])
     expected = [(day, "007", 2), *((day, key, 1) for key in ids[2:])]

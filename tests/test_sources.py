@@ -1,12 +1,13 @@
 """Reading tables, the database and folder trees."""
 
 import os
-from datetime import UTC
+from datetime import UTC, date
 
 import pytest
 from pyspark.sql import functions as F
 
 from faultscope.functions.rules import BUILT_IN_RULES
+from faultscope.operators.history import Scope
 from faultscope.operators.log_files import file_lines
 from faultscope.plans import log_files
 from faultscope.plans.history import extract_history
@@ -14,7 +15,7 @@ from faultscope.plans.sql import statements
 from faultscope.sources.database import Database, read_database_history, read_database_table
 from faultscope.sources.log_store import LogTree
 from faultscope.sources.schemas import SCHEMAS, SchemaError
-from faultscope.sources.tables import read_table, stream_table
+from faultscope.sources.tables import read_history, read_table, stream_table
 from tests.awkward import LINK, awkward_tables
 from tests.support import add_rows, assert_same_rows, at, column_of, frame, rows_of, run_sql
 
@@ -73,14 +74,29 @@ def test_extract_copies_every_row_unchanged_and_once(spark, database, tmp_path):
     assert_same_rows(read_table(spark, tmp_path, "task_events"), EVENTS)
     assert_same_rows(read_table(spark, tmp_path, "task_parameters"), PARAMETERS)
     assert len(totals) == 11
-    assert {("task_events", "event_id", 12, 0, 11), ("task_events", "ts", 12, 1, 2), ("tasks", "id", 0, 0, 0)} < set(totals)
+    assert {("task_events", "event_id", 12, 0, 11), ("task_events", "ts", 12, 1, 2)} < set(totals)
+    assert ("tasks", "id", 0, 0, 0) in totals
+
+
+def test_a_period_opens_only_its_own_months_of_an_extract(spark, database, tmp_path):
+    extract_history(spark, database, output_dir=tmp_path)
+    history = read_history(spark, tmp_path, Scope(date(2024, 3, 10), date(2024, 10, 31)))
+    for file in tmp_path.glob("task_events.parquet/event_month=2024-11-01/*.parquet"):
+        file.write_text("damaged on purpose, so that reading it would fail")
+    assert_same_rows(history.scoped_events().drop("event_month"), EVENTS[:2])
 
 
 def test_connections_get_even_shares_of_unevenly_spaced_keys(spark, database):
-    shares = column_of(read_database_table(spark, database, "task_events").groupBy(F.spark_partition_id()).count(), "count")
+    events = read_database_table(spark, database, "task_events")
+    shares = column_of(events.groupBy(F.spark_partition_id()).count(), "count")
     assert len(shares) == 3 and max(shares) <= 5
 
 
+def test_history_of_a_period_is_read_straight_from_the_database(spark, database):
+    scope = Scope(date(2024, 3, 10), date(2024, 3, 10), end_mode="whole_day")
+    assert_same_rows(read_database_history(spark, database, scope).events, EVENTS[:2])
+
+
 def test_the_password_shows_in_no_printout_or_plan(spark, database, capsys):
     read_database_history(spark, database).scoped_tasks().explain("extended")
     assert PASSWORD not in f"{capsys.readouterr()} {database}"
@@ -105,7 +121,9 @@ def share(tmp_path_factory):
     return add_rows(tmp_path_factory.mktemp("tables"), tables), str(tree)
 
 
-@pytest.mark.parametrize("job", [log_files.log_file_discovery, log_files.log_file_landing, log_files.workspace_log_triage])
+@pytest.mark.parametrize(
+    "job", [log_files.log_file_discovery, log_files.log_file_landing, log_files.workspace_log_triage]
+)
 def test_a_folder_tree_gives_what_the_table_of_its_files_gives(spark, share, job):
     data_dir, tree = share
     expected = run_sql(data_dir, statements()[job.__name__])[1]
@@ -118,8 +136,9 @@ def test_triage_of_a_tree_needs_no_tables_and_follows_no_link_out_of_it(spark, t
     logs.mkdir(parents=True)
     (tmp_path / "outside.txt").write_text("error outside")
     (logs / "_a.log").write_text(f"{LINK}S:/../outside.txt\nValueError")
+    roots = ("S:/w", "S:\\w\\", "S:/gone")
     triage = log_files.workspace_log_triage(
-        spark, tmp_path, log_tree=tmp_path / "share", shown_as="S:", roots=("S:/w", "S:\\w\\", "S:/gone"), rules=BUILT_IN_RULES
+        spark, tmp_path, log_tree=tmp_path / "share", shown_as="S:", roots=roots, rules=BUILT_IN_RULES
     )
     assert rows_of(triage) == [("ValueError", None, None, "S:/w/02_Logs/_a.log", "S:/../outside.txt")]
 

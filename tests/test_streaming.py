@@ -63,7 +63,8 @@ def test_deliveries_and_stops_do_not_change_the_result(job, fed_with_stops):
 
 
 def after_each(job, spark, folder, *deliveries):
-    return [sorted(rows_of(job(spark, add_rows(folder, tables), output_dir=folder / "output"))) for tables in deliveries]
+    output = folder / "output"
+    return [sorted(rows_of(job(spark, add_rows(folder, tables), output_dir=output))) for tables in deliveries]
 
 
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
@@ -111,7 +112,8 @@ def test_a_table_with_an_interval_follows_a_feed_that_starts_empty(spark, tmp_pa
     try:
         assert rows_of(live.read()) == []
         moment = at("2024-01-01")
-        frame(spark, "task_events", [(1, 7, "RUNNING", moment)]).write.mode("append").parquet(f"{tmp_path}/task_events.parquet")
+        arrival = frame(spark, "task_events", [(1, 7, "RUNNING", moment)])
+        arrival.write.mode("append").parquet(f"{tmp_path}/task_events.parquet")
         give_up = time.monotonic() + 120
         while not (rows := rows_of(live.read())) and time.monotonic() < give_up:
             time.sleep(0.5)
@@ -131,7 +133,10 @@ def test_daily_counts_ignore_what_they_have_already_merged(spark, tmp_path):
 
 
 def test_a_late_line_with_a_lower_position_does_not_replace_the_last_error(spark, tmp_path):
-    deliveries = [[("a", 5, "error five"), ("b", 1, "error one")], [("a", 2, "error two"), ("b", 3, "fetch error"), ("b", 4, "ok")]]
+    deliveries = [
+        [("a", 5, "error five"), ("b", 1, "error one")],
+        [("a", 2, "error two"), ("b", 3, "fetch error"), ("b", 4, "ok")],
+    ]
     table = LastErrors(spark, str(tmp_path), BUILT_IN_RULES)
     for number in (0, 1, 0, 1):
         table.apply(frame(spark, "spark_lines", deliveries[number]), number)
