@@ -21,24 +21,27 @@ def _blended(sum_of_others: Column, others: Column, overall: Column | float) ->
     return (sum_of_others + _PRIOR_LOGS * overall) / (others + _PRIOR_LOGS)
 
 
-def _messages(script_lines: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per file and learned template: its ``lines`` and the first of them, and the file's task ``name``."""
-    first = F.min(F.struct("pos", "line")).alias("first")
+def _messages(script_lines: DataFrame) -> DataFrame:
+    """Per file and learned ``template``: its number of ``lines`` and the ``pos`` of the first."""
     by_shape = materialize(
-        script_lines.distinct()
-        .groupBy("file_path", shape_of(F.col("line")).alias("shape"))
-        .agg(F.count("*").alias("lines"), first)
+        script_lines.groupBy("file_path", shape_of(F.col("line")).alias("shape")).agg(
+            F.count_distinct("pos").alias("lines"), F.min("pos").alias("pos")
+        )
     )
-    templates = learn_templates(by_shape.select("shape").distinct()).withColumn("template", F.xxhash64("template"))
-    names = tasks.groupBy(F.col("task_id").alias("label")).agg(F.min("name").alias("name"))
-    by_template = (
-        skew_join(by_shape, materialize(templates), "shape")
+    templates = materialize(learn_templates(by_shape.select("shape").distinct()))
+    return (
+        skew_join(by_shape, templates, "shape")
         .groupBy("file_path", "template")
-        .agg(F.sum("lines").alias("lines"), F.min("first").alias("first"))
-        .withColumn("label", task_label(F.col("file_path")))
+        .agg(F.sum("lines").alias("lines"), F.min("pos").alias("pos"))
     )
-    # Logs of unknown tasks are compared with each other.
-    return skew_join(by_template, names, "label", "left").drop("label").withColumn("kind", F.xxhash64("name"))
+
+
+def _files(messages: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Each file's ``lines``, their logarithm ``size``, and its task's ``name``, of which ``kind`` is never null."""
+    names = tasks.groupBy(F.col("task_id").alias("label")).agg(F.min("name").alias("name"))
+    files = messages.groupBy("file_path").agg(F.sum("lines").alias("lines"))
+    named = skew_join(files.withColumn("label", task_label(F.col("file_path"))), names, "label", "left")
+    return named.withColumns({"size": F.log("lines"), "kind": F.xxhash64("name")}).drop("label")
 
 
 def unusual_logs(
@@ -46,25 +49,22 @@ def unusual_logs(
 ) -> DataFrame:
     """Score every script log against the other logs of its task name, without any error rules.
 
-    ``score`` is the surprise, -ln of the chance, of the log's least expected message, ``rarest_line``.
+    ``score`` is the surprise, -ln of the chance, of the log's least expected message, ``rarest_template``.
     ``length_score`` is how many standard deviations the logarithm of its length is off, and
     ``missing_messages`` counts the messages that nearly all such logs have and it lacks. ``reason`` names
-    the first of the three that makes it unusual. A log never counts towards its own norm.
+    the first of the three that makes it unusual. A log never counts towards its own norm, and logs of
+    unknown tasks are compared with each other.
     """
-    messages = materialize(_messages(script_lines, tasks))
-    size = F.col("size")
-    files = materialize(
-        messages.groupBy("file_path", "name", "kind")
-        .agg(F.sum("lines").alias("lines"))
-        .withColumn("size", F.log("lines"))
-    )
+    messages = materialize(_messages(script_lines))
+    files, size = materialize(_files(messages, tasks)), F.col("size")
+    messages = skew_join(messages, files.select("file_path", "kind"), "file_path")
     all_logs, mean_size, mean_square = files.agg(F.count("*"), F.avg(size), F.avg(size * size)).fillna(0).first()
     kinds = files.groupBy("kind").agg(
         F.count("*").alias("logs"), F.sum(size).alias("sizes"), F.sum(size**2).alias("squares")
     )
 
     in_kind = messages.groupBy("kind", "template").agg(F.count("*").alias("holders"))
-    overall = messages.groupBy("template").agg(((F.count("*") - 0.5) / all_logs).alias("overall"))
+    overall = in_kind.groupBy("template").agg(((F.sum("holders") - 0.5) / all_logs).alias("overall"))
     chance = _blended(F.col("holders") - 1, F.col("logs") - 1, F.col("overall"))
     norms = materialize(
         in_kind.transform(skew_join, overall, "template")
@@ -76,7 +76,7 @@ def unusual_logs(
     contents = (
         skew_join(messages, norms, ["kind", "template"])
         .groupBy("file_path")
-        .agg(F.min(F.struct("chance", "first")).alias("rarest"), expected.alias("present"))
+        .agg(F.min(F.struct("chance", "pos", "template")).alias("rarest"), expected.alias("present"))
     )
 
     usual_size = _blended(F.col("sizes") - size, F.col("logs") - 1, mean_size)
@@ -93,8 +93,8 @@ def unusual_logs(
         "name",
         "lines",
         (-F.log("rarest.chance")).alias("score"),
-        F.col("rarest.first.pos").alias("rarest_pos"),
-        F.col("rarest.first.line").alias("rarest_line"),
+        F.col("rarest.pos").alias("rarest_pos"),
+        F.col("rarest.template").alias("rarest_template"),
         length_score.alias("length_score"),
         missing.alias("missing_messages"),
         reason.isNotNull().alias("is_unusual"),

@@ -17,7 +17,7 @@ from faultscope.operators.ordered import latest, running_count
 
 _PARAMETERS = {SIGNATURE_PARAMETER: "signature", "input_rows": "input_rows", "mode": "mode", "memory_gb": "memory_gb"}
 _TASK_FEATURES = ["name", "host", "client_id", "mode", "memory_gb", "has_input_size", "input_size"]
-_RETRY_FEATURES = ["previous_end", "retry_stage"]
+_RETRY_FEATURES = ["last_failed", "retry_stage"]
 
 # Features are hashed, so the model's size doesn't grow with the names and hosts, and new ones can be scored.
 _HASH_BUCKETS = 2**15
@@ -28,17 +28,12 @@ _MAX_INPUT_ROWS = 1e12
 _TYPICAL_INPUT_ROWS = 1e5
 
 
-def attempt_features(events: DataFrame, parameters: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Every attempt with what was known at its start. Missing and malformed values become null or 0."""
-    started = attempts(
-        events,
-        attempt=running_count(in_state(RUNNING)),
-        previous_end=latest(F.when(in_state(DONE, FAILED), F.col("event_name"))),
-    )
+def _task_features(parameters: DataFrame, tasks: DataFrame) -> DataFrame:
+    """What is known of each task before it runs. Missing and malformed values become null or 0."""
     described = task_details(tasks).join(parameters_wide(parameters, _PARAMETERS), "task_id", "full")
     input_rows = F.replace("input_rows", F.lit(",")).try_cast("double")
     input_size = F.when(input_rows.between(1, _MAX_INPUT_ROWS), F.log10(input_rows / _TYPICAL_INPUT_ROWS))
-    described = described.select(
+    return described.select(
         "task_id",
         "name",
         "host",
@@ -48,8 +43,20 @@ def attempt_features(events: DataFrame, parameters: DataFrame, tasks: DataFrame)
         input_size.isNotNull().alias("has_input_size"),
         F.coalesce(input_size, F.lit(0.0)).alias("input_size"),
     )
-    retry_stage = F.concat_ws(" ", "previous_end", F.least("attempt", F.lit(_LAST_RETRY_STAGE)))
-    return salted_join(started, described, "task_id", "left", like=events).withColumn("retry_stage", retry_stage)
+
+
+def run_time_features(events: DataFrame, parameters: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Every attempt with the features of its task."""
+    return salted_join(attempts(events), _task_features(parameters, tasks), "task_id", "left", like=events)
+
+
+def failure_features(events: DataFrame, parameters: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Every attempt with the features of its task, how often that has been tried and how the last try ended."""
+    last_failed = latest(F.when(in_state(DONE, FAILED), in_state(FAILED)))
+    started = attempts(events, attempt=running_count(in_state(RUNNING)), last_failed=last_failed)
+    described = salted_join(started, _task_features(parameters, tasks), "task_id", "left", like=events)
+    stage = F.least("attempt", F.lit(_LAST_RETRY_STAGE))
+    return described.withColumn("retry_stage", F.concat_ws(" ", "last_failed", stage))
 
 
 def _fit(examples: DataFrame, label: Column, features: list[str], learner, penalty: float) -> PipelineModel | None:

@@ -15,10 +15,17 @@ _HASH_BUCKETS = 2**12
 _PENALTY = 1.0
 
 
+def _words(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(r"\p{L}+"), 0)
+
+
+def _code(word: Column, kind: str) -> Column:
+    """A word as a number below a fixed bound, so a file's set of them is bounded however long it is."""
+    return F.pmod(F.hash(F.lit(kind), word), F.lit(16 * _HASH_BUCKETS))
+
+
 def _word_codes(line: Column, kind: str) -> Column:
-    """A line's words as numbers below a fixed bound, so a file's set of them is bounded however long it is."""
-    words = F.split(line, r"\P{L}+")
-    return F.transform(words, lambda word: F.pmod(F.hash(F.lit(kind), word), F.lit(16 * _HASH_BUCKETS)))
+    return F.transform(_words(line), lambda word: _code(word, kind))
 
 
 def log_terms(lines: DataFrame, rules: RuleSet = BUILT_IN_RULES) -> DataFrame:
@@ -29,7 +36,8 @@ def log_terms(lines: DataFrame, rules: RuleSet = BUILT_IN_RULES) -> DataFrame:
     """
     line, pos = F.col("line"), F.col("pos")
     vocabulary = (
-        lines.select("file_path", F.explode(_word_codes(line, "anywhere")).alias("term"))
+        lines.select("file_path", F.explode_outer(_words(line)).alias("word"))
+        .select("file_path", _code(F.col("word"), "anywhere").alias("term"))
         .distinct()
         .groupBy("file_path")
         .agg(F.collect_list("term").alias("anywhere"))
@@ -42,6 +50,7 @@ def log_terms(lines: DataFrame, rules: RuleSet = BUILT_IN_RULES) -> DataFrame:
             _word_codes(F.max_by(line, F.when(stamp_of(line).isNull(), pos)), "last exception").alias("last_exception"),
         )
     )
+    # The last exception says most about the cause, so its words count twice.
     parts = (F.coalesce(name, F.array()) for name in ("anywhere", "last_error", "last_exception", "last_exception"))
     return vocabulary.join(endings, "file_path", "left").select("file_path", F.concat(*parts).alias("terms"))
 

@@ -75,9 +75,11 @@ def learn_templates(shapes: DataFrame, min_values: int = 4) -> DataFrame:
 
 def mine_templates(lines: DataFrame) -> DataFrame:
     """Per ``source`` and learned template: its distinct ``lines``, its shapes, its wildcards and an example."""
+    # Shapes begin alike, so a fingerprint as the first key spares the sort most of its comparisons.
     shapes = (
         lines.distinct()
-        .groupBy("source", shape_of(F.col("line")).alias("shape"))
+        .withColumn("shape", shape_of(F.col("line")))
+        .groupBy(F.xxhash64("shape").alias("fingerprint"), "source", "shape")
         .agg(F.count("*").alias("lines"), F.min("line").alias("example"))
     )
     return (

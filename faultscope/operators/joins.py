@@ -31,6 +31,7 @@ def salted_join(
 
     A sample finds those keys. Their rows are dealt out over several partitions, each of which gets a copy
     of the matching rows of ``right``. ``like`` is a cheaper table to sample, with the same busy keys.
+    Rows are dealt by their values, so copies of one row stay together and are left to adaptive execution.
     """
     sampled = left if like is None else like
     # The sample is drawn by hash, so both sides see the same one, and the limit bounds the broadcast.

@@ -18,8 +18,8 @@ CAUSE_PREFIX = "Caused by: "
 def first_error_context(lines: DataFrame, rules: RuleSet, reach: int = 3) -> DataFrame:
     """Each file's first error and the ``reach`` lines on either side, with their signed ``distance`` in lines."""
     firsts = error_lines(lines, rules).groupBy("file_path").agg(F.min("pos").alias("error_pos"))
-    sides = salted_join(lines, firsts, "file_path", like=lines.drop("line"))
-    sides = sides.withColumn("is_before", F.col("pos") < F.col("error_pos")).distinct()
+    sides = salted_join(lines.distinct(), firsts, "file_path", like=lines.drop("line"))
+    sides = sides.withColumn("is_before", F.col("pos") < F.col("error_pos"))
     is_before = F.col("is_before")
     nearest_first = F.when(is_before, F.bitwise_not("pos")).otherwise(F.col("pos"))
     distance = F.when(is_before, -F.col("rank")).otherwise(F.col("rank") - 1)

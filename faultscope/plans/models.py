@@ -18,9 +18,8 @@ ATTEMPT_CUT = date(2025, 1, 1)
 FORECAST_CUT = date(2025, 3, 1)
 
 
-def _attempts_around(spark: SparkSession, data_dir: str, cut: date, *outcomes: str) -> tuple[DataFrame, DataFrame]:
-    """Features of the attempts with one of ``outcomes`` that ended before the cut, and that started since."""
-    features = attempts.attempt_features(*read_tables(spark, data_dir, *HISTORY_TABLES))
+def _around(features: DataFrame, cut: date, *outcomes: str) -> tuple[DataFrame, DataFrame]:
+    """The attempts with one of ``outcomes`` that ended before the cut, and those that started since."""
     features, moment = materialize(features.where(F.col("outcome").isin(*outcomes))), midnight(F.lit(cut))
     return features.where(F.col("ended_at") < moment), features.where(F.col("started_at") >= moment)
 
@@ -29,7 +28,8 @@ def run_failure_prediction(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, cut: date = ATTEMPT_CUT
 ) -> DataFrame:
     """Learn from attempts before ``cut`` how likely one is to fail, save the model and score the later ones."""
-    past, later = _attempts_around(spark, data_dir, cut, DONE, FAILED)
+    features = attempts.failure_features(*read_tables(spark, data_dir, *HISTORY_TABLES))
+    past, later = _around(features, cut, DONE, FAILED)
     model = attempts.fit_failure_model(past)
     save_model(spark, model, f"{output_folder(spark, output_dir)}/run_failure_model")
     failed = (F.col("outcome") == FAILED).alias("failed")
@@ -40,7 +40,8 @@ def run_time_prediction(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, cut: date = ATTEMPT_CUT
 ) -> DataFrame:
     """Learn from successes before ``cut`` how long one takes, save the model and score the later ones."""
-    past, later = _attempts_around(spark, data_dir, cut, DONE)
+    features = attempts.run_time_features(*read_tables(spark, data_dir, *HISTORY_TABLES))
+    past, later = _around(features, cut, DONE)
     model = attempts.fit_run_time_model(past)
     save_model(spark, model, f"{output_folder(spark, output_dir)}/run_time_model")
     return attempts.predict_run_time(model, later).select("event_id", "task_id", "seconds", "predicted_seconds")

@@ -1,7 +1,9 @@
 """Live tables about single events and tasks: landing, routing, current states and overdue runs."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,16 @@ def route_failures(history: History, settings: DataFrame, folder: str, *, every:
     return LiveTable(for_each_batch(stream, notify, folder, every), outbox.read)
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats that lie close together. A stream's deduplication would shuffle every copy to one task."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def track_task_states(events: DataFrame, folder: str, *, every: str | None = None) -> LiveTable:
     """Keep ``task_states``: each task's latest state by event time, when it was first seen, and its counts."""
     states = KeyedTable(
@@ -67,7 +79,7 @@ def track_task_states(events: DataFrame, folder: str, *, every: str | None = Non
     usable, is_counted = events.dropna(subset=["task_id", "event_name", "ts"]), in_state(RUNNING, FAILED)
     # Only the counts are thrown off by a repeat, so only the ids of counted events have to be remembered.
     changed = (
-        usable.where(is_counted)
+        _thin_out_copies(usable.where(is_counted))
         .dropDuplicates(["event_id"])
         .union(usable.where(~is_counted))
         .groupBy("task_id")

@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from faultscope.cli import jobs
 from faultscope.functions.rules import RuleSet
 from faultscope.models.anomalies import unusual_logs
-from faultscope.models.attempts import attempt_features, predict_failure
+from faultscope.models.attempts import failure_features, predict_failure
 from faultscope.models.causes import fit_cause_model, log_terms, predict_cause, with_roles
 from faultscope.models.clusters import unexplained_error_clusters
 from faultscope.models.templates import mine_templates
@@ -49,7 +49,7 @@ def test_saved_failure_model_scores_a_start_the_same_without_later_events(spark,
     assert all(0 <= row[3] <= 1 for row in scored)
 
     events, parameters, tasks = read_tables(spark, awkward_dir, *HISTORY_TABLES)
-    features = attempt_features(events.where("ts <= TIMESTAMP_NTZ '2025-03-02 01:00:00'"), parameters, tasks)
+    features = failure_features(events.where("ts <= TIMESTAMP_NTZ '2025-03-02 01:00:00'"), parameters, tasks)
     model = PipelineModel.load(str(tmp_path / "run_failure_model"))
     early = dict(rows_of(predict_failure(model, features).select("event_id", "failure_probability")))
     common = [row for row in scored if row[0] in early]
@@ -184,7 +184,7 @@ def test_odd_logs_are_flagged_without_any_error_wording(spark):
         "x/load1.log": "unusual_length",
         "x/load2.log": "missing_message",
     }
-    assert max(scored, key=lambda row: row.score).rarest_line == "clock moved backwards"
+    assert max(scored, key=lambda row: row.score).rarest_template == "clock moved backwards"
 
 
 def test_jobs_without_a_sql_statement_return_nothing_for_empty_tables(spark, tmp_path):
