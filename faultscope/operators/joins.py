@@ -1,4 +1,4 @@
-"""Joins for inputs in which one key may hold a large share of the rows."""
+"""Joins for lopsided inputs: a few keys against a large table, or one key with a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,15 @@ from faultscope.session import shuffle_partitions
 
 _SAMPLE_ONE_IN = 1000
 _MAX_BUSY_KEYS = 4096
+_MAX_BROADCAST_KEYS = 250_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count ``keys`` and have joins broadcast them if they are few; otherwise they are shuffled as usual.
+
+    Adaptive execution would find that out too, but only after it has shuffled the large side of the join.
+    """
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

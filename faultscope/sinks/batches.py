@@ -4,32 +4,36 @@ Each try at a batch writes a new folder, which counts once Spark has marked it c
 was cut short is therefore invisible, one that is delivered again is skipped, and nothing is deleted.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultscope.sinks.folders import matching_paths
+from faultscope.operators.joins import broadcast_if_few
+from faultscope.sinks.folders import child_names, is_file
 
+_BATCH_FOLDER = re.compile(r"batch_(-?\d+)_\w+")
 _COMPLETE = "_SUCCESS"
 _BATCH = "batch_number"
 _REMOVED = "is_removed"
 
 
-@dataclass(frozen=True)
 class AppendTable:
     """A table to which each batch adds rows exactly once. ``schema`` is written as DDL."""
 
-    spark: SparkSession
-    path: str
-    schema: str
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._complete: dict[int, str] = {}
 
-    def _complete_folders(self, batch: int | str = "*") -> dict[int, str]:
-        marks = matching_paths(self.spark, self.path, f"batch_{batch}_*/{_COMPLETE}")
-        folders = [mark.removesuffix(f"/{_COMPLETE}") for mark in sorted(marks)]
-        return {int(folder.rsplit("_", 2)[1]): folder for folder in folders}
+    def _complete_folders(self) -> dict[int, str]:
+        """The folder of each complete batch. Only batches that aren't yet known to be complete are checked."""
+        for name in sorted(child_names(self.spark, self.path)):
+            numbered, folder = _BATCH_FOLDER.fullmatch(name), f"{self.path}/{name}"
+            if numbered and int(numbered[1]) not in self._complete and is_file(self.spark, f"{folder}/{_COMPLETE}"):
+                self._complete[int(numbered[1])] = folder
+        return dict(self._complete)
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in rising order."""
@@ -37,7 +41,7 @@ class AppendTable:
 
     def has(self, batch: int) -> bool:
         """Whether a batch is complete."""
-        return bool(self._complete_folders(batch))
+        return batch in self._complete_folders()
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as a batch unless that batch is complete, and return the stored batch."""
@@ -55,7 +59,9 @@ class AppendTable:
         unseen = rows.distinct()
         if self.batches():
             lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-            unseen = unseen.join(self.read().where(F.col(key).between(lowest, highest)), key, "left_anti")
+            nearby = self.read().select(key).where(F.col(key).between(lowest, highest))
+            seen = nearby.join(broadcast_if_few(rows.select(key)), key, "left_semi")
+            unseen = unseen.join(seen, key, "left_anti")
         return self.append(unseen, batch)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -89,17 +95,18 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a frame of some key columns, only those found in it."""
-        snapshot, later = self._parts()
-        rows = self._changes.read(later)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
+        rows = self._versions()
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        if len(snapshot) + len(later) > 1:
+            rows = rows.join(broadcast_if_few(matching), matching.columns, "left_semi").select(*rows.columns)
+        if sum(map(len, self._parts())) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
         return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a condition. Keys that never did are dropped before the shuffle."""
+        return self.read(matching=self._versions().where(condition).select(*self._keys)).where(condition)
+
     def upsert(self, rows: DataFrame, batch: int, *, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``.
 
@@ -122,9 +129,14 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``rows``, one per key, after ``combine`` has made one row of each and its stored one."""
-        if self.last_batch() is not None:
-            rows = combine(rows.unionByName(self.read(matching=rows.select(*self._keys))))
-        self.upsert(rows, batch)
+        if self.last_batch() is None or self.has(batch):
+            self.upsert(rows, batch)
+            return
+        rows = rows.persist()
+        try:
+            self.upsert(combine(rows.unionByName(self.read(matching=rows.select(*self._keys)))), batch)
+        finally:
+            rows.unpersist()
 
     def changed_by(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or updated."""
@@ -139,6 +151,11 @@ class KeyedTable:
             .select(F.inline(F.array(F.coalesce("new", "old"))), F.col("new").isNull().alias(_REMOVED))
         )
 
+    def _versions(self) -> DataFrame:
+        snapshot, later = self._parts()
+        changes = self._changes.read(later)
+        return changes.union(self._snapshots.read(snapshot)) if snapshot else changes
+
     def _parts(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, as a list of at most one, and the batches applied since."""
         snapshot = self._snapshots.batches()[-1:]

@@ -1,6 +1,5 @@
 """Folders on the storage that all executors share."""
 
-import re
 import tempfile
 import uuid
 
@@ -21,11 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, located = _locate(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(located) or []]
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if it doesn't exist."""
+    file_system, located = _locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(located)]
 
 
 def claim(spark: SparkSession, path: str) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -30,10 +30,11 @@ def replace_partitions(rows: DataFrame, partitions: DataFrame, path: str) -> Dat
     marked = rows.withColumn(PLACEHOLDER, F.lit(False)).unionByName(
         partitions.withColumn(PLACEHOLDER, F.lit(True)), allowMissingColumns=True
     )
+    marked = marked.withColumns({key: _as_folder_name(F.col(key)) for key in _text_columns(partitions.schema)})
     # Each partition is a single report, and is written as one file.
     marked = marked.repartition(shuffle_partitions(spark), *partitions.columns)
     _writer(marked, partitions.columns, "dynamic").parquet(claim(spark, path))
-    return _without_placeholders(spark, path, marked.schema, partitions.columns).select(*rows.columns)
+    return _without_placeholders(spark, path, marked.schema, partitions.schema).select(*rows.columns)
 
 
 def read_partitions(spark: SparkSession, path: str, partition_schema: str) -> DataFrame:
@@ -44,14 +45,27 @@ def read_partitions(spark: SparkSession, path: str, partition_schema: str) -> Da
     """
     keys = StructType.fromDDL(partition_schema)
     stored = spark.read.option("recursiveFileLookup", True).parquet(path).schema
-    return _without_placeholders(spark, path, StructType(stored.fields + keys.fields), keys.fieldNames())
+    return _without_placeholders(spark, path, StructType(stored.fields + keys.fields), keys)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*partition_by)
 
 
-def _without_placeholders(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    # A folder name can't tell an empty text from null, and partition keys are never null.
-    restored = {key: F.coalesce(key, F.lit("")) for key in keys if schema[key].dataType == StringType()}
-    return spark.read.schema(schema).parquet(path).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER).withColumns(restored)
+def _text_columns(schema: StructType) -> list[str]:
+    return [column.name for column in schema if column.dataType == StringType()]
+
+
+def _as_folder_name(key: Column) -> Column:
+    """A key in ASCII. A JVM without a UTF-8 locale, as under cron, can't make a folder of any other name."""
+    return F.when(key.rlike(r"%|\P{ASCII}"), F.url_encode(key)).otherwise(key)
+
+
+def _from_folder_name(name: Column) -> Column:
+    """The key again. A folder name can't tell an empty text from null, and keys are never null."""
+    return F.when(name.contains("%"), F.url_decode(name)).otherwise(F.coalesce(name, F.lit("")))
+
+
+def _without_placeholders(spark: SparkSession, path: str, schema: StructType, keys: StructType) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(path).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
+    return rows.withColumns({key: _from_folder_name(F.col(key)) for key in _text_columns(keys)})

@@ -67,6 +67,6 @@ class LastErrors:
         """The rows of the files for which a delivery had an error."""
         return self._table.changed_by(delivery)
 
-    def read(self) -> DataFrame:
-        """The last errors so far."""
-        return self._table.read()
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The last errors so far, of all files or of those whose ``file_path`` is in ``matching``."""
+        return self._table.read(matching)

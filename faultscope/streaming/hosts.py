@@ -129,7 +129,9 @@ def detect_bursts(
             spells.upsert(host_bursts(new, gap), batch)
             return
         reach = spans(new.select("host", F.col("ts") - F.lit(gap), F.col("ts") + F.lit(gap)))
-        stale = skew_join(spells.read(), reach, "host").where("last_failed_at >= since AND started_at <= until")
+        first_day = reach.agg(day_of(F.min("since"))).first()[0]
+        recent_spells = spells.read_where(day_of(F.col("last_failed_at")) >= first_day)
+        stale = skew_join(recent_spells, reach, "host").where("last_failed_at >= since AND started_at <= until")
         redo = spans(reach.union(stale.select("host", "started_at", "last_failed_at")))
         recent = failures.read().where(F.col("day") >= redo.agg(day_of(F.min("since"))).first()[0])
         affected = skew_join(recent, redo, "host").where("ts BETWEEN since AND until").select(*new.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faultscope.functions.paths import forward_slashes
 from faultscope.functions.rules import RuleSet
-from faultscope.operators.joins import skew_join
+from faultscope.operators.joins import broadcast_if_few
 from faultscope.operators.log_files import daily_file_errors
 from faultscope.operators.triage import (
     error_lines,
@@ -41,20 +41,28 @@ def triage_live_logs(
         "script_file_path string, spark_logfile string",
         keys=["script_file_path"],
     )
+    spark_path = forward_slashes(F.col("spark_logfile"))
 
     def touched_scripts(batch: int) -> DataFrame:
-        users = triage.read().withColumn("file_path", forward_slashes(F.col("spark_logfile")))
-        by_spark_log = skew_join(users, last_errors.changed_by(batch).select("file_path"), "file_path")
-        by_own_lines = first_errors.changed_by(batch).select("file_path").union(links.read([batch]).select("file_path"))
-        return by_own_lines.union(by_spark_log.select("script_file_path")).distinct()
+        changed_logs = broadcast_if_few(last_errors.changed_by(batch).select(F.col("file_path").alias("changed")))
+        users = links.read().join(changed_logs, spark_path == F.col("changed"), "left_semi")
+        with_new_links = users.union(links.read([batch])).select("file_path")
+        return with_new_links.union(first_errors.changed_by(batch).select("file_path")).distinct()
+
+    def current_rows(batch: int) -> DataFrame:
+        if triage.last_batch() is None:
+            return pair_errors(with_link_in_force(first_errors.read(), links.read()), last_errors.read())
+        scripts = touched_scripts(batch)
+        own_links = links.read().join(broadcast_if_few(scripts), "file_path", "left_semi")
+        spark_errors = last_errors.read(matching=own_links.select(spark_path.alias("file_path")).distinct())
+        return pair_errors(with_link_in_force(first_errors.read(matching=scripts), own_links), spark_errors)
 
     def update(lines: DataFrame, batch: int) -> None:
         from_scripts = lines.where("source = 'script'")
         first_errors.merge(first_lines(error_lines(from_scripts, rules)), batch, first_lines)
-        links.append(link_lines(from_scripts, rules), batch)
+        links.append(link_lines(from_scripts, rules).distinct(), batch)
         last_errors.apply(lines.where("source = 'spark'"), batch)
-        scripts = first_errors.read(matching=None if triage.last_batch() is None else touched_scripts(batch))
-        triage.upsert(pair_errors(with_link_in_force(scripts, links.read()), last_errors.read()), batch)
+        triage.upsert(current_rows(batch), batch)
 
     return LiveTable(for_each_batch(from_both_sources(script_lines, spark_lines), update, folder, every), triage.read)
 
