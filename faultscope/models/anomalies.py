@@ -44,6 +44,18 @@ def _files(messages: DataFrame, tasks: DataFrame) -> DataFrame:
     return named.withColumns({"size": F.log("lines"), "kind": F.xxhash64("name")}).drop("label")
 
 
+def _chances(messages: DataFrame, kinds: DataFrame, all_logs: int) -> DataFrame:
+    """For a log of some ``kind`` with some ``template``, the ``chance`` that another such log has it too."""
+    in_kind = messages.groupBy("kind", "template").agg(F.count("*").alias("holders"))
+    overall = in_kind.groupBy("template").agg(((F.sum("holders") - 0.5) / all_logs).alias("overall"))
+    chance = _blended(F.col("holders") - 1, F.col("logs") - 1, F.col("overall"))
+    return (
+        in_kind.transform(skew_join, overall, "template")
+        .transform(skew_join, kinds, "kind")
+        .select("kind", "template", chance.alias("chance"))
+    )
+
+
 def unusual_logs(
     script_lines: DataFrame, tasks: DataFrame, *, max_chance: float = 0.002, max_length_score: float = 4.0
 ) -> DataFrame:
@@ -63,14 +75,7 @@ def unusual_logs(
         F.count("*").alias("logs"), F.sum(size).alias("sizes"), F.sum(size**2).alias("squares")
     )
 
-    in_kind = messages.groupBy("kind", "template").agg(F.count("*").alias("holders"))
-    overall = in_kind.groupBy("template").agg(((F.sum("holders") - 0.5) / all_logs).alias("overall"))
-    chance = _blended(F.col("holders") - 1, F.col("logs") - 1, F.col("overall"))
-    norms = materialize(
-        in_kind.transform(skew_join, overall, "template")
-        .transform(skew_join, kinds, "kind")
-        .select("kind", "template", chance.alias("chance"))
-    )
+    norms = materialize(_chances(messages, kinds, all_logs))
     expected = F.count_if(F.col("chance") >= _EXPECTED_CHANCE)
     kinds = kinds.join(norms.groupBy("kind").agg(expected.alias("expected")), "kind")
     contents = (

@@ -1,12 +1,20 @@
-"""Saving trained models for later scoring."""
+"""Saving trained models, and using them again for later scoring."""
+
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from faultscope.sinks.folders import claim
 
 
-def save_model(spark: SparkSession, model: PipelineModel | None, path: str) -> None:
-    """Save a model for ``PipelineModel.load`` in place of the one before. ``None``, no model, saves nothing."""
+def fit_or_load(
+    fit: Callable[[DataFrame], PipelineModel | None], examples: DataFrame, path: str, *, reuse: bool
+) -> PipelineModel | None:
+    """With ``reuse`` the model saved at ``path``; otherwise a new one, which then takes its place there."""
+    if reuse:
+        return PipelineModel.load(path)
+    model = fit(examples)
     if model is not None:
-        model.write().overwrite().save(claim(spark, path))
+        model.write().overwrite().save(claim(examples.sparkSession, path))
+    return model

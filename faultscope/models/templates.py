@@ -33,44 +33,57 @@ def shape_of(line: Column) -> Column:
     return F.regexp_replace(line, "[0-9]+", _NUMBER)
 
 
-def learn_templates(shapes: DataFrame, min_values: int = 4) -> DataFrame:
-    """Add the ``template`` of each row's ``shape``. It takes ``min_values`` different words to make a slot."""
+def _parse(shapes: DataFrame) -> DataFrame:
+    """Split each shape into its ``words`` and the ``gaps`` before, between and after them."""
     text = F.regexp_replace("shape", f"{_PATH}|{_LIST}|{_WORD_WITH_NUMBER}", _NUMBER)
-    parsed = materialize(
-        shapes.withColumns(
-            {
-                "shape_id": F.xxhash64("shape"),
-                "words": F.regexp_extract_all(text, F.lit(f"{_WORD}+"), 0),
-                "gaps": F.split(text, f"{_WORD}+"),
-            }
-        )
-    )
-    word, place = F.col("word"), F.col("place")
-    in_context = parsed.withColumn("layout", F.xxhash64("gaps"))
-    in_context = in_context.select("*", F.posexplode("words").alias("place", "word"))
-    context = F.xxhash64("layout", place, *(F.get("words", place + offset) for offset in _NEIGHBOURS))
-    uses = in_context.where(word != _NUMBER).select("shape_id", context.alias("context"), word)
+    words, gaps = F.regexp_extract_all(text, F.lit(f"{_WORD}+"), 0), F.split(text, f"{_WORD}+")
+    return shapes.withColumns({"shape_id": F.xxhash64("shape"), "words": words, "gaps": gaps})
 
-    fillers = uses.select("context", word).distinct()
-    slots = fillers.groupBy("context").count().where(F.col("count") >= min_values)
-    values = materialize(skew_join(fillers, slots, "context").select(word).distinct())
-    own_values = skew_join(uses, values, "word").groupBy("shape_id").agg(F.collect_set(word).alias("values"))
 
-    wording = F.transform("words", lambda each: F.when(F.array_contains("values", each), _NUMBER).otherwise(each))
-    in_families = materialize(
-        parsed.join(own_values, "shape_id", "left").withColumn("family", F.xxhash64("gaps", wording)).drop("values")
+def _each_word(parsed: DataFrame) -> DataFrame:
+    return parsed.select("*", F.posexplode("words").alias("place", "word"))
+
+
+def _value_words(parsed: DataFrame, min_values: int) -> DataFrame:
+    """Each ``word`` that was seen in a slot."""
+    neighbours = [F.get("words", F.col("place") + offset) for offset in _NEIGHBOURS]
+    fillers = (
+        _each_word(parsed.withColumn("layout", F.xxhash64("gaps")))
+        .where(F.col("word") != _NUMBER)
+        .select(F.xxhash64("layout", "place", *neighbours).alias("context"), "word")
+        .distinct()
     )
-    agreed = F.when((F.min(word) == F.max(word)) & (F.min(word) != _NUMBER), F.min(word)).otherwise(WILDCARD)
-    families = (
-        in_families.select("family", F.posexplode("words").alias("place", "word"))
-        .groupBy("family", place)
-        .agg(agreed.alias("word"))
+    slots = fillers.groupBy("context").count().where(F.col("count") >= min_values)
+    return skew_join(fillers, slots, "context").select("word").distinct()
+
+
+def _with_family(parsed: DataFrame, values: DataFrame) -> DataFrame:
+    """Add ``family``, which is equal for shapes that differ only in ``values``."""
+    uses = skew_join(_each_word(parsed).select("shape_id", "word"), values, "word")
+    own_values = uses.groupBy("shape_id").agg(F.collect_set("word").alias("values"))
+    wording = F.transform("words", lambda word: F.when(F.array_contains("values", word), _NUMBER).otherwise(word))
+    return parsed.join(own_values, "shape_id", "left").withColumn("family", F.xxhash64("gaps", wording)).drop("values")
+
+
+def _agreed_words(members: DataFrame) -> DataFrame:
+    """Per ``family``, the ``agreed`` word for each place, or the wildcard where its members differ."""
+    is_fixed = (F.min("word") == F.max("word")) & (F.min("word") != _NUMBER)
+    return (
+        _each_word(members)
+        .groupBy("family", "place")
+        .agg(F.when(is_fixed, F.min("word")).otherwise(WILDCARD).alias("word"))
         .groupBy("family")
-        .agg(F.sort_array(F.collect_list(F.struct(place, word)))["word"].alias("fixed"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("agreed"))
     )
-    pieces = F.zip_with("gaps", F.coalesce("fixed", F.array()), lambda gap, fixed: F.concat_ws("", gap, fixed))
+
+
+def learn_templates(shapes: DataFrame, min_values: int = 4) -> DataFrame:
+    """Add the ``template`` of each row's ``shape``. It takes ``min_values`` different words to make a slot."""
+    parsed = materialize(_parse(shapes))
+    members = materialize(_with_family(parsed, materialize(_value_words(parsed, min_values))))
+    pieces = F.zip_with("gaps", F.coalesce("agreed", F.array()), lambda gap, word: F.concat_ws("", gap, word))
     template = F.array_join(pieces, "").alias("template")
-    return skew_join(in_families, families, "family", "left").select(*shapes.columns, template)
+    return skew_join(members, _agreed_words(members), "family", "left").select(*shapes.columns, template)
 
 
 def mine_templates(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from faultscope.operators.triage import error_lines
 _SKETCH_BITS = 15
 # Counts are off by at most 3.5 divided by this, as a share of all lines: less than 0.1%.
 _TRACKED_TEMPLATES = 4096
+# Sketches are merged in this many groups first, so that no task has to merge those of all input partitions.
+_MERGE_GROUPS = 512
 
 
 def monthly_task_sketches(history: History) -> DataFrame:
@@ -71,11 +73,17 @@ def frequent_error_templates(lines: DataFrame, rules: RuleSet, min_share: float
     The cut is made a quarter below ``min_share``, so that an estimate that is too low loses no template.
     """
     cut = 0.75 * min_share
-    tracked = max(_TRACKED_TEMPLATES, int(40 / min_share))
-    top = F.call_function("approx_top_k", template_of(F.col("line")), F.lit(int(2 / cut)), F.lit(tracked))
+    tracked = F.lit(max(_TRACKED_TEMPLATES, int(40 / min_share)))
+    sketch = F.call_function("approx_top_k_accumulate", template_of(F.col("line")), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / cut)))
     return (
         error_lines(lines, rules)
-        .agg(top.alias("top"), F.count("*").alias("total_lines"))
-        .select(F.inline("top").alias("template", "estimated_lines"), "total_lines")
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # Without a grouping key Spark would merge no sketches in an empty partition, and fail at it.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("lines").alias("total_lines"))
+        .select(F.inline(top).alias("template", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= cut * F.col("total_lines"))
     )

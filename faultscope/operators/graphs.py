@@ -1,5 +1,6 @@
 """Connected groups and pointer chains, in a number of passes that grows with the logarithm of their size."""
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -10,33 +11,41 @@ from pyspark.sql import functions as F
 from faultscope.operators.joins import skew_join
 from faultscope.sinks.folders import materialize
 
+_SIDES = ("a", "b")
+# With three joins each pass makes the walks four times as long.
 _JOINS_PER_PASS = 3
 
 
+def _lot(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
 def _local_stars(edges: DataFrame, seed: int, most_edges: int) -> DataFrame:
     """Replace the edges of each partition, ``most_edges`` at a time, with stars over the same nodes.
 
-    The centre ``b`` of a star is its node with the lowest lot, which the others are about to join anyway.
+    This shortens paths without a shuffle. The centre ``b`` of a star is its node with the lowest lot,
+    which the others are about to merge into anyway.
     """
 
-    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        def both_ends(prefix: str) -> pa.Array:
-            return pa.concat_arrays([batch[prefix + side] for side in "ab" for batch in held])
+    def lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+        """For nodes numbered from 0, the lowest one that each is connected to."""
+        lowest = np.arange(node_count)
+        while (lowest[a] != lowest[b]).any():
+            np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        return lowest
 
-        ends = both_ends("").dictionary_encode()
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.concat_arrays([batch[side] for side in _SIDES for batch in held]).dictionary_encode()
         codes, lots = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
-        lots[codes] = both_ends("lot_").to_numpy()
+        lots[codes] = np.concatenate([batch[f"lot_{side}"] for side in _SIDES for batch in held])
         by_lot = np.argsort(lots)
-        a, b = np.split(np.argsort(by_lot)[codes], 2)
-        centre = np.arange(len(lots))
-        while (centre[a] != centre[b]).any():
-            np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
-            while (centre != centre[centre]).any():
-                centre = centre[centre]
-        nodes = ends.dictionary.take(by_lot)
-        return pa.record_batch({"a": nodes, "b": nodes.take(centre)})
-
-    def shorten(batches):
+        nodes, numbers = ends.dictionary.take(by_lot), np.argsort(by_lot)[codes]
+        centres = lowest_connected(*np.split(numbers, 2), len(nodes))
+        return pa.record_batch({"a": nodes, "b": nodes.take(centres)})
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -46,12 +55,21 @@ def _local_stars(edges: DataFrame, seed: int, most_edges: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    with_lots = edges.withColumns({f"lot_{side}": _lot(F.col(side), seed) for side in "ab"})
+    with_lots = edges.withColumns({f"lot_{side}": _lot(side, seed) for side in _SIDES})
     return with_lots.mapInArrow(shorten, edges.schema.toNullable()).where("a != b")
 
 
-def _lot(node: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), node)
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one with the lowest lot among itself and its neighbours, as ``component``."""
+    lower_end = F.least(*(F.struct(_lot(side, seed).alias("lot"), F.col(side).alias("id")) for side in _SIDES))
+    offers = edges.select(F.explode(F.array(*_SIDES)).alias("node"), lower_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` with their ``component`` in ``labels``, where they have one."""
+    relabelled = skew_join(rows, labels.toDF(column, "label"), column, "left")
+    return relabelled.withColumn(column, F.coalesce("label", column)).drop("label")
 
 
 def connected_components(edges: DataFrame, *, edges_in_memory: int = 1_000_000) -> DataFrame:
@@ -64,29 +82,16 @@ def connected_components(edges: DataFrame, *, edges_in_memory: int = 1_000_000)
     never gathered, so hubs are no burden.
     """
     merges = []
-    edges = edges.select("a", "b").where("a != b")
     for seed in count():
-        edges = materialize(_local_stars(edges.distinct(), seed, edges_in_memory))
+        edges = materialize(_local_stars(edges.select(*_SIDES).where("a != b").distinct(), seed, edges_in_memory))
         if merges and edges.isEmpty():
             break
-        lower_end = F.least(*(F.struct(_lot(F.col(side), seed).alias("lot"), F.col(side).alias("id")) for side in "ab"))
-        merge = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-            .groupBy("node")
-            .agg(F.min("offer")["id"].alias("component"))
-        )
-        merges.append(merge)
-        for side in "ab":
-            edges = skew_join(edges, merge.withColumnRenamed("node", side), side)
-            edges = edges.withColumn(side, F.col("component")).drop("component")
-        edges = edges.where("a != b")
+        merges.append(materialize(_merge_targets(edges, seed)))
+        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
     labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = skew_join(merge, later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+    for earlier in reversed(merges):
+        labels = _relabel(earlier, "component", labels)
     return labels
 
 

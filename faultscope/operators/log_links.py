@@ -105,34 +105,38 @@ def linked_groups(script_lines: DataFrame, rules: RuleSet) -> DataFrame:
     return skew_join(scripts, groups, "component").drop("component")
 
 
-def rollover_chains(spark_lines: DataFrame, rules: RuleSet) -> DataFrame:
-    """From each Spark log, follow the last link of file after file, and give the last error on the way.
-
-    ``ending`` is ``end`` at a file without a link, ``missing`` at a link to no file, and ``cycle`` at a
-    link to a file already visited.
-    """
-    line, pos = F.col("line"), F.col("pos")
-    error_pos, link = F.when(rules.is_error(line), pos), forward_slashes(rules.link(line))
+def _file_endings(spark_lines: DataFrame, rules: RuleSet) -> DataFrame:
+    """Every file, as ``node``, with its last link, ``next``, and its last ``error``; null where it has none."""
+    line, pos, target = F.col("line"), F.col("pos"), forward_slashes(rules.link(F.col("line")))
     # Lines that are neither errors nor links collapse to one row per file before any text is compared.
     notable = spark_lines.select(
         F.col("file_path").alias("node"),
-        F.when(error_pos.isNotNull(), F.struct(pos, line)).alias("error"),
-        F.when(link.isNotNull(), F.struct(pos, link.alias("target"))).alias("link"),
+        F.when(rules.is_error(line), F.struct(pos, line)).alias("error"),
+        F.when(target.isNotNull(), F.struct(pos, target.alias("target"))).alias("link"),
     ).distinct()
-    files = materialize(
-        notable.groupBy("node").agg(F.max("link")["target"].alias("next"), F.max("error")["line"].alias("error"))
-    )
-    steps = skew_join(files.where(F.col("next").isNotNull()), files.select(F.col("node").alias("next")), "next")
-    chains = follow_chains(materialize(steps.select("node", "next", F.col("error").isNotNull().alias("is_marked"))))
+    return notable.groupBy("node").agg(F.max("link")["target"].alias("next"), F.max("error")["line"].alias("error"))
 
-    def ending(is_cycle):
-        return F.when(is_cycle, "cycle").when(F.col("next").isNull(), "end").otherwise("missing")
 
+def rollover_chains(spark_lines: DataFrame, rules: RuleSet) -> DataFrame:
+    """From each Spark log, follow the last link of file after file, and give the last error on the way.
+
+    ``ending`` is ``end`` at a file without a link, ``missing`` at a link to no file, and ``cycle`` at a
+    link to a file already visited. Only the few files that do roll over take part in the passes.
+    """
+    files = materialize(_file_endings(spark_lines, rules))
+    steps = skew_join(files.where(F.col("next").isNotNull()), files.select(F.col("node").alias("next")), "next")
+    steps = materialize(steps.select("node", "next", F.col("error").isNotNull().alias("is_marked")))
     marked = files.select(F.col("node").alias("last_marked"), F.col("error").alias("earlier_error"))
-    moved = skew_join(chains, files.withColumnRenamed("node", "final"), "final")
-    moved = skew_join(moved, marked, "last_marked", "left")
-    moved = moved.select(
-        "node", "final", F.col("hops").cast("int"), ending(F.col("is_cycle")), F.coalesce("error", "earlier_error")
+    moved = (
+        follow_chains(steps)
+        .transform(skew_join, files.withColumnRenamed("node", "final"), "final")
+        .transform(skew_join, marked, "last_marked", "left")
+    )
+    stayed = files.join(steps, "node", "left_anti").withColumns({"final": F.col("node"), "hops": F.lit(0)})
+    return moved.unionByName(stayed, allowMissingColumns=True).select(
+        F.col("node").alias("file_path"),
+        F.col("final").alias("final_path"),
+        F.col("hops").cast("int"),
+        F.when(F.col("is_cycle"), "cycle").when(F.col("next").isNull(), "end").otherwise("missing").alias("ending"),
+        F.coalesce("error", "earlier_error").alias("last_error"),
     )
-    stayed = files.join(chains, "node", "left_anti").select("node", "node", F.lit(0), ending(F.lit(False)), "error")
-    return moved.union(stayed).toDF("file_path", "final_path", "hops", "ending", "last_error")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultscope.functions.paths import forward_slashes
 from faultscope.functions.rules import RuleSet
 from faultscope.operators import log_files, triage
+from faultscope.operators.joins import broadcast_if_few
 from faultscope.sinks.batches import AppendTable
 from faultscope.sinks.folders import materialize, output_folder
 from faultscope.sinks.tables import replace_table
@@ -78,6 +79,7 @@ def log_file_landing(
     unreadable = files.where("size_bytes IS NULL").select("file_path", "modified_at")
     replace_table(unreadable, f"{folder}/unreadable_log_files")
     if earlier_runs:
-        files = files.join(landed.read().where("pos = 1"), "file_path", "left_anti")
+        new_paths = files.select("file_path").join(landed.read().where("pos = 1"), "file_path", "left_anti")
+        files = files.join(broadcast_if_few(materialize(new_paths)), "file_path", "left_semi")
     landed.append(store.lines(files), earlier_runs)
     return landed.read()

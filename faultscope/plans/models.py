@@ -1,4 +1,8 @@
-"""Jobs that learn from the history and the logs."""
+"""Jobs that learn from the history and the logs.
+
+Those that save a model below ``output_dir`` score with that one, instead of learning anew, if they are
+given ``reuse_model``.
+"""
 
 from datetime import date
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from faultscope.functions.states import DONE, FAILED
 from faultscope.functions.times import midnight
 from faultscope.models import anomalies, attempts, causes, clusters, factors, forecast, templates
-from faultscope.models.storage import save_model
+from faultscope.models.storage import fit_or_load
 from faultscope.operators.triage import from_both_sources
 from faultscope.sinks.folders import materialize, output_folder
 from faultscope.sources.schemas import HISTORY_TABLES, LINE_TABLES
@@ -25,25 +29,35 @@ def _around(features: DataFrame, cut: date, *outcomes: str) -> tuple[DataFrame,
 
 
 def run_failure_prediction(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, cut: date = ATTEMPT_CUT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    cut: date = ATTEMPT_CUT,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from attempts before ``cut`` how likely one is to fail, save the model and score the later ones."""
     features = attempts.failure_features(*read_tables(spark, data_dir, *HISTORY_TABLES))
     past, later = _around(features, cut, DONE, FAILED)
-    model = attempts.fit_failure_model(past)
-    save_model(spark, model, f"{output_folder(spark, output_dir)}/run_failure_model")
+    path = f"{output_folder(spark, output_dir)}/run_failure_model"
+    model = fit_or_load(attempts.fit_failure_model, past, path, reuse=reuse_model)
     failed = (F.col("outcome") == FAILED).alias("failed")
     return attempts.predict_failure(model, later).select("event_id", "task_id", failed, "failure_probability")
 
 
 def run_time_prediction(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, cut: date = ATTEMPT_CUT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    cut: date = ATTEMPT_CUT,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from successes before ``cut`` how long one takes, save the model and score the later ones."""
     features = attempts.run_time_features(*read_tables(spark, data_dir, *HISTORY_TABLES))
     past, later = _around(features, cut, DONE)
-    model = attempts.fit_run_time_model(past)
-    save_model(spark, model, f"{output_folder(spark, output_dir)}/run_time_model")
+    path = f"{output_folder(spark, output_dir)}/run_time_model"
+    model = fit_or_load(attempts.fit_run_time_model, past, path, reuse=reuse_model)
     return attempts.predict_run_time(model, later).select("event_id", "task_id", "seconds", "predicted_seconds")
 
 
@@ -57,12 +71,14 @@ def host_task_failure_factors(spark: SparkSession, data_dir: str, *, iterations:
     return factors.failure_factors(*read_tables(spark, data_dir, "task_events", "tasks"), iterations)
 
 
-def error_cause_classifier(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def error_cause_classifier(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, reuse_model: bool = False
+) -> DataFrame:
     """Learn causes from four in five labelled Spark logs, save the model and give every log its cause."""
     spark_lines, labels = read_tables(spark, data_dir, "spark_lines", "log_labels")
     files = materialize(causes.with_roles(materialize(causes.log_terms(spark_lines)), labels))
-    model = causes.fit_cause_model(files.where("role = 'train'"))
-    save_model(spark, model, f"{output_folder(spark, output_dir)}/error_cause_model")
+    path = f"{output_folder(spark, output_dir)}/error_cause_model"
+    model = fit_or_load(causes.fit_cause_model, files.where("role = 'train'"), path, reuse=reuse_model)
     return causes.predict_cause(model, files).select("file_path", "role", "reviewed_cause", "predicted_cause")
 
 

@@ -1,7 +1,8 @@
-"""Jobs that bring a live table up to date with the files that have arrived, and return it.
+"""Jobs that bring a stored table up to date and return it.
 
-Run one again with the same ``output_dir`` and it reads only what is new. To keep a table current without
-pause, start it from ``faultscope.streaming`` with an interval.
+Run a ``stream_*`` job again with the same ``output_dir`` and it reads only the files that are new. To keep its
+table current without pause, start it from ``faultscope.streaming`` with an interval. For an ``update_*`` job,
+``data_dir`` holds one delivery, and applying a delivery twice changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from faultscope.operators.audiences import subscription_settings
 from faultscope.operators.history import History
 from faultscope.sinks.folders import output_folder
 from faultscope.sources.schemas import LINE_TABLES
-from faultscope.sources.tables import read_rules, read_table, read_tables, stream_table
+from faultscope.sources.tables import read_history, read_rules, read_table, read_tables, stream_table
 from faultscope.streaming import events, hosts, logs
+from faultscope.streaming.deliveries import DailyCounts, LastErrors
 
 
 def _live_history(spark: SparkSession, data_dir: str) -> History:
@@ -78,3 +80,17 @@ def stream_log_file_errors(spark: SparkSession, data_dir: str, *, output_dir: st
     folder = f"{output_folder(spark, output_dir)}/log_file_errors"
     files = stream_table(spark, data_dir, "log_files")
     return logs.count_file_errors(files, read_rules(spark, data_dir), folder).caught_up()
+
+
+def update_daily_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Add a delivery's events, as far as they are new, to the stored daily counts of runs and failures."""
+    counts = DailyCounts(spark, f"{output_folder(spark, output_dir)}/daily_counts")
+    counts.apply(read_history(spark, data_dir))
+    return counts.read()
+
+
+def update_last_errors(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Take a delivery of Spark log lines into the stored table of each log's classified last error."""
+    last_errors = LastErrors(spark, f"{output_folder(spark, output_dir)}/last_errors", read_rules(spark, data_dir))
+    last_errors.apply(read_table(spark, data_dir, "spark_lines"), last_errors.next_delivery())
+    return last_errors.read()

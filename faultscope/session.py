@@ -2,10 +2,19 @@
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording where each column expression was written doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Passes and batches repeat the same stages, and these let them share one compiled class.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def build_session(master: str | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` and the cluster's defaults."""
-    builder = SparkSession.builder.appName("faultscope").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("faultscope").config(map=SESSION_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -51,6 +51,11 @@ class LastErrors:
         self._table = KeyedTable(spark, path, schema, ["file_path"])
         self._rules = rules
 
+    def next_delivery(self) -> int:
+        """The number after that of the last finished delivery, which is where to go on after a stop."""
+        last = self._table.last_batch()
+        return 0 if last is None else last + 1
+
     def apply(self, lines: DataFrame, delivery: int) -> None:
         """Take in a delivery unless it is finished. Deliveries are numbered as they are received.
 

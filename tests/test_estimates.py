@@ -6,12 +6,12 @@ from collections import Counter
 import pytest
 
 from faultscope.functions.rules import BUILT_IN_RULES
-from faultscope.operators.estimates import combine_months, estimate_tasks
+from faultscope.operators.estimates import combine_months, estimate_tasks, frequent_error_templates
 from faultscope.operators.log_summaries import review_sample
 from faultscope.operators.similarity import MAX_NARROW_SIZE, nearest_logs
 from faultscope.plans import attempts, logs, trends
 from tests.awkward import awkward_tables
-from tests.support import add_rows, assert_same_rows, lines_of, rows_of, select_from
+from tests.support import add_rows, assert_same_rows, lines_of, rows_of, select_from, settings
 
 
 @pytest.fixture(scope="module", params=["sf0.1", "awkward"])
@@ -52,6 +52,16 @@ def test_frequent_templates_are_all_found_and_rare_ones_are_not(spark, data_dir)
         assert exact[template] >= 0.005 * total >= abs(estimate - exact[template])
 
 
+def test_a_frequent_template_stands_out_among_more_templates_than_are_tracked(spark):
+    word = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' ELSE id::string END"
+    line = f"'error ' || translate({word}, '0123456789', 'ABCDEFGHIJ') AS line"
+    lines = spark.range(200_000, numPartitions=9).selectExpr(line)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        [(template, estimate, total)] = rows_of(frequent_error_templates(lines, BUILT_IN_RULES))
+    assert (template, total) == ("error often", 200_000)
+    assert abs(estimate - 2000) <= 0.001 * total
+
+
 def shortfalls(profiles: dict[str, set], rows: list[tuple]) -> list[float]:
     """How far each neighbour is from the best one, after checking everything that has to be exact."""
 

@@ -65,6 +65,13 @@ def test_run_time_model_beats_the_median(spark, data_root):
     assert (np.log1p(scored.predicted_seconds) - truth).abs().mean() <= 0.6 * (math.log1p(median) - truth).abs().mean()
 
 
+@pytest.mark.parametrize("job", [models.run_time_prediction, models.error_cause_classifier])
+def test_a_saved_model_scores_as_it_did_when_it_was_learned(spark, awkward_dir, tmp_path, job):
+    learned = rows_of(job(spark, awkward_dir, output_dir=tmp_path))
+    assert learned and all(row[-1] is not None for row in learned)
+    assert_same_rows(job(spark, awkward_dir, output_dir=tmp_path, reuse_model=True), learned)
+
+
 def test_forecast_beats_the_weekday_mean_and_zero(spark, data_root):
     days = models.daily_failure_forecast(spark, data_root / "sf0.1").toPandas()
 

@@ -141,3 +141,9 @@ def test_a_late_line_with_a_lower_position_does_not_replace_the_last_error(spark
     for number in (0, 1, 0, 1):
         table.apply(frame(spark, "spark_lines", deliveries[number]), number)
     assert_same_rows(table.read().drop("description"), [("a", 5, "error five"), ("b", 3, "fetch error")])
+
+
+@pytest.mark.parametrize("job", [streams.update_daily_counts, streams.update_last_errors])
+def test_running_an_update_twice_changes_nothing(spark, tmp_path, job):
+    once, twice = after_each(job, spark, tmp_path, awkward_tables(), {})
+    assert once and once == twice
