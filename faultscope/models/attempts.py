@@ -1,6 +1,6 @@
 """How likely an attempt is to fail and how long it should take, judged at the moment that it starts."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -59,7 +59,9 @@ def failure_features(events: DataFrame, parameters: DataFrame, tasks: DataFrame)
     return described.withColumn("retry_stage", F.concat_ws(" ", "last_failed", stage))
 
 
-def _fit(examples: DataFrame, label: Column, features: list[str], learner, penalty: float) -> PipelineModel | None:
+def _fit(
+    examples: DataFrame, label: Column, features: list[str], learner: type[Estimator], penalty: float
+) -> PipelineModel | None:
     """Fit a linear model whose weights are pulled towards 0 the less, the more examples there are."""
     count = examples.count()
     if count == 0:

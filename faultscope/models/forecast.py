@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.functions.states import FAILED
@@ -53,7 +53,7 @@ def forecast_failures(history: History, cut: date) -> DataFrame:
     """
     day, period, label = F.col("day"), F.col("period"), F.log1p("failures")
 
-    def mean_before(value, periods: int, *also_by):
+    def mean_before(value: Column | str, periods: int, *also_by: Column) -> Column:
         return F.avg(value).over(Window.partitionBy("client_id", *also_by).orderBy(period).rangeBetween(-periods, -1))
 
     series = materialize(

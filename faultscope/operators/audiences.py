@@ -4,7 +4,7 @@ An audience is a subscription or a one-off request: a row with an id, ``date_sta
 ``client_patterns``. Audiences may overlap, and each gets an event at most once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import batched
@@ -99,7 +99,7 @@ def give_to_audiences(rows: DataFrame, members: DataFrame, ts: Column, end_mode:
 def _cut_to_periods(history: History, audiences: DataFrame, end_mode: EndMode) -> History:
     """The history without events that are too early or too late for everyone, dropped as they are read."""
 
-    def outermost(bound: str, pick) -> Column:
+    def outermost(bound: str, pick: Callable[[str], Column]) -> Column:
         return F.when(F.count(bound) == F.count("*"), pick(bound))
 
     start, end = audiences.agg(outermost("date_start", F.min), outermost("date_end", F.max)).first()

@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, which tasks build locally and Spark then merges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.lines import template_of
@@ -23,7 +23,7 @@ _MERGE_GROUPS = 512
 def monthly_task_sketches(history: History) -> DataFrame:
     """Per client and month, HyperLogLog sketches of the task ids that ran and of those that failed."""
 
-    def sketch(count: str):
+    def sketch(count: str) -> Column:
         return F.hll_sketch_agg(F.when(F.col(count) > 0, F.col("task_id")), _SKETCH_BITS)
 
     return (

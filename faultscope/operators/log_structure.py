@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from faultscope.functions.lines import stamp_of
 from faultscope.functions.rules import RuleSet
-from faultscope.operators.joins import salted_join
+from faultscope.operators.joins import skew_join
 from faultscope.operators.ordered import SLICE, along, in_slices, latest, top_per_group
 from faultscope.operators.triage import error_lines
+from faultscope.sinks.folders import materialize
 
 # How Python opens a traceback and each frame of it, and how Java names the cause of an exception.
 TRACEBACK_OPENER = "Traceback (most recent call last):"
@@ -15,21 +16,40 @@ FRAME_PREFIX = "  File "
 CAUSE_PREFIX = "Caused by: "
 
 
-def first_error_context(lines: DataFrame, rules: RuleSet, reach: int = 3) -> DataFrame:
-    """Each file's first error and the ``reach`` lines on either side, with their signed ``distance`` in lines."""
-    firsts = error_lines(lines, rules).groupBy("file_path").agg(F.min("pos").alias("error_pos"))
-    sides = salted_join(lines.distinct(), firsts, "file_path", like=lines.drop("line"))
-    sides = sides.withColumn("is_before", F.col("pos") < F.col("error_pos"))
-    is_before = F.col("is_before")
-    nearest_first = F.when(is_before, F.bitwise_not("pos")).otherwise(F.col("pos"))
-    distance = F.when(is_before, -F.col("rank")).otherwise(F.col("rank") - 1)
+def _positions_near_first_error(lines: DataFrame, rules: RuleSet, reach: int) -> DataFrame:
+    """``file_path``, ``pos`` and ``distance`` of the lines within ``reach`` of each file's first error.
+
+    Positions may have gaps, so it has to be looked up which ones exist. They are gathered as one bit
+    each, 64 to a row, which absorbs repeats and shuffles no text.
+    """
+    pos, block = F.col("pos"), F.col("block")
+    blocks = lines.groupBy("file_path", F.shiftright(pos, 6).alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(pos & 63))")).alias("present")
+    )
+    firsts = error_lines(lines, rules).groupBy("file_path").agg(F.min(pos).alias("error_pos"))
+    positions = (
+        skew_join(blocks, firsts, "file_path")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("present", "bit") == 1)
+        .withColumn("pos", block * 64 + F.col("bit"))
+        .select("file_path", pos, (pos < F.col("error_pos")).alias("is_before"))
+    )
+    is_before, rank = F.col("is_before"), F.col("rank")
+    nearest_first = F.when(is_before, F.bitwise_not(pos)).otherwise(pos)
     return (
-        top_per_group(sides, ["file_path", "is_before"], [nearest_first], reach + 1)
-        .where(distance >= -reach)
-        .select("file_path", "pos", distance.alias("distance"), "line", rules.is_error(F.col("line")).alias("is_error"))
+        top_per_group(positions, ["file_path", "is_before"], [nearest_first], reach + 1)
+        .select("file_path", pos, F.when(is_before, -rank).otherwise(rank - 1).alias("distance"))
+        .where(F.col("distance") >= -reach)
     )
 
 
+def first_error_context(lines: DataFrame, rules: RuleSet, reach: int = 3) -> DataFrame:
+    """Each file's first error and the ``reach`` lines on either side, with their signed ``distance`` in lines."""
+    wanted = materialize(_positions_near_first_error(lines, rules, reach))
+    context = skew_join(lines, wanted, ["file_path", "pos"]).select("file_path", "pos", "distance", "line").distinct()
+    return context.withColumn("is_error", rules.is_error(F.col("line")))
+
+
 def tracebacks(lines: DataFrame) -> DataFrame:
     """One row per Python traceback: its number of frames, the innermost one and the exception that closes it."""
     line, following = F.col("line"), F.col("next_line")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.functions.states import DONE, FAILED, in_state
@@ -130,7 +130,7 @@ def lateness_profile(events: DataFrame, waits: Sequence[int] = WAIT_SECONDS) ->
     timed = events.where(F.col("ts").isNotNull()).select("event_id", "ts", in_state(FAILED).alias("failed")).distinct()
     lateness = F.col("newest") - F.col("ts")
 
-    def measures(wait: int):
+    def measures(wait: int) -> Column:
         is_late = lateness > F.lit(timedelta(seconds=wait))
         return F.struct(
             F.lit(wait).alias("wait_seconds"),

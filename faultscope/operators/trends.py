@@ -1,6 +1,6 @@
 """How failure rates move over days and months."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.functions.states import (
@@ -80,7 +80,7 @@ def rate_regressions(history: History, *, min_runs: int = MIN_RUNS) -> DataFrame
     )
 
 
-def host_run_counts(events: DataFrame, tasks: DataFrame, **time_key) -> DataFrame:
+def host_run_counts(events: DataFrame, tasks: DataFrame, **time_key: Column) -> DataFrame:
     """``count_runs`` and ``count_failed`` per host and one named function of the event time."""
     timed = events.where(in_state(RUNNING, FAILED) & F.col("ts").isNotNull()).withColumns(time_key)
     per_task = timed.groupBy("task_id", *time_key).agg(*count_runs_and_failures())
@@ -93,7 +93,7 @@ def trailing_host_rates(events: DataFrame, tasks: DataFrame, days: int = 7) -> D
     by_day = Window.partitionBy("host").orderBy("day")
     trailing = by_day.rowsBetween(1 - days, 0)
 
-    def trailing_sum(name: str):
+    def trailing_sum(name: str) -> Column:
         own = F.when(F.col("day") == F.col("active_day"), F.col(name)).otherwise(0)
         return F.sum(own).over(trailing).alias(name)
 

@@ -18,6 +18,7 @@ from faultscope.sinks.folders import materialize, output_folder
 from faultscope.sources.schemas import HISTORY_TABLES, LINE_TABLES
 from faultscope.sources.tables import read_history, read_rules, read_table, read_tables
 
+# By default models learn from what happened before these days, and are tried on what came after.
 ATTEMPT_CUT = date(2025, 1, 1)
 FORECAST_CUT = date(2025, 3, 1)
 

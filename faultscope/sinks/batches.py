@@ -4,6 +4,7 @@ Each try at a batch writes a new folder, which counts once Spark has marked it c
 was cut short is therefore invisible, one that is delivered again is skipped, and nothing is deleted.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -12,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultscope.operators.joins import broadcast_if_few
-from faultscope.sinks.folders import child_names, is_file
+from faultscope.sinks.folders import MARK_WHEN_COMPLETE, child_names, is_complete
 
 _BATCH_FOLDER = re.compile(r"batch_(-?\d+)_\w+")
-_COMPLETE = "_SUCCESS"
 _BATCH = "batch_number"
 _REMOVED = "is_removed"
 
+_log = logging.getLogger(__name__)
+
 
 class AppendTable:
     """A table to which each batch adds rows exactly once. ``schema`` is written as DDL."""
@@ -31,7 +33,7 @@ class AppendTable:
         """The folder of each complete batch. Only batches that aren't yet known to be complete are checked."""
         for name in sorted(child_names(self.spark, self.path)):
             numbered, folder = _BATCH_FOLDER.fullmatch(name), f"{self.path}/{name}"
-            if numbered and int(numbered[1]) not in self._complete and is_file(self.spark, f"{folder}/{_COMPLETE}"):
+            if numbered and int(numbered[1]) not in self._complete and is_complete(self.spark, folder):
                 self._complete[int(numbered[1])] = folder
         return dict(self._complete)
 
@@ -46,8 +48,8 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as a batch unless that batch is complete, and return the stored batch."""
         if not self.has(batch):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.path}/batch_{batch}_{uuid.uuid4().hex}")
+            rows.write.options(**MARK_WHEN_COMPLETE).parquet(f"{self.path}/batch_{batch}_{uuid.uuid4().hex}")
+            _log.info("Stored batch %d of %s", batch, self.path)
         return self.read([batch])
 
     def append_unseen(self, rows: DataFrame, batch: int, key: str) -> DataFrame:

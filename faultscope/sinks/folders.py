@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -20,6 +21,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` ran to its end. Writers that are given ``MARK_WHEN_COMPLETE`` always tell."""
+    return is_file(spark, f"{folder}/_SUCCESS")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of what a folder holds; none if it doesn't exist."""
     file_system, located = _locate(spark, folder)

@@ -1,5 +1,6 @@
 """Parquet tables that a rerun replaces, as a whole or report by report."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -7,15 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from faultscope.session import shuffle_partitions
-from faultscope.sinks.folders import claim
+from faultscope.sinks.folders import MARK_WHEN_COMPLETE, claim
 
 PLACEHOLDER = "is_placeholder"
 
+_log = logging.getLogger(__name__)
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and return that table."""
     spark = rows.sparkSession
     _writer(rows, partition_by, "static").parquet(claim(spark, path))
+    _log.info("Wrote the table %s", path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -34,6 +38,7 @@ def replace_partitions(rows: DataFrame, partitions: DataFrame, path: str) -> Dat
     # Each partition is a single report, and is written as one file.
     marked = marked.repartition(shuffle_partitions(spark), *partitions.columns)
     _writer(marked, partitions.columns, "dynamic").parquet(claim(spark, path))
+    _log.info("Replaced partitions of the table %s", path)
     return _without_placeholders(spark, path, marked.schema, partitions.schema).select(*rows.columns)
 
 
@@ -49,7 +54,8 @@ def read_partitions(spark: SparkSession, path: str, partition_schema: str) -> Da
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*partition_by)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite_mode, **MARK_WHEN_COMPLETE)
+    return writer.partitionBy(*partition_by)
 
 
 def _text_columns(schema: StructType) -> list[str]:

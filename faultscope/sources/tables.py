@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from faultscope.functions.rules import RuleSet
 from faultscope.operators.history import EVENT_MONTH, History, Scope
-from faultscope.sinks.folders import is_file
+from faultscope.sinks.folders import is_complete, is_file
 from faultscope.sources.schemas import SCHEMAS, require_columns
 
 MAX_RULES = 10_000
@@ -19,22 +19,30 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def _checked_schema(spark: SparkSession, data_dir: str, table: str, optional: Sequence[StructField] = ()) -> StructType:
-    """A table's declared schema and those ``optional`` columns that it has. A folder may be without files."""
+def _stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of a table's files; ``None`` for a folder without any."""
     try:
-        found = spark.read.parquet(table_path(data_dir, table)).columns
+        return spark.read.parquet(path).columns
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return SCHEMAS[table]
-    require_columns(table, found)
-    return StructType([*SCHEMAS[table], *(column for column in optional if column.name in found)])
+        return None
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, optional: Sequence[StructField] = ()) -> DataFrame:
-    """Read a table's declared columns, and refuse it if one is missing."""
-    schema = _checked_schema(spark, data_dir, table, optional)
-    return spark.read.schema(schema).parquet(table_path(data_dir, table)).select(*schema.names)
+    """Read a table's declared columns and those ``optional`` ones that it has; refuse it if one is missing.
+
+    A folder without files is an empty table only if it is marked complete. Otherwise it is what a stopped
+    write left behind, and reports on it would silently be empty.
+    """
+    path = table_path(data_dir, table)
+    found = _stored_columns(spark, path)
+    if found is not None:
+        require_columns(table, found)
+    elif not is_complete(spark, path):
+        raise FileNotFoundError(f"{path} holds no finished table")
+    schema = StructType([*SCHEMAS[table], *(column for column in optional if column.name in (found or ()))])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -44,7 +52,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, *, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream of the files that arrive in it. No file is too old to be read."""
-    path, schema = table_path(data_dir, table), _checked_schema(spark, data_dir, table)
+    path, schema = table_path(data_dir, table), SCHEMAS[table]
+    require_columns(table, _stored_columns(spark, path) or schema.names)
     if is_file(spark, path):
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
         path = path.removesuffix("parquet") + "{parquet}"

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.states import DONE, FAILED, RUNNING, count_runs_and_failures, in_state
@@ -107,7 +107,7 @@ def _nearby_ends(ends: DataFrame, allowed: timedelta) -> DataFrame:
     """
     ts, cell, nothing = F.col("ts"), floor_time(F.col("ts"), allowed), F.lit(None)
 
-    def entry(cell, last_end, next_end):
+    def entry(cell: Column, last_end: Column, next_end: Column) -> Column:
         return F.struct(cell.alias("cell"), last_end.alias("last_end"), next_end.alias("next_end"))
 
     entries = F.array(entry(cell, ts, nothing), entry(cell - F.lit(allowed), nothing, ts))

@@ -4,6 +4,7 @@ Batches are counted per task before tasks are looked up, and only what a batch t
 again. The stream itself has no state, so each batch is planned adaptively like any batch job.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from faultscope.streaming.live import LiveTable, for_each_batch
 _COUNTS = "count_runs bigint, count_failed bigint"
 
 
-def _adding_up(*keys: str):
+def _adding_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(*sum_runs_and_failures())
 
 

@@ -44,6 +44,14 @@ def test_outbox_keeps_one_message_per_subscription_and_period(spark, tmp_path):
     ) in spring.html_body
 
 
+def test_a_rerun_that_stops_at_bad_input_leaves_the_earlier_report(spark, tmp_path):
+    published = rows_of(reports.failure_report(spark, add_rows(tmp_path, HISTORY), output_dir=tmp_path))
+    data_dir = add_rows(tmp_path, {"task_parameters": [(1, "pipeline_signature", "another")]})
+    with pytest.raises(Exception, match="different values"):
+        reports.failure_report(spark, data_dir, output_dir=tmp_path)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "failure_report")), published)
+
+
 def test_invalid_requests_are_set_aside_with_a_reason(spark, tmp_path):
     published = reports.requested_reports(spark, add_rows(tmp_path, HISTORY | SETTINGS), output_dir=tmp_path)
     assert set(column_of(published, "request_id")) == {1, 2}

@@ -28,6 +28,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_gets_a_temporary_folder_if_it_names_none():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == chosen[1]
+
+
 def test_a_rerun_replaces_the_table(spark, tmp_path):
     path = str(tmp_path / "table")
     replace_table(frame(spark, PAIR, [("a", 1), ("b", 2)]), path, partition_by=["key"])

@@ -38,6 +38,12 @@ def test_missing_columns_are_refused(spark, tmp_path, reader):
         reader(spark, tmp_path, "tasks")
 
 
+def test_a_table_whose_write_was_cut_short_is_refused(spark, tmp_path):
+    (tmp_path / "tasks.parquet" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no finished table"):
+        read_table(spark, tmp_path, "tasks")
+
+
 def test_extra_columns_and_narrower_types_are_allowed(spark, tmp_path):
     stored = frame(spark, "line string, extra int, pos int, file_path string", [("text", 0, 1, "a.log")])
     stored.write.parquet(str(tmp_path / "script_lines.parquet"))
