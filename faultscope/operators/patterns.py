@@ -51,18 +51,22 @@ def risky_traits(
     """Combinations of task traits whose failure rate is at least ``factor`` times the overall one.
 
     A trait is a task's name, host, client or the value of one of its parameters. A combination needs
-    ``min_runs`` and at least one in ``one_run_in`` of all runs. No combination has more runs than any of
-    its traits, so traits that are too rare alone are dropped before combinations are formed.
+    ``min_runs`` and at least one in ``one_run_in`` of all runs. It can't have more runs than any of its
+    traits, nor a higher rate than the worst of its tasks, so traits that fall short on either count are
+    dropped before combinations are formed.
     """
     counts = materialize(history.run_counts().select("task_id", "count_runs", "count_failed", *_TRAIT_COLUMNS))
     all_runs, all_failed = counts.agg(*sum_runs_and_failures()).fillna(0).first()
     is_common = (F.col("count_runs") >= min_runs) & (F.col("count_runs") * one_run_in >= all_runs)
+    risky_rate = factor * (all_failed / max(all_runs, 1))
+    has_risky_task = F.bool_or(F.coalesce(failure_rate() >= risky_rate, F.lit(True))).alias("has_risky_task")
 
     # Repeated parameter rows can only let a rare trait through here; a task's set holds each trait once.
     traits = _task_traits(counts, history.parameters)
-    common = traits.groupBy("trait").agg(*sum_runs_and_failures()).where(is_common).select("trait")
+    per_trait = traits.groupBy("trait").agg(*sum_runs_and_failures(), has_risky_task)
+    promising = per_trait.where(is_common & F.col("has_risky_task")).select("trait")
     combinations = (
-        skew_join(traits, materialize(common), "trait")
+        skew_join(traits, materialize(promising), "trait")
         .groupBy("task_id", "count_runs", "count_failed")
         .agg(F.sort_array(F.collect_set("trait")).alias("remaining"))
     )
@@ -77,7 +81,7 @@ def risky_traits(
         combinations.groupBy(*names)
         .agg(*sum_runs_and_failures())
         .select(*names, "count_runs", failure_rate())
-        .where(is_common & (F.col("failure_rate") >= factor * (all_failed / max(all_runs, 1))))
+        .where(is_common & (F.col("failure_rate") >= risky_rate))
     )
 
 

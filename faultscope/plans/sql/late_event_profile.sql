@@ -1,6 +1,7 @@
 WITH arrivals AS (
     SELECT event_name,
-           epoch_us(max(ts) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(ts) AS micros
+           epoch_us(max(ts) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+           - epoch_us(ts) AS micros
     FROM (SELECT DISTINCT * FROM task_events WHERE ts IS NOT NULL)
 )
 SELECT wait_seconds, count(micros) AS late_events, count(*) FILTER (event_name = 'FAILED') AS late_failures,

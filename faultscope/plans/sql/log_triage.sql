@@ -1,9 +1,11 @@
 -- uses: built_in_errors
 WITH firsts AS (
-    SELECT file_path, min(pos) AS pos, arg_min(line, pos) AS line FROM built_in_errors WHERE source = 'script' GROUP BY file_path
+    SELECT file_path, min(pos) AS pos, arg_min(line, pos) AS line
+    FROM built_in_errors WHERE source = 'script' GROUP BY file_path
 ), linked AS (
     SELECT *, (SELECT string_split(arg_max(l.line, l.pos), ' ')[-1] FROM script_lines l
-               WHERE l.file_path = f.file_path AND l.pos <= f.pos AND contains(l.line, 'Redirecting Spark logging to S'))
+               WHERE l.file_path = f.file_path AND l.pos <= f.pos
+                 AND contains(l.line, 'Redirecting Spark logging to S'))
                AS spark_logfile
     FROM firsts f
 ), lasts AS (

@@ -2,8 +2,8 @@
 WITH decoded AS (
     SELECT file_path, modified_at, try(decode(content)) AS as_utf8,
            CASE WHEN as_utf8 IS NULL THEN 'latin-1' ELSE 'utf-8' END AS encoding,
-           coalesce(as_utf8, array_to_string([chr(('0x' || b)::INT) FOR b IN regexp_extract_all(hex(content), '..')], ''))
-               AS text
+           coalesce(as_utf8,
+                    array_to_string([chr(('0x' || b)::INT) FOR b IN regexp_extract_all(hex(content), '..')], '')) AS text
     FROM log_files
     WHERE content IS NOT NULL
 ), pieces AS (

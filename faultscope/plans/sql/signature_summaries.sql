@@ -1,7 +1,8 @@
 -- uses: history
 WITH timed AS (
     SELECT *, event_name = 'FAILED' AS failed,
-           row_number() OVER (PARTITION BY task_id, event_name IN ('DONE', 'FAILED') ORDER BY ts DESC, event_id DESC) AS age
+           row_number() OVER (PARTITION BY task_id, event_name IN ('DONE', 'FAILED')
+                              ORDER BY ts DESC, event_id DESC) AS age
     FROM history
     WHERE ts IS NOT NULL
 )

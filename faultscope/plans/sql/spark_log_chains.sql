@@ -11,7 +11,8 @@ WITH RECURSIVE files AS (
     WHERE NOT list_contains(visited, f.file_path)
 )
 SELECT file_path, visited[-1] AS final_path, (len(visited) - 1)::INT AS hops,
-       CASE WHEN target IS NULL THEN 'end' WHEN list_contains(visited, target) THEN 'cycle' ELSE 'missing' END AS ending,
+       CASE WHEN target IS NULL THEN 'end' WHEN list_contains(visited, target) THEN 'cycle'
+            ELSE 'missing' END AS ending,
        last_error
 FROM walks
 QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY file_path)

@@ -4,7 +4,8 @@ WITH days AS (
     FROM attempts JOIN signatures USING (task_id)
     WHERE ended_at IS NOT NULL
 ), parts AS (
-    SELECT *, epoch_us(least(ended_at, day_start + INTERVAL 1 DAY)) - epoch_us(greatest(started_at, day_start)) AS micros
+    SELECT *, epoch_us(least(ended_at, day_start + INTERVAL 1 DAY))
+                  - epoch_us(greatest(started_at, day_start)) AS micros
     FROM days
 )
 SELECT client_id, day_start::DATE AS day, sum(micros) / 1e6 AS run_seconds,
