@@ -20,7 +20,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     spark = rows.sparkSession
     _writer(rows, partition_by, "static").parquet(claim(spark, path))
     _log.info("Wrote the table %s", path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 def replace_partitions(rows: DataFrame, partitions: DataFrame, path: str) -> DataFrame:
