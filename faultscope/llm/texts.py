@@ -78,6 +78,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def hash_words_and_stems(texts: pa.Array, stem_lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Like ``hash_words``, with a further row of hashes for the words' first characters at each of ``stem_lengths``.
 
+    A stem differs from the word that is spelled like it, and a word that is too short for one stands for itself.
     The hash is a polynomial in the characters. All terms are raised to their position in the batch and summed up at
     once, and each word's part of the sum is then divided by the power at its start.
     """
@@ -92,8 +93,8 @@ def hash_words_and_stems(texts: pa.Array, stem_lengths: Sequence[int]) -> tuple[
     powers, inverse_powers = _powers(max(len(points), SLAB_BYTES).bit_length())
     sums = np.insert(np.cumsum(letters * powers[: len(letters)]), 0, 0)
     cuts = np.array([ends, *(np.minimum(starts + length, ends) for length in stem_lengths)])
-    kinds = np.arange(len(cuts), dtype=np.uint64)[:, None] << 48
-    return scramble((sums[cuts] - sums[starts]) * inverse_powers[starts] + kinds), np.searchsorted(starts, offsets)
+    goes_on = (cuts < ends).astype(np.uint64) << 48
+    return scramble((sums[cuts] - sums[starts]) * inverse_powers[starts] + goes_on), np.searchsorted(starts, offsets)
 
 
 @cache

@@ -3,8 +3,8 @@
 Unlabelled text is toxic at a known rate, the prior. The loss on harmless text can thus be estimated as the loss on
 unlabelled text less the prior's part of the loss on toxic text. A model that overfits drives this estimate below
 zero, so it is held at zero (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", 2017).
-The model is linear in which terms a text holds, so one insult counts as much in a long text as in a short one. Terms
-are words and their first letters, by which a word is recognised in forms that no example had.
+The model is linear in which terms a text holds and which it repeats, so insults count as much in a long text as in a
+short one. Terms are words and their first letters, by which a word is recognised in forms that no example had.
 """
 
 import math
@@ -23,9 +23,12 @@ from faultscope.sinks.folders import materialize
 
 THRESHOLD = 0.3
 
-_STEM_LENGTHS = (3, 4, 5)
+_STEM_LENGTHS = range(3, 8)
+# The bit that turns the hash of a term into that of its repetition.
+_REPEATED = 1
 _STEPS = 300
-_LEARNING_RATE = 0.2
+_LEARNING_RATE = 0.3
+_DROPOUT = 0.5
 _PRIOR_MARGIN = 1e-6
 
 
@@ -40,11 +43,11 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         """A score from 0 to 1 for each text."""
         hashes, offsets = _terms(texts)
-        features = pc.index_in(hashes, value_set=pa.array(self.terms, pa.int64()))
-        hits = np.flatnonzero(features.is_valid().to_numpy(zero_copy_only=False))
-        owners = np.searchsorted(offsets, hits, "right") - 1
-        owners, features = np.divmod(np.unique(owners << 32 | features.drop_null().to_numpy()), 1 << 32)
-        return pa.array(_sigmoid(self.bias + np.bincount(owners, np.take(self.weights, features), len(texts))))
+        terms = np.array(self.terms, np.int64)
+        is_known = pc.is_in(hashes, value_set=pa.array(terms & ~_REPEATED)).to_numpy(zero_copy_only=False)
+        held, offsets = flattened(_held(hashes[is_known], np.searchsorted(np.flatnonzero(is_known), offsets)))
+        weights = pa.array(self.weights, pa.float64()).take(pc.index_in(held, value_set=pa.array(terms))).fill_null(0)
+        return pa.array(_sigmoid(self.bias + np.bincount(owners_of(offsets), weights.to_numpy(), len(texts))))
 
 
 def fit_toxicity(
@@ -54,9 +57,9 @@ def fit_toxicity(
     prior: float | None = None,
     max_positives: int = 5_000,
     max_unlabelled: int = 15_000,
-    max_terms: int = 512,
+    max_terms: int = 1024,
     min_evidence: float = 10.0,
-    sparsity: float = 0.7,
+    sparsity: float = 0.4,
 ) -> ToxicityModel:
     """Learn from the documents whose ``label`` is 1 and from all documents as unlabelled text.
 
@@ -107,14 +110,18 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of every word and of those stems that are shorter than it, and offsets."""
     hashes, offsets = hash_words_and_stems(texts, _STEM_LENGTHS)
-    return hashes.T.ravel().view(np.int64), offsets * len(hashes)
+    is_term = hashes != hashes[0]
+    is_term[0] = True
+    return hashes.T[is_term.T].view(np.int64) & ~_REPEATED, offsets_of(is_term.sum(axis=0))[offsets]
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    hashes, offsets = _terms(texts)
-    sets = [pc.unique(own) for own in np.split(hashes, offsets[1:-1])]
-    return as_lists(pa.concat_arrays(sets), offsets_of([len(own) for own in sets]))
+def _held(hashes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Each text's distinct terms, and the repetitions of those that it has more than once."""
+    tallies = (np.unique(own, return_counts=True) for own in np.split(hashes, offsets[1:-1]))
+    sets = [np.concatenate([terms, terms[counts > 1] | _REPEATED]) for terms, counts in tallies]
+    return as_lists(np.concatenate(sets), offsets_of([len(own) for own in sets]))
 
 
 def _sample(docs: DataFrame, texts: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
@@ -125,8 +132,8 @@ def _sample(docs: DataFrame, texts: DataFrame, max_positives: int, max_unlabelle
         unlabelled.selectExpr("digest", "true AS is_unlabelled"), "digest", "full"
     )
     copies = docs.select(text_digest().alias("digest"), "text").join(F.broadcast(drawn.fillna(False)), "digest")
-    described = copies.dropDuplicates(["digest"]).withColumn("terms", map_texts(_distinct_terms, "array<bigint>"))
-    return materialize(described.drop("text"))
+    terms = map_texts(lambda some: _held(*_terms(some)), "array<bigint>")
+    return materialize(copies.dropDuplicates(["digest"]).withColumn("terms", terms).drop("text"))
 
 
 def _telling_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> dict[int, float]:
@@ -151,18 +158,20 @@ def _minimise_risk(
 ) -> tuple[np.ndarray, float]:
     """Fit a bias and weights of 0 or more to the matrix with ones at ``rows`` and ``columns``.
 
-    The steps are Adam's and the loss is the sigmoid. It is bounded, so an inexact prior does bounded harm.
+    The steps are Adam's and the loss is the sigmoid. It is bounded, so an inexact prior does bounded harm. Each step
+    hides some terms at random, so that a term is learnt even if its examples all hold another one too.
     """
     values = np.append(np.zeros(len(costs)), math.log(prior / (1 - prior)))
     as_toxic, as_any = prior * positive / max(positive.sum(), 1), unlabelled / max(unlabelled.sum(), 1)
     as_harmless = as_any - as_toxic
-    penalties = costs * np.bincount(columns, as_any[rows], len(costs))
-    momentum = scale = 0
+    penalties = costs * np.bincount(columns, as_any[rows], len(costs)) * (1 - _DROPOUT)
+    momentum, scale, draw = 0, 0, np.random.default_rng(0)
     for step in range(1, _STEPS + 1 if len(costs) else 0):
-        scores = _sigmoid(values[-1] + np.bincount(rows, values[columns], len(positive)))
+        is_shown = draw.random(len(rows)) >= _DROPOUT
+        scores = _sigmoid(values[-1] + np.bincount(rows, values[columns] * is_shown, len(positive)))
         harmless_risk = as_harmless @ scores
         slopes = (as_harmless * (harmless_risk >= 0) - as_toxic) * scores * (1 - scores)
-        gradient = np.append(np.bincount(columns, slopes[rows], len(costs)) + penalties, slopes.sum())
+        gradient = np.append(np.bincount(columns, slopes[rows] * is_shown, len(costs)) + penalties, slopes.sum())
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
         values -= _LEARNING_RATE * (1 - step / _STEPS) * direction
