@@ -2,30 +2,28 @@
 
 A log's profile is the set of its error templates, and similarity is the Jaccard index of two profiles.
 Of all profiles that contain some subset, the smallest is the best partner on the strength of that
-subset. So profiles list their subsets, and each listing is matched with that subset's smallest holder
-only. The work grows in proportion to the distinct profiles, however common a template is.
-
-This is exact among profiles narrow enough to list every subset. A wider one lists each single
-template, so it never misses having a partner, and the leading templates of many random orders, which
-two profiles share the more often the more alike they are (Bawa, Condie and Ganesan, "LSH Forest", 2005).
-Templates and sets of them are represented by 64-bit fingerprints.
+subset. So profiles list subsets, each listing is matched with that subset's smallest holder only, and
+those candidates are then compared exactly. The work grows in proportion to the distinct profiles,
+however common a template is.
+
+The subsets are MinHash bands of several lengths over the whole profile, which two profiles share the
+more often the more alike they are (Broder, "On the resemblance and containment of documents", 1997).
+Each single template is listed too, so no profile misses having a partner. Templates and sets of them
+are represented by 64-bit fingerprints.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.lines import template_of
 from faultscope.functions.rules import RuleSet
 from faultscope.operators.joins import skew_join
-from faultscope.operators.ordered import top_per_group
 from faultscope.operators.triage import error_lines
 from faultscope.sinks.folders import materialize
 
-MAX_NARROW_SIZE = 10
-_RANDOM_ORDERS = 64
-_LEADING_TEMPLATES = 16
+_MIN_HASHES = 64
+# How many bands there are of each length. Short ones find distant partners, and long ones tell close ones apart.
+_BANDS = {2: 128, 3: 128, 4: 96, 6: 64, 10: 32, 16: 32}
 
 
 def nearest_logs(lines: DataFrame, rules: RuleSet) -> DataFrame:
@@ -57,62 +55,41 @@ def nearest_logs(lines: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
-def _every_subset(members: DataFrame) -> DataFrame:
-    """The fingerprint and the size, ``shared``, of each non-empty subset of each profile."""
-    choice = F.col("choice")
-    chosen = [
-        F.when(choice.bitwiseAND(1 << place) != 0, F.get("templates", place)).otherwise(0)
-        for place in range(MAX_NARROW_SIZE)
-    ]
-    subset = reduce(lambda fingerprint, template: fingerprint.bitwiseXOR(template), chosen)
-    return (
-        members.groupBy("profile", "size")
-        .agg(F.collect_list("template").alias("templates"))
-        .withColumn("choice", F.explode(F.sequence(F.lit(1), F.pow(2, "size").cast("int") - 1)))
-        .select("profile", "size", subset.alias("subset"), F.bit_count(choice).alias("shared"))
-    )
+def _listings(members: DataFrame) -> DataFrame:
+    """The fingerprint of each distinct ``subset`` that a profile lists."""
+
+    def subsets(length: int, count: int) -> Column:
+        def subset(band: Column) -> Column:
+            picked = (F.col("picks")[F.pmod(F.hash(band, F.lit(length), F.lit(n)), _MIN_HASHES)] for n in range(length))
+            return F.xxhash64(F.sort_array(F.array_distinct(F.array(*picked))))
 
+        return F.transform(F.sequence(F.lit(1), F.lit(count)), subset)
 
-def _sampled_subsets(members: DataFrame) -> DataFrame:
-    """As ``_every_subset``, for single templates and the beginnings of random orders."""
-    ordered = members.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(_RANDOM_ORDERS))))
-    leading = top_per_group(ordered, ["profile", "order"], [F.xxhash64("order", "template")], _LEADING_TEMPLATES)
-    so_far = F.bit_xor("template").over(Window.partitionBy("profile", "order").orderBy("rank"))
-    singles = members.select("profile", "size", F.col("template").alias("subset"), F.lit(1).alias("shared"))
-    return singles.union(leading.select("profile", "size", so_far, "rank"))
+    picks = F.array(*(F.expr(f"min_by(template, xxhash64({seed}, template))") for seed in range(_MIN_HASHES)))
+    bands = F.array_distinct(F.concat(*(subsets(length, count) for length, count in _BANDS.items())))
+    banded = members.groupBy("profile", "size").agg(picks.alias("picks")).select("profile", "size", F.explode(bands))
+    return members.select("profile", "size", F.xxhash64("template").alias("subset")).union(banded)
 
 
 def _best_partners(members: DataFrame) -> DataFrame:
     """The most similar other profile found, ``partner``, for each ``profile`` that has one."""
-    is_narrow = F.col("size") <= MAX_NARROW_SIZE
-    listings = _every_subset(members.where(is_narrow)).unionByName(_sampled_subsets(members.where(~is_narrow)))
+    listings = materialize(_listings(members))
     smallest = F.min(F.struct(F.col("size").alias("partner_size"), F.col("profile").alias("partner")))
     holders = listings.groupBy("subset").agg(smallest.alias("holder")).select("subset", "holder.*")
-    pair = ["profile", "size", "partner", "partner_size"]
-    pairs = materialize(
-        skew_join(listings, holders, "subset")
-        .where("profile != partner")
-        .groupBy(*pair)
-        .agg(F.max("shared").alias("shared"))
-    )
+    pairs = skew_join(listings, holders, "subset").where("profile != partner").drop("subset").distinct()
 
-    # A wide profile's listings understate what it shares, so its partner's templates are looked up one by one.
-    partner_templates = members.select(F.col("profile").alias("partner"), "template")
-    offered = skew_join(pairs.where(~is_narrow), partner_templates, "partner")
-    counted = (
-        skew_join(offered, members.drop("size"), ["profile", "template"])
-        .groupBy(*pair)
-        .agg(F.count("*").alias("shared"))
-    )
-
-    similarity = (F.col("shared") / (F.col("size") + F.col("partner_size") - F.col("shared"))).alias("similarity")
+    # The partner is the smaller of the two, so it is its templates that are looked up in the other.
+    offered = skew_join(pairs, members.select(F.col("profile").alias("partner"), "template"), "partner")
+    shared = F.count("*")
+    similarity = (shared / (F.col("size") + F.col("partner_size") - shared)).alias("similarity")
     both_ways = F.array(
         F.struct("profile", "partner"), F.struct(F.col("partner").alias("profile"), F.col("profile").alias("partner"))
     )
     return (
-        pairs.where(is_narrow)
-        .unionByName(counted)
-        .select(similarity, F.inline(both_ways))
+        skew_join(offered, members.drop("size"), ["profile", "template"])
+        .groupBy(*pairs.columns)
+        .agg(similarity)
+        .select("similarity", F.inline(both_ways))
         .groupBy("profile")
         .agg(F.max(F.struct("similarity", "partner")).alias("best"))
         .select("profile", "best.*")

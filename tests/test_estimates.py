@@ -8,7 +8,7 @@ import pytest
 from faultscope.functions.rules import BUILT_IN_RULES
 from faultscope.operators.estimates import combine_months, estimate_tasks, frequent_error_templates
 from faultscope.operators.log_summaries import review_sample
-from faultscope.operators.similarity import MAX_NARROW_SIZE, nearest_logs
+from faultscope.operators.similarity import nearest_logs
 from faultscope.plans import attempts, logs, trends
 from tests.awkward import awkward_tables
 from tests.support import add_rows, assert_same_rows, lines_of, rows_of, select_from, settings
@@ -88,7 +88,7 @@ def neighbours_of(spark, profiles: dict[str, set]) -> list[tuple]:
 
 def test_neighbours_of_narrow_profiles_are_the_best(spark):
     draw = random.Random(5)
-    profiles = {f"f{n}": set(draw.sample(range(40), draw.randrange(1, MAX_NARROW_SIZE + 1))) for n in range(150)}
+    profiles = {f"f{n}": set(draw.sample(range(40), draw.randrange(1, 11))) for n in range(150)}
     profiles |= {f"copy{n}": {1, 2} for n in range(80)} | {"alone": {99}}
     assert max(shortfalls(profiles, neighbours_of(spark, profiles))) < 1e-9
 
