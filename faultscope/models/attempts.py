@@ -1,5 +1,7 @@
 """How likely an attempt is to fail and how long it should take, judged at the moment that it starts."""
 
+import math
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -17,14 +19,12 @@ from faultscope.operators.ordered import latest, running_count
 
 _PARAMETERS = {SIGNATURE_PARAMETER: "signature", "input_rows": "input_rows", "mode": "mode", "memory_gb": "memory_gb"}
 _TASK_FEATURES = ["name", "host", "client_id", "mode", "memory_gb", "has_input_size", "input_size"]
-_RETRY_FEATURES = ["last_failed", "retry_stage"]
+_RETRY_FEATURES = ["last_failed", "tries", "tries_if_failed"]
 
 # Features are hashed, so the model's size doesn't grow with the names and hosts, and new ones can be scored.
 _HASH_BUCKETS = 2**15
 _MAX_ITERATIONS = 30
-_LAST_RETRY_STAGE = 6
-# Row counts beyond this are typing errors. The size feature is 0 at the typical count.
-_MAX_INPUT_ROWS = 1e12
+# The size feature is 0 at this count, and rises by 1 for ten times as many rows.
 _TYPICAL_INPUT_ROWS = 1e5
 
 
@@ -32,7 +32,8 @@ def _task_features(parameters: DataFrame, tasks: DataFrame) -> DataFrame:
     """What is known of each task before it runs. Missing and malformed values become null or 0."""
     described = task_details(tasks).join(parameters_wide(parameters, _PARAMETERS), "task_id", "full")
     input_rows = F.replace("input_rows", F.lit(",")).try_cast("double")
-    input_size = F.when(input_rows.between(1, _MAX_INPUT_ROWS), F.log10(input_rows / _TYPICAL_INPUT_ROWS))
+    is_count = (input_rows >= 0) & (input_rows < math.inf)
+    input_size = F.when(is_count, (F.log1p(input_rows) - math.log1p(_TYPICAL_INPUT_ROWS)) / math.log(10))
     return described.select(
         "task_id",
         "name",
@@ -55,8 +56,8 @@ def failure_features(events: DataFrame, parameters: DataFrame, tasks: DataFrame)
     last_failed = latest(F.when(in_state(DONE, FAILED), in_state(FAILED)))
     started = attempts(events, attempt=running_count(in_state(RUNNING)), last_failed=last_failed)
     described = salted_join(started, _task_features(parameters, tasks), "task_id", "left", like=events)
-    stage = F.least("attempt", F.lit(_LAST_RETRY_STAGE))
-    return described.withColumn("retry_stage", F.concat_ws(" ", "last_failed", stage))
+    tries = F.log1p("attempt")
+    return described.withColumns({"tries": tries, "tries_if_failed": F.when(F.col("last_failed"), tries).otherwise(0)})
 
 
 def _fit(

@@ -17,7 +17,6 @@ HORIZON_DAYS = 28
 # Time is cut into periods as long as the horizon. These are numbers of such periods.
 _RECENT_PERIODS = 2
 _LONG_PERIODS = 13
-_LEARNING_PERIODS = 26
 # Monthly work makes the first days of a month busier.
 _MONTH_START_DAYS = 5
 
@@ -31,10 +30,7 @@ def _daily_series(history: History, cut: date) -> DataFrame:
         .groupBy("client_id", "day")
         .agg(F.sum("count_failed").alias("failures"))
     )
-    latest_start, earliest_start = (
-        F.lit(cut - timedelta(days=periods * HORIZON_DAYS)) for periods in (_RECENT_PERIODS, _LEARNING_PERIODS)
-    )
-    first_day = F.greatest(F.least(F.min(day), latest_start), earliest_start)
+    first_day = F.least(F.min(day), F.lit(cut - timedelta(days=_RECENT_PERIODS * HORIZON_DAYS)))
     return (
         counts.where(day < F.lit(cut))
         .groupBy("client_id")
