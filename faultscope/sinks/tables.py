@@ -2,15 +2,14 @@
 
 import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from faultscope.session import shuffle_partitions
-from faultscope.sinks.folders import MARK_WHEN_COMPLETE, claim
-
-PLACEHOLDER = "is_placeholder"
+from faultscope.sinks.folders import MARK_WHEN_COMPLETE, child_names, claim, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -27,19 +26,22 @@ def replace_partitions(rows: DataFrame, partitions: DataFrame, path: str) -> Dat
     """Replace the listed partitions of a table with ``rows``, and return the whole table.
 
     The columns of ``partitions`` are the table's partition columns. Spark only replaces partitions
-    that it writes to, so each listed one also gets a placeholder row: a report that has become empty
-    then loses its old rows like any other. ``read_partitions`` hides the placeholders.
+    that it writes to, so a stored one that has become empty is given a file without rows.
     """
-    spark = rows.sparkSession
-    marked = rows.withColumn(PLACEHOLDER, F.lit(False)).unionByName(
-        partitions.withColumn(PLACEHOLDER, F.lit(True)), allowMissingColumns=True
-    )
-    marked = marked.withColumns({key: _as_folder_name(F.col(key)) for key in _text_columns(partitions.schema)})
+    spark, keys = rows.sparkSession, partitions.columns
+    is_rerun = bool(child_names(spark, claim(spark, path)))
+    if is_rerun:
+        rows = materialize(rows)
+    named = rows.withColumns({key: _as_folder_name(F.col(key)) for key in _text_columns(partitions.schema)})
     # Each partition is a single report, and is written as one file.
-    marked = marked.repartition(shuffle_partitions(spark), *partitions.columns)
-    _writer(marked, partitions.columns, "dynamic").parquet(claim(spark, path))
+    _writer(named.repartition(shuffle_partitions(spark), *keys), keys, "dynamic").parquet(path)
+    if is_rerun:
+        stored = _read_with_keys(spark, path, rows.schema, partitions.schema).select(*keys, "_metadata.file_path")
+        stale = stored.join(partitions.subtract(rows.select(*keys)), keys, "left_semi")
+        for (folder,) in stale.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect():
+            rows.drop(*keys).limit(0).write.mode("overwrite").parquet(unquote(folder))
     _log.info("Replaced partitions of the table %s", path)
-    return _without_placeholders(spark, path, marked.schema, partitions.schema).select(*rows.columns)
+    return _read_with_keys(spark, path, rows.schema, partitions.schema).select(*rows.columns)
 
 
 def read_partitions(spark: SparkSession, path: str, partition_schema: str) -> DataFrame:
@@ -50,7 +52,7 @@ def read_partitions(spark: SparkSession, path: str, partition_schema: str) -> Da
     """
     keys = StructType.fromDDL(partition_schema)
     stored = spark.read.option("recursiveFileLookup", True).parquet(path).schema
-    return _without_placeholders(spark, path, StructType(stored.fields + keys.fields), keys)
+    return _read_with_keys(spark, path, StructType(stored.fields + keys.fields), keys)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
@@ -72,6 +74,6 @@ def _from_folder_name(name: Column) -> Column:
     return F.when(name.contains("%"), F.url_decode(name)).otherwise(F.coalesce(name, F.lit("")))
 
 
-def _without_placeholders(spark: SparkSession, path: str, schema: StructType, keys: StructType) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(path).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
+def _read_with_keys(spark: SparkSession, path: str, schema: StructType, keys: StructType) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(path)
     return rows.withColumns({key: _from_folder_name(F.col(key)) for key in _text_columns(keys)})
