@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.session import shuffle_partitions
@@ -20,6 +20,24 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
 
 
+def roughly_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the single column of ``wanted``, and by chance a few others, without a shuffle.
+
+    This is for rows that are too heavy to move. The keys are broadcast as bits in a table of fixed size, which
+    lets the more other rows through the more millions of keys there are.
+    """
+
+    def place_of(value: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        return F.pmod(hashed, F.lit(_MAX_BROADCAST_KEYS)), F.shiftrightunsigned(hashed, 58).cast("int")
+
+    cell, bit = place_of("wanted")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("wanted_bits")
+    cells = wanted.toDF("wanted").groupBy(cell.alias("wanted_cell")).agg(bits)
+    cell, bit = place_of(key)
+    return rows.join(F.broadcast(cells), (cell == F.col("wanted_cell")) & (F.getbit("wanted_bits", bit) == 1), "semi")
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join that adaptive execution is always free to split or to broadcast.
 

@@ -7,7 +7,7 @@ from faultscope.functions.lines import encoding_of, lines_of
 from faultscope.functions.paths import LOG_FOLDER, clean_root, enclosing_workspaces, has_log_name
 from faultscope.functions.rules import RuleSet
 from faultscope.functions.times import day_of
-from faultscope.operators.joins import skew_join
+from faultscope.operators.joins import broadcast_if_few, skew_join
 from faultscope.operators.triage import error_lines
 
 
@@ -36,7 +36,7 @@ def log_folders(workspaces: DataFrame) -> DataFrame:
 def in_workspaces(files: DataFrame, workspaces: DataFrame) -> DataFrame:
     """One row for each file and listed workspace below whose log folder it lies."""
     candidates = files.withColumn("workspace", F.explode(enclosing_workspaces(F.col("file_path"))))
-    return skew_join(candidates, listed_workspaces(workspaces), "workspace")
+    return skew_join(candidates, broadcast_if_few(listed_workspaces(workspaces)), "workspace")
 
 
 def script_logs(files: DataFrame, workspaces: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from faultscope.functions.lines import stamp_of, template_of
+from faultscope.functions.lines import template_of
 from faultscope.functions.paths import LOG_SUFFIX, client_folder, task_label
 from faultscope.functions.rules import RuleSet
 from faultscope.functions.states import FAILED, in_state
@@ -14,7 +14,7 @@ from faultscope.operators.audiences import audience_clients, give_to_audiences
 from faultscope.operators.history import task_attribute
 from faultscope.operators.joins import skew_join
 from faultscope.operators.ordered import top_per_group
-from faultscope.operators.triage import error_lines, file_outcomes, first_lines, last_errors, timed_errors
+from faultscope.operators.triage import error_lines, file_outcomes, first_lines, last_errors, start_times, timed_errors
 from faultscope.sinks.folders import materialize
 
 
@@ -112,15 +112,9 @@ def error_digest(script_lines: DataFrame, settings: DataFrame, rules: RuleSet, t
 
     A log's client is named by its path, and its time is its first stamp.
     """
-    stamp = F.col("stamp")
-    starts = (
-        script_lines.withColumn("stamp", stamp_of(F.col("line")))
-        .groupBy("file_path")
-        .agg(F.min_by(stamp, F.when(stamp.isNotNull(), F.col("pos"))).alias("started_at"))
-    )
     failing = materialize(
         first_lines(error_lines(script_lines, rules))
-        .join(starts, "file_path")
+        .join(start_times(script_lines), "file_path")
         .select(
             client_folder(F.col("file_path")).alias("client_id"),
             "started_at",

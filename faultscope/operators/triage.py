@@ -56,6 +56,13 @@ def last_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_path").agg(F.max(F.struct("pos", "line")).alias("kept")).select("file_path", "kept.*")
 
 
+def start_times(lines: DataFrame) -> DataFrame:
+    """``started_at``, the stamp of the first stamped line, of each file that has one."""
+    stamped = lines.select("file_path", "pos", stamp_of(F.col("line")).alias("stamp"))
+    first = F.min_by("stamp", F.when(F.col("stamp").isNotNull(), F.col("pos")))
+    return stamped.groupBy("file_path").agg(first.alias("started_at")).dropna()
+
+
 def classified(errors: DataFrame, rules: RuleSet) -> DataFrame:
     """Error lines as ``message``, with the ``description`` that the rules give each."""
     return errors.withColumnRenamed("line", "message").withColumn("description", rules.describe(F.col("message")))
@@ -79,7 +86,8 @@ def with_link_in_force(errors: DataFrame, links: DataFrame) -> DataFrame:
 
 def first_errors(script_lines: DataFrame, rules: RuleSet) -> DataFrame:
     """The first error line of each script log that has one, with the ``spark_logfile`` in force there."""
-    return with_link_in_force(first_lines(error_lines(script_lines, rules)), link_lines(script_lines, rules))
+    notable = materialize(notable_lines(script_lines, rules))
+    return with_link_in_force(first_lines(error_lines(notable, rules)), link_lines(notable, rules))
 
 
 def linked_errors(script_errors: DataFrame, spark_errors: DataFrame) -> DataFrame:

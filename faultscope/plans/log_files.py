@@ -7,7 +7,7 @@ what the tree is called in links and in the list of workspaces, such as ``S:``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.functions.paths import forward_slashes
+from faultscope.functions.paths import forward_slashes, has_log_name
 from faultscope.functions.rules import RuleSet
 from faultscope.operators import log_files, triage
 from faultscope.operators.joins import broadcast_if_few
@@ -26,9 +26,9 @@ def log_file_discovery(
     spark: SparkSession, data_dir: str, *, log_tree: str | None = None, shown_as: str | None = None
 ) -> DataFrame:
     """List the script logs at any depth below the log folders of all listed workspaces."""
-    workspaces = read_table(spark, data_dir, "workspaces")
-    files = _open_store(spark, data_dir, log_tree, shown_as).files(log_files.log_folders(workspaces))
-    return log_files.script_log_listing(files, workspaces)
+    workspaces, store = read_table(spark, data_dir, "workspaces"), _open_store(spark, data_dir, log_tree, shown_as)
+    files = store.files(log_files.log_folders(workspaces)).where(has_log_name(F.col("file_path")))
+    return log_files.script_log_listing(store.probed(files), workspaces)
 
 
 def workspace_log_triage(
@@ -43,7 +43,8 @@ def workspace_log_triage(
 ) -> DataFrame:
     """Publish the triage of all script logs in the workspaces, straight from the raw files.
 
-    ``roots`` and ``rules`` take the place of the tables ``workspaces`` and ``log_rules``.
+    ``roots`` and ``rules`` take the place of the tables ``workspaces`` and ``log_rules``. Of the other files, only
+    those that a failing script links to are read. Unreadable files are skipped, and a tree's are listed in a table.
     """
     rules = rules or read_rules(spark, data_dir)
     if roots is None:
@@ -51,12 +52,18 @@ def workspace_log_triage(
     else:
         workspaces = spark.createDataFrame([(root,) for root in roots], "root_path string")
     store = _open_store(spark, data_dir, log_tree, shown_as)
+    folder = output_folder(spark, output_dir)
 
-    scripts = log_files.script_logs(store.files(log_files.log_folders(workspaces)), workspaces)
-    script_errors = triage.first_errors(materialize(triage.notable_lines(store.lines(scripts), rules)), rules)
-    linked = store.named(script_errors.select(forward_slashes(F.col("spark_logfile"))))
-    rows = triage.pair_errors(script_errors, triage.last_errors(store.lines(linked), rules))
-    return replace_table(rows, f"{output_folder(spark, output_dir)}/workspace_log_triage")
+    files = store.files(log_files.log_folders(workspaces))
+    scripts = store.read(log_files.script_logs(files, workspaces))
+    script_errors = materialize(triage.first_errors(scripts.lines, rules))
+    linked = store.read(store.named(script_errors.select(forward_slashes(F.col("spark_logfile")))))
+    if log_tree:
+        unopened = files.where("size_bytes IS NULL").select(*scripts.unreadable.columns)
+        skipped = unopened.union(scripts.unreadable).union(linked.unreadable).distinct()
+        replace_table(skipped, f"{folder}/skipped_log_files")
+    rows = triage.pair_errors(script_errors, triage.last_errors(linked.lines, rules))
+    return replace_table(rows, f"{folder}/workspace_log_triage")
 
 
 def log_file_landing(
@@ -76,10 +83,10 @@ def log_file_landing(
     landed = AppendTable(spark, f"{folder}/log_lines", "file_path string, pos bigint, line string, encoding string")
     store = _open_store(spark, data_dir, log_tree, shown_as)
     files, earlier_runs = store.files(), len(landed.batches())
-    unreadable = files.where("size_bytes IS NULL").select("file_path", "modified_at")
-    replace_table(unreadable, f"{folder}/unreadable_log_files")
     if earlier_runs:
         new_paths = files.select("file_path").join(landed.read().where("pos = 1"), "file_path", "left_anti")
         files = files.join(broadcast_if_few(materialize(new_paths)), "file_path", "left_semi")
-    landed.append(store.lines(files), earlier_runs)
+    reading = store.read(files)
+    replace_table(reading.unreadable, f"{folder}/unreadable_log_files")
+    landed.append(reading.lines, earlier_runs)
     return landed.read()

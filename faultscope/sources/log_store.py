@@ -1,36 +1,49 @@
 """Where raw log files come from: a table of their bytes, or the folder tree in which they lie."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 from os.path import abspath
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultscope.functions.lines import encoding_of, lines_of
+from faultscope.operators.joins import broadcast_if_few, roughly_among
 from faultscope.operators.log_files import file_lines, numbered_lines
 from faultscope.session import shuffle_partitions
 from faultscope.sinks.folders import materialize
 
 _ENTRY = pa.schema(
-    {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
+    {"file_path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64()}
 )
 _ENTRIES_PER_BATCH = 10_000
 _LINE_END = re.compile(rb"\r\n|\r|\n")
 _SEARCH_BYTES = 8192
 
 
+class Reading(NamedTuple):
+    """The outcome of reading files. A file gives all of its lines or none.
+
+    ``lines`` has ``file_path``, ``pos``, ``line`` and ``encoding``, and ``unreadable`` has ``file_path`` and
+    ``modified_at``.
+    """
+
+    lines: DataFrame
+    unreadable: DataFrame
+
+
 class LogStore(Protocol):
     """A collection of raw log files.
 
-    A listing has at least ``file_path``, ``modified_at`` and ``size_bytes``, null for an unreadable file.
+    A listing has at least ``file_path``, ``modified_at`` and ``size_bytes``, null if a file is known to be unreadable.
     """
 
     def files(self, folders: DataFrame | None = None) -> DataFrame:
@@ -39,15 +52,18 @@ class LogStore(Protocol):
     def named(self, paths: DataFrame) -> DataFrame:
         """A listing of at least those files that ``paths``, a single column, names."""
 
-    def lines(self, listing: DataFrame) -> DataFrame:
-        """``file_path``, ``pos``, ``line`` and ``encoding`` of each line of the files left in a listing."""
+    def probed(self, listing: DataFrame) -> DataFrame:
+        """The listing with a null size for each file that can't be opened."""
+
+    def read(self, listing: DataFrame) -> Reading:
+        """Read the files that are left in a listing."""
 
 
 @dataclass(frozen=True)
 class LogTable:
-    """Files that have been collected into a table with their ``content``.
+    """Files that have been collected into a table with their ``content``, which is null if it was unreadable.
 
-    It always lists all of them: scanning past a file is cheaper than shuffling its bytes to a join.
+    Files are chosen as they are scanned, so that their bytes are never shuffled.
     """
 
     table: DataFrame
@@ -57,12 +73,16 @@ class LogTable:
         return self.table.withColumn("size_bytes", F.length("content").cast("long"))
 
     def named(self, paths: DataFrame) -> DataFrame:
-        """The whole table."""
-        return self.files()
+        """The named files and, rarely, another one."""
+        return roughly_among(self.files(), "file_path", paths)
+
+    def probed(self, listing: DataFrame) -> DataFrame:
+        """The listing as it is."""
+        return listing
 
-    def lines(self, listing: DataFrame) -> DataFrame:
-        """The lines of the files' content."""
-        return file_lines(listing)
+    def read(self, listing: DataFrame) -> Reading:
+        """Split the files' content into lines."""
+        return Reading(file_lines(listing), listing.where("content IS NULL").select("file_path", "modified_at"))
 
 
 @dataclass(frozen=True)
@@ -80,43 +100,60 @@ class LogTree:
     piece_bytes: int = 32 * 2**20
 
     def files(self, folders: DataFrame | None = None) -> DataFrame:
-        """List the tree one depth at a time. Folders that are missing or can't be listed are skipped."""
+        """List the tree one depth at a time.
+
+        A missing folder is skipped. Any other failure to list one stops the job, since files would go unnoticed.
+        """
         level = self.spark.range(1).select(F.lit(self._prefix)) if folders is None else folders
         found = []
         while not found or not level.isEmpty():
-            entries = self._look_up(level, list_contents=True)
+            entries = self._look_up(level, _contents)
             found.append(entries.where("NOT is_folder").drop("is_folder"))
             level = entries.where("is_folder").select("file_path")
         return reduce(DataFrame.union, found).dropDuplicates(["file_path"])
 
     def named(self, paths: DataFrame) -> DataFrame:
         """List exactly the named files. Names that lead out of the tree are not followed."""
-        return self._look_up(paths, list_contents=False).where("NOT is_folder").drop("is_folder")
+        return self._look_up(paths, _itself).where("NOT is_folder").drop("is_folder")
 
-    def lines(self, listing: DataFrame) -> DataFrame:
-        """Read each file up to its listed size, so that one which is still growing reads the same each time.
+    def probed(self, listing: DataFrame) -> DataFrame:
+        """Open each file and read nothing of it."""
+        opened = self._with_content(listing.withColumn("start", F.col("size_bytes")))
+        return opened.withColumn("size_bytes", F.expr("IF(content IS NULL, NULL, size_bytes)")).select(*listing.columns)
 
-        A file of several pieces is read twice: first to learn its encoding and each piece's first line number.
-        """
-        files = listing.where("size_bytes > 0").select("file_path", "size_bytes").distinct()
-        starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self.piece_bytes))
-        pieces, is_long = files.withColumn("start", F.explode(starts)), F.col("size_bytes") > self.piece_bytes
+    def read(self, listing: DataFrame) -> Reading:
+        """Read each file once, up to its listed size, and keep the pieces in the shared folder.
 
+        A file is unreadable if any piece of it is, or if it has become shorter.
+        """
+        files = listing.select("file_path", "modified_at", "size_bytes").distinct()
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(self.piece_bytes))
         content, file = F.col("content"), Window.partitionBy("file_path")
-        measured = self._with_content(pieces.where(is_long)).select(
-            *pieces.columns,
-            encoding_of(content).alias("encoding"),
-            F.coalesce(F.array_size(lines_of(content, encoding_of(content))), F.lit(0)).alias("lines"),
+        line_count = F.coalesce(F.array_size(lines_of(content, encoding_of(content))), F.lit(0))
+        pieces = files.withColumns({"is_split": F.size(starts) > 1, "start": F.explode(starts)})
+        pieces = materialize(
+            self._with_content(pieces).withColumns(
+                {
+                    "is_read": content.isNotNull(),
+                    "encoding": encoding_of(content),
+                    "lines": F.when(F.col("is_split"), line_count),
+                }
+            )
         )
+
         # One piece that isn't UTF-8 decides for the file, and "latin-1" sorts before "utf-8".
-        placed = measured.withColumns(
-            {
-                "encoding": F.min("encoding").over(file),
-                "lines_before": F.sum("lines").over(file.orderBy("start")) - F.col("lines"),
-            }
+        places = pieces.where("is_split").select(
+            "file_path",
+            "start",
+            F.bool_and("is_read").over(file).alias("is_whole"),
+            F.min("encoding").over(file).alias("encoding"),
+            (F.sum("lines").over(file.orderBy("start")) - F.col("lines")).alias("lines_before"),
+        )
+        placed = pieces.drop("encoding").join(broadcast_if_few(places.where("is_whole")), ["file_path", "start"])
+        return Reading(
+            numbered_lines(pieces.where("NOT is_split"), F.lit(0)).union(numbered_lines(placed, F.col("lines_before"))),
+            pieces.where("NOT is_read").select("file_path", "modified_at").distinct(),
         )
-        long_lines = numbered_lines(self._with_content(placed), F.col("lines_before"))
-        return file_lines(self._with_content(pieces.where(~is_long))).unionByName(long_lines)
 
     @property
     def _prefix(self) -> str:
@@ -131,43 +168,23 @@ class LogTree:
         # These rows are small and the work behind them is not, so Spark must not merge their partitions.
         return rows.repartition(shuffle_partitions(self.spark), *rows.columns)
 
-    def _look_up(self, paths: DataFrame, *, list_contents: bool) -> DataFrame:
-        """Describe what is at ``paths``, or what those folders contain."""
+    def _look_up(self, paths: DataFrame, entries_at: Callable[[fs.FileSystem, str, str], Iterable[tuple]]) -> DataFrame:
+        """The entries for those of ``paths`` that lie within the tree."""
         (file_system, root), prefix = self._open(), self._prefix
 
-        def readable_size(file: fs.FileInfo) -> int | None:
-            try:
-                with file_system.open_input_file(file.path):
-                    return file.size
-            except OSError:
-                return None
-
-        def entries_at(path: str) -> Iterator[dict]:
-            located = root + path.removeprefix(prefix)
-            try:
-                found = file_system.get_file_info(fs.FileSelector(located) if list_contents else [located])
-            except (OSError, pa.ArrowInvalid):
-                return
-            for entry in found:
-                shown = f"{path}/{entry.base_name}" if list_contents else path
-                if entry.is_file:
-                    modified_at = entry.mtime.astimezone(UTC).replace(tzinfo=None)
-                    yield dict(zip(_ENTRY.names, (shown, modified_at, readable_size(entry), False)))
-                elif entry.type == fs.FileType.Directory:
-                    yield {"file_path": shown, "is_folder": True}
-
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            entries = (entry for batch in batches for path in batch[0].to_pylist() for entry in entries_at(path))
-            for some in batched(entries, _ENTRIES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
+            shown = chain.from_iterable(batch[0].to_pylist() for batch in batches)
+            found = (entries_at(file_system, root + path.removeprefix(prefix), path) for path in shown)
+            for some in batched(chain.from_iterable(found), _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist([dict(zip(_ENTRY.names, entry)) for entry in some], _ENTRY)
 
         as_folder = F.concat("path", F.lit("/"))
         inside = paths.toDF("path").where(as_folder.startswith(f"{prefix}/") & ~as_folder.contains("/../")).distinct()
-        schema = "file_path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
+        schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
         return materialize(self._spread(inside).mapInArrow(look_up, schema))
 
     def _with_content(self, pieces: DataFrame) -> DataFrame:
-        """Add the bytes of the whole lines that begin within each piece."""
+        """Add the bytes of the whole lines that begin within each piece, or null if they can't be read."""
         (file_system, root), prefix, piece_bytes = self._open(), self._prefix, self.piece_bytes
 
         def next_line_start(file: pa.NativeFile, offset: int, size: int) -> int:
@@ -180,15 +197,14 @@ class LogTree:
                     return min(start + line_end.end(), size)
             return size
 
-        def read_piece(path: str, start: int, size: int) -> bytes | None:
+        def read_piece(path: str, start: int, size: int | None) -> bytes | None:
             try:
                 with file_system.open_input_file(root + path.removeprefix(prefix)) as file:
+                    if size is None or file.size() < size:
+                        return None
                     first, end = (next_line_start(file, offset, size) for offset in (start, start + piece_bytes))
                     return file.read_at(end - first, first)
-            except (FileNotFoundError, PermissionError):
-                # A file that has gone since it was listed is skipped, but never just a part of one.
-                if size > piece_bytes:
-                    raise
+            except (OSError, pa.ArrowInvalid):
                 return None
 
         def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,3 +215,31 @@ class LogTree:
 
         schema = pieces.withColumn("content", F.lit(None).cast("binary")).schema
         return self._spread(pieces).mapInArrow(read_pieces, schema)
+
+
+def _described(entry: fs.FileInfo, shown: str) -> list[tuple]:
+    """A row of a listing for a file or a folder, and none for anything else."""
+    if entry.is_file:
+        return [(shown, False, entry.mtime.astimezone(UTC).replace(tzinfo=None), entry.size)]
+    return [(shown, True)] if entry.type == fs.FileType.Directory else []
+
+
+def _contents(file_system: fs.FileSystem, folder: str, shown: str) -> Iterator[tuple]:
+    """What a folder holds. Whatever has a name that is no UTF-8 can't be opened, and counts as an unreadable file."""
+    try:
+        entries = file_system.get_file_info(fs.FileSelector(folder))
+    except (FileNotFoundError, NotADirectoryError):
+        return
+    for entry in entries:
+        try:
+            yield from _described(entry, f"{shown}/{entry.base_name}")
+        except UnicodeDecodeError as error:
+            yield f"{shown}/{error.object.decode('latin-1')}", False
+
+
+def _itself(file_system: fs.FileSystem, path: str, shown: str) -> list[tuple]:
+    """What is at a path. If that can't be found out, it counts as an unreadable file."""
+    try:
+        return _described(file_system.get_file_info(path), shown)
+    except (OSError, pa.ArrowInvalid):
+        return [(shown, False)]
