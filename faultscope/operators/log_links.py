@@ -11,6 +11,9 @@ from faultscope.operators.joins import skew_join
 from faultscope.operators.triage import error_lines, file_outcomes, link_lines
 from faultscope.sinks.folders import materialize
 
+# With more scripts and more templates than this, a log's pairs of them far outnumber its rows.
+_BUSY_LOG_SIZE = 16
+
 
 def distinct_links(script_lines: DataFrame, rules: RuleSet) -> DataFrame:
     """Each script's ``file_path`` with every ``spark_path`` that it links to anywhere, once."""
@@ -43,36 +46,35 @@ def link_audit(script_lines: DataFrame, spark_lines: DataFrame, rules: RuleSet)
 def error_fatality(script_lines: DataFrame, spark_lines: DataFrame, rules: RuleSet) -> DataFrame:
     """For each template of Spark errors, how many scripts used a log with it and how many of them failed.
 
-    A shared log has many templates and many scripts, and listing all their pairs would swamp the job.
-    So each script is counted in bulk with its main log, the one with most templates. Only what its other
-    logs add is listed script by script.
+    A busy log has many templates and many scripts, and listing all their pairs would swamp the job.
+    So each script is counted in bulk with its main log, the widest one. What further busy logs add is
+    listed once for each group of scripts that use the same ones, and only the rest script by script.
     """
     templates = materialize(
         error_lines(spark_lines, rules)
         .select(F.col("file_path").alias("spark_path"), template_of(F.col("line")).alias("template"))
         .distinct()
     )
-    widths = templates.groupBy("spark_path").agg(F.count("*").alias("width"))
-    links = materialize(skew_join(_links_with_outcomes(script_lines, rules), widths, "spark_path"))
-    scripts = links.groupBy("file_path", "is_failing").agg(
-        F.max(F.struct("width", "spark_path"))["spark_path"].alias("main_path")
-    )
+    links = materialize(_grouped_links(materialize(_links_with_outcomes(script_lines, rules)), templates))
+    main_links, other_links = links.where("spark_path = main_path"), links.where("spark_path != main_path")
     tally = [F.count("*").alias("scripts"), F.count_if("is_failing").alias("failing_scripts")]
 
-    per_main_log = scripts.groupBy(F.col("main_path").alias("spark_path")).agg(*tally)
-    in_bulk = skew_join(templates, per_main_log, "spark_path", "left").withColumn("spark_logs", F.lit(1))
+    def without(met: DataFrame, counted: DataFrame) -> DataFrame:
+        marked = skew_join(met, counted.withColumn("is_counted", F.lit(True)), counted.columns, "left")
+        return marked.where("is_counted IS NULL").drop("is_counted")
 
-    other_links = skew_join(links, scripts.drop("is_failing"), "file_path").where("spark_path != main_path")
-    met = skew_join(other_links, templates, "spark_path").drop("spark_path", "width").distinct()
-    in_main_log = templates.toDF("main_path", "template").withColumn("is_counted", F.lit(True))
-    one_by_one = (
-        skew_join(met, in_main_log, ["main_path", "template"], "left")
-        .where(F.col("is_counted").isNull())
-        .groupBy("template")
-        .agg(*tally)
-    )
+    def added_by(some_links: DataFrame, *per: str) -> DataFrame:
+        met = skew_join(some_links.select(*per, "main_path", "spark_path").distinct(), templates, "spark_path")
+        return without(met.drop("spark_path").distinct(), templates.toDF("main_path", "template"))
+
+    per_main_log = main_links.groupBy("spark_path").agg(*tally)
+    in_bulk = skew_join(templates, per_main_log, "spark_path", "left").withColumn("spark_logs", F.lit(1))
+    of_groups = added_by(other_links.where("is_busy"), "group").drop("main_path")
+    by_group = skew_join(of_groups, main_links.groupBy("group").agg(*tally), "group")
+    of_scripts = without(added_by(other_links.where("NOT is_busy"), "file_path", "is_failing", "group"), of_groups)
     return (
-        in_bulk.unionByName(one_by_one, allowMissingColumns=True)
+        in_bulk.unionByName(by_group, allowMissingColumns=True)
+        .unionByName(of_scripts.groupBy("template").agg(*tally), allowMissingColumns=True)
         .fillna(0)
         .groupBy("template")
         .agg(*(F.sum(name).alias(name) for name in ("spark_logs", "scripts", "failing_scripts")))
@@ -80,6 +82,18 @@ def error_fatality(script_lines: DataFrame, spark_lines: DataFrame, rules: RuleS
     )
 
 
+def _grouped_links(links: DataFrame, templates: DataFrame) -> DataFrame:
+    """The links to logs with errors, with whether the log ``is_busy`` and the script's ``main_path`` and ``group``."""
+    widths = templates.groupBy("spark_path").agg(F.count("*").alias("width"))
+    logs = widths.join(links.groupBy("spark_path").count(), "spark_path")
+    links = skew_join(links, logs, "spark_path").withColumn("is_busy", F.least("width", "count") > _BUSY_LOG_SIZE)
+    scripts = links.groupBy("file_path").agg(
+        F.max(F.struct("is_busy", "width", "spark_path"))["spark_path"].alias("main_path"),
+        F.bit_xor(F.when(F.col("is_busy"), F.xxhash64("spark_path")).otherwise(0)).alias("group"),
+    )
+    return skew_join(links.drop("width", "count"), scripts, "file_path")
+
+
 def linked_groups(script_lines: DataFrame, rules: RuleSet) -> DataFrame:
     """Each script with a link, and the group of scripts that shared Spark logs join it to, directly or not.
 

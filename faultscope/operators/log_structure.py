@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faultscope.functions.lines import stamp_of
 from faultscope.functions.rules import RuleSet
-from faultscope.operators.joins import skew_join
+from faultscope.operators.joins import broadcast_if_few, skew_join
 from faultscope.operators.ordered import SLICE, along, in_slices, latest, top_per_group
 from faultscope.operators.triage import error_lines
 from faultscope.sinks.folders import materialize
@@ -67,6 +67,18 @@ def tracebacks(lines: DataFrame) -> DataFrame:
     )
 
 
+def _from_first_stamp(lines: DataFrame) -> DataFrame:
+    """Each file's lines from its first stamped one on. Few files begin otherwise, and only those are looked up."""
+    stamped_pos = F.when(stamp_of(F.col("line")).isNotNull(), F.col("pos"))
+    late_starters = materialize(
+        lines.groupBy("file_path")
+        .agg(F.min("pos").alias("first_pos"), F.min(stamped_pos).alias("stamped_pos"))
+        .where("first_pos IS DISTINCT FROM stamped_pos")
+    )
+    marked = skew_join(lines, broadcast_if_few(late_starters), "file_path", "left")
+    return marked.where("first_pos IS NULL OR pos >= stamped_pos").select(*lines.columns)
+
+
 def log_records(lines: DataFrame) -> DataFrame:
     """Each stamped line of a Spark log together with the unstamped lines, such as a stack trace, after it.
 
@@ -78,7 +90,7 @@ def log_records(lines: DataFrame) -> DataFrame:
     texts = F.col("lines.line")
     causes = F.filter(texts, lambda text: text.startswith(CAUSE_PREFIX))
     return (
-        in_slices(lines.distinct(), ["file_path"], ["pos"], starting_at=stamp.isNotNull())
+        in_slices(_from_first_stamp(lines).distinct(), ["file_path"], ["pos"], starting_at=stamp.isNotNull())
         .withColumn("stamp", stamp)
         .withColumn("record_pos", F.max(F.when(F.col("stamp").isNotNull(), F.col("pos"))).over(so_far))
         .where(F.col("record_pos").isNotNull())
