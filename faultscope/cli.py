@@ -3,12 +3,12 @@
 import argparse
 import inspect
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from faultscope.plans import attempts, history, log_files, logs, models, reports, streams, trends
 from faultscope.session import build_session
@@ -19,6 +19,7 @@ PASSWORD_VARIABLE = "FAULTSCOPE_DB_PASSWORD"
 
 Job = Callable[..., DataFrame]
 
+_DESCRIPTION = "Find out which batch jobs fail, where and why."
 _OPTION_TYPES: dict[Any, dict[str, Any]] = {
     str: {"type": str},
     int: {"type": int},
@@ -29,32 +30,21 @@ _OPTION_TYPES: dict[Any, dict[str, Any]] = {
 }
 
 
-def extract_history(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    url: str,
-    user: str | None = None,
-    namespace: str | None = None,
-    connections: int = Database.connections,
-) -> DataFrame:
-    """Copy the history tables from the database at a JDBC URL into the data folder.
-
-    The password is taken from the environment variable FAULTSCOPE_DB_PASSWORD, never from an option.
-    """
-    database = Database(url, user, os.environ.get(PASSWORD_VARIABLE), namespace, connections)
-    return history.extract_history(spark, database, output_dir=data_dir)
+def connect(
+    *, url: str, user: str | None = None, namespace: str | None = None, connections: int = Database.connections
+) -> Database:
+    """The database at a JDBC URL. Its password is taken from the environment, never from an option."""
+    return Database(url, user, os.environ.get(PASSWORD_VARIABLE), namespace, connections)
 
 
 def jobs() -> dict[str, Job]:
-    """Every job by its name: the public functions of ``faultscope.plans``, with the extract adapted to options."""
-    found = {
+    """Every job by its name: the public functions of ``faultscope.plans``."""
+    return {
         name: function
         for module in (reports, history, logs, log_files, trends, attempts, streams, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
-    return found | {"extract_history": extract_history}
 
 
 def _option_type(annotation: Any) -> dict[str, Any] | None:
@@ -66,33 +56,44 @@ def _option_type(annotation: Any) -> dict[str, Any] | None:
     return _OPTION_TYPES.get(annotation)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="faultscope", description="Find out which batch jobs fail, where and why.")
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    for option in inspect.signature(function).parameters.values():
+        parsing = option.kind is option.KEYWORD_ONLY and _option_type(option.annotation)
+        if parsing:
+            # Without an output folder, what a job publishes would be gone as soon as the command ends.
+            is_required = option.default is option.empty or option.name == "output_dir"
+            hint = None if is_required or not option.default else f"default: {option.default}"
+            flag = f"--{option.name.replace('_', '-')}"
+            command.add_argument(flag, default=argparse.SUPPRESS, required=is_required, help=hint, **parsing)
+
+
+def build_parser(offered: Mapping[str, Job] | None = None, description: str = _DESCRIPTION) -> argparse.ArgumentParser:
+    """The parser with a subcommand for each of the ``offered`` jobs, by default ``jobs()``."""
+    parser = argparse.ArgumentParser(prog="faultscope", description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for name, job in (offered or jobs()).items():
+        explanation = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=explanation.splitlines()[0], description=explanation)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the tables as TABLE.parquet")
+        if "database" in inspect.signature(job).parameters:
+            command.epilog = f"The password is taken from the environment variable {PASSWORD_VARIABLE}."
+            _add_options(command, connect)
+        else:
+            command.add_argument("data_dir", help="the folder that holds the tables as TABLE.parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=150, metavar="ROWS", help="rows to print (default: 150)")
         command.add_argument("--save", metavar="PATH", help="also write the result as a Parquet table")
-        for option in inspect.signature(job).parameters.values():
-            parsing = option.kind is option.KEYWORD_ONLY and _option_type(option.annotation)
-            if parsing:
-                is_required = option.default is option.empty
-                hint = None if is_required or not option.default else f"default: {option.default}"
-                flag = f"--{option.name.replace('_', '-')}"
-                command.add_argument(flag, default=argparse.SUPPRESS, required=is_required, help=hint, **parsing)
+        _add_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run the job that the arguments name and print the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
-    result = job(build_session(master), **options)
+    connection = {name: options.pop(name) for name in inspect.signature(connect).parameters if name in options}
+    source = connect(**connection) if connection else options.pop("data_dir")
+    result = job(build_session(master), source, **options)
     if save:
         result = replace_table(result, save)
     if show:

@@ -6,12 +6,9 @@ An audience is a subscription or a one-off request: a row with an id, ``date_sta
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import reduce
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from faultscope.functions.clients import ClientMatch, are_valid_patterns, matches_client
 from faultscope.functions.display import report_title
@@ -20,7 +17,8 @@ from faultscope.functions.text import split_list
 from faultscope.functions.times import EndMode, parse_iso_date, period_end, period_moment, period_start, within_period
 from faultscope.operators.history import History, Scope
 from faultscope.operators.joins import skew_join
-from faultscope.operators.rates import MIN_RUNS, REPORT_LEVELS, TOP_K, rank_levels
+from faultscope.operators.rates import MIN_RUNS, REPORT_LEVELS, TOP_K, Levels, level_keys, rank_sums, sum_levels
+from faultscope.session import shuffle_partitions
 from faultscope.sinks.folders import materialize
 
 VALID = "ok"
@@ -68,26 +66,18 @@ def request_settings(requests: DataFrame) -> DataFrame:
     )
 
 
-def audience_clients(
-    audiences: DataFrame, clients: DataFrame, client_match: ClientMatch = "regex", per_page: int = 5000
-) -> DataFrame:
+def audience_clients(audiences: DataFrame, clients: DataFrame, client_match: ClientMatch = "regex") -> DataFrame:
     """One row per audience and ``client_id`` that it chooses. Broken regular expressions choose nobody.
 
-    Patterns are tried once on each distinct client instead of on each event. Like log rules they are
-    settings and go into the plan, but only a page at a time, so there may be any number of audiences.
+    Patterns are tried once on each distinct client instead of on each event. Audiences are dealt into blocks
+    and each block meets the clients, so Spark broadcasts them if it finds them few and shuffles them if not.
     """
-    patterns = F.col("client_patterns")
+    patterns, blocks = F.col("client_patterns"), shuffle_partitions(audiences.sparkSession)
     if client_match == "regex":
         audiences = audiences.where(are_valid_patterns(patterns))
-
-    def members_of(page: Sequence[Row]) -> DataFrame:
-        listed = F.from_json(F.lit(f"[{','.join(row.json for row in page)}]"), ArrayType(audiences.schema))
-        offered = clients.select("client_id", F.inline(listed))
-        return materialize(offered.where(matches_client(F.col("client_id"), patterns, client_match)))
-
-    rows = audiences.select(F.to_json(F.struct("*")).alias("json")).toLocalIterator()
-    pages = [members_of(page) for page in batched(rows, per_page)]
-    return reduce(DataFrame.union, pages or [members_of([])])
+    offered = clients.select("client_id", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    is_chosen = matches_client(F.col("client_id"), patterns, client_match)
+    return offered.join(audiences, (F.col("block") == F.pmod(F.hash(patterns), blocks)) & is_chosen).drop("block")
 
 
 def give_to_audiences(rows: DataFrame, members: DataFrame, ts: Column, end_mode: EndMode = "midnight") -> DataFrame:
@@ -106,33 +96,39 @@ def _cut_to_periods(history: History, audiences: DataFrame, end_mode: EndMode) -
     return replace(history, events=Scope(start, end, end_mode=end_mode).events_within(history.events))
 
 
-def audience_run_counts(history: History, audiences: DataFrame) -> DataFrame:
-    """Each audience's share of ``History.run_counts``.
+def _audience_sums(history: History, audiences: DataFrame, levels: Levels, per: Sequence[str]) -> DataFrame:
+    """``sum_levels`` of each audience's share of the history, whose scope says how periods end and patterns match.
 
-    The history's scope says how periods end and how client patterns match.
+    Tasks are summed up by level, client and day first, and only those sums are repeated for the audiences.
     """
     scope = history.scope
-    members = audience_clients(audiences, history.clients(), scope.client_match)
     counts = _cut_to_periods(history, audiences, scope.end_mode).run_counts(moment=period_moment(F.col("ts")))
-    return give_to_audiences(counts, members, F.col("moment"), scope.end_mode)
+    daily = sum_levels(counts.withColumn("client", F.col("client_id")), levels, ["client", "moment"])
+    # Every sum passes this test. It makes the list of clients need the very same sums, so both share one shuffle.
+    daily = daily.where("count_runs + count_failed > 0")
+    members = audience_clients(audiences, daily.selectExpr("client AS client_id").distinct(), scope.client_match)
+    return (
+        skew_join(daily, members.withColumnRenamed("client_id", "client"), "client")
+        .where(within_period(F.col("moment"), F.col("date_start"), F.col("date_end"), scope.end_mode))
+        .groupBy(*per, "level", *level_keys(levels))
+        .agg(*sum_runs_and_failures())
+    )
 
 
 def audience_reports(
     history: History, audiences: DataFrame, per: Sequence[str], *, min_runs: int = MIN_RUNS, top_k: int = TOP_K
 ) -> DataFrame:
     """The five-level failure report of each audience; ``per`` are the audience columns to keep."""
-    return rank_levels(audience_run_counts(history, audiences), REPORT_LEVELS, per=per, min_runs=min_runs, top_k=top_k)
+    sums = _audience_sums(history, audiences, REPORT_LEVELS, per)
+    return rank_sums(sums, REPORT_LEVELS, per=per, min_runs=min_runs, top_k=top_k)
 
 
-def audience_rates(history: History, audiences: DataFrame, keys: Sequence[str], min_runs: int = MIN_RUNS) -> DataFrame:
-    """Runs and failure rate of every group of ``keys``, audience and task columns, with ``min_runs``."""
-    return (
-        audience_run_counts(history, audiences)
-        .groupBy(*keys)
-        .agg(*sum_runs_and_failures())
-        .where(F.col("count_runs") >= min_runs)
-        .select(*keys, "count_runs", failure_rate())
-    )
+def audience_rates(
+    history: History, audiences: DataFrame, per: Sequence[str], keys: Sequence[str], min_runs: int = MIN_RUNS
+) -> DataFrame:
+    """Each audience's runs and failure rate for every group of ``keys`` that has ``min_runs``."""
+    sums = _audience_sums(history, audiences, {"_".join(keys): keys}, per)
+    return sums.where(F.col("count_runs") >= min_runs).select(*per, *keys, "count_runs", failure_rate())
 
 
 def subscription_coverage(history: History, settings: DataFrame) -> DataFrame:
@@ -143,12 +139,12 @@ def subscription_coverage(history: History, settings: DataFrame) -> DataFrame:
     """
     moment = F.col("moment")
     events = _cut_to_periods(history, settings, "whole_day").scoped_events()
-    counts = (
+    counts = materialize(
         history.with_tasks(events.groupBy("task_id", period_moment(F.col("ts")).alias("moment")).count())
         .groupBy("client_id", "moment")
         .agg(F.sum("count").alias("events"))
     )
-    members = audience_clients(settings, history.clients()).withColumn(
+    members = audience_clients(settings, counts.select("client_id").distinct()).withColumn(
         "is_prefix", matches_client(F.col("client_id"), F.col("client_patterns"), "prefix")
     )
     is_reported = within_period(moment, F.col("date_start"), F.col("date_end"), "midnight")

@@ -1,7 +1,7 @@
 """The scheduler's three tables joined into one history of the work that reports cover."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from faultscope.functions.clients import ClientMatch, client_of, matches_client
 from faultscope.functions.states import FAILED, RUNNING, count_runs_and_failures, in_state
 from faultscope.functions.text import contains_any, starts_with_any
 from faultscope.functions.times import EndMode, calendar_fields, month_of, within_period
-from faultscope.operators.joins import salted_join
+from faultscope.operators.joins import broadcast_if_few, salted_join
 
 # The parameter that names the execution to which a task belongs.
 SIGNATURE_PARAMETER = "pipeline_signature"
@@ -21,8 +21,11 @@ SCOPE_MARKERS = ("5-support_files", "5_support_files")
 EXCLUDED_NAME_PREFIXES = ("client.",)
 # The optional partition column of an event table: the first day of the month of ``ts``.
 EVENT_MONTH = "event_month"
-
-_SMALL_BATCH_EVENTS = 250_000
+# The columns that every history has for an event.
+HISTORY_COLUMNS = (
+    *("event_id", "task_id", "event_name", "ts"),
+    *("signature", "task_name", "name", "host", "hour", "dayofweek", "client_id", "yearmo"),
+)
 
 
 def _date_literal(day: date | None) -> Column:
@@ -98,14 +101,12 @@ class History:
     scope: Scope = field(default_factory=Scope)
 
     def of_batch(self, events: DataFrame) -> "History":
-        """The history of one batch of a feed.
+        """The history of one batch of a feed: its events, and the parameters and details of their tasks.
 
-        If the batch is small, its task ids are broadcast to filter the other two tables as they are
+        If those tasks are few, their ids are broadcast to filter the other two tables as they are
         scanned, so that a few new events don't cost a shuffle of every task there has ever been.
         """
-        if events.count() > _SMALL_BATCH_EVENTS:
-            return replace(self, events=events)
-        task_ids = F.broadcast(events.select("task_id"))
+        task_ids = broadcast_if_few(events.select("task_id").distinct())
         parameters = self.parameters.join(task_ids, "task_id", "left_semi")
         return History(events, parameters, self.tasks.join(task_ids.toDF("id"), "id", "left_semi"), self.scope)
 

@@ -1,7 +1,8 @@
 """Event counts and failure rankings at any level of detail.
 
 Keys may be task columns (``name``, ``host``, ``task_name``, ``signature``, ``client_id``) or calendar
-fields (``hour``, ``dayofweek``, ``yearmo``). Events are counted, not tasks, so retries count again.
+fields (``hour``, ``dayofweek``, ``yearmo``), or any further column of the task or event table. Events are
+counted, not tasks, so retries count again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from faultscope.functions.states import FAILED, KNOWN_STATES, RUNNING, failure_rate, in_state, sum_runs_and_failures
 from faultscope.functions.text import any_of
 from faultscope.functions.times import calendar_fields
-from faultscope.operators.history import History
+from faultscope.operators.history import History, task_details
 from faultscope.operators.ordered import top_per_group
 
 Levels = Mapping[str, Sequence[str]]
@@ -45,11 +46,14 @@ def level_keys(levels: Levels) -> list[str]:
 
 
 def _event_keys(history: History, keys: Sequence[str]) -> dict[str, Column]:
-    """Those of ``keys`` that belong to an event and not to its task."""
+    """Those of ``keys`` that belong to an event and not to its task. Keys that belong to neither are refused."""
     if "event_name" in keys:
         raise ValueError("event_name is what gets counted and can't be a grouping key")
     available = {name: F.col(name) for name in history.events.columns if name != "task_id"}
     available |= calendar_fields(F.col("ts"))
+    unknown = set(keys) - {*available, *task_details(history.tasks).columns, "signature", "client_id"}
+    if unknown:
+        raise ValueError(f"the history has no column {', '.join(sorted(unknown))}")
     return {key: available[key] for key in keys if key in available}
 
 
@@ -85,31 +89,47 @@ def state_counts(history: History, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def rank_levels(
-    counts: DataFrame, levels: Levels, *, per: Sequence[str] = (), min_runs: int = MIN_RUNS, top_k: int = TOP_K
-) -> DataFrame:
-    """Rank the groups of every level in one pass over rows with ``count_runs`` and ``count_failed``.
+def sum_levels(counts: DataFrame, levels: Levels, per: Sequence[str] = ()) -> DataFrame:
+    """Add up ``count_runs`` and ``count_failed`` for each value of ``per`` at every ``level``, in one pass.
 
-    There is one ranking for each ``level`` and value of ``per``. It holds the ``top_k`` highest rates
-    among groups with ``min_runs`` and no null key; ties go to more runs, then to the lower keys. Keys
-    that a level doesn't use are null in its rows.
+    Groups with a null key are left out, and keys that a level doesn't use are null in its rows.
     """
     keys = level_keys(levels)
+    if len(set(map(frozenset, levels.values()))) < len(levels):
+        raise ValueError("two levels have the same keys")
 
     def is_level(used: Sequence[str]) -> Column:
         unused_bits = sum(1 << place for place, key in enumerate(reversed(keys)) if key not in used)
         return F.col("grouping") == unused_bits
 
     level = F.coalesce(*(F.when(is_level(used) & ~_lacks_any(used), label) for label, used in levels.items()))
-    by_own_keys = [F.when(F.col("level") == label, F.col(key)) for label, used in levels.items() for key in used]
-    groups = (
+    return (
         counts.groupingSets([[*per, *used] for used in levels.values()], *per, *keys)
         .agg(F.grouping_id().alias("grouping"), *sum_runs_and_failures())
-        .select(*per, level.alias("level"), *keys, "count_runs", failure_rate())
-        .where(F.col("level").isNotNull() & (F.col("count_runs") >= min_runs))
+        .select(*per, level.alias("level"), *keys, "count_runs", "count_failed")
+        .where(F.col("level").isNotNull())
     )
+
+
+def rank_sums(
+    sums: DataFrame, levels: Levels, *, per: Sequence[str] = (), min_runs: int = MIN_RUNS, top_k: int = TOP_K
+) -> DataFrame:
+    """Rank the groups of ``sum_levels``.
+
+    There is one ranking for each ``level`` and value of ``per``. It holds the ``top_k`` highest rates
+    among groups with ``min_runs``; ties go to more runs, then to the lower keys.
+    """
+    groups = sums.where(F.col("count_runs") >= min_runs).select("*", failure_rate())
+    by_own_keys = [F.when(F.col("level") == label, F.col(key)) for label, used in levels.items() for key in used]
     ranked = top_per_group(groups, [*per, "level"], [F.desc("failure_rate"), F.desc("count_runs"), *by_own_keys], top_k)
-    return ranked.select(*per, "level", "rank", *keys, "count_runs", "failure_rate")
+    return ranked.select(*per, "level", "rank", *level_keys(levels), "count_runs", "failure_rate")
+
+
+def rank_levels(
+    counts: DataFrame, levels: Levels, *, per: Sequence[str] = (), min_runs: int = MIN_RUNS, top_k: int = TOP_K
+) -> DataFrame:
+    """Sum up and rank the groups of every level, from rows with ``count_runs`` and ``count_failed``."""
+    return rank_sums(sum_levels(counts, levels, per), levels, per=per, min_runs=min_runs, top_k=top_k)
 
 
 def rank_groups(

@@ -1,13 +1,13 @@
 """Input tables kept as ``<data_dir>/<table>.parquet``, each a Parquet file or a folder of them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from faultscope.functions.rules import RuleSet
-from faultscope.operators.history import EVENT_MONTH, History, Scope
+from faultscope.operators.history import EVENT_MONTH, HISTORY_COLUMNS, History, Scope
 from faultscope.sinks.folders import is_complete, is_file
 from faultscope.sources.schemas import SCHEMAS, require_columns
 
@@ -19,29 +19,29 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def _stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
     """The columns of a table's files; ``None`` for a folder without any."""
     try:
-        return spark.read.parquet(path).columns
+        return spark.read.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return None
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, optional: Sequence[StructField] = ()) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: str, optional: Collection[str] = ()) -> DataFrame:
     """Read a table's declared columns and those ``optional`` ones that it has; refuse it if one is missing.
 
     A folder without files is an empty table only if it is marked complete. Otherwise it is what a stopped
     write left behind, and reports on it would silently be empty.
     """
     path = table_path(data_dir, table)
-    found = _stored_columns(spark, path)
+    found = _stored_schema(spark, path)
     if found is not None:
-        require_columns(table, found)
+        require_columns(table, found.names)
     elif not is_complete(spark, path):
         raise FileNotFoundError(f"{path} holds no finished table")
-    schema = StructType([*SCHEMAS[table], *(column for column in optional if column.name in (found or ()))])
+    schema = StructType([*SCHEMAS[table], *(column for column in found or () if column.name in optional)])
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -53,7 +53,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def stream_table(spark: SparkSession, data_dir: str, table: str, *, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream of the files that arrive in it. No file is too old to be read."""
     path, schema = table_path(data_dir, table), SCHEMAS[table]
-    require_columns(table, _stored_columns(spark, path) or schema.names)
+    require_columns(table, (_stored_schema(spark, path) or schema).names)
     if is_file(spark, path):
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
         path = path.removesuffix("parquet") + "{parquet}"
@@ -61,10 +61,12 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, *, files_per_ba
     return reader.parquet(path).select(*schema.names)
 
 
-def read_history(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> History:
-    """Read the scheduler's three tables."""
-    events = read_table(spark, data_dir, "task_events", optional=[StructField(EVENT_MONTH, DateType())])
-    return History(events, *read_tables(spark, data_dir, "task_parameters", "tasks"), scope or Scope())
+def read_history(spark: SparkSession, data_dir: str, scope: Scope | None = None, keys: Collection[str] = ()) -> History:
+    """Read the scheduler's three tables, with any of ``keys`` that a site has added to its events or else its tasks."""
+    extra = set(keys) - set(HISTORY_COLUMNS)
+    events = read_table(spark, data_dir, "task_events", optional={EVENT_MONTH, *extra})
+    tasks = read_table(spark, data_dir, "tasks", optional=extra - {"id", *events.columns})
+    return History(events, read_table(spark, data_dir, "task_parameters"), tasks, scope or Scope())
 
 
 def bounded_rules(log_rules: DataFrame) -> list[Row]:
