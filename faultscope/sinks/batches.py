@@ -2,74 +2,97 @@
 
 Each try at a batch writes a new folder, which counts once Spark has marked it complete. A batch that
 was cut short is therefore invisible, one that is delivered again is skipped, and nothing is deleted.
+A table has one writer. Its folders are listed once, so open it anew to see what another process has added.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faultscope.functions.text import any_of
 from faultscope.operators.joins import broadcast_if_few
 from faultscope.sinks.folders import MARK_WHEN_COMPLETE, child_names, is_complete
 
-_BATCH_FOLDER = re.compile(r"batch_(-?\d+)_\w+")
+_BATCH_FOLDER = re.compile(r"batch_(-?\d+)_[\w-]+")
+_KEY_RANGE = re.compile(r"_keys_(-?\d+)_(-?\d+)$")
 _BATCH = "batch_number"
 _REMOVED = "is_removed"
+_BUCKET = "key_bucket"
+_BUCKETS = 1 << 12
+_MAX_BUCKET_RANGES = 32
 
 _log = logging.getLogger(__name__)
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while a batch uses them several times. A stream must leave no scratch files."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class AppendTable:
     """A table to which each batch adds rows exactly once. ``schema`` is written as DDL."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
-        self._complete: dict[int, str] = {}
 
-    def _complete_folders(self) -> dict[int, str]:
-        """The folder of each complete batch. Only batches that aren't yet known to be complete are checked."""
-        for name in sorted(child_names(self.spark, self.path)):
-            numbered, folder = _BATCH_FOLDER.fullmatch(name), f"{self.path}/{name}"
-            if numbered and int(numbered[1]) not in self._complete and is_complete(self.spark, folder):
-                self._complete[int(numbered[1])] = folder
-        return dict(self._complete)
+    @cached_property
+    def _folders(self) -> dict[int, str]:
+        """The folder of each complete batch."""
+        numbered = filter(None, map(_BATCH_FOLDER.fullmatch, sorted(child_names(self.spark, self.path))))
+        folders = ((int(name[1]), f"{self.path}/{name[0]}") for name in numbered)
+        return {batch: folder for batch, folder in folders if is_complete(self.spark, folder)}
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in rising order."""
-        return sorted(self._complete_folders())
+        return sorted(self._folders)
 
     def has(self, batch: int) -> bool:
         """Whether a batch is complete."""
-        return batch in self._complete_folders()
+        return batch in self._folders
 
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+    def append(self, rows: DataFrame, batch: int, suffix: str = "") -> DataFrame:
         """Store ``rows`` as a batch unless that batch is complete, and return the stored batch."""
         if not self.has(batch):
-            rows.write.options(**MARK_WHEN_COMPLETE).parquet(f"{self.path}/batch_{batch}_{uuid.uuid4().hex}")
+            folder = f"{self.path}/batch_{batch}_{uuid.uuid4().hex}{suffix}"
+            rows.write.options(**MARK_WHEN_COMPLETE).parquet(folder)
+            self._folders[batch] = folder
             _log.info("Stored batch %d of %s", batch, self.path)
         return self.read([batch])
 
     def append_unseen(self, rows: DataFrame, batch: int, key: str) -> DataFrame:
-        """``append`` each row once whose numeric ``key`` the table doesn't have yet.
+        """``append`` each row once whose whole-numbered ``key`` the table doesn't have yet.
 
-        The table itself is the memory of what was seen, so no state builds up on the executors. If keys
-        mostly rise, Parquet's statistics let the lookup skip all but the latest batches.
+        The table itself is the memory of what was seen, so no state builds up on the executors. A batch's
+        folder is named after its range of keys. If keys mostly rise, only the latest batches are opened.
         """
-        unseen = rows.distinct()
-        if self.batches():
-            lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-            nearby = self.read().select(key).where(F.col(key).between(lowest, highest))
-            seen = nearby.join(broadcast_if_few(rows.select(key)), key, "left_semi")
-            unseen = unseen.join(seen, key, "left_anti")
-        return self.append(unseen, batch)
+        lowest, highest = rows.agg(F.min(key), F.max(key)).fillna(0).first()
+
+        def may_overlap(folder: str) -> bool:
+            stored = _KEY_RANGE.search(folder)
+            return not stored or (int(stored[1]) <= highest and lowest <= int(stored[2]))
+
+        unseen, nearby = rows.distinct(), [number for number, folder in self._folders.items() if may_overlap(folder)]
+        if nearby:
+            known = self.read(nearby).select(key).where(F.col(key).between(lowest, highest))
+            unseen = unseen.join(known.join(broadcast_if_few(rows.select(key)), key, "left_semi"), key, "left_anti")
+        return self.append(unseen, batch, f"_keys_{lowest}_{highest}")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
-        folders = self._complete_folders()
-        return self.spark.read.schema(self.schema).parquet(*map(folders.get, folders if batches is None else batches))
+        folders = map(self._folders.get, self.batches() if batches is None else batches)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 class KeyedTable:
@@ -77,11 +100,12 @@ class KeyedTable:
 
     A batch writes only the rows that it changes, and reading picks the newest row of each key. After
     ``snapshot_every`` batches the whole table is written once more, so that a read never has to go
-    through more than that many batches.
+    through more than that many batches. Rows are stored in the order of a hash bucket of their first key,
+    so a lookup of a few keys skips most pages of the files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 50):
-        stored = f"{schema}, {_BATCH} bigint, {_REMOVED} boolean"
+        stored = f"{schema}, {_BATCH} bigint, {_REMOVED} boolean, {_BUCKET} int"
         self._changes = AppendTable(spark, f"{path}/changes", stored)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
         self._keys = list(keys)
@@ -98,12 +122,15 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a frame of some key columns, only those found in it."""
         rows = self._versions()
+        if matching is not None and self._keys[0] in matching.columns:
+            buckets = matching.select(self._bucket().alias(_BUCKET)).distinct().toArrow()[_BUCKET]
+            rows = rows.where(_in_ranges(F.col(_BUCKET), sorted(buckets.to_pylist())))
         if matching is not None:
             rows = rows.join(broadcast_if_few(matching), matching.columns, "left_semi").select(*rows.columns)
         if sum(map(len, self._parts())) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
-        return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)
+        return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED, _BUCKET)
 
     def read_where(self, condition: Column) -> DataFrame:
         """The current rows that meet a condition. Keys that never did are dropped before the shuffle."""
@@ -124,25 +151,26 @@ class KeyedTable:
             changes = rows.withColumn(_REMOVED, F.lit(False))
         else:
             changes = self._difference(replacing, rows)
-        number = {_BATCH: F.lit(batch).cast("long")}
-        self._changes.append(changes.withColumns(number), batch)
+        added = {_BATCH: F.lit(batch).cast("long"), _BUCKET: self._bucket()}
+        self._changes.append(changes.withColumns(added).sortWithinPartitions(_BUCKET), batch)
         if len(self._parts()[1]) >= self._snapshot_every:
-            self._snapshots.append(self.read().withColumns({**number, _REMOVED: F.lit(False)}), batch)
+            whole = self.read().withColumns({**added, _REMOVED: F.lit(False)})
+            self._snapshots.append(whole.orderBy(_BUCKET, *self._keys), batch)
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``rows``, one per key, after ``combine`` has made one row of each and its stored one."""
         if self.last_batch() is None or self.has(batch):
             self.upsert(rows, batch)
             return
-        rows = rows.persist()
-        try:
-            self.upsert(combine(rows.unionByName(self.read(matching=rows.select(*self._keys)))), batch)
-        finally:
-            rows.unpersist()
+        with held(rows) as new:
+            self.upsert(combine(new.unionByName(self.read(matching=new.select(*self._keys)))), batch)
 
     def changed_by(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or updated."""
-        return self._changes.read([batch]).where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)
+        return self._changes.read([batch]).where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED, _BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self._keys[0]).cast("string")), F.lit(_BUCKETS))
 
     def _difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
         row = F.struct(*new.columns)
@@ -162,3 +190,13 @@ class KeyedTable:
         """The newest snapshot, as a list of at most one, and the batches applied since."""
         snapshot = self._snapshots.batches()[-1:]
         return snapshot, [batch for batch in self._changes.batches() if not snapshot or batch > snapshot[0]]
+
+
+def _in_ranges(column: Column, values: list[int]) -> Column:
+    """A test of a few ranges that hold all of the sorted ``values`` and leave out the widest gaps between them.
+
+    Parquet skips pages by ranges, but by a long list only as far as its two ends go.
+    """
+    gaps = sorted((gap for gap in pairwise(values) if gap[1] - gap[0] > 1), key=lambda gap: gap[0] - gap[1])
+    ends = [*values[:1], *chain(*sorted(gaps[: _MAX_BUCKET_RANGES - 1])), *values[-1:]]
+    return any_of([column.between(low, high) for low, high in batched(ends, 2)])

@@ -1,19 +1,18 @@
 """Live tables about single events and tasks: landing, routing, current states and overdue runs."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.functions.states import DONE, FAILED, RUNNING, count_runs_and_failures, in_state
+from faultscope.functions.states import DONE, FAILED, RUNNING, count_runs_and_failures, in_state, sum_runs_and_failures
 from faultscope.functions.times import day_of, floor_time
 from faultscope.operators.audiences import audience_clients
 from faultscope.operators.history import History
 from faultscope.operators.joins import skew_join
 from faultscope.sinks.batches import AppendTable, KeyedTable
-from faultscope.streaming.live import LiveTable, advance_state, for_each_batch
+from faultscope.sinks.folders import materialize
+from faultscope.streaming.live import LiveTable, for_each_batch
 
 RUN_DEADLINE = timedelta(hours=6)
 
@@ -39,7 +38,7 @@ def route_failures(history: History, settings: DataFrame, folder: str, *, every:
     ``history.events`` is the stream.
     """
     spark = history.events.sparkSession
-    members = audience_clients(settings, history.clients(), history.scope.client_match)
+    members = materialize(audience_clients(settings, history.clients(), history.scope.client_match))
     received = AppendTable(spark, f"{folder}/failures", "event_id bigint, task_id bigint, ts timestamp_ntz")
     outbox = AppendTable(
         spark,
@@ -56,48 +55,36 @@ def route_failures(history: History, settings: DataFrame, folder: str, *, every:
     return LiveTable(for_each_batch(stream, notify, folder, every), outbox.read)
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeats that lie close together. A stream's deduplication would shuffle every copy to one task."""
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema)
-
-
 def track_task_states(events: DataFrame, folder: str, *, every: str | None = None) -> LiveTable:
     """Keep ``task_states``: each task's latest state by event time, when it was first seen, and its counts."""
+    spark = events.sparkSession
+    # Only the counts are thrown off by a repeat, so only counted events have to be remembered.
+    counted = AppendTable(spark, f"{folder}/counted", events.schema.toDDL())
     states = KeyedTable(
-        events.sparkSession,
+        spark,
         f"{folder}/task_states",
         "task_id bigint, state string, state_at timestamp_ntz, first_seen_at timestamp_ntz, "
-        "count_runs bigint, count_failed bigint",
+        "count_runs bigint, count_failed bigint, state_event_id bigint",
         keys=["task_id"],
     )
-    newest = F.max(F.struct("ts", "event_id", "event_name"))
-    usable, is_counted = events.dropna(subset=["task_id", "event_name", "ts"]), in_state(RUNNING, FAILED)
-    # Only the counts are thrown off by a repeat, so only the ids of counted events have to be remembered.
-    changed = (
-        _thin_out_copies(usable.where(is_counted))
-        .dropDuplicates(["event_id"])
-        .union(usable.where(~is_counted))
-        .groupBy("task_id")
-        .agg(
-            newest["event_name"].alias("state"),
-            newest["ts"].alias("state_at"),
-            F.min("ts").alias("first_seen_at"),
-            *count_runs_and_failures(),
-        )
-    )
+    is_counted = in_state(RUNNING, FAILED)
+
+    def per_task(rows: DataFrame, counts: list[Column]) -> DataFrame:
+        newest = F.max(F.struct("state_at", "state_event_id", "state")).alias("newest")
+        tasks = rows.groupBy("task_id").agg(newest, F.min("first_seen_at").alias("first_seen_at"), *counts)
+        return tasks.select("*", "newest.*").drop("newest")
 
-    def upsert(tasks: DataFrame, batch: int) -> None:
-        if states.has(batch):
-            advance_state(tasks)
-        else:
-            states.upsert(tasks, batch)
+    def update(arrived: DataFrame, batch: int) -> None:
+        new = counted.append_unseen(arrived.where(is_counted), batch, "event_id").union(arrived.where(~is_counted))
+        seen = new.selectExpr(
+            "*", "event_name AS state", "ts AS state_at", "ts AS first_seen_at", "event_id AS state_event_id"
+        )
+        states.merge(
+            per_task(seen, count_runs_and_failures()), batch, lambda rows: per_task(rows, sum_runs_and_failures())
+        )
 
-    return LiveTable(for_each_batch(changed, upsert, folder, every, mode="update"), states.read)
+    usable = events.dropna(subset=["task_id", "event_name", "ts"])
+    return LiveTable(for_each_batch(usable, update, folder, every), lambda: states.read().drop("state_event_id"))
 
 
 def _nearby_ends(ends: DataFrame, allowed: timedelta) -> DataFrame:

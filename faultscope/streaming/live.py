@@ -1,22 +1,11 @@
 """Starting streaming queries, and getting at the table that they maintain."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = Lock()
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -31,22 +20,8 @@ class LiveTable:
         return self.read()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries that start meanwhile keep their state in RocksDB, unless the session says otherwise."""
-    with _STARTING:
-        added = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-        for name, value in added.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name in added:
-                spark.conf.unset(name)
-
-
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
 ) -> StreamingQuery:
     """Hand each numbered batch to ``handle``, which gets the last one again after a stop.
 
@@ -54,11 +29,5 @@ def for_each_batch(
     arrived and ends, which suits a job that is started on a schedule.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
-        return writer.option("checkpointLocation", f"{folder}/progress").start()
-
-
-def advance_state(rows: DataFrame) -> None:
-    """Compute a repeated batch whose output is already stored. Only computing it saves the query's state."""
-    rows.write.format("noop").mode("append").save()
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{folder}/progress").start()

@@ -1,21 +1,23 @@
 """Live tables about logs: triage while they are being written, and daily counts of errors in new files."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.paths import forward_slashes
 from faultscope.functions.rules import RuleSet
-from faultscope.operators.joins import broadcast_if_few
 from faultscope.operators.log_files import daily_file_errors
 from faultscope.operators.triage import (
     error_lines,
     first_lines,
     from_both_sources,
     link_lines,
+    notable_lines,
     pair_errors,
     with_link_in_force,
 )
-from faultscope.sinks.batches import AppendTable, KeyedTable
+from faultscope.sinks.batches import KeyedTable, held
 from faultscope.streaming.deliveries import LastErrors
 from faultscope.streaming.live import LiveTable, for_each_batch
 
@@ -27,12 +29,16 @@ def triage_live_logs(
 
     Of all lines only links, each script's first error and each Spark log's last error are kept. A batch
     redoes the scripts for which one of those changed, so a late line on either side corrects old rows.
+    Links are stored by script and by Spark log, so that every lookup is one by key.
     """
     spark = script_lines.sparkSession
     first_errors = KeyedTable(
         spark, f"{folder}/first_errors", "file_path string, pos bigint, line string", keys=["file_path"]
     )
-    links = AppendTable(spark, f"{folder}/links", "file_path string, pos bigint, spark_logfile string")
+    links = KeyedTable(
+        spark, f"{folder}/links", "file_path string, pos bigint, spark_logfile string", keys=["file_path", "pos"]
+    )
+    users = KeyedTable(spark, f"{folder}/users", "spark_path string, file_path string", ["spark_path", "file_path"])
     last_errors = LastErrors(spark, f"{folder}/last_errors", rules)
     triage = KeyedTable(
         spark,
@@ -44,25 +50,26 @@ def triage_live_logs(
     spark_path = forward_slashes(F.col("spark_logfile"))
 
     def touched_scripts(batch: int) -> DataFrame:
-        changed_logs = broadcast_if_few(last_errors.changed_by(batch).select(F.col("file_path").alias("changed")))
-        users = links.read().join(changed_logs, spark_path == F.col("changed"), "left_semi")
-        with_new_links = users.union(links.read([batch])).select("file_path")
-        return with_new_links.union(first_errors.changed_by(batch).select("file_path")).distinct()
+        of_changed_logs = users.read(matching=last_errors.changed_by(batch).selectExpr("file_path AS spark_path"))
+        touched = (of_changed_logs, links.changed_by(batch), first_errors.changed_by(batch))
+        return reduce(DataFrame.union, (rows.select("file_path") for rows in touched)).distinct()
 
-    def current_rows(batch: int) -> DataFrame:
-        if triage.last_batch() is None:
-            return pair_errors(with_link_in_force(first_errors.read(), links.read()), last_errors.read())
-        scripts = touched_scripts(batch)
-        own_links = links.read().join(broadcast_if_few(scripts), "file_path", "left_semi")
-        spark_errors = last_errors.read(matching=own_links.select(spark_path.alias("file_path")).distinct())
-        return pair_errors(with_link_in_force(first_errors.read(matching=scripts), own_links), spark_errors)
+    def redo(batch: int) -> None:
+        with held(touched_scripts(batch)) as scripts:
+            with held(with_link_in_force(first_errors.read(scripts), links.read(scripts))) as script_errors:
+                linked = script_errors.select(spark_path.alias("file_path")).distinct()
+                triage.upsert(pair_errors(script_errors, last_errors.read(linked)), batch)
 
     def update(lines: DataFrame, batch: int) -> None:
-        from_scripts = lines.where("source = 'script'")
-        first_errors.merge(first_lines(error_lines(from_scripts, rules)), batch, first_lines)
-        links.append(link_lines(from_scripts, rules).distinct(), batch)
+        with held(notable_lines(lines.where("source = 'script'"), rules)) as notable:
+            first_errors.merge(first_lines(error_lines(notable, rules)), batch, first_lines)
+            links.upsert(link_lines(notable, rules).distinct(), batch)
+        users.upsert(links.changed_by(batch).select(spark_path.alias("spark_path"), "file_path").distinct(), batch)
         last_errors.apply(lines.where("source = 'spark'"), batch)
-        triage.upsert(current_rows(batch), batch)
+        if triage.last_batch() is None:
+            triage.upsert(pair_errors(with_link_in_force(first_errors.read(), links.read()), last_errors.read()), batch)
+        else:
+            redo(batch)
 
     return LiveTable(for_each_batch(from_both_sources(script_lines, spark_lines), update, folder, every), triage.read)
 

@@ -28,8 +28,8 @@ def fed_with_stops(spark, tmp_path_factory):
     tables, stopped, append = awkward_tables(seed=2), set(), AppendTable.append
     folders = {job: tmp_path_factory.mktemp(job) for job in STREAM_JOBS}
 
-    def append_then_stop(table, rows, batch):
-        stored = append(table, rows, batch)
+    def append_then_stop(table, rows, batch, *suffix):
+        stored = append(table, rows, batch, *suffix)
         if batch == 1 and table.path not in stopped:
             stopped.add(table.path)
             raise RuntimeError("planned stop")
