@@ -47,6 +47,16 @@ def attempts(events: DataFrame, **scans: Scan) -> DataFrame:
     )
 
 
+def failed_attempts(events: DataFrame) -> DataFrame:
+    """Each FAILED event that ends an attempt: its ``event_id``, ``task_id``, ``started_at`` and ``failed_at``."""
+    changes = distinct_events(events, RUNNING, DONE, FAILED)
+    return (
+        along(changes, ["task_id"], EVENT_ORDER, look_ahead=["event_id", "event_name", "ts"])
+        .where(in_state(RUNNING) & (F.col("next_event_name") == FAILED))
+        .selectExpr("next_event_id AS event_id", "task_id", "ts AS started_at", "next_ts AS failed_at")
+    )
+
+
 def numbered_attempts(events: DataFrame) -> DataFrame:
     """``attempts`` with the column ``attempt``, which counts from 1 within each task."""
     return attempts(events, attempt=running_count(in_state(RUNNING)))

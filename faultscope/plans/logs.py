@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.functions.rules import BUILT_IN_RULES
-from faultscope.operators import estimates, log_links, log_structure, log_summaries, similarity, triage
+from faultscope.operators import attempt_logs, estimates, log_links, log_structure, log_summaries, similarity, triage
 from faultscope.operators.audiences import subscription_settings
 from faultscope.operators.log_files import workspace_errors
 from faultscope.sinks.folders import output_folder
@@ -134,6 +134,12 @@ def failure_causes_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_summaries.causes_by_task(triaged, tasks)
 
 
+def failed_attempt_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead from each failed attempt to the log that it wrote, and to that log's first error."""
+    tables = read_tables(spark, data_dir, "task_events", "tasks", "script_lines")
+    return attempt_logs.failed_attempt_logs(*tables, read_rules(spark, data_dir))
+
+
 def log_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find failures that left no error in any log, and errors that the scheduler never saw."""
     tables = read_tables(spark, data_dir, "script_lines", "task_events", "tasks")
