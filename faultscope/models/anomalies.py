@@ -22,24 +22,25 @@ def _blended(sum_of_others: Column, others: Column, overall: Column | float) ->
 
 
 def _messages(script_lines: DataFrame) -> DataFrame:
-    """Per file and learned ``template``: its number of ``lines`` and the ``pos`` of the first."""
+    """Per file and learned ``template``: its number of ``lines``, the ``pos`` of the first and ``last_pos``."""
+    span = [F.min("pos").alias("pos"), F.max("pos").alias("last_pos")]
     by_shape = materialize(
         script_lines.groupBy("file_path", shape_of(F.col("line")).alias("shape")).agg(
-            F.count_distinct("pos").alias("lines"), F.min("pos").alias("pos")
+            F.count_distinct("pos").alias("lines"), *span
         )
     )
     templates = materialize(learn_templates(by_shape.select("shape").distinct()))
     return (
         skew_join(by_shape, templates, "shape")
         .groupBy("file_path", "template")
-        .agg(F.sum("lines").alias("lines"), F.min("pos").alias("pos"))
+        .agg(F.sum("lines").alias("lines"), span[0], F.max("last_pos").alias("last_pos"))
     )
 
 
 def _files(messages: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Each file's ``lines``, their logarithm ``size``, and its task's ``name``, of which ``kind`` is never null."""
+    """Each file's ``end``, its ``lines``, their logarithm ``size``, and its task's ``name``, also as a ``kind``."""
     names = tasks.groupBy(F.col("task_id").alias("label")).agg(F.min("name").alias("name"))
-    files = messages.groupBy("file_path").agg(F.sum("lines").alias("lines"))
+    files = messages.groupBy("file_path").agg(F.sum("lines").alias("lines"), F.max("last_pos").alias("end"))
     named = skew_join(files.withColumn("label", task_label(F.col("file_path"))), names, "label", "left")
     return named.withColumns({"size": F.log("lines"), "kind": F.xxhash64("name")}).drop("label")
 
@@ -56,19 +57,44 @@ def _chances(messages: DataFrame, kinds: DataFrame, all_logs: int) -> DataFrame:
     )
 
 
+def _habits(messages: DataFrame, files: DataFrame) -> DataFrame:
+    """Each file's ``repeat_score`` and ``ending_chance``, against the other logs that have the same messages."""
+    placed = skew_join(messages, files.selectExpr("file_path", "lines AS length", "end"), "file_path")
+    share, is_last = F.col("lines") / F.col("length"), (F.col("last_pos") == F.col("end")).cast("int")
+    norms = placed.groupBy("template").agg(
+        (F.count("*") - 1).alias("others"), F.sum(share).alias("shares"), F.sum(is_last).alias("endings")
+    )
+    found, usual = F.col("lines"), (F.col("shares") - share + 1) / (F.col("others") + 1) * F.col("length")
+    poisson_surprise = F.when(found > usual, found * F.log(found / usual) - (found - usual)).otherwise(0)
+    ending_chance = F.when(is_last == 1, (F.col("endings") - 0.5) / (F.col("others") + 1))
+    return (
+        skew_join(placed, norms, "template")
+        .groupBy("file_path")
+        .agg(F.max(poisson_surprise).alias("repeat_score"), F.max(ending_chance).alias("ending_chance"))
+    )
+
+
 def unusual_logs(
-    script_lines: DataFrame, tasks: DataFrame, *, max_chance: float = 0.002, max_length_score: float = 4.0
+    script_lines: DataFrame,
+    tasks: DataFrame,
+    *,
+    max_chance: float = 0.002,
+    max_length_score: float = 4.0,
+    max_repeat_score: float = 15.0,
+    max_ending_chance: float = 0.004,
 ) -> DataFrame:
     """Score every script log against the other logs of its task name, without any error rules.
 
     ``score`` is the surprise, -ln of the chance, of the log's least expected message, ``rarest_template``.
     ``length_score`` is how many standard deviations the logarithm of its length is off, and
-    ``missing_messages`` counts the messages that nearly all such logs have and it lacks. ``reason`` names
-    the first of the three that makes it unusual. A log never counts towards its own norm, and logs of
-    unknown tasks are compared with each other.
+    ``missing_messages`` counts the messages that nearly all such logs have and it lacks. ``repeat_score`` is
+    the surprise of its most overused message, and ``ending_chance`` the share of logs with its last message
+    that end with it. ``reason`` names the first of the five that makes it unusual. A log never counts towards
+    its own norm, and logs of unknown tasks are compared with each other.
     """
     messages = materialize(_messages(script_lines))
     files, size = materialize(_files(messages, tasks)), F.col("size")
+    habits = _habits(messages, files)
     messages = skew_join(messages, files.select("file_path", "kind"), "file_path")
     all_logs, mean_size, mean_square = files.agg(F.count("*"), F.avg(size), F.avg(size * size)).fillna(0).first()
     kinds = files.groupBy("kind").agg(
@@ -81,19 +107,26 @@ def unusual_logs(
     contents = (
         skew_join(messages, norms, ["kind", "template"])
         .groupBy("file_path")
-        .agg(F.min(F.struct("chance", "pos", "template")).alias("rarest"), expected.alias("present"))
+        .agg(
+            F.min(F.struct("chance", "pos", "template")).alias("rarest"),
+            F.count("*").alias("messages"),
+            expected.alias("present"),
+        )
     )
 
     usual_size = _blended(F.col("sizes") - size, F.col("logs") - 1, mean_size)
     variance = _blended(F.col("squares") - size**2, F.col("logs") - 1, mean_square) - usual_size**2
     length_score = (size - usual_size) / F.sqrt(F.greatest(variance, F.lit(_MIN_LENGTH_SPREAD**2)))
     missing = F.col("expected") - F.col("present")
+    # Each of a log's messages is one more opportunity to have a rare one by accident.
     reason = (
-        F.when(F.col("rarest.chance") <= max_chance, "rare_message")
+        F.when(F.col("rarest.chance") * F.col("messages") <= max_chance, "rare_message")
         .when(F.abs(length_score) >= max_length_score, "unusual_length")
         .when(missing > 0, "missing_message")
+        .when(F.col("repeat_score") >= max_repeat_score, "repeated_message")
+        .when(F.col("ending_chance") <= max_ending_chance, "sudden_end")
     )
-    return skew_join(files.join(contents, "file_path"), kinds, "kind").select(
+    return skew_join(files.join(contents, "file_path").join(habits, "file_path"), kinds, "kind").select(
         "file_path",
         "name",
         "lines",
@@ -102,6 +135,8 @@ def unusual_logs(
         F.col("rarest.template").alias("rarest_template"),
         length_score.alias("length_score"),
         missing.alias("missing_messages"),
+        "repeat_score",
+        "ending_chance",
         reason.isNotNull().alias("is_unusual"),
         reason.alias("reason"),
     )

@@ -13,6 +13,7 @@ once per distinct shape:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultscope.functions.lines import LINK_MARKER
 from faultscope.operators.joins import skew_join
 from faultscope.sinks.folders import materialize
 
@@ -22,7 +23,8 @@ WILDCARD = "<*>"
 _NUMBER = "0"
 _WORD = r"[\p{L}\p{N}_]"
 # Absolute paths, words with digits, such as ids, and lists of any length are values without further evidence.
-_PATH = r"(?<!\S)(?:[A-Za-z]:)?[\\/]\S++"
+# A path goes on over a space if the next word has a slash too, and a link's path fills the rest of its line.
+_PATH = rf"(?<={LINK_MARKER[:-1]}).++|(?<!\S)(?:[A-Za-z]:)?[\\/]\S++(?: [^\s\\/:]++[\\/]\S*+)*+"
 _WORD_WITH_NUMBER = rf"(?<!{_WORD})[\p{{L}}_]*+{_NUMBER}{_WORD}*+"
 _LIST = r"(?<![\p{L}\p{N}_.])[\p{L}\p{N}_.]++(?:, [\p{L}\p{N}_.]++){2,}+"
 _NEIGHBOURS = (-2, -1, 1, 2)
