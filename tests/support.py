@@ -122,6 +122,30 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def executed_nodes(spark: SparkSession, work: Callable[[], object]) -> list[tuple[str, int]]:
+    """Do ``work``, and give each step of the plans that it ran with the number of rows that the step made."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def latest_execution() -> int:
+        spark.range(1).collect()
+        events.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    before = latest_execution()
+    work()
+    nodes = []
+    for execution in range(before + 1, latest_execution()):
+        if store.execution(execution).isEmpty():
+            continue
+        entries = store.executionMetrics(execution).mkString("|").split("|")
+        values = dict(entry.split(" -> ", 1) for entry in entries if entry)
+        for node in as_list(store.planGraph(execution).allNodes()):
+            counters = [one.accumulatorId() for one in as_list(node.metrics()) if one.name() == "number of output rows"]
+            nodes.append((node.desc(), sum(int(values.get(str(one), "0").replace(",", "")) for one in counters)))
+    return nodes
+
+
 def groups_of(nodes: Iterable, ties: Iterable[tuple]) -> list[set]:
     """The connected groups of ``nodes``, by plain merging."""
     group = {node: {node} for node in nodes}

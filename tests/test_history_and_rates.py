@@ -120,3 +120,18 @@ def test_one_pass_over_all_levels_equals_level_by_level(spark, data_root):
     for label, keys in levels.items():
         alone = rates.failure_rates(history, keys, min_runs=3)
         assert_same_rows(alone, [tuple(row[name] for name in alone.columns) for row in report if row.level == label])
+
+
+@pytest.mark.parametrize("n_events", [1, 300_000])
+def test_a_batch_of_any_size_is_stopped_only_by_conflicts_among_its_own_tasks(spark, n_events):
+    signatures = [(task, "pipeline_signature", value) for task, value in ((-1, "one"), (-1, "two"), (0, IN_SCOPE))]
+    history = history_of(spark, {0: ("load", "h", None), -1: ("load", "h", None)}, [])
+    history = replace(history, parameters=frame(spark, "task_parameters", signatures))
+
+    def tasks_of_batch(first_task: int) -> list[tuple]:
+        events = spark.range(first_task, n_events).toDF("task_id")
+        return rows_of(history.of_batch(events).scoped_tasks().select("task_id"))
+
+    assert tasks_of_batch(0) == [(0,)]
+    with pytest.raises(Exception, match="different values"):
+        tasks_of_batch(-1)

@@ -1,6 +1,7 @@
 """Models are accurate on data that they didn't learn from, and cope with odd or missing data."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import product
@@ -15,16 +16,30 @@ from faultscope.models.anomalies import unusual_logs
 from faultscope.models.attempts import failure_features, predict_failure
 from faultscope.models.causes import fit_cause_model, log_terms, predict_cause, with_roles
 from faultscope.models.clusters import unexplained_error_clusters
+from faultscope.models.forecast import forecast_failures
 from faultscope.models.templates import mine_templates
 from faultscope.operators.triage import from_both_sources
 from faultscope.plans import models
 from faultscope.plans.sql import statements
 from faultscope.sources.schemas import HISTORY_TABLES, SCHEMAS
 from faultscope.sources.tables import read_tables
-from tests.awkward import SETTINGS, awkward_tables
-from tests.support import add_rows, assert_same_rows, at, frame, lines_of, rows_of, select_from, side_by_side
+from tests.awkward import LINK, SETTINGS, awkward_tables
+from tests.support import (
+    IN_SCOPE,
+    add_rows,
+    assert_same_rows,
+    at,
+    frame,
+    history_of,
+    lines_of,
+    rows_of,
+    run_sql,
+    select_from,
+    side_by_side,
+)
 
 TABLES = ["ledger", "parcel", "roster", "größe", "tariff"]
+NEED_MORE_THAN_TABLES = {"extract_history", "database_failure_report", "custom_failure_report"}
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +96,24 @@ def test_forecast_beats_the_weekday_mean_and_zero(spark, data_root):
     assert error(days.forecast) < min(error(days.baseline), error(0))
 
 
+def test_failures_of_long_ago_still_shape_the_forecast(spark):
+    def forecast(*ages: int) -> list[tuple]:
+        events = [(1, "FAILED", at("2025-03-01") - timedelta(days=age)) for age in (1500, *range(1, 200, 3), *ages)]
+        history = history_of(spark, {1: ("load", "h", IN_SCOPE)}, events)
+        return [row[4] for row in sorted(rows_of(forecast_failures(history, date(2025, 3, 1))))]
+
+    assert forecast(*range(1200, 1500, 7)) != pytest.approx(forecast(), abs=1e-3)
+
+
+def test_no_input_size_and_no_attempt_is_too_large_or_small_to_count(spark):
+    sizes = ["0", "1,000", "1e13", "1e15", "-1", "inf", "NaN", "many"]
+    parameters = frame(spark, "task_parameters", [(task, "input_rows", size) for task, size in enumerate(sizes)])
+    events = frame(spark, "task_events", [(n, n % len(sizes), "RUNNING", at("2024-01-01")) for n in range(80)])
+    features = failure_features(events, parameters, frame(spark, "tasks", [])).toPandas().sort_values("event_id")
+    assert list(features.has_input_size[:8]) == [True] * 4 + [False] * 4
+    assert (np.diff(features.input_size[:4]) > 0).all() and (np.diff(features.tries[::8]) > 0).all()
+
+
 def test_forecast_knows_nothing_of_the_days_that_it_forecasts(spark, awkward_dir, tmp_path):
     cut, tables = date(2024, 3, 20), awkward_tables()
     tables["task_events"] = [event for event in tables["task_events"] if event[3] and event[3] < at("2024-03-20")]
@@ -194,8 +227,30 @@ def test_odd_logs_are_flagged_without_any_error_wording(spark):
     assert max(scored, key=lambda row: row.score).rarest_template == "clock moved backwards"
 
 
+def test_oddities_planted_among_the_sample_logs_are_found(spark, data_root):
+    data_dir, draw = data_root / "sf0.1", random.Random(3)
+    whole_files = "SELECT file_path, list(line ORDER BY pos) FROM (SELECT DISTINCT * FROM script_lines) GROUP BY 1"
+    files = dict(run_sql(data_dir, whole_files)[1])
+    finished = [path for path, lines in sorted(files.items()) if len(lines) > 9 and "steps finished" in lines[-1]]
+    spaced, *paths = draw.sample([path for path in finished if LINK in files[path][1]], 241)
+    files[spaced][1] = files[spaced][1].replace(f"{LINK}S:", f"{LINK}S:/my own folder")
+    # The oddities are made up for the test: a strange message, one message over and over, and a sudden end.
+    for number, path in enumerate(paths):
+        start, rest = files[path][:5], files[path][5:]
+        words = ("".join(draw.choices("qxzvw", k=6)) for _ in range(draw.randint(2, 9)))
+        strange = f"{start[0][:23]}|clock|INFO|{' '.join(words)}"
+        files[path] = ([*start, strange, *rest], start + start[-1:] * 40 + rest, start)[number % 3]
+
+    scored = unusual_logs(lines_of(spark, files), *read_tables(spark, data_dir, "tasks"))
+    flagged = dict(rows_of(scored.where("is_unusual").select("file_path", "reason")))
+    found = len(flagged.keys() & paths)
+    assert found >= 0.9 * len(paths) and found >= 0.9 * len(flagged)
+    assert spaced not in flagged
+    assert scored.where(f"reason = 'rare_message' AND contains(rarest_template, '{LINK}')").isEmpty()
+
+
 def test_jobs_without_a_sql_statement_return_nothing_for_empty_tables(spark, tmp_path):
     data_dir = add_rows(tmp_path, dict.fromkeys(SCHEMAS, []) | SETTINGS)
-    names = sorted(jobs().keys() - statements().keys() - {"extract_history"})
+    names = sorted(jobs().keys() - statements().keys() - NEED_MORE_THAN_TABLES)
     results = side_by_side(lambda name: rows_of(jobs()[name](spark, data_dir)), names)
     assert {name: result.exception() or result.result() for name, result in results.items()} == dict.fromkeys(names, [])

@@ -1,17 +1,23 @@
 """The shape of physical plans: what is read, how often, and how a busy key is handled."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from faultscope.functions.rules import BUILT_IN_RULES
 from faultscope.operators import audiences, rates
 from faultscope.operators.history import Scope
 from faultscope.operators.joins import salted_join, skew_join
-from faultscope.plans import attempts, logs, reports
+from faultscope.operators.log_links import error_fatality
+from faultscope.operators.log_structure import log_records
+from faultscope.plans import attempts, log_files, logs, reports, streams
+from faultscope.sources.schemas import HISTORY_TABLES, LINE_TABLES
 from faultscope.sources.tables import read_history
-from tests.support import assert_same_rows, column_of, rows_of, settings
+from tests.awkward import LINK, SETTINGS
+from tests.support import add_rows, assert_same_rows, at, column_of, executed_nodes, lines_of, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -48,6 +54,73 @@ def test_all_subscriptions_share_one_scan_of_their_periods(spark, data_root):
     assert_stays_in_the_jvm_without_all_pairs(plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (reports.subscription_reports, HISTORY_TABLES),
+        (reports.report_outbox, HISTORY_TABLES),
+        (reports.subscription_coverage, HISTORY_TABLES),
+        (logs.log_triage, LINE_TABLES),
+    ],
+)
+def test_a_whole_job_scans_each_large_table_once(spark, data_root, job, tables):
+    with settings(spark, NO_BROADCAST):
+        nodes = executed_nodes(spark, lambda: job(spark, data_root / "sf0.001").collect())
+    plans = "\n".join(node for node, rows in nodes if rows)
+    assert [len(scans_of(table, plans)) for table in tables] == [1] * len(tables)
+
+
+def test_triage_of_raw_files_splits_only_scripts_and_linked_logs_and_shuffles_no_bytes(spark, tmp_path):
+    files = [("S:/w/02_Logs/a.log", f"{LINK}S:/k0\nerror"), *((f"S:/k{n}", "fine\n" * 99 + "error") for n in range(50))]
+    data_dir = add_rows(tmp_path, {"log_files": [(path, at("2024-01-01"), text.encode()) for path, text in files]})
+    with settings(spark, NO_BROADCAST):
+        nodes = executed_nodes(
+            spark, lambda: log_files.workspace_log_triage(spark, data_dir, roots=("S:/w",), rules=BUILT_IN_RULES)
+        )
+    assert sorted(rows for node, rows in nodes if node.startswith("Generate posexplode")) == [2, 100]
+    choices = [node for node, _ in nodes if re.match(r"\w+Join .*(workspace|wanted_cell)", node)]
+    assert len(choices) == 2 and all(node.startswith("BroadcastHashJoin") for node in choices)
+
+
+def test_scripts_are_not_paired_with_the_templates_of_busy_logs(spark):
+    words = [str(n).translate(str.maketrans("0123456789", "abcdefghij")) for n in range(900)]
+    links = {f"s{n}": [f"{LINK}S:/{log}" for log in ("one", "two", n // 2)] + ["error"] * (n < 200) for n in range(600)}
+    templates = {n: [words[3 * n]] for n in range(300)} | {"one": words[:600], "two": words[300:], 0: ["own"]}
+    errors = {f"S:/{log}": [f"error {word}" for word in own] for log, own in templates.items()}
+    tables = (lines_of(spark, links), lines_of(spark, errors))
+    found = []
+    nodes = executed_nodes(spark, lambda: found.extend(rows_of(error_fatality(*tables, BUILT_IN_RULES))))
+    assert max(rows for _, rows in nodes) < 5000
+    assert Counter(row[2:4] for row in found) == {(600, 200): 900, (2, 2): 1}
+
+
+def test_lines_before_the_first_stamp_are_dropped_before_any_window(spark):
+    unstamped, found = ["text"] * 20_000, []
+    lines = lines_of(spark, {"none": unstamped, "late": [*unstamped, "2024-01-01 00:00:00 INFO a", "b"]})
+    nodes = executed_nodes(spark, lambda: found.extend(log_records(lines).collect()))
+    assert [(row.file_path, row.pos, row.line_count) for row in found] == [("late", 20_001, 2)]
+    assert max(rows for node, rows in nodes if "Aggregate" in node) < 100
+
+
+def test_task_states_stay_in_the_jvm_and_keep_nothing_on_the_executors(spark, data_root):
+    nodes = executed_nodes(spark, lambda: streams.stream_task_states(spark, data_root / "sf0.001"))
+    assert nodes and not re.search("MapInArrow|EvalPython|StateStore|StreamingDeduplicate", str(nodes))
+
+
+def test_a_small_batch_of_live_triage_reads_a_small_part_of_the_stored_tables(spark, tmp_path):
+    def feed(tables: dict):
+        return streams.stream_log_triage(spark, add_rows(tmp_path, tables), output_dir=tmp_path / "stored")
+
+    scripts = [(f"s{n}", pos, line) for n in range(20_000) for pos, line in enumerate([f"{LINK}S:/k{n}", "error"])]
+    with settings(spark, {"parquet.page.row.count.limit": "100"}):
+        feed(SETTINGS | {"script_lines": scripts, "spark_lines": [(f"S:/k{n}", 1, "error") for n in range(20_000)]})
+    late = {"script_lines": [("s5", -1, "early error")], "spark_lines": [("S:/k7", 2, "fetch error")]}
+    nodes = executed_nodes(spark, lambda: feed(late))
+    assert 0 < sum(rows for node, rows in nodes if node.startswith("FileScan") and "/stored/" in node) < 8000
+    changed = feed({}).where("script_error_message != 'error' OR spark_error_message != 'error'")
+    assert column_of(changed, "script_file_path") == ["s5", "s7"]
+
+
 @pytest.mark.parametrize("job", [attempts.task_attempts, attempts.late_event_profile, logs.script_tracebacks])
 def test_windows_over_single_rows_are_sliced(spark, data_root, job):
     plan = final_plan(job(spark, data_root / "sf0.001"))

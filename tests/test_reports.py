@@ -1,5 +1,6 @@
 """Publishing reports, messages for the mailer and the command line."""
 
+import inspect
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from faultscope.operators.audiences import audience_clients, subscription_settin
 from faultscope.plans import history, reports
 from faultscope.sinks.tables import read_partitions
 from tests.awkward import SETTINGS
-from tests.support import add_rows, assert_same_rows, at, column_of, frame, rows_of
+from tests.support import add_rows, assert_same_rows, at, column_of, frame, rows_of, settings
 
 PARTITIONS = "date_end date, subscription_id string"
 HISTORY = {
@@ -34,6 +35,7 @@ def test_outbox_keeps_one_message_per_subscription_and_period(spark, tmp_path):
         current = rows_of(reports.report_outbox(spark, data_dir, output_dir=output))
     assert current == [("007", "a@mail.example", "Failure report from 2024-06-01 thru 2024-08-31 for ['^2001']", 0)]
 
+    assert column_of(spark.read.parquet(str(output / "report_outbox")), "to_addresses") == ["a@mail.example"] * 2
     spring, summer = read_partitions(spark, str(output / "report_outbox"), PARTITIONS).orderBy("date_end").collect()
     assert [len(section.rows) for section in spring.sections] == [1, 0, 0, 1, 1]
     assert [len(section.rows) for section in summer.sections] == [0] * 5
@@ -61,12 +63,14 @@ def test_invalid_requests_are_set_aside_with_a_reason(spark, tmp_path):
     )
 
 
-def test_audiences_match_the_same_in_pages_of_any_size(spark):
-    settings = subscription_settings(frame(spark, "subscriptions", SETTINGS["subscriptions"]))
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_audiences_match_the_same_whether_or_not_they_are_broadcast(spark, broadcast_bytes):
+    audiences = subscription_settings(frame(spark, "subscriptions", SETTINGS["subscriptions"]))
     clients = frame(spark, "client_id string", [("2001AAA",), ("3002CCC",)])
-    members = audience_clients(settings, clients, per_page=4).select("client_id", "subscription_id")
+    members = audience_clients(audiences, clients).select("client_id", "subscription_id")
     first, second = ["007", "all", "east/west é", ""], ["7", "all", ""]
-    assert_same_rows(members, [*(("2001AAA", key) for key in first), *(("3002CCC", key) for key in second)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert_same_rows(members, [*(("2001AAA", key) for key in first), *(("3002CCC", key) for key in second)])
 
 
 def test_offending_rows_are_quarantined_with_their_checks(spark, tmp_path):
@@ -94,9 +98,10 @@ def test_command_line_runs_a_narrowed_report(spark, tmp_path, capsys):
 
 def test_every_job_is_a_subcommand():
     parser = build_parser()
+    required = {"data_dir": "data", "database": "--url=a", "output_dir": "--output-dir=b", "groupings": "--groupings=c"}
     for name, job in jobs().items():
-        required = ["--url", "jdbc:none"] if name == "extract_history" else []
-        assert parser.parse_args([name, "data", *required]).job is job
+        given = filter(None, map(required.get, inspect.signature(job).parameters))
+        assert parser.parse_args([name, *given]).job is job
     assert "failure_report" in parser.format_help()
 
 
@@ -104,3 +109,43 @@ def test_command_line_refuses_an_impossible_date(capsys):
     with pytest.raises(SystemExit):
         main(["failure_report", "data", "--date-end", "2024-02-30"])
     assert "--date-end" in capsys.readouterr().err
+
+
+def test_command_line_refuses_to_publish_without_an_output_folder(capsys):
+    with pytest.raises(SystemExit):
+        main(["report_outbox", "data"])
+    assert "--output-dir" in capsys.readouterr().err
+
+
+def test_command_line_ranks_by_a_site_s_own_columns(spark, tmp_path):
+    frame(spark, "tasks", HISTORY["tasks"]).selectExpr("*", "id * 8 AS cores", "0 AS hour").write.parquet(
+        f"{tmp_path}/tasks.parquet"
+    )
+    events = frame(spark, "task_events", HISTORY["task_events"]).selectExpr("*", "event_id % 100 < 5 AS is_early")
+    events.write.parquet(f"{tmp_path}/task_events.parquet")
+    data_dir = add_rows(tmp_path, {"task_parameters": HISTORY["task_parameters"]})
+    options = f"--groupings cores is_early,hour --min-runs 4 --prefixes ^2001 --output-dir {tmp_path}"
+    assert main(["custom_failure_report", data_dir, *options.split()]) == 0
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/custom_failure_report"),
+        [
+            ("cores", 1, 8, None, None, 32, 1 / 32),
+            ("is_early_hour", 1, None, True, 12, 4, 0.25),
+            ("is_early_hour", 2, None, False, 12, 28, 0.0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("groupings", [("event_name",), ("name,colour",), ("name,host", "host,name")])
+def test_groupings_that_can_not_be_ranked_are_refused(spark, tmp_path, groupings):
+    with pytest.raises(ValueError, match="event_name|colour|same keys"):
+        reports.custom_failure_report(spark, add_rows(tmp_path, HISTORY), groupings=groupings)
+
+
+def test_subscriptions_can_take_their_whole_last_day_and_true_prefixes(spark, tmp_path):
+    last_day = [(*event[:3], at("2024-03-31 09:00")) for event in HISTORY["task_events"]]
+    tables = {"task_events": last_day, "subscriptions": [("s", "2001", "a@mail.example", date(2024, 4, 1))]}
+    data_dir, options = add_rows(tmp_path, HISTORY | tables), {"end_mode": "whole_day", "client_match": "prefix"}
+    assert reports.subscription_reports(spark, data_dir).isEmpty()
+    assert column_of(reports.subscription_reports(spark, data_dir, **options).dropna(subset="name"), "name") == ["<load> & co"]
+    assert column_of(reports.report_outbox(spark, data_dir, **options), "ranking_rows") == [3]

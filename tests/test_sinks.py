@@ -1,6 +1,7 @@
 """Tables stay right under reruns, repeated batches and stops."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from faultscope.sinks.batches import AppendTable, KeyedTable
 from faultscope.sinks.folders import SHARED_FOLDER_SETTING, materialize, shared_folder
 from faultscope.sinks.tables import read_partitions, replace_partitions, replace_table
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, column_of, frame, rows_of
 
 PAIR = "key string, value bigint"
 
@@ -29,10 +30,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_single_machine_gets_a_temporary_folder_if_it_names_none():
-    chosen = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-    session = SimpleNamespace(sparkContext=context, conf={})
-    assert shared_folder(session) == shared_folder(session) == chosen[1]
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(shared_folder(session).removeprefix("file://")).is_dir()
 
 
 def test_a_rerun_replaces_the_table(spark, tmp_path):
@@ -61,6 +61,8 @@ def test_only_listed_partitions_are_replaced_even_by_nothing(spark, tmp_path):
     expected = [(day, "007", 2), *((day, key, 1) for key in ids[2:])]
     assert_same_rows(publish(["007", "7"], [(day, "007", 2)]), expected)
     assert_same_rows(read_partitions(spark, path, keys).select("date_end", "id", "value"), expected)
+    assert column_of(spark.read.parquet(path), "value") == [1, 1, 1, 1, 2]
+    assert rows_of(publish(ids, [])) == rows_of(spark.read.parquet(path)) == []
 
 
 def test_a_batch_is_appended_once_and_only_if_complete(spark, tmp_path):
@@ -74,6 +76,24 @@ def test_a_batch_is_appended_once_and_only_if_complete(spark, tmp_path):
     assert table.batches() == [-5] and rows_of(table.read()) == [("a", 1)]
 
 
+def test_repeats_are_sought_only_in_batches_whose_keys_overlap(spark, tmp_path):
+    def append_unseen(batch: int, *bounds: int):
+        return AppendTable(spark, str(tmp_path), "id bigint").append_unseen(spark.range(*bounds), batch, "id")
+
+    append_unseen(0, -20, -10)
+    append_unseen(1, -10, 5)
+    for file in tmp_path.glob("batch_0_*/*.parquet"):
+        file.write_text("damaged on purpose, so that reading it would fail")
+    assert column_of(append_unseen(2, 0, 7), "id") == [5, 6]
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 500])
+def test_lookups_of_few_and_many_keys_find_exactly_those(spark, tmp_path, wanted):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(5000), 0)
+    assert column_of(table.read(spark.range(wanted).selectExpr("int(id) AS id")), "id") == list(range(wanted))
+
+
 def test_keyed_table_upserts_merges_removes_and_takes_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), PAIR, ["key"], snapshot_every=3)
 

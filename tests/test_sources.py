@@ -2,15 +2,17 @@
 
 import os
 from datetime import UTC, date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from faultscope.cli import PASSWORD_VARIABLE, main
 from faultscope.functions.rules import BUILT_IN_RULES
 from faultscope.operators.history import Scope
 from faultscope.operators.log_files import file_lines
 from faultscope.plans import log_files
-from faultscope.plans.history import extract_history
+from faultscope.plans.history import events_in_period, extract_history
 from faultscope.plans.sql import statements
 from faultscope.sources.database import Database, read_database_history, read_database_table
 from faultscope.sources.log_store import LogTree
@@ -90,6 +92,7 @@ def test_a_period_opens_only_its_own_months_of_an_extract(spark, database, tmp_p
     for file in tmp_path.glob("task_events.parquet/event_month=2024-11-01/*.parquet"):
         file.write_text("damaged on purpose, so that reading it would fail")
     assert_same_rows(history.scoped_events().drop("event_month"), EVENTS[:2])
+    assert_same_rows(events_in_period(spark, tmp_path), [(*event, True) for event in EVENTS[:2]])
 
 
 def test_connections_get_even_shares_of_unevenly_spaced_keys(spark, database):
@@ -101,6 +104,28 @@ def test_connections_get_even_shares_of_unevenly_spaced_keys(spark, database):
 def test_history_of_a_period_is_read_straight_from_the_database(spark, database):
     scope = Scope(date(2024, 3, 10), date(2024, 3, 10), end_mode="whole_day")
     assert_same_rows(read_database_history(spark, database, scope).events, EVENTS[:2])
+    assert read_database_history(spark, database, Scope(date_end=date(2024, 3, 10))).events.isEmpty()
+
+
+def test_command_line_reports_straight_from_a_database_that_ignores_padding(spark, database, tmp_path, monkeypatch):
+    statement = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement()
+    for sql in (
+        "CREATE TABLE padded.task_events (event_id INT, task_id INT, event_name VARCHAR(20), ts TIMESTAMP)",
+        "CREATE TABLE padded.task_parameters (task_id INT, name VARCHAR(128), value VARCHAR(128))",
+        "CREATE TABLE padded.tasks (id INT, task_id VARCHAR(20), name VARCHAR(20), host VARCHAR(20))",
+        "INSERT INTO padded.tasks VALUES (1, 'a', 'load', NULL)",
+        "INSERT INTO padded.task_parameters VALUES (1, 'pipeline_signature', '2001AAA_5_support_files'),"
+        " (1, 'pipeline_signature ', 'another')",
+        "INSERT INTO padded.task_events VALUES (1, 1, 'RUNNING', '2024-03-10 02:30:00'),"
+        " (2, 1, 'RUNNING ', '2024-03-10 02:30:00'), (3, 1, 'FAILED', '2024-03-31 00:00:00'),"
+        " (4, 1, 'FAILED', '2024-03-31 00:00:01')",
+    ):
+        statement.execute(sql)
+    monkeypatch.setenv(PASSWORD_VARIABLE, PASSWORD)
+    options = f"--url {database.url} --namespace padded --date-end 2024-03-31 --min-runs 1 --output-dir {tmp_path}"
+    assert main(["database_failure_report", *options.split()]) == 0
+    report = spark.read.parquet(f"{tmp_path}/failure_report").select("level", "count_runs", "failure_rate")
+    assert_same_rows(report, [(level, 1, 1.0) for level in ("name", "client_id", "pipeline_signature")])
 
 
 def test_the_password_shows_in_no_printout_or_plan(spark, database, capsys):
@@ -159,12 +184,47 @@ def test_long_files_read_the_same_in_pieces(spark, tmp_path, piece_bytes):
         (tmp_path / name).write_bytes(content)
     tree = LogTree(spark, str(tmp_path), "S:", piece_bytes)
     whole = file_lines(frame(spark, "log_files", [(f"S:/{name}", None, content) for name, content in files.items()]))
-    assert_same_rows(tree.lines(tree.files()), rows_of(whole))
-
-
-def test_a_file_that_vanishes_after_it_was_listed_is_skipped(spark, tmp_path):
-    listing = frame(spark, "file_path string, size_bytes bigint", [(f"{tmp_path}/gone.log", 10)])
-    assert rows_of(LogTree(spark, str(tmp_path)).lines(listing)) == []
+    assert_same_rows(tree.read(tree.files()).lines, rows_of(whole))
+
+
+@pytest.mark.parametrize("piece_bytes", [4, 9000])
+def test_a_file_that_fails_after_it_was_listed_is_quarantined_at_any_size(spark, tmp_path, monkeypatch, piece_bytes):
+    share = tmp_path / "share"
+    share.mkdir()
+    for name in ("sound", "gone", "shortened"):
+        (share / name).write_text("one\ntwo\nthree\n")
+
+    class ChangingTree(LogTree):
+        def read(self, listing):
+            (share / "gone").unlink()
+            (share / "shortened").write_text("one\ntwo\n")
+            return super().read(listing)
+
+    monkeypatch.setattr(log_files, "LogTree", partial(ChangingTree, piece_bytes=piece_bytes))
+    landed = log_files.log_file_landing(spark, tmp_path, output_dir=tmp_path, log_tree=share, shown_as="S:")
+    assert column_of(landed, "file_path") == ["S:/sound"] * 3
+    assert column_of(spark.read.parquet(f"{tmp_path}/unreadable_log_files"), "file_path") == ["S:/gone", "S:/shortened"]
+
+
+def test_names_that_can_not_be_opened_are_recorded_and_stop_nothing(spark, tmp_path):
+    logs, too_long = tmp_path / "share" / "w" / "02_Logs", f"S:/{'long' * 100}"
+    (logs / os.fsdecode(b"\xe9t\xe9")).mkdir(parents=True)
+    for name in (b"a.log", b"caf\xe9.log", b"stray \xff.txt"):
+        (logs / os.fsdecode(name)).write_text(f"{LINK}{too_long}\nValueError")
+    options = {"log_tree": tmp_path / "share", "shown_as": "S:", "roots": ("S:/w",), "rules": BUILT_IN_RULES}
+    triage = log_files.workspace_log_triage(spark, tmp_path, output_dir=tmp_path, **options)
+    assert column_of(triage, "script_file_path") == ["S:/w/02_Logs/a.log"]
+    skipped = column_of(spark.read.parquet(f"{tmp_path}/skipped_log_files"), "file_path")
+    assert skipped == [too_long, *(f"S:/w/02_Logs/{name}" for name in ("café.log", "stray ÿ.txt", "été"))]
+
+
+def test_a_folder_that_exists_but_can_not_be_listed_stops_the_job(spark, tmp_path):
+    (tmp_path / "circle").symlink_to(tmp_path / "circle")
+    (tmp_path / "file").write_text("no folder")
+    tree = LogTree(spark, str(tmp_path), "S:")
+    assert tree.files(frame(spark, "folder string", [("S:/missing",), ("S:/file",), ("S:/file/below",)])).isEmpty()
+    with pytest.raises(Exception, match="circle"):
+        tree.files(frame(spark, "folder string", [("S:/circle",)]))
 
 
 def test_landing_adds_new_files_once_and_lists_unreadable_ones(spark, tmp_path):
