@@ -97,11 +97,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFram
         skew_join(_covered_words(aligned, rule), items, "item_digest")
         .select("digest", "item_id", F.explode("covered").alias("word"))
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_set("word")).alias("covered"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("word", "item_id")))
     )
-    n_leaked_words = F.size("covered").cast("long")
-    findings = {"contaminated": F.lit(True), "n_leaked_words": n_leaked_words, "spans": _stretches("covered")}
-    return materialize(leaked.withColumns(findings).drop("covered"))
+    n_leaked_words = F.size("words").cast("long")
+    findings = {"contaminated": F.lit(True), "n_leaked_words": n_leaked_words, "spans": _stretches("words")}
+    return materialize(leaked.withColumns(findings).drop("words"))
 
 
 def _seeds(tiles: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def _seed_filter(seeds: DataFrame) -> SeedFilter:
 
 
 def _tiles(texts: DataFrame, rule: OverlapRule, passing: SeedFilter) -> DataFrame:
-    """The tiles of each distinct text in which a seed passes, with those seeds and the words ``at`` which they start."""
+    """The tiles of each distinct text in which a seed passes, with each such ``seed`` and the word it is ``at``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -86,7 +86,7 @@ def compare_trees(spark: SparkSession, primary: str, replica: str) -> DataFrame:
         for side, folder in zip(_SIDES, (primary, replica)):
             nodes = read_level(spark, folder, level).select(*_NODE, F.struct("*").alias(side))
             if parents is not None:
-                nodes = nodes.withColumn("parent", _range_start(level + 1)).join(parents, ["file", "parent"], "left_semi")
+                nodes = nodes.withColumn("parent", _range_start(level + 1)).join(parents, ["file", "parent"], "semi")
             sides.append(nodes.select(*_NODE, side))
         return materialize(sides[0].join(sides[1], _NODE, "full"))
 
@@ -108,8 +108,8 @@ def compare_trees(spark: SparkSession, primary: str, replica: str) -> DataFrame:
         .when(differs, "different")
         .otherwise("identical")
     )
-    files = roots.select("file", verdict.alias("verdict"), *(F.col(f"{side}.digest").alias(f"{side}_root") for side in _SIDES))
-    return skew_join(files, places, "file", "left")
+    digests = (F.col(f"{side}.digest").alias(f"{side}_root") for side in _SIDES)
+    return skew_join(roots.select("file", verdict.alias("verdict"), *digests), places, "file", "left")
 
 
 def _range_start(level: int) -> Column:

@@ -6,9 +6,11 @@ What becomes of nulls, repeated rows and empty tables is stated with each operat
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.llm import bpe, decontamination, licenses, quality_ranking, quality_rules, simhash, token_store, toxicity
+from faultscope.llm import bpe, decontamination, licenses, quality_ranking, quality_rules, simhash, toxicity
+from faultscope.llm.fixity import audit_replicas
 from faultscope.llm.sharding import write_shards
 from faultscope.llm.tables import Fold, read_corpus_table, read_labels, tokenizer_path
+from faultscope.llm.token_store import read_tokens, write_tokens
 from faultscope.operators.joins import broadcast_if_few
 from faultscope.sinks.folders import materialize, output_folder
 
@@ -43,12 +45,17 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_tokens(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, tokenizer_dir: str | None = None, end_id: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    end_id: int = 2,
 ) -> DataFrame:
     """Store all documents as bit-packed token ids, and give each one's place and checksum as read from the files."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), f"{output_folder(spark, output_dir)}/tokens"
-    token_store.write_tokens(docs, folder, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), end_id=end_id)
-    stored = token_store.read_tokens(spark, folder)
+    write_tokens(docs, folder, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), end_id=end_id)
+    stored = read_tokens(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -110,6 +117,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def fixity_audit(spark: SparkSession, data_dir: str, *, replica: str) -> DataFrame:
+    """Compare the web archive in the data folder with a ``replica`` of it, and locate where they differ."""
+    return audit_replicas(spark, data_dir, replica)
+
+
 def _prediction(fold: Fold, threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int")
     return [F.col("doc_id"), fold.holds_out().alias("held_out"), F.col("score"), predicted.alias("predicted")]

@@ -51,8 +51,8 @@ def near_duplicate_groups(
     a whole group has no id. Other columns are ignored, and an empty table stays empty.
     """
     prints = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    firsts = _least_in_group(prints, F.col("doc_id"), max_distance, node_size)
-    return skew_join(prints, firsts, "fingerprint").select("doc_id", "fingerprint", F.col("least").alias("component_id"))
+    firsts = _least_in_group(prints, F.col("doc_id"), max_distance, node_size).toDF("fingerprint", "component_id")
+    return skew_join(prints, firsts, "fingerprint")
 
 
 def drop_near_duplicates(

@@ -87,7 +87,8 @@ def fit_toxicity(
     hashes, offsets = flattened(table["terms"].combine_chunks())
     positive, unlabelled = (table[name].to_numpy() for name in ("is_positive", "is_unlabelled"))
     costs = np.array([sparsity / evidence[term] for term in terms])
-    weights, bias = _minimise_risk(owners_of(offsets), np.searchsorted(terms, hashes), positive, unlabelled, prior, costs)
+    rows, columns = owners_of(offsets), np.searchsorted(terms, hashes)
+    weights, bias = _minimise_risk(rows, columns, positive, unlabelled, prior, costs)
     return ToxicityModel(tuple(np.compress(weights > 0, terms).tolist()), tuple(weights[weights > 0].tolist()), bias)
 
 
@@ -148,7 +149,7 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> di
     toxic, texts = F.sum(is_positive), F.count("*")
     expected = texts * (share or 0.0)
     evidence = F.when(toxic > expected, surprise(toxic, expected) + surprise(texts - toxic, texts - expected))
-    terms = sample.select("is_positive", F.explode("terms").alias("term")).groupBy("term").agg(evidence.alias("evidence"))
+    terms = sample.withColumn("term", F.explode("terms")).groupBy("term").agg(evidence.alias("evidence"))
     best = terms.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_terms)
     return dict(best.collect())
 

@@ -53,7 +53,8 @@ def test_characters_of_all_scripts_are_split_like_the_library(codec, library):
 
 
 def test_very_long_words_and_batches_without_words(codec, library):
-    assert_like_the_library(codec, library, ["a" * 50_001, "".join(random.Random(0).choices("ACGT", k=50_000)), "=" * 999])
+    letters = "".join(random.Random(0).choices("ACGT", k=50_000))
+    assert_like_the_library(codec, library, ["a" * 50_001, letters, "=" * 999])
     assert_like_the_library(codec, library, ["", ""])
 
 

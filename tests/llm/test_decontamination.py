@@ -47,7 +47,7 @@ def test_overlaps_match_comparing_all_windows(spark, monkeypatch, filter_bits):
     for row in marked:
         covered, found = plain_overlaps(row["text"], items)
         assert {word for span in row["spans"] for word in range(span["start"], span["end"])} == covered
-        assert (row["contaminated"], row["n_leaked_words"], row["item_ids"]) == (bool(found), len(covered), sorted(found))
+        assert [row[name] for name in FINDINGS[:3]] == [bool(found), len(covered), sorted(found)]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -38,8 +38,8 @@ def test_order_is_random_and_depends_only_on_records_and_seed(spark, tmp_path):
 
 
 def test_a_single_bucket_is_shuffled_by_the_seed(spark, tmp_path):
-    orders = [order_of(write_shards(spark.range(50), str(tmp_path / str(seed)), shards=1, seed=seed)) for seed in (1, 2)]
-    assert orders[0] != orders[1]
+    one, other = (write_shards(spark.range(50), f"{tmp_path}/{seed}", shards=1, seed=seed) for seed in (1, 2))
+    assert order_of(one) != order_of(other)
 
 
 def test_copies_of_one_row_are_spread_over_all_shards(spark, tmp_path):

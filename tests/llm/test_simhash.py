@@ -95,4 +95,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_empty_table(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == drop_near_duplicates(documents(spark, [])).collect() == []
+    empty = documents(spark, [])
+    assert near_duplicate_groups(empty).collect() == drop_near_duplicates(empty).collect() == []
