@@ -147,5 +147,6 @@ def test_subscriptions_can_take_their_whole_last_day_and_true_prefixes(spark, tm
     tables = {"task_events": last_day, "subscriptions": [("s", "2001", "a@mail.example", date(2024, 4, 1))]}
     data_dir, options = add_rows(tmp_path, HISTORY | tables), {"end_mode": "whole_day", "client_match": "prefix"}
     assert reports.subscription_reports(spark, data_dir).isEmpty()
-    assert column_of(reports.subscription_reports(spark, data_dir, **options).dropna(subset="name"), "name") == ["<load> & co"]
+    corrected = reports.subscription_reports(spark, data_dir, **options)
+    assert column_of(corrected.dropna(subset="name"), "name") == ["<load> & co"]
     assert column_of(reports.report_outbox(spark, data_dir, **options), "ranking_rows") == [3]
