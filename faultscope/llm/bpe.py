@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from faultscope.llm.columns import add_columns, map_texts
-from faultscope.llm.texts import as_lists, code_points, offsets_of, owners_of, portions, utf8_bytes
+from faultscope.llm.texts import as_lists, code_points, offsets_of, portions, utf8_bytes
 from faultscope.llm.word_cache import BATCH_BYTES, WordCache
 
 # Endings that form a word of their own, together with their apostrophe.
@@ -58,6 +58,9 @@ class BytePairCodec:
         }
         # The last spelling is empty, and stands for all unknown ids.
         self._spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)])
+        self._may_join = np.zeros((256, 256), bool)
+        for left, right in {pair for spelling in spellings.values() for pair in pairwise(spelling)}:
+            self._may_join[left, right] = True
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -84,20 +87,23 @@ class BytePairCodec:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = utf8_bytes(words)
-        merged = as_lists(*self._merge(self._byte_ids[data], offsets))
+        merged = as_lists(*self._merge(data, offsets))
         added = pa.array([[number] for number in self._added.values()], merged.type)
         as_added = pc.index_in(words, value_set=pa.array(self._added.keys(), words.type)).fill_null(-1).to_numpy()
         sources = np.where(as_added < 0, np.arange(len(words)), len(words) + as_added)
         return pa.concat_arrays([merged, added]).take(sources)
 
-    def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Run merge rounds over the symbols of words that aren't empty, and give their ids and offsets.
+    def _merge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Run merge rounds over the bytes of words that aren't empty, and give their ids and offsets.
 
+        Words are cut between bytes that no token has side by side, which spares a very long one thousands of rounds.
         ``ranks`` holds the rank of each symbol's pair with the next. A word that is done leaves the arrays, and its
         symbols go to the ``places`` in the result where their first bytes were.
         """
-        result = np.full(len(symbols), -1, np.int32)
-        places, owners = np.arange(len(symbols), dtype=np.int32), owners_of(offsets).astype(np.int32)
+        is_start = ~self._may_join[np.roll(data, 1), data]
+        is_start[offsets[:-1]] = True
+        symbols, result = self._byte_ids[data], np.full(len(data), -1, np.int32)
+        places, owners = np.arange(len(data), dtype=np.int32), np.cumsum(is_start, dtype=np.int32)
         ranks = self._ranks_at(places, symbols, owners)
         while len(symbols):
             starts = np.flatnonzero(np.diff(owners, prepend=-1))

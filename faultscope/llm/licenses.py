@@ -26,7 +26,7 @@ _TEMPLATES_TYPE = (
     "array<struct<label: string, is_base: boolean, slack: int, key_phrases: array<string>, total: bigint,"
     " postings: array<struct<word: string, position: int, weight: bigint>>>>"
 )
-_INDEX_TYPE = "map<string, array<struct<template: int, position: int>>>"
+_INDEX_TYPE = "map<string, array<struct<template: int, position: bigint>>>"
 
 
 def scan_licenses(
@@ -96,11 +96,13 @@ def _with_notices(rows: DataFrame, templates: list[dict], index: dict[str, list]
     all_templates, postings_of = constant(templates, _TEMPLATES_TYPE), constant(index, _INDEX_TYPE)
     words = F.col("words")
 
+    # A proposal is one number until its repeats are gone, since Spark would compare structs pair by pair.
     def proposals(at: Column) -> Column:
-        return F.transform(
-            postings_of[words[at]],
-            lambda posting: F.struct(posting.template.alias("template"), (at - posting.position).alias("start")),
-        )
+        return F.transform(postings_of[words[at]], lambda hit: F.shiftleft(at - hit.position, 32) + hit.template)
+
+    def unpacked(proposal: Column) -> Column:
+        template, start = proposal.bitwiseAND(0xFFFFFFFF), F.shiftright(proposal, 32)
+        return F.struct(template.cast("int").alias("template"), start.cast("int").alias("start"))
 
     def has_key_phrases(proposal: Column) -> Column:
         template = all_templates[proposal.template]
@@ -128,7 +130,8 @@ def _with_notices(rows: DataFrame, templates: list[dict], index: dict[str, list]
 
     rows = bind(rows, words=matches(ascii_lower("text"), _WORD))
     rare = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: F.get(words, at).isin(list(index)))
-    verified = F.filter(F.array_distinct(F.flatten(F.transform(rare, proposals))), has_key_phrases)
+    proposed = F.array_distinct(F.flatten(F.transform(rare, proposals)))
+    verified = F.filter(F.transform(proposed, unpacked), has_key_phrases)
     found = F.filter(F.transform(verified, measured), lambda notice: notice.coverage >= min_coverage)
     return bind(rows, notices=F.sort_array(found))
 

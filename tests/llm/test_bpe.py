@@ -1,6 +1,7 @@
 import hashlib
 import json
 import random
+import string
 import sys
 from pathlib import Path
 
@@ -53,8 +54,8 @@ def test_characters_of_all_scripts_are_split_like_the_library(codec, library):
 
 
 def test_very_long_words_and_batches_without_words(codec, library):
-    letters = "".join(random.Random(0).choices("ACGT", k=50_000))
-    assert_like_the_library(codec, library, ["a" * 50_001, letters, "=" * 999])
+    unspaced = ["".join(random.Random(0).choices(letters, k=100_000)) for letters in ("ACGT", string.ascii_lowercase)]
+    assert_like_the_library(codec, library, ["a" * 50_001, *unspaced, "=" * 999])
     assert_like_the_library(codec, library, ["", ""])
 
 

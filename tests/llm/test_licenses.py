@@ -34,7 +34,7 @@ def test_base_phrases_match_a_plain_search(spark):
     draw = random.Random(0)
     pieces = ["CC", "by", "cc_by", "General\nPublic", "license", "licenseé", "ALL rights", "reserved.", "x", "ÉCC"]
     rows = odd_rows() + [(100 + n, " ".join(draw.choices(pieces, k=draw.randrange(30)))) for n in range(300)]
-    rows.append((99, f"{prose(9, 100_000)} all rights reserved"))
+    rows += [(98, "cc by " * 30_000), (99, f"{prose(9, 100_000)} all rights reserved")]
     found = scan_licenses(documents(spark, rows)).select("doc_id", *FINDINGS[:5])
     assert_same_rows(found, [(doc_id, *plain_base(text)) for doc_id, text in rows])
 
