@@ -1,9 +1,11 @@
 """Binary files that tasks write to shared storage and read from it."""
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from faultscope.sinks.folders import child_names, qualified
 
+_BUFFER_BYTES = 1 << 22
+
 
 def new_folder(spark: SparkSession, folder: str) -> str:
     """The name by which tasks can write to ``folder``, which must not hold anything yet."""
@@ -26,6 +30,11 @@ def open_file(path: str) -> pa.NativeFile:
     return store.open_input_file(inner)
 
 
+def open_buffered(path: str) -> BinaryIO:
+    """Open a file for many small reads near each other, which an object store would serve one by one."""
+    return io.BufferedReader(open_file(path), _BUFFER_BYTES)
+
+
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears only once it is whole.
@@ -36,7 +45,7 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     folder, _, name = inner.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     store.create_dir(folder)
-    with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+    with store.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
     store.move(draft, inner)
 

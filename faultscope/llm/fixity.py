@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from faultscope.llm.files import open_file
+from faultscope.llm.files import open_buffered
 from faultscope.llm.warc import list_archives, read_range, scan_spans
 from faultscope.operators.joins import broadcast_if_few, skew_join
 from faultscope.sinks.folders import materialize, qualified, scratch_folder
@@ -117,7 +117,7 @@ def _range_start(level: int) -> Column:
 
 
 def _leaves(archive: str, name: str) -> Iterator[dict]:
-    with open_file(f"{archive}/{name}") as file:
+    with open_buffered(f"{archive}/{name}") as file:
         for offset, length, headers in scan_spans(file):
             digest = hashlib.sha256(f"leaf {offset} {length} ".encode())
             for piece in read_range(file, offset, length):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from faultscope.llm import bpe, decontamination, licenses, quality_ranking, quality_rules, simhash, toxicity
 from faultscope.llm.fixity import audit_replicas
-from faultscope.llm.sharding import write_shards
+from faultscope.llm.sharding import BUCKET_BYTES, write_shards
 from faultscope.llm.tables import Fold, read_corpus_table, read_labels, tokenizer_path
 from faultscope.llm.token_store import read_tokens, write_tokens
 from faultscope.operators.joins import broadcast_if_few
@@ -95,12 +95,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, shards: int = 40, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    shards: int = 40,
+    seed: int = 0,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """Store all documents in random order as shards with equal numbers of rows, and give each one's stored place."""
     docs = read_corpus_table(spark, data_dir, "documents", all_columns=True)
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    return write_shards(docs, f"{output_folder(spark, output_dir)}/shards", shards=shards, seed=seed).select(
+    folder, content = f"{output_folder(spark, output_dir)}/shards", F.coalesce("text", F.lit("")).cast("binary")
+    return write_shards(docs, folder, shards=shards, seed=seed, bucket_bytes=bucket_bytes).select(
         "doc_id",
         (F.length(content).cast("long") + 16).alias("size"),
         F.crc32(content).alias("text_crc32"),

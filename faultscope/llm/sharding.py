@@ -13,13 +13,15 @@ from faultscope.operators.joins import broadcast_if_few, skew_join
 from faultscope.session import shuffle_partitions
 from faultscope.sinks.folders import materialize
 
+BUCKET_BYTES = 1 << 24
+
 _PLACE = ("shard", "slot")
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _COPIES_PER_BLOCK = 1024
 
 
 def write_shards(
-    records: DataFrame, folder: str, *, shards: int, seed: int = 0, bucket_bytes: int = 1 << 24
+    records: DataFrame, folder: str, *, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Shuffle ``records`` into a new Parquet table with one partition per ``shard``, and return that table.
 

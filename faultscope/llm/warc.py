@@ -3,13 +3,14 @@
 import base64
 import gzip
 import hashlib
+import io
 import re
 import string
 import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -66,14 +67,14 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.substr("path", F.length(F.lit(qualified(spark, folder))) + 2).alias("file"))
 
 
-def scan_spans(file: pa.NativeFile) -> Iterator[Span]:
+def scan_spans(file: BinaryIO) -> Iterator[Span]:
     """Divide a whole file into spans. After damage, reading goes on with the next record that is sound."""
     offset = position = 0
-    size = file.size()
+    size = file.seek(0, io.SEEK_END)
     while position < size:
-        record = _read_record(file, position)
+        record = _read_record(file, position, size)
         if not record:
-            position = _next_member(file, position + 1)
+            position = _next_member(file, position + 1, size)
             continue
         if position > offset:
             yield Span(offset, position - offset, None)
@@ -83,10 +84,11 @@ def scan_spans(file: pa.NativeFile) -> Iterator[Span]:
         yield Span(offset, size - offset, None)
 
 
-def read_range(file: pa.NativeFile, offset: int, length: int) -> Iterator[bytes]:
+def read_range(file: BinaryIO, offset: int, length: int) -> Iterator[bytes]:
     """A range of a file, in small pieces."""
     for start in range(offset, offset + length, _READ_BYTES):
-        yield file.read_at(min(_READ_BYTES, offset + length - start), start)
+        file.seek(start)
+        yield file.read(min(_READ_BYTES, offset + length - start))
 
 
 def _record(page_id: int | None, url: bytes | None, html: bytes | None, crawled_at: str) -> bytes:
@@ -105,11 +107,11 @@ def _record(page_id: int | None, url: bytes | None, html: bytes | None, crawled_
     return head.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _read_record(file: pa.NativeFile, offset: int) -> Span | None:
+def _read_record(file: BinaryIO, offset: int, size: int) -> Span | None:
     """The record at ``offset``, if its checksum holds and it is as long as it says. Its block is never held whole."""
     member, head, stored, unpacked = zlib.decompressobj(16 + zlib.MAX_WBITS), b"", 0, 0
     try:
-        for piece in read_range(file, offset, file.size() - offset):
+        for piece in read_range(file, offset, size - offset):
             data = member.decompress(piece)
             if _BLANK_LINE not in head and len(head) < _MAX_HEADER_BYTES:
                 head += data
@@ -125,10 +127,11 @@ def _read_record(file: pa.NativeFile, offset: int) -> Span | None:
     return Span(offset, stored - len(member.unused_data), headers) if is_whole and head.startswith(b"WARC/") else None
 
 
-def _next_member(file: pa.NativeFile, offset: int) -> int:
+def _next_member(file: BinaryIO, offset: int, size: int) -> int:
     """The first place from ``offset`` on where a gzip member may start, or else the end of the file."""
-    for start in range(offset, file.size(), _READ_BYTES):
-        found = file.read_at(_READ_BYTES + len(_GZIP_START), start).find(_GZIP_START)
+    for start in range(offset, size, _READ_BYTES):
+        file.seek(start)
+        found = file.read(_READ_BYTES + len(_GZIP_START)).find(_GZIP_START)
         if found >= 0:
             return start + found
-    return file.size()
+    return size
