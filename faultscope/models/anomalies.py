@@ -14,6 +14,8 @@ _PRIOR_LOGS = 10
 _EXPECTED_CHANCE = 0.95
 # Lengths within about a tenth of each other are never told apart.
 _MIN_LENGTH_SPREAD = 0.1
+# A logger belongs to the module of its name if this share of the logs that it writes to are that module's.
+_OWNED_SHARE = 0.8
 
 
 def _blended(sum_of_others: Column, others: Column, overall: Column | float) -> Column:
@@ -21,22 +23,33 @@ def _blended(sum_of_others: Column, others: Column, overall: Column | float) ->
     return (sum_of_others + _PRIOR_LOGS * overall) / (others + _PRIOR_LOGS)
 
 
-def _messages(script_lines: DataFrame) -> DataFrame:
-    """Per file and learned ``template``: its number of ``lines``, the ``pos`` of the first and ``last_pos``."""
-    span = [F.min("pos").alias("pos"), F.max("pos").alias("last_pos")]
-    by_shape = materialize(
-        script_lines.groupBy("file_path", shape_of(F.col("line")).alias("shape")).agg(
-            F.count_distinct("pos").alias("lines"), *span
-        )
+def _shapes(script_lines: DataFrame) -> DataFrame:
+    """Per file and ``shape``: its number of ``lines``, the ``pos`` of the first and ``last_pos``."""
+    return script_lines.groupBy("file_path", shape_of(F.col("line")).alias("shape")).agg(
+        F.count_distinct("pos").alias("lines"), F.min("pos").alias("pos"), F.max("pos").alias("last_pos")
     )
-    templates = materialize(learn_templates(by_shape.select("shape").distinct()))
+
+
+def _messages(shapes: DataFrame) -> DataFrame:
+    """The same per file and learned ``template``."""
+    templates = materialize(learn_templates(shapes.select("shape").distinct()))
     return (
-        skew_join(by_shape, templates, "shape")
+        skew_join(shapes, templates, "shape")
         .groupBy("file_path", "template")
-        .agg(F.sum("lines").alias("lines"), span[0], F.max("last_pos").alias("last_pos"))
+        .agg(F.sum("lines").alias("lines"), F.min("pos").alias("pos"), F.max("last_pos").alias("last_pos"))
     )
 
 
+def _strangers(shapes: DataFrame) -> DataFrame:
+    """A ``foreign_module`` of each file that has lines like ``time|logger|level|text`` from another module."""
+    logger = F.regexp_extract("shape", r"\A[^|]*\|([^|]+)\|", 1).alias("logger")
+    is_own = F.col("logger") == F.substring_index(task_label(F.col("file_path")), ".", 1)
+    uses = shapes.select("file_path", logger).distinct()
+    owned = uses.groupBy("logger").agg(F.avg(is_own.cast("int")).alias("share")).where(F.col("share") >= _OWNED_SHARE)
+    foreign = skew_join(uses.where(~is_own), owned, "logger")
+    return foreign.groupBy("file_path").agg(F.min("logger").alias("foreign_module"))
+
+
 def _files(messages: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each file's ``end``, its ``lines``, their logarithm ``size``, and its task's ``name``, also as a ``kind``."""
     names = tasks.groupBy(F.col("task_id").alias("label")).agg(F.min("name").alias("name"))
@@ -89,12 +102,14 @@ def unusual_logs(
     ``length_score`` is how many standard deviations the logarithm of its length is off, and
     ``missing_messages`` counts the messages that nearly all such logs have and it lacks. ``repeat_score`` is
     the surprise of its most overused message, and ``ending_chance`` the share of logs with its last message
-    that end with it. ``reason`` names the first of the five that makes it unusual. A log never counts towards
-    its own norm, and logs of unknown tasks are compared with each other.
+    that end with it. ``foreign_module`` is another module whose lines it holds. ``reason`` names the first of
+    these that makes it unusual. A log never counts towards its own norm, and logs of unknown tasks are compared
+    with each other.
     """
-    messages = materialize(_messages(script_lines))
+    shapes = materialize(_shapes(script_lines))
+    messages = materialize(_messages(shapes))
     files, size = materialize(_files(messages, tasks)), F.col("size")
-    habits = _habits(messages, files)
+    habits = _habits(messages, files).join(_strangers(shapes), "file_path", "left")
     messages = skew_join(messages, files.select("file_path", "kind"), "file_path")
     all_logs, mean_size, mean_square = files.agg(F.count("*"), F.avg(size), F.avg(size * size)).fillna(0).first()
     kinds = files.groupBy("kind").agg(
@@ -125,6 +140,7 @@ def unusual_logs(
         .when(missing > 0, "missing_message")
         .when(F.col("repeat_score") >= max_repeat_score, "repeated_message")
         .when(F.col("ending_chance") <= max_ending_chance, "sudden_end")
+        .when(F.col("foreign_module").isNotNull(), "foreign_module")
     )
     return skew_join(files.join(contents, "file_path").join(habits, "file_path"), kinds, "kind").select(
         "file_path",
@@ -137,6 +153,7 @@ def unusual_logs(
         missing.alias("missing_messages"),
         "repeat_score",
         "ending_chance",
+        "foreign_module",
         reason.isNotNull().alias("is_unusual"),
         reason.alias("reason"),
     )

@@ -234,12 +234,14 @@ def test_oddities_planted_among_the_sample_logs_are_found(spark, data_root):
     finished = [path for path, lines in sorted(files.items()) if len(lines) > 9 and "steps finished" in lines[-1]]
     spaced, *paths = draw.sample([path for path in finished if LINK in files[path][1]], 241)
     files[spaced][1] = files[spaced][1].replace(f"{LINK}S:", f"{LINK}S:/my own folder")
-    # The oddities are made up for the test: a strange message, one message over and over, and a sudden end.
+    # The oddities are made up for the test: a strange message, a repeated one, a sudden end and a stray line.
     for number, path in enumerate(paths):
         start, rest = files[path][:5], files[path][5:]
         words = ("".join(draw.choices("qxzvw", k=6)) for _ in range(draw.randint(2, 9)))
         strange = f"{start[0][:23]}|clock|INFO|{' '.join(words)}"
-        files[path] = ([*start, strange, *rest], start + start[-1:] * 40 + rest, start)[number % 3]
+        stray = f"{start[0][:23]}|{'intake' if '/export.' in path else 'export'}|INFO|step 1 started"
+        oddities = ([*start, strange, *rest], start + start[-1:] * 40 + rest, start, [*start, stray, *rest])
+        files[path] = oddities[number % 4]
 
     scored = unusual_logs(lines_of(spark, files), *read_tables(spark, data_dir, "tasks"))
     flagged = dict(rows_of(scored.where("is_unusual").select("file_path", "reason")))
