@@ -7,6 +7,7 @@ from faultscope.functions.states import FAILED, failure_rate, sum_runs_and_failu
 from faultscope.operators.history import SIGNATURE_PARAMETER, History
 from faultscope.operators.joins import skew_join
 from faultscope.operators.rates import MIN_RUNS
+from faultscope.session import shuffle_partitions
 from faultscope.sinks.folders import materialize
 
 _TRAIT_COLUMNS = ("name", "host", "client_id")
@@ -77,6 +78,10 @@ def risky_traits(
         combinations = combinations.select("*", F.posexplode(choices).alias("place", name))
         later = F.slice("remaining", F.col("place") + 2, F.size("remaining"))
         combinations = combinations.withColumn("remaining", later).drop("place")
+        if name == names[0]:
+            # Tasks that go on alike merge here, and one with very many traits is dealt out by its first.
+            dealt = combinations.repartition(shuffle_partitions(counts.sparkSession), name, "remaining")
+            combinations = dealt.groupBy(name, "remaining").agg(*sum_runs_and_failures())
     return (
         combinations.groupBy(*names)
         .agg(*sum_runs_and_failures())
