@@ -145,9 +145,11 @@ class History:
         return self.with_tasks(counts)
 
     def clients(self) -> DataFrame:
-        """Every ``client_id`` that has an execution, in scope or not."""
-        signatures = self.parameters.where((F.col("name") == SIGNATURE_PARAMETER) & F.col("value").isNotNull())
-        return signatures.select(client_of(F.col("value")).alias("client_id")).distinct()
+        """Every ``client_id`` that has an execution, in scope or not.
+
+        They come from the same signatures as ``scoped_tasks``, so a plan with both reads the parameters once.
+        """
+        return task_signatures(self.parameters).select("client_id").dropna().distinct()
 
     def _join_type(self) -> str:
         return "inner" if self.scope.needs_signature or self.scope.needs_name else "left"
@@ -176,7 +178,7 @@ def parameters_wide(parameters: DataFrame, columns: Mapping[str, str]) -> DataFr
         return F.when(F.min(value) != F.max(value), F.raise_error(complaint)).otherwise(F.max(value))
 
     return (
-        parameters.where(F.col("name").isin(*columns))
+        parameters.where(F.col("name").isin(*columns) & F.col("task_id").isNotNull())
         .groupBy("task_id")
         .agg(*(only_value(name).alias(column) for name, column in columns.items()))
     )

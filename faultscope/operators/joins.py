@@ -12,12 +12,14 @@ _MAX_BUSY_KEYS = 4096
 _MAX_BROADCAST_KEYS = 250_000
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, *, bounded_by: DataFrame | None = None) -> DataFrame:
     """Count ``keys`` and have joins broadcast them if they are few; otherwise they are shuffled as usual.
 
     Adaptive execution would find that out too, but only after it has shuffled the large side of the join.
+    ``bounded_by`` is a table that is cheaper to count and has at least as many rows.
     """
-    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+    counted = keys if bounded_by is None else bounded_by
+    return F.broadcast(keys) if counted.count() <= _MAX_BROADCAST_KEYS else keys
 
 
 def roughly_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def log_folders(workspaces: DataFrame) -> DataFrame:
 def in_workspaces(files: DataFrame, workspaces: DataFrame) -> DataFrame:
     """One row for each file and listed workspace below whose log folder it lies."""
     candidates = files.withColumn("workspace", F.explode(enclosing_workspaces(F.col("file_path"))))
-    return skew_join(candidates, broadcast_if_few(listed_workspaces(workspaces)), "workspace")
+    return skew_join(candidates, broadcast_if_few(listed_workspaces(workspaces), bounded_by=workspaces), "workspace")
 
 
 def script_logs(files: DataFrame, workspaces: DataFrame) -> DataFrame:

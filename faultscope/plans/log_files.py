@@ -56,7 +56,7 @@ def workspace_log_triage(
 
     files = store.files(log_files.log_folders(workspaces))
     scripts = store.read(log_files.script_logs(files, workspaces))
-    script_errors = materialize(triage.first_errors(scripts.lines, rules))
+    script_errors = triage.first_errors(scripts.lines, rules)
     linked = store.read(store.named(script_errors.select(forward_slashes(F.col("spark_logfile")))))
     if log_tree:
         unopened = files.where("size_bytes IS NULL").select(*scripts.unreadable.columns)

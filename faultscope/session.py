@@ -9,6 +9,8 @@ SESSION_SETTINGS = {
     # Passes and batches repeat the same stages, and these let them share one compiled class.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Sums compress so well that a megabyte of them, the default, is far too much work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

@@ -19,10 +19,10 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The columns of a table's files; ``None`` for a folder without any."""
+def _as_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table with the columns of its files; ``None`` for a folder without any."""
     try:
-        return spark.read.parquet(path).schema
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -36,13 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str, optional: Collect
     write left behind, and reports on it would silently be empty.
     """
     path = table_path(data_dir, table)
-    found = _stored_schema(spark, path)
-    if found is not None:
+    stored = _as_stored(spark, path)
+    found = StructType() if stored is None else stored.schema
+    if stored is not None:
         require_columns(table, found.names)
     elif not is_complete(spark, path):
         raise FileNotFoundError(f"{path} holds no finished table")
-    schema = StructType([*SCHEMAS[table], *(column for column in found or () if column.name in optional)])
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    schema = StructType([*SCHEMAS[table], *(column for column in found if column.name in optional)])
+    # Reading anew lists all files a second time.
+    return stored if found == schema else spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -53,7 +55,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def stream_table(spark: SparkSession, data_dir: str, table: str, *, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream of the files that arrive in it. No file is too old to be read."""
     path, schema = table_path(data_dir, table), SCHEMAS[table]
-    require_columns(table, (_stored_schema(spark, path) or schema).names)
+    stored = _as_stored(spark, path)
+    require_columns(table, schema.names if stored is None else stored.columns)
     if is_file(spark, path):
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
         path = path.removesuffix("parquet") + "{parquet}"

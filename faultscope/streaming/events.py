@@ -11,7 +11,6 @@ from faultscope.operators.audiences import audience_clients
 from faultscope.operators.history import History
 from faultscope.operators.joins import skew_join
 from faultscope.sinks.batches import AppendTable, KeyedTable
-from faultscope.sinks.folders import materialize
 from faultscope.streaming.live import LiveTable, for_each_batch
 
 RUN_DEADLINE = timedelta(hours=6)
@@ -38,7 +37,6 @@ def route_failures(history: History, settings: DataFrame, folder: str, *, every:
     ``history.events`` is the stream.
     """
     spark = history.events.sparkSession
-    members = materialize(audience_clients(settings, history.clients(), history.scope.client_match))
     received = AppendTable(spark, f"{folder}/failures", "event_id bigint, task_id bigint, ts timestamp_ntz")
     outbox = AppendTable(
         spark,
@@ -47,8 +45,9 @@ def route_failures(history: History, settings: DataFrame, folder: str, *, every:
     )
 
     def notify(arrived: DataFrame, batch: int) -> None:
-        failures = history.of_batch(received.append_unseen(arrived, batch, "event_id")).enriched_events()
-        notices = skew_join(failures, members.select("client_id", "subscription_id"), "client_id")
+        failures = history.of_batch(received.append_unseen(arrived, batch, "event_id"))
+        members = audience_clients(settings, failures.clients(), history.scope.client_match)
+        notices = skew_join(failures.enriched_events(), members.select("client_id", "subscription_id"), "client_id")
         outbox.append(notices.select("subscription_id", "event_id", "ts", "client_id", "name", "host"), batch)
 
     stream = history.scoped_events().where(in_state(FAILED)).select("event_id", "task_id", "ts")
