@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Parquet would otherwise take a hundred rows or more between two looks at the size of a row group.
+FOR_HUGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -89,7 +91,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and read them from there.
 
     This cuts the lineage in a way that survives lost executors. It also shows the planner the true
@@ -97,5 +99,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

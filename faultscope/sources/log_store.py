@@ -19,7 +19,7 @@ from faultscope.functions.lines import encoding_of, lines_of
 from faultscope.operators.joins import broadcast_if_few, roughly_among
 from faultscope.operators.log_files import file_lines, numbered_lines
 from faultscope.session import shuffle_partitions
-from faultscope.sinks.folders import materialize
+from faultscope.sinks.folders import FOR_HUGE_ROWS, materialize
 
 _ENTRY = pa.schema(
     {"file_path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64()}
@@ -131,15 +131,9 @@ class LogTree:
         content, file = F.col("content"), Window.partitionBy("file_path")
         line_count = F.coalesce(F.array_size(lines_of(content, encoding_of(content))), F.lit(0))
         pieces = files.withColumns({"is_split": F.size(starts) > 1, "start": F.explode(starts)})
-        pieces = materialize(
-            self._with_content(pieces).withColumns(
-                {
-                    "is_read": content.isNotNull(),
-                    "encoding": encoding_of(content),
-                    "lines": F.when(F.col("is_split"), line_count),
-                }
-            )
-        )
+        measures = {"encoding": encoding_of(content), "lines": F.when(F.col("is_split"), line_count)}
+        pieces = self._with_content(pieces).withColumns({"is_read": content.isNotNull(), **measures})
+        pieces = materialize(pieces, **FOR_HUGE_ROWS)
 
         # One piece that isn't UTF-8 decides for the file, and "latin-1" sorts before "utf-8".
         places = pieces.where("is_split").select(

@@ -4,11 +4,12 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from faultscope.sinks.batches import AppendTable, KeyedTable
-from faultscope.sinks.folders import SHARED_FOLDER_SETTING, materialize, shared_folder
+from faultscope.sinks.folders import FOR_HUGE_ROWS, SHARED_FOLDER_SETTING, materialize, shared_folder
 from faultscope.sinks.tables import read_partitions, replace_partitions, replace_table
 from tests.support import assert_same_rows, column_of, frame, rows_of
 
@@ -23,6 +24,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_huge_rows_do_not_pile_up_in_one_row_group(spark):
+    rows = spark.range(12, numPartitions=1).selectExpr("repeat(string(id), 2000000) AS content")
+    stored = materialize(rows, compression="none", **FOR_HUGE_ROWS, **{"parquet.block.size": "4000000"})
+    assert pq.ParquetFile(stored.inputFiles()[0]).num_row_groups >= 6
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
