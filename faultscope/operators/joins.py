@@ -30,7 +30,7 @@ def roughly_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """
 
     def place_of(value: str) -> tuple[Column, Column]:
-        hashed = F.xxhash64(value)
+        hashed = F.xxhash64(F.col(value).cast("string"))
         return F.pmod(hashed, F.lit(_MAX_BROADCAST_KEYS)), F.shiftrightunsigned(hashed, 58).cast("int")
 
     cell, bit = place_of("wanted")
