@@ -7,8 +7,7 @@ and ranks are found by binary search over the sorted keys of all mergeable pairs
 import json
 import re
 import sys
-from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,9 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from faultscope.llm.columns import add_columns, map_texts
-from faultscope.llm.texts import as_lists, code_points, offsets_of, portions, utf8_bytes
-from faultscope.llm.word_cache import BATCH_BYTES, WordCache
+from faultscope.llm.columns import add_columns, keep_batches_small, map_texts
+from faultscope.llm.texts import (
+    BATCH_BYTES,
+    as_lists,
+    by_slab,
+    code_points,
+    list_offsets,
+    offsets_of,
+    portions,
+    utf8_bytes,
+)
+from faultscope.llm.word_cache import WordCache
 
 # Endings that form a word of their own, together with their apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -30,6 +38,8 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_CACHED_WORDS = 400_000
+_IDS_PER_DECODE = 1 << 17
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -61,23 +71,30 @@ class BytePairCodec:
         self._may_join = np.zeros((256, 256), bool)
         for left, right in {pair for spelling in spellings.values() for pair in pairwise(spelling)}:
             self._may_join[left, right] = True
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(partial(by_slab, self._encode_words), _CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. The name of an added token becomes its id."""
-        data, offsets = utf8_bytes(texts)
-        bounds = _word_bounds(texts, self._added_tokens_in(data, offsets))
-        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        return self._cache.encode(words, np.searchsorted(bounds, offsets))
+        return self._cache.encode(by_slab(self._split, texts))
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text of each list. Unknown ids are skipped, and bytes that form no character become U+FFFD."""
+        parts = (token_ids[first:end] for first, end in portions(list_offsets(token_ids), _IDS_PER_DECODE))
+        return pa.concat_arrays([self._decode(part) for part in parts] or [pa.array([], pa.string())])
+
+    def _decode(self, token_ids: pa.ListArray) -> pa.Array:
         unknown = len(self._spellings) - 1
         ids = token_ids.flatten().fill_null(unknown).to_numpy()
         data, token_offsets = utf8_bytes(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        bounds = token_offsets[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())]
+        bounds = token_offsets[list_offsets(token_ids)]
         return pa.array([str(data[low:high], "utf-8", "replace") for low, high in pairwise(bounds)], pa.string())
 
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = utf8_bytes(texts)
+        bounds = _word_bounds(texts, self._added_tokens_in(data, offsets))
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        return as_lists(words.cast(pa.string()), np.searchsorted(bounds, offsets))
+
     def _added_tokens_in(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The byte ranges of added tokens, taking the longest where several start at one place."""
         names = sorted((name.encode() for name in self._added), key=len, reverse=True)
@@ -137,6 +154,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, *, with_decoded: bool
     table stays empty.
     """
     definition = _share_definition(docs.sparkSession, tokenizer_file)
+    keep_batches_small(docs)
     columns = {"token_ids": "array<int>"} | ({"decoded": "string"} if with_decoded else {})
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -154,12 +172,10 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     A null or empty list gives an empty text, and null or unknown ids are skipped.
     """
     definition = _share_definition(encoded.sparkSession, tokenizer_file)
+    keep_batches_small(encoded)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            offsets = offsets_of(batch.value_lengths().fill_null(0).to_numpy())
-            for first, end in portions(offsets, BATCH_BYTES // 4):
-                yield _codec(definition.value).decode(batch[first:end])
+    def decode(token_ids: pa.Array) -> pa.Array:
+        return _codec(definition.value).decode(token_ids)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 

@@ -8,10 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.llm.texts import SLAB_BYTES, slabs
+from faultscope.llm.texts import BATCH_BYTES, SLAB_BYTES, slabs
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """The column ``text``, with null as empty and bytes that are no UTF-8 as U+FFFD."""
@@ -59,12 +61,24 @@ def add_columns(docs: DataFrame, derive: Callable[[DataFrame], DataFrame], names
     return derived.select(*restored, *names)
 
 
+def keep_batches_small(docs: DataFrame) -> None:
+    """Have the session send Python at most ``BATCH_BYTES`` at a time, unless it has been given a limit of its own.
+
+    Spark's default suits short rows. A task holds several copies of a batch, all of them outside its heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], data_type: str, *, slab_bytes: int = SLAB_BYTES) -> Column:
     """The column that ``compute`` makes of ``text``. It gets whole texts, about ``slab_bytes`` at a time."""
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from (compute(slab) for _, slab in slabs(batch, slab_bytes))
+        # The worker lives on for other stages, and would otherwise keep its peak memory.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from running the function a second time for a filter on its result.
     return F.arrow_udf(computed, data_type).asNondeterministic()(whole_text())

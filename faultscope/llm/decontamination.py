@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.llm.columns import add_columns, bind, text_digest, whole_text
+from faultscope.llm.columns import add_columns, bind, keep_batches_small, text_digest, whole_text
 from faultscope.llm.texts import as_lists, hash_words, offsets_of, scramble, slabs
 from faultscope.operators.joins import broadcast_if_few, skew_join
 from faultscope.sinks.folders import materialize
@@ -143,6 +143,7 @@ def _tiles(texts: DataFrame, rule: OverlapRule, passing: SeedFilter) -> DataFram
             for first, slab in slabs(batch["text"]):
                 yield _tiles_of_slab(batch["digest"][first:], slab, rule, passing)
 
+    keep_batches_small(texts)
     keyed = texts.select(text_digest().alias("digest"), whole_text().alias("text"))
     return materialize(keyed.mapInArrow(cut, _TILE_SCHEMA).dropDuplicates(["digest", "tile"]))
 

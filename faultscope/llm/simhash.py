@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.llm.columns import SPACED_WORD, add_columns, ascii_lower, bind, matches, whole_text
+from faultscope.llm.columns import SPACED_WORD, add_columns, ascii_lower, bind, keep_batches_small, matches, whole_text
 from faultscope.llm.hamming_trie import NODE_SIZE, hamming_links
 from faultscope.llm.texts import flattened, owners_of, portions
 from faultscope.operators.graphs import connected_components
@@ -37,6 +37,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
         rows = bind(rows, hashes=F.transform(first_words, shingle_hash))
         return rows.withColumn("fingerprint", F.arrow_udf(_majority_bits, "long")("hashes"))
 
+    keep_batches_small(docs)
     return add_columns(docs, derive, ["fingerprint"])
 
 

@@ -2,7 +2,7 @@
 
 import sys
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, lru_cache
 from itertools import pairwise
 
@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Arrays made from this much text still fit the processor's cache.
+# Texts reach a task in batches, and are worked on in slabs, whose arrays still fit the processor's cache.
+BATCH_BYTES = 1 << 22
 SLAB_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
@@ -38,14 +39,24 @@ def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[tuple[int, pa.Arr
         yield first, texts[first:end]
 
 
+def by_slab(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """What ``compute`` makes of ``texts``, worked out a slab at a time to keep its own arrays small."""
+    return pa.concat_arrays([compute(slab) for _, slab in slabs(texts)] or [compute(texts)])
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """One Arrow list per run."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def list_offsets(lists: pa.ListArray) -> np.ndarray:
+    """The offsets of Arrow lists. A null list is an empty one."""
+    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of Arrow lists of numbers. A null list is an empty one."""
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    """The values and offsets of Arrow lists of numbers."""
+    return lists.flatten().to_numpy(), list_offsets(lists)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

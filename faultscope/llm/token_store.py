@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from faultscope.llm.columns import whole_text
+from faultscope.llm.columns import keep_batches_small, whole_text
 from faultscope.llm.files import create_file, new_folder, open_file
-from faultscope.llm.texts import as_lists, flattened, offsets_of, slabs
+from faultscope.llm.texts import BATCH_BYTES, as_lists, by_slab, flattened, slabs
 from faultscope.llm.token_files import BLOCK_TOKENS, TokenFile, TokenWriter, bits_for
-from faultscope.llm.word_cache import BATCH_BYTES, WordCache
+from faultscope.llm.word_cache import WordCache
 from faultscope.session import shuffle_partitions
 from faultscope.sinks.folders import qualified
 
@@ -39,6 +39,7 @@ _NORMALIZERS = (
 )
 _DIVIDER = "\x00"
 _WORDS_PER_CALL = 256
+_CACHED_WORDS = 1_000_000
 
 
 class _Encoder:
@@ -50,15 +51,14 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._divider = self._encode_each([_DIVIDER])[0].as_py()
         is_by_word = _works_word_by_word(json.loads(definition)) and len(self._divider) == 1
-        self._cache = WordCache(self._encode_words) if is_by_word else None
+        self._cache = WordCache(self._encode_words, _CACHED_WORDS) if is_by_word else None
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``."""
         if self._cache:
-            words = pc.ascii_split_whitespace(texts)
-            encoded = self._cache.encode(words.flatten(), offsets_of(words.value_lengths().to_numpy()))
+            encoded = self._cache.encode(pc.ascii_split_whitespace(texts))
         else:
-            encoded = pa.concat_arrays([self._encode_each(slab.to_pylist()) for _, slab in slabs(texts)])
+            encoded = by_slab(lambda slab: self._encode_each(slab.to_pylist()), texts)
         ids, offsets = flattened(encoded)
         return as_lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
@@ -112,6 +112,7 @@ def write_tokens(
     """
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
+    keep_batches_small(docs)
     tokenizer = Tokenizer.from_file(tokenizer_file)
     width = bits_for(max(end_id, *tokenizer.get_vocab().values()) + 1)
     definition = spark.sparkContext.broadcast(tokenizer.to_str())

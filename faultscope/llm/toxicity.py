@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.llm.columns import add_columns, constant, map_texts, text_digest
+from faultscope.llm.columns import add_columns, constant, keep_batches_small, map_texts, text_digest
 from faultscope.llm.texts import as_lists, flattened, hash_words_and_stems, offsets_of, owners_of
 from faultscope.operators.joins import skew_join
 from faultscope.sinks.folders import materialize
@@ -98,11 +98,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     It depends on the whole text and on nothing else, so equal texts tie and ids may be null or repeated. A null or
     empty text has the lowest score there is, and an empty table stays empty.
     """
+    keep_batches_small(docs)
     return add_columns(docs, lambda rows: rows.withColumn("score", map_texts(model.scores, "double")), ["score"])
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score_toxicity`` puts below ``threshold``, with the columns that they came with."""
+    keep_batches_small(docs)
     return docs.where(map_texts(model.scores, "double") < threshold)
 
 
@@ -133,6 +135,7 @@ def _sample(docs: DataFrame, texts: DataFrame, max_positives: int, max_unlabelle
         unlabelled.selectExpr("digest", "true AS is_unlabelled"), "digest", "full"
     )
     copies = docs.select(text_digest().alias("digest"), "text").join(F.broadcast(drawn.fillna(False)), "digest")
+    keep_batches_small(docs)
     terms = map_texts(lambda some: _held(*_terms(some)), "array<bigint>")
     return materialize(copies.dropDuplicates(["digest"]).withColumn("terms", terms).drop("text"))
 

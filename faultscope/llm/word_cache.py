@@ -6,26 +6,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from faultscope.llm.texts import as_lists, flattened
-
-# Each batch pays for one pass over the cache, so batches should be about as large as it is.
-BATCH_BYTES = 1 << 23
+from faultscope.llm.texts import as_lists, flattened, list_offsets
 
 
 class WordCache:
     """Encodes texts word by word, and hands ``encode_words`` only those that aren't among the latest ``capacity``."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = 1_000_000) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int) -> None:
         self._encode_words = encode_words
         self._capacity = capacity
-        self._words = pa.array([], pa.large_string())
+        self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, words: pa.Array, offsets: np.ndarray) -> pa.ListArray:
-        """The ids of each text, given the words of all texts in a row and the offsets of each text's words."""
-        coded = words.cast(pa.large_string()).dictionary_encode()
+    def encode(self, words: pa.ListArray) -> pa.ListArray:
+        """The ids of each text, given its words."""
+        coded = words.flatten().cast(pa.string()).dictionary_encode()
         ids, word_offsets = flattened(self._look_up(coded.dictionary).take(coded.indices))
-        return as_lists(ids, word_offsets[offsets])
+        return as_lists(ids, word_offsets[list_offsets(words)])
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()

@@ -57,7 +57,7 @@ def test_cache_encodes_only_words_that_it_has_forgotten():
 
     cache = WordCache(encode_words, capacity=3)
     for words in (["a", "bb", "a"], ["c", "a", "d"], ["d", "bb"]):
-        assert cache.encode(pa.array(words), np.array([0, len(words)]))[0].as_py() == list("".join(words).encode())
+        assert cache.encode(pa.array([words]))[0].as_py() == list("".join(words).encode())
     assert asked == [["a", "bb"], ["c", "d"], ["bb"]]
 
 
