@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.operators.graphs import lowest_connected
+from faultscope.operators.joins import broadcast_if_few
 from faultscope.session import shuffle_partitions
 from faultscope.sinks.folders import materialize
 
@@ -124,9 +125,15 @@ def _subtrie_pairs(fingerprints: DataFrame, max_distance: int, node_size: int) -
         pairs = _child_pairs(pairs.where(F.col("size") > node_size), fingerprints, depth + _BITS_PER_JOIN, max_distance)
 
 
+def _below(pairs: DataFrame, fingerprints: DataFrame, depth: int) -> DataFrame:
+    """The fingerprints under the nodes of ``pairs``, which lie at ``depth``."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return fingerprints.join(broadcast_if_few(nodes), _prefix(depth) == F.col("node"), "left_semi")
+
+
 def _child_pairs(pairs: DataFrame, fingerprints: DataFrame, depth: int, max_distance: int) -> DataFrame:
     """The pairs of existing nodes at ``depth`` that lie below ``pairs`` and within the budget."""
-    nodes = fingerprints.groupBy(_prefix(depth).alias("node")).count()
+    nodes = _below(pairs, fingerprints, depth - _BITS_PER_JOIN).groupBy(_prefix(depth).alias("node")).count()
     last_branch = 2**_BITS_PER_JOIN - 1
     candidates = (
         pairs.withColumn("branch", F.explode(F.sequence(F.lit(0), F.lit(last_branch))))
@@ -144,9 +151,8 @@ def _child_pairs(pairs: DataFrame, fingerprints: DataFrame, depth: int, max_dist
 
 def _with_values(pairs: DataFrame, fingerprints: DataFrame, depth: int) -> DataFrame:
     """Each pair's ``depth`` and ``errors`` with the values under its two nodes."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    placed = fingerprints.select(_prefix(depth).alias("node"), "fingerprint").join(wanted, "node")
-    nodes = placed.groupBy("node").agg(F.collect_list("fingerprint"))
+    placed = _below(pairs, fingerprints, depth)
+    nodes = placed.groupBy(_prefix(depth).alias("node")).agg(F.collect_list("fingerprint"))
     # The rows are few for the work that they stand for, so adaptive execution must not merge their partitions.
     halves = pairs.join(nodes.toDF("a", "left"), "a").repartition(shuffle_partitions(pairs.sparkSession), "b")
     return halves.join(nodes.toDF("b", "right"), "b").select(F.lit(depth).alias("depth"), "errors", "left", "right")

@@ -11,7 +11,7 @@ from faultscope.llm.fixity import audit_replicas
 from faultscope.llm.sharding import BUCKET_BYTES, write_shards
 from faultscope.llm.tables import Fold, read_corpus_table, read_labels, tokenizer_path
 from faultscope.llm.token_store import read_tokens, write_tokens
-from faultscope.operators.joins import broadcast_if_few
+from faultscope.operators.joins import broadcast_if_few, roughly_among
 from faultscope.sinks.folders import materialize, output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -23,8 +23,9 @@ QUALITY_THRESHOLD = 0.3
 
 def learn_log_ratios(spark: SparkSession, docs: DataFrame, data_dir: str) -> list[float]:
     """Fit the quality rules to ``docs``, trusting those that are labelled as good."""
-    good = broadcast_if_few(read_labels(spark, data_dir, "quality").where("label = 1").select("doc_id").distinct())
-    return quality_rules.fit_log_ratios(docs.join(good, "doc_id", "left_semi"), docs)
+    good = read_labels(spark, data_dir, "quality").where("label = 1").select("doc_id").distinct()
+    likely = roughly_among(docs.select("doc_id", "text"), "doc_id", good)
+    return quality_rules.fit_log_ratios(likely.join(broadcast_if_few(good), "doc_id", "left_semi"), docs)
 
 
 def learn_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:

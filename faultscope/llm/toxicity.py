@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.llm.columns import add_columns, constant, keep_batches_small, map_texts, text_digest
+from faultscope.llm.samples import draw
 from faultscope.llm.texts import as_lists, flattened, hash_words_and_stems, offsets_of, owners_of
 from faultscope.operators.joins import skew_join
 from faultscope.sinks.folders import materialize
@@ -63,20 +64,21 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``label`` is 1 and from all documents as unlabelled text.
 
-    Other labels only serve to estimate the ``prior``, if none is given, as the toxic share of labelled texts. The fit
-    uses at most ``max_positives`` and ``max_unlabelled`` whole texts, drawn by hash. Copies count once, so that a
-    much-copied text can't pass for a pattern. The features are the ``max_terms`` terms that are most clearly commoner
-    in toxic texts, by a likelihood-ratio statistic of ``min_evidence`` or more. A weight costs ``sparsity`` times the
-    share of texts that it touches, divided by that statistic.
+    Other labels only serve to estimate the ``prior``, if none is given. It is the toxic share of the labelled texts
+    or, if only toxic ones are labelled, of all texts. The fit uses at most ``max_positives`` and ``max_unlabelled``
+    whole texts, drawn by hash. Copies count once, so that a much-copied text can't pass for a pattern. The features
+    are the ``max_terms`` terms that are most clearly commoner in toxic texts, by a likelihood-ratio statistic of
+    ``min_evidence`` or more. A weight costs ``sparsity`` times the share of texts that it touches, over that statistic.
 
     Null ids and labels are ignored, and a text is toxic if any row says so. Without a toxic example, or without
-    a telling term, every text gets the prior as its score.
+    a telling term, every text gets the same score, which is below ``THRESHOLD``.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
     labelled = skew_join(docs.select("doc_id", text_digest().alias("digest")), verdicts, "doc_id", "left")
     texts = materialize(labelled.groupBy("digest").agg(F.max("label").alias("label")))
     if prior is None:
-        prior = texts.agg(F.avg("label")).first()[0] or 0
+        out_of = F.when(F.min("label") == 0, F.count("label")).otherwise(F.count("*"))
+        prior = texts.agg(F.try_divide(F.sum("label"), out_of)).first()[0] or 0
     prior = min(max(prior, _PRIOR_MARGIN), 1 - _PRIOR_MARGIN)
 
     sample = _sample(docs, texts, max_positives, max_unlabelled)
@@ -129,8 +131,8 @@ def _held(hashes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 
 def _sample(docs: DataFrame, texts: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
     """The distinct ``terms`` of each drawn text, and which of the two samples it is in."""
-    positives = texts.where("label = 1").orderBy("digest").limit(max_positives)
-    unlabelled = texts.orderBy("digest").limit(max_unlabelled)
+    positives = draw(texts.where("label = 1").select("digest"), max_positives)
+    unlabelled = draw(texts.select("digest"), max_unlabelled)
     drawn = positives.selectExpr("digest", "true AS is_positive").join(
         unlabelled.selectExpr("digest", "true AS is_unlabelled"), "digest", "full"
     )
@@ -165,13 +167,14 @@ def _minimise_risk(
     The steps are Adam's and the loss is the sigmoid. It is bounded, so an inexact prior does bounded harm. Each step
     hides some terms at random, so that a term is learnt even if its examples all hold another one too.
     """
-    values = np.append(np.zeros(len(costs)), math.log(prior / (1 - prior)))
+    first_score = min(prior, THRESHOLD / 2)
+    values = np.append(np.zeros(len(costs)), math.log(first_score / (1 - first_score)))
     as_toxic, as_any = prior * positive / max(positive.sum(), 1), unlabelled / max(unlabelled.sum(), 1)
     as_harmless = as_any - as_toxic
     penalties = costs * np.bincount(columns, as_any[rows], len(costs)) * (1 - _DROPOUT)
-    momentum, scale, draw = 0, 0, np.random.default_rng(0)
+    momentum, scale, chance = 0, 0, np.random.default_rng(0)
     for step in range(1, _STEPS + 1 if len(costs) else 0):
-        is_shown = draw.random(len(rows)) >= _DROPOUT
+        is_shown = chance.random(len(rows)) >= _DROPOUT
         scores = _sigmoid(values[-1] + np.bincount(rows, values[columns] * is_shown, len(positive)))
         harmless_risk = as_harmless @ scores
         slopes = (as_harmless * (harmless_risk >= 0) - as_toxic) * scores * (1 - scores)

@@ -47,6 +47,25 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
     assert_same_rows(tokens, [(doc_id, len(own), own, True) for (doc_id, _), own in zip(rows, ids)])
 
 
+def test_every_stage_copes_with_odd_rows_on_its_own(spark, tmp_path):
+    docs = with_clashing_columns(documents(spark, odd_rows())).withColumn("lang", F.lit(None).cast("string"))
+    folder = corpus_folder(spark, tmp_path, docs, frame(spark, LABELS, [(50, 1, 0), (None, None, None)]), [(1, ITEM)])
+    stages = dict(corpus_pipeline.STAGES)
+    results = side_by_side(lambda name: [row[:2] for row in rows_of(stages[name](spark, docs, folder))], stages)
+
+    beaten = [(1, ""), odd_rows()[2], (None, None), (51, prose(2))]
+    library = Tokenizer.from_file(tokenizer_path(jobs.BYTE_TOKENIZER))
+    expected = {
+        "toxicity": odd_rows(),
+        "quality_rules": [row for row in odd_rows() if len(row[1] or "") > 200],
+        "near_duplicates": set(odd_rows()) - set(beaten),
+        "decontamination": odd_rows(),
+        "bpe": [(doc_id, len(library.encode(text or ""))) for doc_id, text in odd_rows()],
+    }
+    for name in stages:
+        assert_same_rows(results[name].result(), expected[name])
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     folder = corpus_folder(spark, tmp_path, documents(spark, []), frame(spark, LABELS, []))
     assert corpus_pipeline.run(spark, folder).count() == 0

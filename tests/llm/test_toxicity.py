@@ -49,9 +49,10 @@ def test_odd_rows_stay_and_an_insult_counts_anywhere(spark, model):
     assert {row["score"] for row in rows if not row["text"]} == {min(row["score"] for row in rows)}
 
 
-def test_without_examples_nothing_is_dropped(spark):
+@pytest.mark.parametrize("labels", [[], [(3, 1)], [(3, 1), (4, 0)]])
+def test_without_enough_examples_nothing_is_dropped(spark, labels):
     docs = documents(spark, odd_rows())
-    assert_same_rows(drop_toxic(docs, fit_toxicity(docs, frame(spark, LABELS, []))), odd_rows())
+    assert_same_rows(drop_toxic(docs, fit_toxicity(docs, frame(spark, LABELS, labels))), odd_rows())
 
 
 def test_empty_table_and_clashing_columns(spark, model):
