@@ -12,32 +12,46 @@ from faultscope.llm import bpe, decontamination, jobs, quality_rules, simhash, t
 from faultscope.llm.columns import whole_text
 from faultscope.llm.tables import read_corpus_table, tokenizer_path
 from faultscope.sinks.folders import output_folder
-from faultscope.sinks.tables import replace_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the folder's corpus and labels, takes for toxic."""
+    """Drop the documents that a classifier, fitted to the folder's corpus and labels, takes for toxic.
+
+    Null and empty texts stay, and equal texts stay or go together.
+    """
     model = jobs.learn_toxicity(spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir)
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, empty ones among them, and those unlike the ones labelled as good."""
+    """Drop short and repetitive documents, and those that are unlike the ones labelled as good.
+
+    Null and empty texts are too short, and equal texts stay or go together.
+    """
     return quality_rules.drop_low_quality(docs, jobs.learn_log_ratios(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies, near copies and repeated rows."""
+    """Keep one row of each group of copies, near copies and repeated rows.
+
+    It is the one with the smallest id, null ids coming last. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and equal texts stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``token_ids`` and their number, and whether they decode to its text again."""
+    """Give each document's ``token_ids`` and their number, and whether they decode to its text again.
+
+    Null and empty texts have no ids, repeated rows stay repeated, and other columns are left behind.
+    """
     return bpe.encode_documents(docs, tokenizer_path(jobs.BYTE_TOKENIZER), with_decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -56,8 +70,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored below ``output_dir`` and read from there."""
+    """Apply all stages to the folder's documents. Each result becomes a new table below ``output_dir``."""
     docs, folder = read_corpus_table(spark, sf_dir, "documents", all_columns=True), output_folder(spark, output_dir)
     for name, stage in STAGES:
-        docs = replace_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
