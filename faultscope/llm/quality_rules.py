@@ -5,7 +5,7 @@ The score is the importance weight of Xie et al., "Data selection for language m
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +21,14 @@ VERDICT = ("base_failed", "kept", "score")
 
 _SYMBOL = r"[#*$%&|<>]"
 _TOKEN = r"[^\p{Punct}\s]+|\p{Punct}+"
-# Weights are whole multiples of this, so that a sum is exact in any order.
-_UNIT = 1e-4
 
 
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, *, buckets: int = 1 << 14) -> list[float]:
     """For each hash bucket of unigrams and bigrams, the log of its share in ``trusted`` over its share in ``raw``.
 
-    Both are counted in full, and only ``buckets`` totals leave the executors. The raw counts are raised by one. The
-    trusted ones are raised by as many in all, dealt out like the raw ones, so without trusted text every ratio is 0.
+    Runs of punctuation are tokens too. Both sides are counted in full, and only ``buckets`` totals leave the
+    executors. The raw counts are raised by one. The trusted ones are raised by as many in all, dealt out like the raw
+    ones, so without trusted text every ratio is 0.
     """
     trusted_counts, raw_counts = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
     trusted_total, raw_total = sum(trusted_counts) + buckets, sum(raw_counts) + buckets
@@ -57,64 +56,79 @@ def drop_low_quality(docs: DataFrame, log_ratios: Sequence[float], *, min_score:
 
 
 def _with_verdict(rows: DataFrame, log_ratios: Sequence[float], min_score: float) -> DataFrame:
-    weights = constant([round(ratio / _UNIT) for ratio in log_ratios], "array<bigint>")
-    rows = _with_buckets(_with_counts(rows), len(log_ratios))
-    total = F.aggregate("buckets", F.lit(0).cast("long"), lambda so_far, bucket: so_far + weights[bucket])
+    weights = constant([round(ratio, 5) for ratio in log_ratios], "array<double>")
+
+    def weight_of(token: Column, position: Column) -> Column:
+        unigram, bigram = _buckets_of(token, position, len(log_ratios))
+        return F.get(weights, unigram) + F.get(weights, bigram)
+
+    total = F.aggregate(F.transform("tokens", weight_of), F.lit(0.0), lambda so_far, weight: so_far + weight)
     rows = bind(
-        rows,
-        score=total * _UNIT / F.greatest(F.size("buckets"), F.lit(1)),
+        bind(_with_counts(rows), tokens=matches("text", _TOKEN)),
+        score=total / F.greatest(2 * F.size("tokens"), F.lit(1)),
         base_failed=F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
     )
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
 
 
-def _with_buckets(rows: DataFrame, buckets: int) -> DataFrame:
-    """Add the ``buckets`` of all tokens, and of each token with the next. Runs of punctuation are tokens too."""
-    rows = bind(rows, tokens=matches("text", _TOKEN))
-    unigrams = f"transform(tokens, token -> pmod(hash(token), {buckets}))"
-    bigrams = f"transform(tokens, (token, n) -> pmod(hash(token, nvl(get(tokens, n + 1), '')), {buckets}))"
-    return bind(rows, buckets=F.concat(F.expr(unigrams), F.expr(bigrams)))
+def _buckets_of(token: Column, position: Column, buckets: int) -> list[Column]:
+    """The buckets of one of ``tokens`` alone and with the next one, which after the last is an empty one."""
+    following = F.coalesce(F.get("tokens", position + 1), F.lit(""))
+    return [F.pmod(hashed, F.lit(buckets)) for hashed in (F.hash(token), F.hash(token, following))]
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    grams = _with_buckets(docs.select(whole_text().alias("text")), buckets).select(F.explode("buckets").alias("bucket"))
+    tokens = bind(docs.select("text"), tokens=matches(whole_text(), _TOKEN)).select("tokens", F.posexplode("tokens"))
+    grams = tokens.select(F.explode(F.array(*_buckets_of(F.col("col"), F.col("pos"), buckets))).alias("bucket"))
     counts = dict(grams.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
 def _with_counts(rows: DataFrame) -> DataFrame:
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
-    rows = _with_repeated_windows(bind(rows, words=matches("text", SPACED_WORD), lines=lines))
-    covered = F.flatten(F.transform("repeated", lambda start: F.array(start, start + 1, start + 2)))
+    rows = bind(
+        _with_repeated_windows(bind(rows, words=matches("text", SPACED_WORD))),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD)),
+        covered=F.flatten(F.transform("repeated", lambda start: F.array(start, start + 1, start + 2))),
+    )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.size(F.array_distinct(covered)),
+        "n_repeat_words": F.size(F.array_distinct("covered")),
     }
     return bind(rows, **{name: count.cast("long") for name, count in counts.items()})
 
 
 def _with_repeated_windows(rows: DataFrame) -> DataFrame:
-    """Add ``repeated``, the starts of the three-word windows that occur more than once.
+    """Add ``repeated``, the starts of the three-word windows that occur more than once. A start may be listed twice.
 
-    Numbers sort far faster than strings. So windows are first sorted as a hash with their start in its lower half,
-    and only those that share their hash are then sorted by their words.
+    Numbers sort far faster than strings. So a window is sorted as a hash with its start in the lower half, and
+    neighbours with one hash are compared. Only in a text where two of them differ are they sorted by their words.
     """
+
+    def start_of(key: Column) -> Column:
+        return key.bitwiseAND(0xFFFFFFFF).cast("int")
+
+    def window_at(start: Column) -> Column:
+        return F.slice("words", start + 1, 3)
+
+    def alike(ordered: str, are_alike: Callable[[Column, Column], Column], start: Callable[[Column], Column]) -> Column:
+        def starts_if_alike(one: Column, other: Column) -> Column:
+            return F.when(are_alike(one, other), F.array(start(one), start(other)))
+
+        return F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), starts_if_alike))
+
     hashed = F.expr(
         "transform(slice(words, 1, greatest(size(words) - 2, 0)),"
-        " (word, n) -> shiftleft(xxhash64(word, words[n + 1], words[n + 2]), 32) + n)"
+        " (word, n) -> shiftleft(xxhash64(word, get(words, n + 1), get(words, n + 2)), 32) | n)"
     )
     rows = bind(bind(rows, hashed=hashed), by_hash=F.sort_array("hashed"))
-
-    def spelled_out(key: Column) -> Column:
-        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", F.slice("words", start + 1, 3)).alias("phrase"), start.alias("start"))
-
-    suspects = F.expr(
-        "filter(by_hash, (key, n) -> (key ^ get(by_hash, n - 1)) >> 32 = 0 OR (key ^ get(by_hash, n + 1)) >> 32 = 0)"
-    )
-    rows = bind(rows, by_words=F.sort_array(F.transform(suspects, spelled_out)))
-    equal = F.expr("filter(by_words, (one, n) -> one.phrase IN (get(by_words, n - 1).phrase, get(by_words, n + 1).phrase))")
-    return bind(rows, repeated=equal["start"])
+    rows = bind(rows, twins=alike("by_hash", lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0, start_of))
+
+    has_collision = F.exists("twins", lambda pair: window_at(pair[0]) != window_at(pair[1]))
+    suspects = F.array_distinct(F.flatten("twins"))
+    spelled_out = F.transform(suspects, lambda start: F.struct(window_at(start).alias("words"), start.alias("start")))
+    rows = bind(rows, by_words=F.when(has_collision, F.sort_array(spelled_out)))
+    true_twins = alike("by_words", lambda one, other: one.words == other.words, lambda window: window.start)
+    return bind(rows, repeated=F.flatten(F.coalesce(true_twins, "twins")))

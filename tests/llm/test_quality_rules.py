@@ -42,6 +42,13 @@ def test_counts_match_plain_counting(spark):
     assert_same_rows(judged, [(doc_id, *plain_counts(text)) for doc_id, text in rows])
 
 
+def test_windows_whose_hashes_collide_are_told_apart(spark):
+    numbers = spark.range(300_000).groupBy(F.expr("xxhash64(string(id), 'x', 'y') & 4294967295"))
+    one, other = numbers.agg(F.collect_list("id").alias("ids")).where("size(ids) = 2").first().ids
+    texts = [f"{one} x y {other} x y", f"{one} x y a {other} x y b {one} x y"]
+    assert by_id(judge_quality(documents(spark, enumerate(texts)), NEUTRAL), "n_repeat_words") == {0: 0, 1: 6}
+
+
 def test_base_rules_at_their_bounds(spark):
     def distinct(first: int, count: int) -> str:
         return " ".join(f"w{n}" for n in range(first, first + count))
