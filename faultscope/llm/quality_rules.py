@@ -21,19 +21,20 @@ VERDICT = ("base_failed", "kept", "score")
 
 _SYMBOL = r"[#*$%&|<>]"
 _TOKEN = r"[^\p{Punct}\s]+|\p{Punct}+"
+_PRIOR_COUNT = 10
 
 
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, *, buckets: int = 1 << 14) -> list[float]:
     """For each hash bucket of unigrams and bigrams, the log of its share in ``trusted`` over its share in ``raw``.
 
     Runs of punctuation are tokens too. Both sides are counted in full, and only ``buckets`` totals leave the
-    executors. The raw counts are raised by one. The trusted ones are raised by as many in all, dealt out like the raw
-    ones, so without trusted text every ratio is 0.
+    executors. A bucket's trusted count is weighed against the count that the raw share would lead to, with a few
+    added to both. Sparse buckets thus say little, and without trusted text every log ratio is 0.
     """
     trusted_counts, raw_counts = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
-    trusted_total, raw_total = sum(trusted_counts) + buckets, sum(raw_counts) + buckets
-    raw_shares = [(count + 1) / raw_total for count in raw_counts]
-    return [math.log((count / share + buckets) / trusted_total) for count, share in zip(trusted_counts, raw_shares)]
+    scale = sum(trusted_counts) / max(sum(raw_counts), 1)
+    pairs = zip(trusted_counts, raw_counts)
+    return [math.log((found + _PRIOR_COUNT) / (usual * scale + _PRIOR_COUNT)) for found, usual in pairs]
 
 
 def judge_quality(docs: DataFrame, log_ratios: Sequence[float], *, min_score: float = MIN_SCORE) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultscope.llm import jobs
-from faultscope.llm.quality_rules import COUNTS, VERDICT, drop_low_quality, fit_log_ratios, judge_quality
+from faultscope.llm.quality_rules import COUNTS, MIN_SCORE, VERDICT, drop_low_quality, fit_log_ratios, judge_quality
 from tests.llm.support import (
     assert_own_columns_kept,
     by_id,
@@ -70,8 +70,7 @@ def test_score_is_the_mean_log_ratio(spark):
     trusted, raw = (Counter(bucket_of[gram] for text in some for gram in grams(text)) for some in (texts[:2], texts))
 
     def log_ratio(bucket: int) -> float:
-        raw_share = (raw[bucket] + 1) / (raw.total() + buckets)
-        return math.log((trusted[bucket] + buckets * raw_share) / (trusted.total() + buckets) / raw_share)
+        return math.log((trusted[bucket] + 10) / (trusted.total() * raw[bucket] / raw.total() + 10))
 
     docs = documents(spark, enumerate(texts))
     scores = by_id(judge_quality(docs, fit_log_ratios(docs.where("doc_id < 2"), docs, buckets=buckets)), "score")
@@ -86,6 +85,11 @@ def test_sample_corpus_is_divided_as_its_labels_are(spark, data_root):
     assert outcomes.keys() == {(1, True), (0, False)}
 
 
+def test_a_small_trusted_set_still_leaves_a_clear_gap(spark, data_root):
+    judged = jobs.quality_verdicts(spark, data_root / "sf0.001").where("NOT base_failed")
+    assert judged.where(F.abs(F.col("score") - MIN_SCORE) < 0.1).isEmpty()
+
+
 def test_unlabelled_prose_stays_and_junk_goes(spark):
     junk = [(n, prose(n).replace(" ", "### ")) for n in range(200, 220)]
     docs = documents(spark, [(n, prose(n)) for n in range(200)] + junk)
