@@ -24,14 +24,14 @@ _TOKEN = r"[^\p{Punct}\s]+|\p{Punct}+"
 _PRIOR_COUNT = 10
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, *, buckets: int = 1 << 14) -> list[float]:
+def fit_log_ratios(trusted: DataFrame, raw: DataFrame, *, bucket_bits: int = 14) -> list[float]:
     """For each hash bucket of unigrams and bigrams, the log of its share in ``trusted`` over its share in ``raw``.
 
-    Runs of punctuation are tokens too. Both sides are counted in full, and only ``buckets`` totals leave the
-    executors. A bucket's trusted count is weighed against the count that the raw share would lead to, with a few
+    Runs of punctuation are tokens too. Both sides are counted in full, and only the ``2 ** bucket_bits`` totals leave
+    the executors. A bucket's trusted count is weighed against the count that the raw share would lead to, with a few
     added to both. Sparse buckets thus say little, and without trusted text every log ratio is 0.
     """
-    trusted_counts, raw_counts = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
+    trusted_counts, raw_counts = _bucket_counts(trusted, bucket_bits), _bucket_counts(raw, bucket_bits)
     scale = sum(trusted_counts) / max(sum(raw_counts), 1)
     pairs = zip(trusted_counts, raw_counts)
     return [math.log((found + _PRIOR_COUNT) / (usual * scale + _PRIOR_COUNT)) for found, usual in pairs]
@@ -59,30 +59,39 @@ def drop_low_quality(docs: DataFrame, log_ratios: Sequence[float], *, min_score:
 def _with_verdict(rows: DataFrame, log_ratios: Sequence[float], min_score: float) -> DataFrame:
     weights = constant([round(ratio, 5) for ratio in log_ratios], "array<double>")
 
-    def weight_of(token: Column, position: Column) -> Column:
-        unigram, bigram = _buckets_of(token, position, len(log_ratios))
-        return F.get(weights, unigram) + F.get(weights, bigram)
+    def weight_of(token: Column, following: Column) -> Column:
+        unigram, bigram = _buckets_of(token, following, len(log_ratios).bit_length() - 1)
+        return weights[unigram] + weights[bigram]
 
-    total = F.aggregate(F.transform("tokens", weight_of), F.lit(0.0), lambda so_far, weight: so_far + weight)
+    rows = bind(_with_tokens(_with_counts(rows)), hashes=F.transform("tokens", F.crc32))
+    rows = bind(rows, next_hashes=F.slice(F.array_append("hashes", F.lit(0).cast("long")), 2, F.size("hashes")))
+    total = F.aggregate(F.zip_with("hashes", "next_hashes", weight_of), F.lit(0.0), lambda so_far, one: so_far + one)
     rows = bind(
-        bind(_with_counts(rows), tokens=matches("text", _TOKEN)),
-        score=total / F.greatest(2 * F.size("tokens"), F.lit(1)),
+        rows,
+        score=total / F.greatest(2 * F.size("hashes"), F.lit(1)),
         base_failed=F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
     )
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
 
 
-def _buckets_of(token: Column, position: Column, buckets: int) -> list[Column]:
-    """The buckets of one of ``tokens`` alone and with the next one, which after the last is an empty one."""
-    following = F.coalesce(F.get("tokens", position + 1), F.lit(""))
-    return [F.pmod(hashed, F.lit(buckets)) for hashed in (F.hash(token), F.hash(token, following))]
+def _with_tokens(rows: DataFrame) -> DataFrame:
+    return bind(rows, tokens=matches("text", _TOKEN).cast("array<binary>"))
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    tokens = bind(docs.select("text"), tokens=matches(whole_text(), _TOKEN)).select("tokens", F.posexplode("tokens"))
-    grams = tokens.select(F.explode(F.array(*_buckets_of(F.col("col"), F.col("pos"), buckets))).alias("bucket"))
-    counts = dict(grams.groupBy("bucket").count().collect())
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+def _buckets_of(token: Column, following: Column, bits: int) -> list[Column]:
+    """The buckets of a token alone and with the next, from their CRC-32, the cheapest hash within a lambda.
+
+    The last token of a text is followed by an empty one, whose CRC-32 is 0.
+    """
+    bigram = F.shiftright(token, 32 - bits).bitwiseXOR(following)
+    return [hashed.bitwiseAND(2**bits - 1) for hashed in (token, bigram)]
+
+
+def _bucket_counts(docs: DataFrame, bits: int) -> list[int]:
+    tokens = _with_tokens(docs.select(whole_text().alias("text"))).select("tokens", F.posexplode("tokens"))
+    buckets = _buckets_of(F.crc32("col"), F.expr("nvl(crc32(get(tokens, pos + 1)), 0)"), bits)
+    counts = dict(tokens.select(F.explode(F.array(*buckets)).alias("bucket")).groupBy("bucket").count().collect())
+    return [counts.get(bucket, 0) for bucket in range(2**bits)]
 
 
 def _with_counts(rows: DataFrame) -> DataFrame:

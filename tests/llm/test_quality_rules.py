@@ -1,7 +1,9 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tests.llm.support import (
     records,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows
 
 NEUTRAL = [0.0] * 8
 
@@ -60,21 +62,19 @@ def test_base_rules_at_their_bounds(spark):
 
 
 def test_score_is_the_mean_log_ratio(spark):
-    def grams(text: str) -> list[tuple]:
-        tokens = re.findall(r"\w+|[#!,]+", text)
-        return [(token, None) for token in tokens] + list(zip(tokens, [*tokens[1:], ""]))
+    def buckets(text: str) -> list[int]:
+        hashes = [zlib.crc32(token.encode()) for token in re.findall(r"\w+|[#!,]+", text)]
+        return [value % 64 for one, following in pairwise([*hashes, 0]) for value in (one, one >> 26 ^ following)]
 
-    texts, buckets = ["a b, c a b", "b c d", "x## y!! x##", ""], 64
-    known = frame(spark, "first string, second string", {gram for text in texts for gram in grams(text)})
-    bucket_of = {row[:2]: row[2] for row in rows_of(known.withColumn("n", F.pmod(F.hash("first", "second"), buckets)))}
-    trusted, raw = (Counter(bucket_of[gram] for text in some for gram in grams(text)) for some in (texts[:2], texts))
+    texts = ["a b, c a b", "b c d", "x## y!! x##", ""]
+    trusted, raw = (Counter(bucket for text in some for bucket in buckets(text)) for some in (texts[:2], texts))
 
     def log_ratio(bucket: int) -> float:
         return math.log((trusted[bucket] + 10) / (trusted.total() * raw[bucket] / raw.total() + 10))
 
     docs = documents(spark, enumerate(texts))
-    scores = by_id(judge_quality(docs, fit_log_ratios(docs.where("doc_id < 2"), docs, buckets=buckets)), "score")
-    ratios = [[log_ratio(bucket_of[gram]) for gram in grams(text)] for text in texts]
+    scores = by_id(judge_quality(docs, fit_log_ratios(docs.where("doc_id < 2"), docs, bucket_bits=6)), "score")
+    ratios = [list(map(log_ratio, buckets(text))) for text in texts]
     assert scores == pytest.approx({n: sum(own) / max(len(own), 1) for n, own in enumerate(ratios)}, abs=1e-4)
 
 
