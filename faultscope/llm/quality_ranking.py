@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultscope.llm.columns import add_columns, map_texts
+from faultscope.llm.columns import add_columns, keep_batches_small, map_texts
 from faultscope.llm.texts import as_lists, code_points, flattened, hash_words, owners_of, scramble
 from faultscope.operators.joins import skew_join
 
@@ -23,6 +23,7 @@ _WORD_BUCKETS = 64
 N_FEATURES = _CHARACTER_KINDS + _WORD_BUCKETS + 3
 
 _NEWTON_STEPS = 50
+_PAIRS_PER_BLOCK = 2048
 # Strengths are whole steps within a fixed range, so their exact distribution is a table of bounded size.
 _STEPS_PER_UNIT = 1000
 _MAX_STRENGTH = 100
@@ -61,6 +62,7 @@ def fit_ranker(
     roles = ("winner_id", "loser_id")
     pairs = preferences.select(*roles).dropna().orderBy(F.xxhash64(*roles), *roles).limit(max_pairs).toArrow()
     wanted = docs.sparkSession.createDataFrame(pairs).select(F.explode(F.array(*roles)).alias("doc_id")).distinct()
+    keep_batches_small(docs)
     described = (
         docs.join(F.broadcast(wanted), "doc_id", "left_semi")
         .select("doc_id", map_texts(_feature_lists, "array<float>").alias("features"))
@@ -71,8 +73,7 @@ def fit_ranker(
     features = flattened(described["features"].combine_chunks())[0].reshape(-1, N_FEATURES)
     row_of = {doc_id: row for row, doc_id in enumerate(described["doc_id"].to_pylist())}
     rows = np.array([[row_of.get(doc_id, -1) for doc_id in pairs[role].to_pylist()] for role in roles], int)
-    winners, losers = rows[:, (rows >= 0).all(axis=0)]
-    return _fit_differences((features[winners] - features[losers]).astype(float), penalty).tolist()
+    return _fit_pairs(features, rows.T[(rows >= 0).all(axis=0)], penalty).tolist()
 
 
 def with_strengths(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -86,6 +87,7 @@ def with_strengths(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
         exact = np.clip((_features(texts) * weights).sum(axis=1), -_MAX_STRENGTH, _MAX_STRENGTH)
         return pa.array(np.rint(exact * _STEPS_PER_UNIT) / _STEPS_PER_UNIT)
 
+    keep_batches_small(docs)
     return add_columns(docs, lambda rows: rows.withColumn("strength", map_texts(strengths, "double")), ["strength"])
 
 
@@ -158,13 +160,17 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return as_lists(_features(texts).astype(np.float32).ravel(), N_FEATURES * np.arange(len(texts) + 1))
 
 
-def _fit_differences(differences: np.ndarray, penalty: float) -> np.ndarray:
+def _fit_pairs(features: np.ndarray, pairs: np.ndarray, penalty: float) -> np.ndarray:
     """Minimise the mean logistic loss of winners over losers, plus a ridge penalty, by Newton's method."""
-    weights, n_pairs = np.zeros(N_FEATURES), max(len(differences), 1)
+    weights = np.zeros(N_FEATURES)
     for _ in range(_NEWTON_STEPS):
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = penalty * weights - differences.T @ upset / n_pairs
-        curvature = penalty * np.eye(N_FEATURES) + (differences.T * (upset * (1 - upset))) @ differences / n_pairs
+        gradient, curvature = penalty * weights, penalty * np.eye(N_FEATURES)
+        for first in range(0, len(pairs), _PAIRS_PER_BLOCK):
+            winners, losers = pairs[first : first + _PAIRS_PER_BLOCK].T
+            differences = (features[winners] - features[losers]).astype(float)
+            upset = np.exp(-np.logaddexp(0, differences @ weights))
+            gradient -= differences.T @ upset / len(pairs)
+            curvature += (differences.T * (upset * (1 - upset))) @ differences / len(pairs)
         step = np.linalg.solve(curvature, gradient)
         weights -= step
         if abs(step).max() < 1e-6:
