@@ -20,7 +20,7 @@ from faultscope.operators.joins import skew_join
 # One kind for each ASCII character and one for all others.
 _CHARACTER_KINDS = 129
 _WORD_BUCKETS = 64
-N_FEATURES = _CHARACTER_KINDS + _WORD_BUCKETS + 3
+N_FEATURES = _CHARACTER_KINDS + _WORD_BUCKETS + 5
 
 _NEWTON_STEPS = 50
 _PAIRS_PER_BLOCK = 2048
@@ -51,7 +51,7 @@ def preferences_from_labels(labels: DataFrame, *, max_per_label: int = 6_000, op
 
 
 def fit_ranker(
-    docs: DataFrame, preferences: DataFrame, *, max_pairs: int = 50_000, penalty: float = 1e-4
+    docs: DataFrame, preferences: DataFrame, *, max_pairs: int = 50_000, penalty: float = 1e-5
 ) -> list[float]:
     """The feature weights that best explain why each ``winner_id`` was preferred to its ``loser_id``.
 
@@ -127,7 +127,7 @@ def _cuts(ranked: DataFrame, *totals: Column) -> list[np.ndarray]:
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    """Per text the roots of its shares of each character, each word bucket and repeated triples, and two lengths."""
+    """Per text the roots of its shares of each character, each word bucket and repetitions, and two lengths."""
 
     def shares(kinds: np.ndarray, offsets: np.ndarray, n_kinds: int) -> np.ndarray:
         counts = np.bincount(owners_of(offsets) * n_kinds + kinds.astype(np.int64), minlength=len(texts) * n_kinds)
@@ -136,10 +136,12 @@ def _features(texts: pa.Array) -> np.ndarray:
     points, point_offsets = code_points(texts)
     words, word_offsets = hash_words(texts)
     n_words = np.diff(word_offsets)
+    is_doubled = (words == np.roll(words, 1)) & (np.diff(owners_of(word_offsets), prepend=-1) == 0)
     return np.column_stack(
         [
             np.sqrt(shares(np.minimum(points, _CHARACTER_KINDS - 1), point_offsets, _CHARACTER_KINDS)),
             np.sqrt(shares(words % _WORD_BUCKETS, word_offsets, _WORD_BUCKETS)),
+            np.sqrt(shares(is_doubled, word_offsets, 2)),
             np.sqrt(_repeated_triples(words, word_offsets) / np.maximum(n_words, 1)),
             np.log1p(n_words) / 10,
             np.log1p(np.diff(point_offsets) / np.maximum(n_words, 1)) / 2,
